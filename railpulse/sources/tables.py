@@ -1,0 +1,172 @@
+"""Partitioned Parquet tables whose changes survive a job that stops half-way.
+
+Spark's own append is doubled when it is repeated, and its overwrite has a moment in which a
+partition is gone. So a change is first written in full beside the table, then noted, then applied.
+The next writer finishes any change that was noted but not applied. There is one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
+
+from railpulse.feeds import Feed
+from railpulse.folders import Folder, OwnFolder, escape_glob
+from railpulse.functions.times import ingestion_date
+from railpulse.operators.frames import no_rows
+from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
+
+BY_DAY = StructField("ingestion_date", DateType())
+BY_BATCH = StructField("batch", LongType())
+MAX_ROWS_PER_FILE = 20_000_000
+
+_NOTE = "change.json"
+
+
+class PartitionedTable:
+    """One folder per value of a date or number column, by default the day of collection."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        sort_columns: Sequence[str],
+        partition: StructField = BY_DAY,
+    ):
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark = folder.spark
+        self.folder = folder
+        self.partition = partition.name
+        self.data_schema = StructType([c for c in schema if c.name != partition.name])
+        self.schema = StructType([*self.data_schema, partition])
+        self._order = [partition.name, *sort_columns]
+
+    @classmethod
+    def of_feed(cls, folder: Folder, feed: Feed) -> PartitionedTable:
+        return cls(folder, feed.schema, feed.sort_columns)
+
+    def partitions(self) -> list[str]:
+        return self._partitions_in(self.folder)
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The whole table, or some partitions without listing the files of the others."""
+        stored = set(self.partitions())
+        chosen = stored if partitions is None else stored & set(map(str, partitions))
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self._read(self.folder, sorted(chosen))
+
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add rows. A `change_id` that the table has seen before makes this do nothing."""
+        self.rewrite([], lambda _: rows, change_id)
+
+    def add_partition(self, value: object, rows: DataFrame) -> None:
+        """Publish a whole new partition with one rename; if it is there already, do nothing."""
+        target = self.folder.claim() / f"{self.partition}={value}"
+        change = OwnFolder(self.folder / "_changes", "change")
+        try:
+            # Written even when not needed: a stream commits its state as its rows are consumed.
+            with session_options(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+                rows.select(self.data_schema.fieldNames()).write.parquet(change.uri)
+            if not target.exists():
+                change.move_to(target)
+        finally:
+            change.remove()
+
+    def rewrite(
+        self,
+        partitions: Iterable[object],
+        transform: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+    ) -> None:
+        """Replace the rows of some partitions by a function of them; the others stay untouched."""
+        self.recover()
+        if change_id and self.has_applied(change_id):
+            return
+        replaced = sorted(set(map(str, partitions)) & set(self.partitions()))
+        change = OwnFolder(self.folder / "_changes", "change")
+        try:
+            self._write(transform(self.read(replaced)), change / "rows")
+        except Exception:
+            change.remove()
+            raise
+        note = {"id": change_id or change.name, "replaced": replaced}
+        change.write_text(_NOTE, json.dumps(note))
+        self._apply(change, note)
+        change.remove()
+
+    def has_applied(self, change_id: str) -> bool:
+        return (self.folder / f"_applied/{change_id}").exists()
+
+    def recover(self) -> None:
+        """Finish the changes of a writer that was stopped."""
+        changes = self.folder.claim() / "_changes"
+        for change in (changes / name for name in changes.names()):
+            if (change / _NOTE).exists():
+                note = json.loads(change.read_text(_NOTE))
+                if not self.has_applied(note["id"]):
+                    self._apply(change, note)
+
+    def _partitions_in(self, folder: Folder) -> list[str]:
+        label = f"{self.partition}="
+        return [name.removeprefix(label) for name in folder.names() if name.startswith(label)]
+
+    def _read(self, folder: Folder, partitions: Sequence[str]) -> DataFrame:
+        paths = [escape_glob(f"{folder}/{self.partition}={value}") for value in partitions]
+        return self.spark.read.schema(self.schema).option("basePath", folder.uri).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        """Sorted ranges of equal size: a busy day gets many files, each with few routes and stops.
+
+        The task of origin breaks ties, so that even copies of a single row are spread out.
+        """
+        if self.partition not in rows.columns:
+            rows = rows.select("*", ingestion_date())
+        ranges = (
+            rows.select(self.schema.fieldNames())
+            .repartitionByRange(*self._order, F.spark_partition_id())
+            .sortWithinPartitions(*self._order)
+        )
+        with session_options(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+            writer = ranges.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            writer.partitionBy(self.partition).parquet(folder.uri)
+
+    def _apply(self, change: Folder, note: dict) -> None:
+        """Every step may be repeated after a stop, with the same outcome."""
+        staged = change / "rows"
+        filled, replaced = set(self._partitions_in(staged)), set(note["replaced"])
+        for value in filled - replaced:
+            self._move_in(staged, f"{self.partition}={value}")
+        if filled & replaced:
+            self._overwrite(self._read(staged, sorted(filled & replaced)))
+        if replaced - filled:
+            self._empty(sorted(replaced - filled))
+        (self.folder / "_applied").touch(note["id"])
+
+    def _move_in(self, staged: Folder, name: str) -> None:
+        source, target = staged / name, self.folder / name
+        if not target.exists():
+            source.move_to(target)
+            return
+        for file in source.names():
+            (source / file).move_to(target / file)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        with session_options(self.spark, MICROSECOND_TIMESTAMPS):
+            writer = rows.sortWithinPartitions(*self._order).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.partition).parquet(self.folder.uri)
+
+    def _empty(self, partitions: Sequence[str]) -> None:
+        """A dynamic overwrite skips partitions that get no rows, so these are named one by one."""
+        table = self.spark.read.schema(self.schema).parquet(escape_glob(self.folder.uri))
+        for value in partitions:
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = '{value}') TABLE {{rows}}",
+                table=table,
+                rows=no_rows(self.spark, self.data_schema),
+            )
