@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,24 +27,32 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        # Looking classes up in the JVM is slow, so folders inside this one share them.
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self.uri: str = self._path.toString()
-        self.name = self.uri.rpartition("/")[2]
+        self.uri: str = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        return _Child(self, name)
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._make_path(self.uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def matches(self, glob: str) -> bool:
         """Whether anything on this folder's file system fits a pattern of whole paths."""
-        return bool(self._fs.globStatus(Folder(self.spark, glob)._path))
+        return bool(self._fs.globStatus(self._make_path(glob)))
 
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
@@ -52,7 +62,7 @@ class Folder:
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Have Spark replace the Parquet table here, inside a claimed folder, and read it back."""
-        if not (Folder(self.spark, self._path.getParent().toString()) / OWNER_MARK).exists():
+        if not (self / f"../{OWNER_MARK}").exists():
             raise PermissionError(f"{self} is not inside a folder written by railpulse")
         frame.write.mode("overwrite").parquet(self.uri)
         return self.spark.read.schema(frame.schema).parquet(escape_glob(self.uri))
@@ -95,11 +105,17 @@ class Folder:
         return self
 
 
-class OwnFolder(Folder):
+class _Child(Folder):
+    def __init__(self, parent: Folder, name: str):
+        self.spark, self._make_path, self._fs = parent.spark, parent._make_path, parent._fs
+        self.uri = f"{parent.uri.removesuffix('/')}/{name}"
+
+
+class OwnFolder(_Child):
     """A folder under a newly invented name. It is the only kind that the library removes."""
 
     def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent, f"{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

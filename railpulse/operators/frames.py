@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.folders import materialize
-from railpulse.operators.joins import lookup_side
+from railpulse.operators.joins import BROADCAST_ROWS, lookup_side
 
 # Links followed between two writes of the distances.
 HOPS_PER_WRITE = 5
@@ -21,11 +20,12 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, draw: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash in this draw."""
+def _leaders(edges: DataFrame, draw: int | None) -> DataFrame:
+    """For each node, the first of itself and its neighbours: by id, or in a numbered hash draw."""
 
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(draw), end).alias("hash"), F.col(end).alias("node"))
+        chance = F.lit(0) if draw is None else F.xxhash64(F.lit(draw), end)
+        return F.struct(chance.alias("chance"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
@@ -44,17 +44,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each row's `node` a `component`, shared by all nodes that edges (`a`, `b`) connect.
 
     Nodes may have any orderable type, and the component is one of its nodes. Each pass merges
-    every node into its leader. Leaders are drawn by hash, so the graph shrinks by a constant
-    factor whatever its shape, and even a long chain takes a logarithmic number of passes.
+    every node into its leader. Leading by id collapses stars and cliques at once but crawls along
+    a chain, so once it fails to halve the edges, leaders are drawn by hash. That shrinks any graph
+    by a constant factor, and the number of passes is logarithmic.
     """
-    merges = []
-    edges = _distinct_edges(edges)
-    for draw in count():
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_leaders(edges, draw), "leaders"))
-        leaders = lookup_side(merges[-1])
+    merges: list[DataFrame] = []
+    edges, by_id = _distinct_edges(edges), True
+    size = edges.count()
+    while size:
+        leaders = _leaders(edges, None if by_id else len(merges))
+        if 2 * size > BROADCAST_ROWS:
+            leaders = materialize(leaders, "leaders")
+        merges.append(leaders)
+        leaders = lookup_side(leaders, at_most=2 * size)
         edges = _distinct_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+        size, former = edges.count(), size
+        by_id = by_id and 2 * size <= former
 
     # Going from the last, smallest pass back to the first touches all the nodes only once.
     passes = [nodes.withColumn("component", F.col("node")), *merges]

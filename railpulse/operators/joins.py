@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def lookup_side(frame: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: broadcast it if a count allows, else sort and merge.
+def lookup_side(frame: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Prepare the smaller side of a join: broadcast it if its size allows, else sort and merge.
 
-    In the merge join, adaptive execution splits the partitions of hot keys. The count is an
-    action, so pass a frame that is stored or cheap to compute.
+    In the merge join, adaptive execution splits the partitions of hot keys. Unless a bound on the
+    rows is given they are counted, so pass a frame that is stored or cheap to compute.
     """
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame.hint("merge")
+    rows = frame.count() if at_most is None else at_most
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame.hint("merge")

@@ -11,13 +11,12 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from railpulse.feeds import INSTANT, TEXT
-from railpulse.functions.numbers import floor_div
 
 FILE_COLUMNS_TYPE = "array<struct<name: string, dtype: string>>"
 
@@ -80,12 +79,11 @@ def type_to_read(column: StructField, dtype: str) -> str | None:
     return _READABLE[column.dataType].get(dtype)
 
 
-def converted(column: StructField, dtype: str) -> Column:
-    """A column as read, in the wanted type. Times without a zone are UTC."""
+def converted(column: StructField, dtype: str) -> str:
+    """SQL that gives a column, as read, the wanted type. Times without a zone are UTC."""
+    value = name = f"`{column.name}`"
     if dtype == UNTYPED:
-        value = F.lit(None)
+        value = "NULL"
     elif dtype == "timestamp_ns":
-        value = F.timestamp_micros(floor_div(F.col(column.name), 1000))
-    else:
-        value = F.col(column.name)
-    return value.cast(column.dataType).alias(column.name)
+        value = f"timestamp_micros(({name} - pmod({name}, 1000)) div 1000)"
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"

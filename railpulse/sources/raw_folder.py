@@ -74,10 +74,13 @@ class RawFolder(RawSource):
         paths_by_shape = defaultdict(list)
         for shape, path in shapes.collect():
             paths_by_shape[shape].append(path)
-        return union_all(
+        rows = union_all(
             self._scan(feed, {c["name"]: c["dtype"] for c in json.loads(shape)}, sorted(paths))
             for shape, paths in sorted(paths_by_shape.items()) or [("[]", [])]
         )
+        # Spark reports the path percent-encoded, where a plus sign stands for itself.
+        path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        return rows.withColumn("file_name", self._file_name(feed, path))
 
     def only(self, file_name: str | None) -> RawFolder:
         chosen = F.col("file_name") == F.lit(file_name)
@@ -104,12 +107,10 @@ class RawFolder(RawSource):
                 raise ValueError(f"{paths[0]}: column {name} cannot be of type {dtype}")
             to_read.append(f"`{name}` {kind}")
         reader = self.spark.read.schema(", ".join(to_read) or schema_of())
-        # Spark reports the path percent-encoded, where a plus sign stands for itself.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        flags = [F.lit(name in dtypes).alias(name) for name in feed.raw_schema.fieldNames()]
-        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True).select(
-            self._file_name(feed, path),
-            F.struct("_metadata.file_name", "_metadata.row_index").alias("row_id"),
-            F.struct(*flags).alias("file_has"),
+        flags = ", ".join(f"{name in dtypes} AS `{name}`" for name in feed.raw_schema.fieldNames())
+        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "struct(_metadata.file_name, _metadata.row_index) AS row_id",
+            f"struct({flags}) AS file_has",
             *(converted(column, dtypes.get(column.name, UNTYPED)) for column in feed.raw_schema),
         )

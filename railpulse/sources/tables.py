@@ -8,6 +8,7 @@ The next writer finishes any change that was noted but not applied. There is one
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -111,6 +112,15 @@ class PartitionedTable:
                 if not self.has_applied(note["id"]):
                     self._apply(change, note)
 
+    def register(self, name: str) -> None:
+        """Make the table, with the partitions that it has now, known to SQL under a name."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"the name {name} is taken by a view or a managed table")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+        self._declare(name)
+        self.spark.catalog.recoverPartitions(name)
+
     def _partitions_in(self, folder: Folder) -> list[str]:
         label = f"{self.partition}="
         return [name.removeprefix(label) for name in folder.names() if name.startswith(label)]
@@ -163,10 +173,20 @@ class PartitionedTable:
 
     def _empty(self, partitions: Sequence[str]) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are named one by one."""
-        table = self.spark.read.schema(self.schema).parquet(escape_glob(self.folder.uri))
-        for value in partitions:
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = '{value}') TABLE {{rows}}",
-                table=table,
-                rows=no_rows(self.spark, self.data_schema),
-            )
+        name = f"railpulse_{uuid.uuid4().hex}"
+        nothing = f"SELECT {', '.join('NULL' for _ in self.data_schema)} WHERE false"
+        self._declare(name)
+        try:
+            for value in partitions:
+                spec = f"PARTITION ({self.partition} = ?)"
+                self.spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}", [value])
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _declare(self, name: str) -> None:
+        """An external table: dropping it from the catalog leaves the files alone."""
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self.partition}) LOCATION ?",
+            [name, self.folder.claim().uri],
+        )

@@ -72,17 +72,7 @@ class Warehouse:
         """Make the tables, as they are now, known to SQL as `<database>.<feed>`."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
         for feed in feeds or FEEDS:
-            table, name = self.table(feed), f"{self.database}.{feed.name}"
-            if self.spark.catalog.tableExists(name):
-                if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                    raise FileExistsError(f"{name} is taken by a table that owns its data")
-                self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(?) ({table.schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({table.partition}) LOCATION ?",
-                [name, table.folder.claim().uri],
-            )
-            self.spark.catalog.recoverPartitions(name)
+            self.table(feed).register(f"{self.database}.{feed.name}")
 
     def sql(self, query: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL that names the tables plainly, with `:name` markers bound to `args`."""
