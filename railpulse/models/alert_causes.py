@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,9 @@ from railpulse.operators.ordered import greatest_row
 FIRST_CAUSE, LAST_CAUSE = 3, 12
 
 WORD = r"[\p{L}\p{M}]+"
-HASHED_WORDS = 2**15
+# Added to every alert's words, so that there is a vocabulary even if no alert has any text.
+ANY_TEXT = "*"
+SMOOTHING = 0.1
 
 
 def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
@@ -34,11 +36,12 @@ def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
         F.min("ingestion_ts").alias("first_seen"),
     )
     text = F.lower(F.concat_ws(" ", "header_text", "description_text"))
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     is_labelled = F.col("cause").between(FIRST_CAUSE, LAST_CAUSE).eqNullSafe(True)
     examples = first_listings.select(
         "alert_id",
         "cause",
-        F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("words"),
+        F.array_union(words, F.lit([ANY_TEXT])).alias("words"),
         (is_labelled & (utc_date("first_seen") < F.lit(split_day))).alias("is_training"),
     )
     examples = materialize(examples, "alerts")
@@ -46,9 +49,10 @@ def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
 
     causes = sorted(training.agg(F.collect_set("cause")).first()[0])
     if len(causes) > 1:
-        words = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+        vectors = CountVectorizer(inputCol="words", outputCol="features")
         labelled = training.withColumn("label", F.array_position(F.lit(causes), F.col("cause")) - 1)
-        scored = Pipeline(stages=[words, NaiveBayes()]).fit(labelled).transform(scored)
+        model = Pipeline(stages=[vectors, NaiveBayes(smoothing=SMOOTHING)]).fit(labelled)
+        scored = model.transform(scored)
         predicted = F.lit(causes)[F.col("prediction").cast("int")]
     else:
         predicted = F.lit(causes[0] if causes else FIRST_CAUSE)

@@ -23,3 +23,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled(frame: DataFrame, **labels: str) -> DataFrame:
     """Put constant text columns in front, to tell frames apart after a union."""
     return frame.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+
+
+def with_blank_row(frame: DataFrame, **keys: object) -> DataFrame:
+    """Add a row that is null but for some keys, so that their group exists even without data."""
+    row = frame.sparkSession.range(1, numPartitions=1)
+    row = row.select([F.lit(value).alias(name) for name, value in keys.items()])
+    return frame.unionByName(row, allowMissingColumns=True)

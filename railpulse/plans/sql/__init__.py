@@ -15,10 +15,11 @@ HERE = Path(__file__).parent
 
 def statements(folder: Path = HERE) -> dict[str, str]:
     """The statements in a folder by file name, each complete with the blocks that it uses."""
-    return {path.stem: _complete(path.read_text()) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: complete(path.read_text()) for path in sorted(folder.glob("*.sql"))}
 
 
-def _complete(statement: str) -> str:
+def complete(statement: str) -> str:
+    """A statement with the blocks that it names defined in front of it."""
     blocks = ",\n".join(f"{name} AS (\n{text})" for name, text in dict(_blocks(statement)).items())
     return f"WITH {blocks}\nSELECT * FROM (\n{statement})" if blocks else statement
 

@@ -12,6 +12,7 @@ from railpulse.functions.delays import is_early, is_on_time, is_punctual
 from railpulse.functions.numbers import floor_div, or_zero, percent
 from railpulse.functions.times import DAY, as_utc, micros_between
 from railpulse.operators.filters import MAX_LOOKBACK_DAYS, known, lookback
+from railpulse.operators.frames import with_blank_row
 from railpulse.operators.tallies import (
     avg_delay_minutes,
     avg_delay_sec,
@@ -31,8 +32,12 @@ from railpulse.reports.dashboard import (
     time_range,
 )
 
-# By grouping id, whose bits tell whether the route and the stop are summed over.
-SUBTOTAL_LEVELS = ["route_stop", "route", "stop", "system"]
+SUBTOTAL_LEVELS = {
+    "route_stop": ["route_id", "stop_id"],
+    "route": ["route_id"],
+    "stop": ["stop_id"],
+    "system": [],
+}
 
 
 def lookback_sweep(
@@ -59,9 +64,8 @@ def lookback_sweep(
         .groupBy("age")
         .agg(*totals, *(F.count(column).alias(name) for name, column in COVERAGE.items()))
     )
-    no_data = history.sparkSession.range(1, numPartitions=1).select(F.lit(1).alias("age"))
     return (
-        by_age.unionByName(no_data, allowMissingColumns=True)
+        with_blank_row(by_age, age=1)
         .withColumn("days", F.explode(F.sequence("age", F.lit(max_days))))
         .groupBy("days")
         .agg(*totals, *(or_zero(F.sum(name)).alias(name) for name in COVERAGE))
@@ -89,15 +93,19 @@ def route_delay_matrix(trips: DataFrame) -> DataFrame:
 
 
 def route_stop_subtotals(trips: DataFrame) -> DataFrame:
-    """Performance of the system, each route, each stop and each pair. Null ids are groups too."""
+    """Performance of the system, each route, each stop and each pair. Null ids are groups too.
+
+    Every level is first tallied per trip, so its distinct trips come from the same shuffle.
+    """
+    levels = [[*keys, "trip_id"] for keys in SUBTOTAL_LEVELS.values()]
+    level = F.lit(list(SUBTOTAL_LEVELS))[2 * F.grouping("route_id") + F.grouping("stop_id")]
+    per_trip = trips.groupingSets(levels, "route_id", "stop_id", "trip_id").agg(
+        level.alias("level"), *tally_measures()
+    )
     return (
-        tally(trips, "route_id", "stop_id", "trip_id")
-        .cube("route_id", "stop_id")
-        .agg(
-            F.lit(SUBTOTAL_LEVELS)[F.grouping_id().cast("int")].alias("level"),
-            F.count_distinct("trip_id").alias("unique_trips"),
-            *merged_measures(),
-        )
+        with_blank_row(per_trip, level="system")
+        .groupBy("level", "route_id", "stop_id")
+        .agg(F.count("trip_id").alias("unique_trips"), *merged_measures())
         .select(
             "level", "route_id", "stop_id", "records", "unique_trips", "on_time", avg_delay_sec()
         )

@@ -113,12 +113,19 @@ class PartitionedTable:
                     self._apply(change, note)
 
     def register(self, name: str) -> None:
-        """Make the table, with the partitions that it has now, known to SQL under a name."""
+        """Make the table, with the partitions that it has now, known to SQL under a name.
+
+        It is an external table there: dropping the name leaves the files alone.
+        """
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise FileExistsError(f"the name {name} is taken by a view or a managed table")
             self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-        self._declare(name)
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self.partition}) LOCATION ?",
+            [name, self.folder.claim().uri],
+        )
         self.spark.catalog.recoverPartitions(name)
 
     def _partitions_in(self, folder: Folder) -> list[str]:
@@ -175,18 +182,10 @@ class PartitionedTable:
         """A dynamic overwrite skips partitions that get no rows, so these are named one by one."""
         name = f"railpulse_{uuid.uuid4().hex}"
         nothing = f"SELECT {', '.join('NULL' for _ in self.data_schema)} WHERE false"
-        self._declare(name)
+        self.register(name)
         try:
             for value in partitions:
                 spec = f"PARTITION ({self.partition} = ?)"
                 self.spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}", [value])
         finally:
             self.spark.sql(f"DROP TABLE {name}")
-
-    def _declare(self, name: str) -> None:
-        """An external table: dropping it from the catalog leaves the files alone."""
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.partition}) LOCATION ?",
-            [name, self.folder.claim().uri],
-        )
