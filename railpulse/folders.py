@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from railpulse.session import session_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OWNER_MARK = "_railpulse"
@@ -22,6 +25,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers opened in a block list their paths in one task per core, not one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, paths: Iterable[object], **options: object
+) -> DataFrame:
+    """The Parquet files at some paths, taken literally; no paths give no rows."""
+    reader = spark.read.schema(schema).options(**options)
+    with batched_listing(spark):
+        return reader.parquet(*(escape_glob(str(path)) for path in paths))
+
+
 class Folder:
     """A path on any file system that Spark can write to. It need not exist yet."""
 
@@ -62,10 +80,10 @@ class Folder:
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Have Spark replace the Parquet table here, inside a claimed folder, and read it back."""
-        if not (self / f"../{OWNER_MARK}").exists():
+        if not (self / "..").is_claimed():
             raise PermissionError(f"{self} is not inside a folder written by railpulse")
         frame.write.mode("overwrite").parquet(self.uri)
-        return self.spark.read.schema(frame.schema).parquet(escape_glob(self.uri))
+        return read_parquet(self.spark, frame.schema, [self])
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._path)
@@ -92,13 +110,16 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def is_claimed(self) -> bool:
+        return (self / OWNER_MARK).exists()
+
     def claim(self) -> Folder:
         """Mark the folder as this library's output, unless it holds somebody else's files.
 
         Everything that has Spark overwrite rows claims its folder first, so a mistyped target
         cannot cost any data.
         """
-        if not (self / OWNER_MARK).exists():
+        if not self.is_claimed():
             if self.names():
                 raise FileExistsError(f"{self} is not empty and was not written by railpulse")
             self.touch(OWNER_MARK)
@@ -112,16 +133,16 @@ class _Child(Folder):
 
 
 class OwnFolder(_Child):
-    """A folder under a newly invented name. It is the only kind that the library removes."""
+    """A new folder under an invented name. It is the only kind that the library removes."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent, f"{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
-        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
 
@@ -170,4 +191,4 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     folder = scratch_folder(frame.sparkSession, label)
     frame.write.mode("append").parquet(folder.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
+    return read_parquet(frame.sparkSession, frame.schema, [folder])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.feeds import FEEDS, SERVICE_ALERTS, TRIP_UPDATES, Feed
-from railpulse.folders import OwnFolder, escape_glob
+from railpulse.folders import OwnFolder, read_parquet
 from railpulse.functions.times import as_utc
 from railpulse.jobs.screening import Screened, screen
 from railpulse.operators.filters import LOOKBACK_DAYS, lookback
@@ -99,8 +99,7 @@ def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     table, loads = warehouse.table(feed), warehouse.loads(feed)
     table.recover()
     stored = [n for n in loads.names() if n.startswith(LOAD_LABEL) and table.has_applied(n)]
-    paths = [escape_glob(f"{loads}/{name}/files") for name in stored]
-    return warehouse.spark.read.schema("file_name string").parquet(*paths)
+    return read_parquet(warehouse.spark, "file_name string", (loads / f"{n}/files" for n in stored))
 
 
 def _fill(

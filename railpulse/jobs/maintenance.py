@@ -101,7 +101,7 @@ def upsert_current_alerts(folder: Folder, incoming: DataFrame) -> DataFrame:
     Only a row that ranks above the stored one is written, so late and repeated rows do no harm.
     """
     table = current_alerts_table(folder)
-    batch = max(table.batches(), default=-1) + 1
+    batch = table.next_batch()
     rank = F.struct("ingestion_ts", *ALERT_CONTENT)
     stored = table.read().select("alert_id", rank.alias("stored"))
     offered = latest_alerts(incoming).join(stored, "alert_id", "left")

@@ -25,16 +25,22 @@ def _whole_number(column: str) -> Column:
     return F.when(~F.isnan(column), F.rint(column))
 
 
+def own_time() -> Column:
+    """The value in a file's time column, which is ingestion_ts if it has one, else timestamp."""
+    return F.when(file_has("ingestion_ts"), F.col("ingestion_ts")).otherwise(F.col("timestamp"))
+
+
 def has_null_time() -> Column:
-    """A file's time column is ingestion_ts, else timestamp. Lacking both is no fault."""
-    return F.when(file_has("ingestion_ts"), F.isnull("ingestion_ts")).otherwise(
-        file_has("timestamp") & F.isnull("timestamp")
-    )
+    """A file without any time column is not at fault; its rows get the time of the load."""
+    return (file_has("ingestion_ts") | file_has("timestamp")) & own_time().isNull()
+
+
+def exceeds_integer(column: str) -> Column:
+    return ~_whole_number(column).between(INT_MIN, INT_MAX)
 
 
 def is_out_of_range(feed: Feed) -> Column:
-    outside = [~_whole_number(name).between(INT_MIN, INT_MAX) for name in feed.columns_of(NUMBER)]
-    return F.coalesce(reduce(or_, outside), F.lit(False))
+    return F.coalesce(reduce(or_, map(exceeds_integer, feed.columns_of(NUMBER))), F.lit(False))
 
 
 def is_refused(feed: Feed) -> Column:
@@ -47,11 +53,7 @@ def accepted_rows(raw: DataFrame, feed: Feed, load_ts: datetime | None = None) -
     Rows of a file without any time column get `load_ts`, by default the present time.
     """
     values = {name: F.col(name) for name in feed.columns}
-    values["ingestion_ts"] = (
-        F.when(file_has("ingestion_ts"), F.col("ingestion_ts"))
-        .when(file_has("timestamp"), F.col("timestamp"))
-        .otherwise(F.lit(as_utc(load_ts)))
-    )
+    values["ingestion_ts"] = F.coalesce(own_time(), F.lit(as_utc(load_ts)))
     for name in feed.columns_of(NUMBER):
         values[name] = _whole_number(name).try_cast(NUMBER)
     for name, default in feed.defaults.items():

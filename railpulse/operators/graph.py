@@ -69,17 +69,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _extend_paths(paths: DataFrame, links: DataFrame) -> DataFrame:
     """Follow one more link from the nodes that have just improved, and keep each node's best."""
-
-    def path(node: str, cost: Column, hops: Column, improved: bool) -> Column:
-        rank = F.struct(cost.alias("cost"), hops.alias("hops"), F.lit(improved).alias("improved"))
-        return F.struct(F.col(node).alias("node"), rank.alias("path"))
-
-    known = path("node", F.col("cost"), F.col("hops"), False)
-    longer = path("target", F.col("cost") + F.col("link_cost"), F.col("hops") + 1, True)
+    offers = """inline(array(
+        struct(node, struct(cost, hops, false AS improved) AS path),
+        struct(target AS node, struct(cost + link_cost AS cost, hops + 1 AS hops, improved) AS path)
+    ))"""
     return (
-        paths.join(links, F.col("improved") & (F.col("node") == F.col("source")), "left")
-        .select(F.inline(F.array(known, longer)))
-        .where(F.col("node").isNotNull())
+        paths.join(links, F.expr("improved AND node = source"), "left")
+        .selectExpr(offers)
+        .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("path").alias("path"))
         .select("node", "path.*")

@@ -12,6 +12,12 @@ from railpulse.sources.data_folder import read_trips
 from railpulse.sources.raw import report_on
 
 
+def scan_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every row of every trip file as delivered, with the name of its file."""
+    rows = settings.raw_source(spark, data_dir).rows(TRIP_UPDATES)
+    return rows.select("file_name", *TRIP_UPDATES.raw_schema.fieldNames())
+
+
 def load_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed's files, the rows in each and the totals."""
     return raw_files.load_audit(settings.raw_source(spark, data_dir))
@@ -24,6 +30,16 @@ def validate_snapshots(
     return raw_files.validate_snapshots(settings.raw_source(spark, data_dir))
 
 
+def refusals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each row that a load would refuse, and why."""
+    return raw_files.refusals(settings.raw_source(spark, data_dir))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long after its last observation each file was delivered."""
+    return raw_files.delivery_lag(settings.raw_source(spark, data_dir))
+
+
 def schema_drift_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

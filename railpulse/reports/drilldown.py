@@ -126,15 +126,15 @@ def on_time_rule_comparison(trips: DataFrame, min_rows: int = MIN_ROUTE_ROWS) ->
             percent(F.count_if(is_punctual(delay)), F.count(delay)).alias("strict_pct"),
         )
     )
-    ranked = routes = materialize(routes.where(F.col("records") >= min_rows), "routes")
+    routes = materialize(routes.where(F.col("records") >= min_rows), "routes")
+
+    # The values are ranked instead of the routes: a rule has at most 1,001 rounded percentages.
+    higher = Window.partitionBy("rule").orderBy(F.desc("pct"))
+    routes_ahead = F.sum("count").over(higher) - F.col("count")
+    scores = routes.unpivot([], ["lenient_pct", "strict_pct"], "rule", "pct")
+    ranks = scores.groupBy("rule", "pct").count().withColumn("rank", (routes_ahead + 1).cast("int"))
+    ranked = routes
     for pct, rank in (("lenient_pct", "lenient_rank"), ("strict_pct", "strict_rank")):
-        ranked = ranked.join(F.broadcast(_ranks_of_percentages(routes, pct, rank)), pct, "left")
+        of_rule = ranks.where(F.col("rule") == pct).select("pct", "rank").toDF(pct, rank)
+        ranked = ranked.join(F.broadcast(of_rule), pct, "left")
     return ranked.select(*routes.columns, "lenient_rank", "strict_rank")
-
-
-def _ranks_of_percentages(routes: DataFrame, pct: str, rank: str) -> DataFrame:
-    """Rank the values instead of the routes: to one place there are at most 1,001 percentages."""
-    higher = Window.orderBy(F.desc(pct)).rowsBetween(Window.unboundedPreceding, -1)
-    routes_ahead = or_zero(F.sum("count").over(higher))
-    counts = known(routes, pct).groupBy(pct).count()
-    return counts.select(pct, (routes_ahead + 1).cast("int").alias(rank))

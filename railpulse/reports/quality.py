@@ -24,25 +24,18 @@ REPORT_KEY = ["ingestion_ts", "trip_id", "stop_id", "stop_sequence"]
 
 
 def feed_gaps(trips: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The periods in which a feed delivered nothing, with the size of the polls around them."""
-    return _gaps(trips, TRIP_UPDATES).union(_gaps(alerts, SERVICE_ALERTS))
-
-
-def _gaps(rows: DataFrame, feed: Feed) -> DataFrame:
-    """No gap fits inside a slot as long as the allowed silence, so only slots are put in order.
+    """The periods in which a feed delivered nothing, with the size of the polls around them.
 
+    No gap fits inside a slot as long as the allowed silence, so only the slots are put in order.
     The window therefore grows with the calendar, by some fifty rows a day, and not with the data.
     """
-    polls = rows.groupBy("ingestion_ts").count()
-    poll = F.struct("ingestion_ts", "count")
-    slots = polls.groupBy(time_slot("ingestion_ts", MAX_SILENCE[feed]).alias("slot")).agg(
-        F.min(poll).alias("first"), F.max(poll).alias("last")
-    )
+    slots = _occupied_slots(trips, TRIP_UPDATES).union(_occupied_slots(alerts, SERVICE_ALERTS))
     start, end = F.col("last.ingestion_ts"), F.col("next.ingestion_ts")
-    gaps = (
-        slots.withColumn("next", F.lead("first").over(Window.orderBy("slot")))
-        .where(micros_between(start, end) > MAX_SILENCE[feed])
+    return (
+        slots.withColumn("next", F.lead("first").over(Window.partitionBy("feed").orderBy("slot")))
+        .where(micros_between(start, end) > F.col("allowed"))
         .select(
+            "feed",
             start.alias("gap_start"),
             end.alias("gap_end"),
             seconds_between(start, end).alias("gap_sec"),
@@ -50,7 +43,15 @@ def _gaps(rows: DataFrame, feed: Feed) -> DataFrame:
             F.col("next.count").alias("rows_after"),
         )
     )
-    return labelled(gaps, feed=feed.name)
+
+
+def _occupied_slots(rows: DataFrame, feed: Feed) -> DataFrame:
+    allowed, poll = MAX_SILENCE[feed], F.struct("ingestion_ts", "count")
+    polls = rows.groupBy("ingestion_ts").count()
+    slots = polls.groupBy(time_slot("ingestion_ts", allowed).alias("slot")).agg(
+        F.min(poll).alias("first"), F.max(poll).alias("last"), F.lit(allowed).alias("allowed")
+    )
+    return labelled(slots, feed=feed.name)
 
 
 def daily_feed_quality(trips: DataFrame) -> DataFrame:

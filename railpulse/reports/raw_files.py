@@ -7,9 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.feeds import FEEDS, TRIP_UPDATES, Feed
+from railpulse.feeds import FEEDS, NUMBER, TRIP_UPDATES, Feed
 from railpulse.functions.numbers import or_zero
-from railpulse.operators.conform import has_null_time, is_out_of_range, is_refused
+from railpulse.functions.times import seconds_between
+from railpulse.operators.conform import (
+    exceeds_integer,
+    has_null_time,
+    is_out_of_range,
+    is_refused,
+    own_time,
+    refused_rows,
+)
 from railpulse.operators.frames import labelled, union_all
 from railpulse.operators.polls import Polls
 from railpulse.sources.footers import FILE_COLUMNS_TYPE
@@ -58,6 +66,36 @@ def validate_snapshots(source: RawSource) -> DataFrame:
     return _for_both_feeds(faults).withColumn("loadable", F.col("refused") == 0)
 
 
+def refusals(source: RawSource) -> DataFrame:
+    """Each row that a load would refuse: its file, its trip or alert, and the columns at fault."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        too_large = [F.when(exceeds_integer(name), name) for name in feed.columns_of(NUMBER)]
+        return refused_rows(source.rows(feed), feed).select(
+            "file_name",
+            F.col(feed.id_column).alias("id"),
+            "reason",
+            F.concat_ws(",", *too_large).alias("too_large"),
+        )
+
+    return _for_both_feeds(of_feed)
+
+
+def delivery_lag(source: RawSource) -> DataFrame:
+    """Per file, the times that it covers and how long after the last of them it was delivered.
+
+    This tells a slow collector from a backfill. A file without any time has no figures.
+    """
+
+    def of_feed(feed: Feed) -> DataFrame:
+        times = source.rows(feed).groupBy("file_name")
+        times = times.agg(F.min(own_time()).alias("earliest"), F.max(own_time()).alias("latest"))
+        files = source.listing(feed).select("file_name", "modified_at")
+        return files.join(times, "file_name", "left")
+
+    return _for_both_feeds(of_feed).withColumn("lag_sec", seconds_between("latest", "modified_at"))
+
+
 def schema_drift_report(source: RawSource) -> DataFrame:
     """Each column and type that files have, or stored column that they lack, and who is affected."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -19,6 +20,8 @@ MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MI
 SESSION_DEFAULTS = {
     **MICROSECOND_TIMESTAMPS,
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,21 +33,31 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("railpulse").config(conf=conf).getOrCreate()
 
 
+# Per session and option, the values that the blocks now running found when they began.
+_former_values: dict[tuple[int, str], list[str | None]] = {}
+_options_lock = Lock()
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options within a block, and put the caller's own values back afterwards."""
-    current = {key: spark.conf.get(key, None) for key in options}
-    replaced = {key: value for key, value in current.items() if value != options[key]}
-    for key in replaced:
-        spark.conf.set(key, options[key])
+    """Apply SQL options within a block, and put the caller's own values back afterwards.
+
+    Blocks in several threads may hold an option at the same value; the last to end restores it.
+    """
+    with _options_lock:
+        for key, value in options.items():
+            _former_values.setdefault((id(spark), key), []).append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in replaced.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _options_lock:
+            for key in options:
+                former = _former_values[id(spark), key].pop()
+                if former is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, former)
 
 
 def in_parallel(

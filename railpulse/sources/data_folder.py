@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
-from railpulse.folders import OWNER_MARK, Folder
+from railpulse.folders import Folder
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 from railpulse.sources.raw_archive import LISTING_TABLE, RawArchive
 from railpulse.sources.raw_folder import RawFolder
@@ -14,7 +14,7 @@ from railpulse.sources.warehouse import Warehouse
 
 def read_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed's stored rows, from a warehouse root or from an export named `<feed>.parquet`."""
-    if (Folder(spark, folder) / OWNER_MARK).exists():
+    if Folder(spark, folder).is_claimed():
         return Warehouse(spark, folder).read(feed)
     return spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet")
 

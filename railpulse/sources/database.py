@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +35,24 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
 
     def read(self, feed: Feed) -> DataFrame:
-        """A whole table, fetched over several connections by ranges of time."""
-        reader = self.spark.read.format("jdbc")
-        reader.options(url=self.url, dbtable=feed.name, fetchsize=feed.insert_batch_rows)
-        # Databases differ in how they compare text, so filters are left to Spark.
-        reader.options(pushDownPredicate=False, **self.options)
-        first, last = self.query(
-            'SELECT CAST(MIN("ingestion_ts") AS CHAR(32)) AS "first", '
-            f'CAST(MAX("ingestion_ts") AS CHAR(32)) AS "last" FROM {feed.name}'
-        ).first()
-        if first is not None:
-            reader.options(partitionColumn="ingestion_ts", numPartitions=self.max_connections)
-            reader.options(lowerBound=first.strip(), upperBound=last.strip())
-        return reader.load()
+        """A whole table, fetched over several connections in time ranges of about equal rows."""
+        polls = self.query(
+            f'SELECT "ingestion_ts", COUNT(*) AS "records" FROM {feed.name} GROUP BY "ingestion_ts"'
+        )
+        fractions = [n / self.max_connections for n in range(self.max_connections)]
+        quantiles = F.percentile(F.unix_seconds("ingestion_ts"), fractions, F.col("records"))
+        seconds = sorted(set(map(int, polls.agg(quantiles).first()[0] or [])))[1:]
+        bounds = [self.time_literal(datetime.fromtimestamp(s, timezone.utc)) for s in seconds]
+        since = ["1 = 1", *(f'"ingestion_ts" >= {bound}' for bound in bounds)]
+        until = [*(f'"ingestion_ts" < {bound}' for bound in bounds), "1 = 1"]
+        # Databases differ in how they compare text, so further filters are left to Spark.
+        options = {"pushDownPredicate": "false", "fetchsize": str(feed.insert_batch_rows)}
+        return self.spark.read.jdbc(
+            self.url,
+            feed.name,
+            predicates=[f"{start} AND {end}" for start, end in zip(since, until)],
+            properties={**options, **self.options},
+        )
 
     def append(self, feed: Feed, rows: DataFrame) -> None:
         """Insert rows in the feed's batch size. A repeated task may insert its rows again."""
@@ -87,8 +92,11 @@ class Database:
         options = {"batchsize": feed.insert_batch_rows, "numPartitions": self.max_connections}
         if self.url.startswith("jdbc:postgresql:"):
             options["reWriteBatchedInserts"] = True
-        writer = rows.select(feed.columns).write.format("jdbc").mode(mode)
-        writer.options(url=self.url, dbtable=feed.name, **{**options, **self.options}).save()
+        # The last constant is never reached. It lets Spark declare the column NOT NULL.
+        time = F.coalesce("ingestion_ts", F.raise_error("ingestion_ts is null"), F.lit(as_utc(None)))
+        writer = rows.withColumn("ingestion_ts", time).select(feed.columns).write
+        writer.options(url=self.url, dbtable=feed.name, **{**options, **self.options})
+        writer.save(format="jdbc", mode=mode)
 
 
 @contextmanager

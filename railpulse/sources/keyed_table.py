@@ -6,50 +6,69 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from railpulse.folders import Folder
-from railpulse.operators.ordered import greatest_row
-from railpulse.sources.tables import BY_BATCH, PartitionedTable
+from railpulse.operators.ordered import Combiners, combined, greatest_row
+from railpulse.sources.tables import PartitionedTable
+
+# With a batch every ten minutes, the table is compacted about once a day.
+MAX_BATCHES = 150
 
 
 class KeyedTable:
     """Each upsert is a numbered `batch` of rows, and a key's row is that of its last batch.
 
     Keys such as trips and alerts are scattered over the whole table, so rewriting their partitions
-    would rewrite nearly everything each time. They also soon stop changing, so superseded rows stay
-    a small multiple of the table; `compact` folds them away.
+    would rewrite nearly everything each time. Superseded rows are folded away now and then instead.
+    With `combiners`, a key's rows are merged by these rather than replaced.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combiners: Combiners | None = None,
+    ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.folder = folder
         self.keys = list(keys)
         self.columns = schema.fieldNames()
+        self._combiners = combiners
         flagged = StructType([*schema, StructField("is_live", BooleanType())])
-        self._log = PartitionedTable(folder, flagged, keys, BY_BATCH)
+        self._log = PartitionedTable(folder, flagged, keys, StructField("batch", LongType()))
 
     def batches(self) -> list[int]:
         return sorted(map(int, self._log.partitions()))
 
+    def next_batch(self) -> int:
+        self._log.recover()
+        return max(self.batches(), default=-1) + 1
+
     def upsert(self, rows: DataFrame, batch: int, deleting: DataFrame | None = None) -> None:
         """Delete some rows' keys, then insert or update rows. Repeating a batch changes nothing."""
         changes = rows.select(*self.columns, F.lit(True).alias("is_live"))
         if deleting is not None:
             changes = changes.union(deleting.select(*self.columns, F.lit(False)))
         self._log.add_partition(batch, changes)
+        if len(self.batches()) > MAX_BATCHES:
+            self.compact()
 
     def changes(self, before: int | None = None) -> DataFrame:
-        """Every row ever written, or written before a batch, with its `batch` and `is_live`."""
+        """The rows of all batches, or of those before one, with their `batch` and `is_live`."""
         return self._log.read(b for b in self.batches() if before is None or b < before)
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The table that some of its changes amount to."""
+        if self._combiners:
+            return changes.groupBy(self.keys).agg(*combined(self._combiners)).select(self.columns)
         values = [name for name in self.columns if name not in self.keys]
         last = greatest_row(changes, self.keys, ["batch", "is_live", *values])
         return last.where("is_live").select(self.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
+        """The table as it is, or as it was before its last batch."""
         return self.resolve(self.changes(before))
 
     def compact(self) -> None:

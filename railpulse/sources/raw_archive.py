@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from railpulse.feeds import Feed
 from railpulse.functions.numbers import or_zero
-from railpulse.operators.conform import file_has
 from railpulse.operators.joins import lookup_side
 from railpulse.sources.footers import FILE_COLUMNS_TYPE
 from railpulse.sources.raw import FILE_PREFIX, RawSource
@@ -44,17 +43,17 @@ class RawArchive(RawSource):
         return counted.withColumn("records", or_zero(F.col("records")))
 
     def rows(self, feed: Feed) -> DataFrame:
-        flags = [
-            F.array_contains("file_columns.name", name).eqNullSafe(True).alias(name)
+        flags = ", ".join(
+            f"array_contains(file_columns.name, '{name}') IS TRUE AS `{name}`"
             for name in feed.raw_schema.fieldNames()
-        ]
-        files = self.listing(feed).select("file_name", F.struct(*flags).alias("file_has"))
+        )
         values = [
-            F.when(file_has(c.name), F.col(c.name).cast(c.dataType)).alias(c.name)
+            f"if(file_has.`{c.name}`, CAST(`{c.name}` AS {c.dataType.simpleString()}), NULL) `{c.name}`"
             for c in feed.raw_schema
         ]
+        files = self.listing(feed).selectExpr("file_name", f"struct({flags}) AS file_has")
         listed = self._rows_of(feed).join(lookup_side(files), "file_name")
-        return listed.select("file_name", "row_id", "file_has", *values)
+        return listed.selectExpr("file_name", "row_id", "file_has", *values)
 
     def only(self, file_name: str | None) -> RawArchive:
         chosen = F.col("file_name") == F.lit(file_name)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.feeds import INSTANT, TEXT, Feed, schema_of
-from railpulse.folders import Folder, escape_glob, materialize
+from railpulse.folders import Folder, batched_listing, escape_glob, materialize, read_parquet
 from railpulse.operators.frames import no_rows, union_all
 from railpulse.sources.footers import UNTYPED, converted, type_to_read, with_footers
 from railpulse.sources.raw import FILE_PREFIX, RawSource
@@ -45,7 +45,8 @@ class RawFolder(RawSource):
             pattern = snapshot_glob(root, prefix, feed)
             if not root.matches(pattern):
                 return no_rows(spark, schema_of(path=TEXT, modificationTime=INSTANT))
-            return spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+            with batched_listing(spark):
+                return spark.read.format("binaryFile").load(pattern)
 
         return cls(spark, paths_of, prefix)
 
@@ -68,7 +69,7 @@ class RawFolder(RawSource):
         )
 
     def rows(self, feed: Feed) -> DataFrame:
-        """One scan per distinct set of columns, however many files share it."""
+        """One scan per distinct set of columns. Only paths are collected, as any scan needs them."""
         wanted = F.filter("file_columns", lambda c: c["name"].isin(feed.raw_schema.fieldNames()))
         shapes = self._parts_with_footers(feed).select(F.to_json(F.sort_array(wanted)), "path")
         paths_by_shape = defaultdict(list)
@@ -106,9 +107,9 @@ class RawFolder(RawSource):
             if kind is None:
                 raise ValueError(f"{paths[0]}: column {name} cannot be of type {dtype}")
             to_read.append(f"`{name}` {kind}")
-        reader = self.spark.read.schema(", ".join(to_read) or schema_of())
+        schema = ", ".join(to_read) or schema_of()
         flags = ", ".join(f"{name in dtypes} AS `{name}`" for name in feed.raw_schema.fieldNames())
-        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True).selectExpr(
+        return read_parquet(self.spark, schema, paths, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_name, _metadata.row_index) AS row_id",
             f"struct({flags}) AS file_has",

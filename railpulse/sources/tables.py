@@ -13,19 +13,19 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from railpulse.feeds import Feed
-from railpulse.folders import Folder, OwnFolder, escape_glob
+from railpulse.folders import Folder, OwnFolder, read_parquet
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.frames import no_rows
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 BY_DAY = StructField("ingestion_date", DateType())
-BY_BATCH = StructField("batch", LongType())
 MAX_ROWS_PER_FILE = 20_000_000
 
 _NOTE = "change.json"
+_CATALOG_COMMENT = "Written by railpulse to "
 
 
 class PartitionedTable:
@@ -67,12 +67,13 @@ class PartitionedTable:
 
     def add_partition(self, value: object, rows: DataFrame) -> None:
         """Publish a whole new partition with one rename; if it is there already, do nothing."""
-        target = self.folder.claim() / f"{self.partition}={value}"
+        self.recover()
+        target = self.folder / f"{self.partition}={value}"
         change = OwnFolder(self.folder / "_changes", "change")
         try:
             # Written even when not needed: a stream commits its state as its rows are consumed.
             with session_options(rows.sparkSession, MICROSECOND_TIMESTAMPS):
-                rows.select(self.data_schema.fieldNames()).write.parquet(change.uri)
+                rows.select(self.data_schema.fieldNames()).write.parquet(change.uri, "append")
             if not target.exists():
                 change.move_to(target)
         finally:
@@ -117,24 +118,28 @@ class PartitionedTable:
 
         It is an external table there: dropping the name leaves the files alone.
         """
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"the name {name} is taken by a view or a managed table")
+        catalog, comment = self.spark.catalog, f"{_CATALOG_COMMENT}{self.folder.claim()}"
+        former = catalog.getTable(name).description if catalog.tableExists(name) else comment
+        if former != comment:
+            if not (former or "").startswith(_CATALOG_COMMENT):
+                raise FileExistsError(f"the name {name} is taken by a table of somebody else's")
             self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.partition}) LOCATION ?",
-            [name, self.folder.claim().uri],
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self.partition}) LOCATION ? COMMENT ?",
+            [name, self.folder.uri, comment],
         )
-        self.spark.catalog.recoverPartitions(name)
+        # Gathering sizes would list every file of the table after each small change.
+        with session_options(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
 
     def _partitions_in(self, folder: Folder) -> list[str]:
         label = f"{self.partition}="
         return [name.removeprefix(label) for name in folder.names() if name.startswith(label)]
 
     def _read(self, folder: Folder, partitions: Sequence[str]) -> DataFrame:
-        paths = [escape_glob(f"{folder}/{self.partition}={value}") for value in partitions]
-        return self.spark.read.schema(self.schema).option("basePath", folder.uri).parquet(*paths)
+        paths = [folder / f"{self.partition}={value}" for value in partitions]
+        return read_parquet(self.spark, self.schema, paths, basePath=folder.uri)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         """Sorted ranges of equal size: a busy day gets many files, each with few routes and stops.

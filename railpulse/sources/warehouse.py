@@ -31,6 +31,13 @@ class Warehouse:
         self.database = database
         self._switches = self.root / "_switches"
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: object, database: str = CATALOG_DATABASE) -> Warehouse:
+        """For jobs to which a mistyped root must not look like a new, empty warehouse."""
+        if not Folder(spark, root).is_claimed():
+            raise FileNotFoundError(f"there is no warehouse in {root}")
+        return cls(spark, root, database)
+
     def table(self, feed: Feed) -> PartitionedTable:
         return PartitionedTable.of_feed(self.root / self._table_folders()[feed.name], feed)
 

@@ -14,7 +14,8 @@ from railpulse.functions.text import listed_ids
 from railpulse.functions.times import MINUTE, micros_between, time_slot
 from railpulse.operators.filters import known
 from railpulse.operators.polls import days_of
-from railpulse.sources.tables import BY_BATCH, PartitionedTable
+from railpulse.sources.keyed_table import KeyedTable
+from railpulse.sources.tables import PartitionedTable
 from railpulse.streaming.runner import start_stream
 
 # A delay matches an alert that was listed for its route at most this long before.
@@ -41,7 +42,12 @@ class LiveAlertMatches:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._sightings = PartitionedTable(folder / "sightings", SIGHTING_SCHEMA, ["route_id"])
-        self._matches = PartitionedTable(folder / "matches", MATCH_SCHEMA, ["alert_id"], BY_BATCH)
+        self.table = KeyedTable(
+            folder / "matches",
+            MATCH_SCHEMA,
+            keys=["alert_id", "route_id", "trip_id"],
+            combiners={"first_match": F.min, "last_match": F.max, "max_delay_sec": F.max},
+        )
 
     def start(
         self, trips: DataFrame, alerts: DataFrame, interval: str | None = None
@@ -55,40 +61,27 @@ class LiveAlertMatches:
         return start_stream(both, self._folder, self._match_batch, interval)
 
     def read(self) -> DataFrame:
-        """One row per alert, route and trip, over everything that the batches have found."""
-        return _merge_matches(self._matches.read())
+        return self.table.read()
 
     def _match_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(SIGHTING_KEY).agg(F.max("arrival_delay").alias("max_delay_sec"))
         fresh = materialize(fresh, "sightings")
         days = {day + timedelta(step) for day in days_of(fresh) for step in (-1, 0, 1)}
-        stored = self._sightings.read(days).select(*fresh.columns, F.lit(False).alias("fresh"))
-        self._matches.add_partition(batch_id, _new_matches(stored.union(fresh.select("*", F.lit(True)))))
+        stored = self._sightings.read(days).select(fresh.columns)
+        pairs = _pairs(trips=stored, alerts=fresh).union(_pairs(fresh, stored.union(fresh)))
+        self.table.upsert(self.table.resolve(pairs), batch_id)
         self._sightings.append(fresh, change_id=f"batch-{batch_id}")
 
 
-def _new_matches(sightings: DataFrame) -> DataFrame:
-    """Join by route and half hour; an alert reaches into its own half hour and the next."""
-    slot = time_slot("ingestion_ts", MATCH_WITHIN)
-    late = known(sightings, "trip_id").drop("alert_id").withColumn("slot", slot)
-    listed = known(sightings, "alert_id").select(
-        "alert_id",
-        "route_id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.col("ingestion_ts").alias("listed_at"),
-        F.col("fresh").alias("fresh_alert"),
-    )
-    pairs = late.join(listed, ["route_id", "slot"]).where(
-        micros_between("listed_at", "ingestion_ts").between(0, MATCH_WITHIN)
-        & (F.col("fresh") | F.col("fresh_alert"))
+def _pairs(trips: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Join sightings by route and half hour; an alert reaches into its own and the next."""
+    time, slot = F.col("ingestion_ts"), time_slot("ingestion_ts", MATCH_WITHIN)
+    late = known(trips, "trip_id").drop("alert_id").withColumn("slot", slot)
+    listed = known(alerts, "alert_id").select(
+        "alert_id", "route_id", F.explode(F.array(slot, slot + 1)).alias("slot"), time.alias("listed")
     )
-    time = F.col("ingestion_ts")
-    return _merge_matches(pairs.withColumns({"first_match": time, "last_match": time}))
-
-
-def _merge_matches(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("alert_id", "route_id", "trip_id").agg(
-        F.min("first_match").alias("first_match"),
-        F.max("last_match").alias("last_match"),
-        F.max("max_delay_sec").alias("max_delay_sec"),
+    return (
+        late.join(listed, ["route_id", "slot"])
+        .where(micros_between("listed", time).between(0, MATCH_WITHIN))
+        .withColumns({"first_match": time, "last_match": time})
     )

@@ -60,11 +60,10 @@ class LiveBoard:
     ):
         schema = aggregate(no_rows(folder.spark, TRIP_UPDATES.schema)).schema
         self.table = KeyedTable(folder, schema, keys)
-        self._folder = folder
         self._aggregate = aggregate
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(self._aggregate(trips), self._folder, self.table.upsert, interval)
+        return start_stream(self._aggregate(trips), self.table.folder, self.table.upsert, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -32,10 +32,9 @@ class LiveJourneys:
 
     def __init__(self, folder: Folder):
         self.table = KeyedTable(folder, JOURNEY_SCHEMA, ["trip_id", "first_seen"])
-        self._folder = folder
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(known(trips, "trip_id"), self._folder, self._merge, interval)
+        return start_stream(known(trips, "trip_id"), self.table.folder, self._merge, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

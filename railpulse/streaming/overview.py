@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.folders import Folder
-from railpulse.functions.numbers import or_zero
 from railpulse.operators.filters import LOOKBACK_DAYS, lookback
 from railpulse.operators.tallies import tally_measures
 from railpulse.reports.dashboard import COVERAGE, headline_figures, time_range
-from railpulse.sources.tables import BY_BATCH, PartitionedTable
+from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.runner import start_stream
 
 FIGURES_SCHEMA = (
@@ -33,7 +32,7 @@ class LiveOverview:
     """
 
     def __init__(self, folder: Folder, as_of: datetime, days: int = LOOKBACK_DAYS):
-        self._figures = PartitionedTable(folder, FIGURES_SCHEMA, [], BY_BATCH)
+        self.table = KeyedTable(folder, FIGURES_SCHEMA, keys=[])
         self._as_of = as_of
         self._days = days
 
@@ -49,16 +48,12 @@ class LiveOverview:
             .groupBy("kind", "id")
             .agg(is_new.alias("is_new"), F.struct(*tally_measures(), *time_range()).alias("totals"))
         )
-        return start_stream(state, self._figures.folder, self._publish, interval)
+        return start_stream(state, self.table.folder, self._publish, interval)
 
-    def read(self) -> DataFrame:
-        """The figures published last; zeros until there are rows."""
-        return self._last_published(before=None)
-
-    def _last_published(self, before: int | None) -> DataFrame:
-        batches = [b for b in map(int, self._figures.partitions()) if before is None or b < before]
-        last = self._figures.read(sorted(batches)[-1:]).drop(BY_BATCH.name)
-        return last.agg(*(F.first(name).alias(name) for name in last.columns)).fillna(0)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The one row of figures published last; zeros until there is any."""
+        figures = [F.first(name).alias(name) for name in self.table.columns]
+        return self.table.read(before).agg(*figures).fillna(0)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         kind = F.col("kind")
@@ -66,12 +61,12 @@ class LiveOverview:
             F.max(F.when(kind == ALL_ROWS, F.col("totals"))).alias("totals"),
             *(F.count_if(F.col("is_new") & (kind == name)).alias(name) for name in COVERAGE),
         )
-        last = self._last_published(before=batch_id).select(F.struct("*")).scalar()
-        counts = {name: F.col(name) + F.col("last")[name] for name in COVERAGE}
-        figures = F.when(or_zero(F.col("records")) > 0, F.struct(*headline_figures()))
+        last = self.read(before=batch_id).select(F.struct("*")).scalar()
+        # A batch without a row in the lookback touches no entry, and the last figures stand.
+        figures = F.when(F.isnull("records"), F.col("last")).otherwise(F.struct(*headline_figures()))
         current = (
             news.select(*COVERAGE, "totals.*", last.alias("last"))
-            .withColumns(counts)
-            .select(F.coalesce(figures, "last").alias("figures"))
+            .withColumns({name: F.col(name) + F.col("last")[name] for name in COVERAGE})
+            .select(figures.alias("figures"))
         )
-        self._figures.add_partition(batch_id, current.select("figures.*"))
+        self.table.upsert(current.select("figures.*"), batch_id)
