@@ -9,13 +9,18 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
-TEXT, NUMBER, INSTANT = StringType(), IntegerType(), TimestampType()
+TEXT = StringType()
+NUMBER = IntegerType()
+COUNT = LongType()
+REAL = DoubleType()
+INSTANT = TimestampType()
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -44,7 +49,7 @@ class Feed:
     @property
     def raw_schema(self) -> StructType:
         """The columns read from raw files: both names of the time, and numbers unrounded."""
-        wide = {c.name: DoubleType() if c.dataType == NUMBER else c.dataType for c in self.schema}
+        wide = {c.name: REAL if c.dataType == NUMBER else c.dataType for c in self.schema}
         return schema_of(timestamp=INSTANT, **wide)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from railpulse.session import session_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 OWNER_MARK = "_railpulse"
 
 
@@ -27,8 +28,7 @@ def escape_glob(path: str) -> str:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have readers opened in a block list their paths in one task per core, not one per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return session_options(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
 def read_parquet(
@@ -175,7 +175,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in shared storage that lasts for the `scratch_scope`, or else the application."""
+    """A new shared folder that lasts as long as the `scratch_scope`, or else the application."""
     folder, scope = OwnFolder(shared_folder(spark), label), _scope.get()
     if scope is None:
         folder.remove_on_exit()

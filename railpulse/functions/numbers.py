@@ -32,6 +32,11 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sum_where(test: Column, value: Column) -> Column:
+    """Aggregate the values of the rows that pass a test; 0 if none does."""
+    return or_zero(F.sum(F.when(test, value)))
+
+
 def round_ratio(dividend: Column, divisor: Column, places: int, half_even: bool = False) -> Column:
     """The exact quotient, rounded with ties away from zero or to even; null if the divisor is 0.
 

@@ -1,4 +1,4 @@
-"""Time arithmetic on microseconds since the epoch, so that the session's time zone never matters."""
+"""Time arithmetic on microseconds since the epoch, so that the session's zone never matters."""
 
 from __future__ import annotations
 

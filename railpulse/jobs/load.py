@@ -21,7 +21,6 @@ from railpulse.reports.dashboard import route_on_time
 from railpulse.reports.history import table_contents
 from railpulse.session import in_parallel
 from railpulse.sources.raw import RawSource
-from railpulse.sources.tables import PartitionedTable
 from railpulse.sources.warehouse import Warehouse
 
 LOAD_LABEL = "load"
@@ -35,7 +34,7 @@ def load_feed(
     strict: bool = False,
 ) -> DataFrame:
     """Append all of a feed's files to its table, and return the table as read back."""
-    _fill(warehouse.table(feed), source, warehouse, feed, load_ts, strict)
+    screen_for(warehouse, source, feed, load_ts, strict).append_to(warehouse.table(feed))
     warehouse.register(feed)
     return warehouse.read(feed).select(feed.columns)
 
@@ -65,11 +64,13 @@ def full_refresh(
     """
     load_ts = as_utc(load_ts)
     with warehouse.rebuild(*feeds) as tables:
-        loads = in_parallel(
-            warehouse.spark,
-            lambda feed: _fill(tables[feed], source, warehouse, feed, load_ts, strict),
-            feeds,
-        )
+
+        def fill(feed: Feed) -> Screened:
+            screened = screen_for(warehouse, source, feed, load_ts, strict)
+            screened.append_to(tables[feed])
+            return screened
+
+        loads = in_parallel(warehouse.spark, fill, feeds)
     return union_all(
         table_contents(warehouse.read(load.feed), load.feed).select(
             F.lit(load.feed.name).alias("table_name"),
@@ -94,23 +95,17 @@ def load_and_report(
     return route_on_time(lookback(warehouse.read(TRIP_UPDATES), as_of, days))
 
 
+def screen_for(
+    warehouse: Warehouse, source: RawSource, feed: Feed, load_ts: datetime | None, strict: bool
+) -> Screened:
+    """Screen a feed's files into a new entry of the warehouse's record of loads."""
+    record = OwnFolder(warehouse.loads(feed), f"{LOAD_LABEL}-{as_utc(None):%Y%m%d-%H%M%S}")
+    return screen(source, feed, record, load_ts, strict)
+
+
 def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The `file_name` of every file that one of these loads has put into the present table."""
+    """The `file_name` of every file that a batch job has put into the present table."""
     table, loads = warehouse.table(feed), warehouse.loads(feed)
     table.recover()
     stored = [n for n in loads.names() if n.startswith(LOAD_LABEL) and table.has_applied(n)]
-    return read_parquet(warehouse.spark, "file_name string", (loads / f"{n}/files" for n in stored))
-
-
-def _fill(
-    table: PartitionedTable,
-    source: RawSource,
-    warehouse: Warehouse,
-    feed: Feed,
-    load_ts: datetime | None,
-    strict: bool,
-) -> Screened:
-    record = OwnFolder(warehouse.loads(feed), f"{LOAD_LABEL}-{as_utc(None):%Y%m%d-%H%M%S}")
-    screened = screen(source, feed, record, load_ts, strict)
-    table.append(screened.accepted, change_id=record.name)
-    return screened
+    return read_parquet(warehouse.spark, "file_name string", (loads / n / "files" for n in stored))

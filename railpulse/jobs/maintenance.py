@@ -25,7 +25,7 @@ RETENTION_DAYS = 90
 def store_histories(warehouse: Warehouse, histories: Mapping[Feed, DataFrame]) -> None:
     """Replace tables by the given rows, divided by day and sorted for the usual filters."""
     with warehouse.rebuild(*histories) as tables:
-        in_parallel(warehouse.spark, lambda feed: tables[feed].append(histories[feed]), list(tables))
+        in_parallel(warehouse.spark, lambda feed: tables[feed].append(histories[feed]), histories)
 
 
 def write_partitioned(warehouse: Warehouse, histories: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -47,38 +47,48 @@ def apply_retention(
 
     Only days with expired rows are touched, and of those only the cutoff's own is copied.
     """
-    table, cutoff = warehouse.table(feed), days_before(as_of, days)
+    table = warehouse.table(feed)
     table.recover()
+    cutoff = days_before(as_of, days)
     is_expired = F.col("ingestion_ts") < F.lit(cutoff)
-    old_days = table.read(day for day in table.partitions() if day <= str(cutoff.date()))
-    removed = old_days.where(is_expired).groupBy("ingestion_date").agg(F.count("*").alias("removed"))
-    removed = materialize(removed, "expired")
+    old_days = table.read(day for day in table.days() if day <= cutoff.date())
+    expired = old_days.where(is_expired).groupBy("ingestion_date")
+    removed = materialize(expired.agg(F.count("*").alias("removed")), "expired")
 
     on_cutoff_day = F.col("ingestion_date") == F.lit(cutoff.date())
     table.rewrite(days_of(removed), lambda rows: rows.where(on_cutoff_day & ~is_expired))
     warehouse.register(feed)
 
-    kept = table.read().groupBy("ingestion_date")
-    kept = kept.agg(F.count("*").alias("kept"), F.min("ingestion_ts").alias("earliest_kept"))
-    report = kept.join(removed, "ingestion_date", "full").fillna(0)
-    return report.select("ingestion_date", "kept", "removed", "earliest_kept")
+    return (
+        table.read()
+        .groupBy("ingestion_date")
+        .agg(F.count("*").alias("kept"), F.min("ingestion_ts").alias("earliest_kept"))
+        .join(removed, "ingestion_date", "full")
+        .fillna(0)
+        .select("ingestion_date", "kept", "removed", "earliest_kept")
+    )
 
 
-def merge_trip_snapshots(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def merge_trip_snapshots(
+    warehouse: Warehouse, incoming: DataFrame, load_id: str | None = None
+) -> DataFrame:
     """Let each incoming snapshot replace the stored one of its time; other days stay untouched.
 
     The result has a row per snapshot of the merged table, with the `action` that it underwent.
+    Given the `load_id` of their screening, the incremental load will know the files as loaded.
     """
-    table, polls, columns = warehouse.table(TRIP_UPDATES), Polls(incoming), TRIP_UPDATES.columns
+    table = warehouse.table(TRIP_UPDATES)
     table.recover()
+    polls = Polls(incoming)
     stored_times = table.read(polls.days).select("ingestion_ts").distinct()
     actions = polls.times.join(labelled(stored_times, action="replaced"), "ingestion_ts", "left")
     actions = materialize(actions.fillna({"action": "inserted"}), "actions")
 
-    table.rewrite(
-        polls.days,
-        lambda stored: polls.other_rows_in(stored).select(columns).union(incoming.select(columns)),
-    )
+    def merged(stored: DataFrame) -> DataFrame:
+        columns = TRIP_UPDATES.columns
+        return polls.other_rows_in(stored).select(columns).union(incoming.select(columns))
+
+    table.rewrite(polls.days, merged, load_id)
     warehouse.register(TRIP_UPDATES)
 
     return (

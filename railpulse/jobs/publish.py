@@ -6,8 +6,7 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from railpulse.feeds import FEEDS
 from railpulse.folders import Folder
@@ -16,17 +15,26 @@ from railpulse.operators.frames import labelled, union_all
 from railpulse.reports import snapshot
 from railpulse.reports.dashboard import all_panels
 from railpulse.session import in_parallel
-from railpulse.sources.raw import RawSource, report_on
+from railpulse.sources.raw import RawSource, Snapshot, report_on
 
 log = logging.getLogger(__name__)
 
+# Per panel, the report behind it and that report's item, rows and mean delay.
+PANEL_ITEMS = {
+    "overview": ("system_overview", ["'all'", "total_records", "avg_delay_minutes"]),
+    "routes": ("route_on_time", ["route_id", "total_trips", "avg_delay_minutes"]),
+    "hours": ("hourly_arrivals", ["string(hour)", "trip_count", "avg_delay"]),
+    "categories": ("category_delays", ["delay_category", "count", "avg_delay"]),
+    "stops": ("route_stop_detail", ["stop_id", "visits", "avg_delay"]),
+    "route_list": ("route_list", ["route_id", "bigint(NULL)", "double(NULL)"]),
+}
+
 
 def publish(folder: Folder, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the reports in a folder, and return them as read back."""
     folder.claim()
-    names = list(reports)
-    written = in_parallel(folder.spark, lambda name: (folder / name).write(reports[name]), names)
-    return dict(zip(names, written))
+    written = in_parallel(folder.spark, lambda name: (folder / name).write(reports[name]), reports)
+    return dict(zip(reports, written))
 
 
 def dashboard_refresh(
@@ -43,20 +51,9 @@ def dashboard_refresh(
     if not 1 <= days <= MAX_LOOKBACK_DAYS:
         raise ValueError(f"the dashboard looks back 1 to {MAX_LOOKBACK_DAYS} days, not {days}")
     panels = publish(folder, all_panels(history, as_of, days, route_id))
-
-    def items(panel: str, report: str, item: Column, *figures: Column | str) -> DataFrame:
-        rows = panels[report].select(item.cast("string"), *figures)
-        return labelled(rows.toDF("item", "records", "avg_delay"), panel=panel)
-
     return union_all(
-        [
-            items("overview", "system_overview", F.lit("all"), "total_records", "avg_delay_minutes"),
-            items("routes", "route_on_time", F.col("route_id"), "total_trips", "avg_delay_minutes"),
-            items("hours", "hourly_arrivals", F.col("hour"), "trip_count", "avg_delay"),
-            items("categories", "category_delays", F.col("delay_category"), "count", "avg_delay"),
-            items("stops", "route_stop_detail", F.col("stop_id"), "visits", "avg_delay"),
-            items("route_list", "route_list", F.col("route_id"), F.lit(None), F.lit(None)),
-        ]
+        labelled(panels[report].selectExpr(items).toDF("item", "records", "avg_delay"), panel=panel)
+        for panel, (report, items) in PANEL_ITEMS.items()
     )
 
 
@@ -65,26 +62,11 @@ def explore_snapshots(source: RawSource, folder: Folder) -> DataFrame:
 
     Reports that need a missing feed are published empty, so that none of an earlier run lingers.
     """
-    trips, alerts = newest = in_parallel(source.spark, source.newest, FEEDS)
+    newest = in_parallel(source.spark, source.newest, FEEDS)
     for feed, found in zip(FEEDS, newest):
         if not found.exists:
             log.warning("there is no %s file to explore", feed.name)
-    needs = {
-        snapshot.snapshot_profile: [trips],
-        snapshot.active_trips_by_route: [trips],
-        snapshot.delay_stats: [trips],
-        snapshot.punctuality_bands: [trips],
-        snapshot.snapshot_worst_routes: [trips],
-        snapshot.alert_digest: [alerts],
-        snapshot.alerts_by_route: [alerts],
-        snapshot.alert_total: [alerts],
-        snapshot.system_summary: [trips, alerts],
-    }
-    reports = {report.__name__: report_on(report, *inputs) for report, inputs in needs.items()}
-    reports["data_completeness"] = report_on(
-        lambda trip_rows, _: snapshot.data_completeness(trip_rows), trips, alerts
-    )
-    reports = publish(folder, reports)
+    reports = publish(folder, _explorer_reports(*newest))
 
     def figures(report: str, *columns: str) -> DataFrame:
         return reports[report].unpivot([], list(columns), "item", "amount")
@@ -100,3 +82,19 @@ def explore_snapshots(source: RawSource, folder: Folder) -> DataFrame:
     return union_all(
         labelled(rows.toDF("item", "amount"), section=name) for name, rows in sections.items()
     )
+
+
+def _explorer_reports(trips: Snapshot, alerts: Snapshot) -> dict[str, DataFrame]:
+    completeness = report_on(snapshot.data_completeness, trips)
+    return {
+        "snapshot_profile": report_on(snapshot.snapshot_profile, trips),
+        "active_trips_by_route": report_on(snapshot.active_trips_by_route, trips),
+        "delay_stats": report_on(snapshot.delay_stats, trips),
+        "punctuality_bands": report_on(snapshot.punctuality_bands, trips),
+        "snapshot_worst_routes": report_on(snapshot.snapshot_worst_routes, trips),
+        "alert_total": report_on(snapshot.alert_total, alerts),
+        "alert_digest": report_on(snapshot.alert_digest, alerts),
+        "alerts_by_route": report_on(snapshot.alerts_by_route, alerts),
+        "system_summary": report_on(snapshot.system_summary, trips, alerts),
+        "data_completeness": completeness if alerts.exists else completeness.limit(0),
+    }

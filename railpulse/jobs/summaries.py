@@ -13,7 +13,7 @@ from railpulse.operators.polls import days_of
 from railpulse.operators.tallies import merged_measures
 from railpulse.reports.estimates import daily_trip_sketches, merged_sketch_measures
 from railpulse.reports.trends import daily_tallies
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
 
 
 class DailySummary:
@@ -26,7 +26,7 @@ class DailySummary:
         merged_measures: Callable[[], list[Column]],
     ):
         schema = summarize(no_rows(folder.spark, TRIP_UPDATES.schema)).schema
-        self._table = PartitionedTable(folder, schema, ["route_id"])
+        self._table = DailyTable(folder, schema, ["route_id"])
         self._summarize = summarize
         self._merged_measures = merged_measures
         self._columns = schema.fieldNames()

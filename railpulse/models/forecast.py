@@ -12,6 +12,7 @@ from railpulse.functions.delays import is_delayed
 from railpulse.functions.numbers import clamp, or_zero
 from railpulse.functions.times import HOUR, time_slot, utc_date, utc_hour, utc_weekday, wall_clock
 from railpulse.operators.filters import known
+from railpulse.operators.joins import lookup_side
 
 # Learned one after the other, each on what the earlier ones leave unexplained.
 EFFECTS = (["local_hour"], ["route_id"], ["is_weekend", "local_hour"])
@@ -37,8 +38,9 @@ def route_hour_forecast(trips: DataFrame, split_day: date, zone: str) -> DataFra
         )
     )
     hours = materialize(hours, "hours")
-    is_training, local = utc_date("hour_start") < F.lit(split_day), wall_clock("hour_start", zone)
+    is_training = utc_date("hour_start") < F.lit(split_day)
     overall = hours.where(is_training).agg(F.sum("delayed") / F.sum("known_delays")).first()[0]
+    local = wall_clock("hour_start", zone)
     hours = hours.withColumns(
         {
             "local_hour": utc_hour(local),
@@ -50,7 +52,7 @@ def route_hour_forecast(trips: DataFrame, split_day: date, zone: str) -> DataFra
     effect = (unexplained / (F.sum("known_delays") + PRIOR_ROWS)).alias("effect")
     for keys in EFFECTS:
         effects = materialize(hours.where(is_training).groupBy(keys).agg(effect), "effects")
-        hours = hours.join(effects, keys, "left")
+        hours = hours.join(lookup_side(effects), keys, "left")
         hours = hours.withColumn("forecast", F.col("forecast") + or_zero(F.col("effect")))
         hours = hours.drop("effect")
     return hours.where(~is_training).select(

@@ -38,17 +38,22 @@ def stop_delay_clusters(trips: DataFrame, k: int = STOP_TYPES) -> DataFrame:
         .where(F.col("delays") >= MIN_STOP_DELAYS)
     )
     stops = materialize(stops.drop("delays"), "profiles")
-    centres = sorted(_centres(stops, k), key=lambda c: sum(i * share for i, share in enumerate(c)))
+    centres = sorted(_centres(stops, k), key=_lateness)
     return stops.withColumn("cluster_id", _nearest(centres)["id"] if centres else F.lit(0))
 
 
+def _lateness(profile: Profile) -> float:
+    return sum(band * share for band, share in enumerate(profile))
+
+
 def _centres(stops: DataFrame, k: int) -> list[Profile]:
     """As many centres as there are distinct profiles, up to k, each the nearest to some stop."""
     count = stops.count()
     if count == 0:
         return []
     # The seed picks rows by position, so their order is fixed to get the same result everywhere.
-    ordered = stops.repartition(1 + count // STOPS_PER_TASK, "stop_id").sortWithinPartitions("stop_id")
+    tasks = 1 + count // STOPS_PER_TASK
+    ordered = stops.repartition(tasks, "stop_id").sortWithinPartitions("stop_id")
     points = ordered.select(array_to_vector(F.array(*SHARES)).alias("features"))
     centres = [centre.tolist() for centre in KMeans(k=k, seed=SEED).fit(points).clusterCenters()]
     # K-means may leave a cluster empty. The worst-fitting profile then becomes a centre itself.
@@ -64,8 +69,9 @@ def _centres(stops: DataFrame, k: int) -> list[Profile]:
 
 
 def _nearest(centres: list[Profile]) -> Column:
-    def distance(centre: Profile) -> Column:
-        return sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
-
-    fits = [F.struct(distance(c).alias("distance"), F.lit(i).alias("id")) for i, c in enumerate(centres)]
+    """The squared `distance` of a stop's profile to the nearest centre, and that centre's `id`."""
+    fits = []
+    for number, centre in enumerate(centres):
+        distance = sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
+        fits.append(F.struct(distance.alias("distance"), F.lit(number).alias("id")))
     return F.array_min(F.array(*fits))

@@ -34,8 +34,8 @@ def trip_end_delay_model(trips: DataFrame, split_day: date) -> DataFrame:
 
     With nothing to learn from, the prediction is that the delay stays as it began.
     """
-    runs = _runs(trips).withColumn("label", F.col("end_delay") - F.col("start_delay").cast("double"))
-    training, scored = _split(runs, split_day)
+    change = F.col("end_delay") - F.col("start_delay").cast("double")
+    training, scored = _split(_runs(trips).withColumn("label", change), split_day)
     training = training.where(F.abs("label") <= MAX_LEARNED_CHANGE_SEC)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))

@@ -40,11 +40,16 @@ def exceeds_integer(column: str) -> Column:
 
 
 def is_out_of_range(feed: Feed) -> Column:
-    return F.coalesce(reduce(or_, map(exceeds_integer, feed.columns_of(NUMBER))), F.lit(False))
+    return _any(*map(exceeds_integer, feed.columns_of(NUMBER)))
 
 
 def is_refused(feed: Feed) -> Column:
-    return has_null_time() | is_out_of_range(feed)
+    faults = _any(has_null_time(), *map(exceeds_integer, feed.columns_of(NUMBER)))
+    return F.col("in_doubt") & faults
+
+
+def _any(*tests: Column) -> Column:
+    return F.coalesce(reduce(or_, tests), F.lit(False))
 
 
 def accepted_rows(raw: DataFrame, feed: Feed, load_ts: datetime | None = None) -> DataFrame:

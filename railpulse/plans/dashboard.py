@@ -69,7 +69,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish every panel to the target, and list what each one shows."""
     trips, target = read_trips(spark, data_dir), settings.target_folder(spark)
-    return publish.dashboard_refresh(trips, target, settings.route_id, settings.as_of, settings.days)
+    return publish.dashboard_refresh(
+        trips, target, settings.route_id, settings.as_of, settings.days
+    )
 
 
 def lookback_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

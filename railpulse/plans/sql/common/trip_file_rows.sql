@@ -8,8 +8,8 @@ SELECT file_name, row_id, names, newest,
        if(list_contains(names, 'arrival_delay') AND NOT isnan(arrival_delay), arrival_delay, NULL)
            AS arrival_delay,
        if(list_contains(names, 'arrival_time'), arrival_time, NULL) AS arrival_time,
-       if(list_contains(names, 'departure_delay') AND NOT isnan(departure_delay), departure_delay, NULL)
-           AS departure_delay,
+       if(list_contains(names, 'departure_delay') AND NOT isnan(departure_delay),
+          departure_delay, NULL) AS departure_delay,
        if(list_contains(names, 'departure_time'), departure_time, NULL) AS departure_time,
        if(list_contains(names, 'schedule_relationship'), schedule_relationship, 0)
            AS schedule_relationship

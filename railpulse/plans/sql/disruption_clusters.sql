@@ -1,5 +1,6 @@
 WITH RECURSIVE late AS (
-    SELECT DISTINCT {'day': ingestion_date, 'trip': trip_id} AS run, stop_id, arrival_time FROM trips
+    SELECT DISTINCT {'day': ingestion_date, 'trip': trip_id} AS run, stop_id, arrival_time
+    FROM trips
     WHERE arrival_delay > 300 AND trip_id IS NOT NULL AND stop_id IS NOT NULL
       AND arrival_time IS NOT NULL),
 links AS (

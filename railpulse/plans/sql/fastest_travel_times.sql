@@ -4,8 +4,9 @@ WITH RECURSIVE rides AS (
     FROM (SELECT * FROM trips
           WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_time IS NOT NULL
             AND stop_sequence > 0
-          QUALIFY row_number() OVER (PARTITION BY ingestion_date, trip_id, stop_sequence
-                                     ORDER BY ingestion_ts DESC, arrival_time DESC, stop_id DESC) = 1)
+          QUALIFY row_number() OVER (
+              PARTITION BY ingestion_date, trip_id, stop_sequence
+              ORDER BY ingestion_ts DESC, arrival_time DESC, stop_id DESC) = 1)
     WINDOW run AS (PARTITION BY ingestion_date, trip_id ORDER BY stop_sequence)),
 links AS (
     SELECT here, there, list_sort(list(sec))[(count(*) + 1) // 2] AS sec

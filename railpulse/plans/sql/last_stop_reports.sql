@@ -4,5 +4,5 @@ SELECT ingestion_date, trip_id, stop_id, count(*) OVER calls AS reports,
 FROM trips
 WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL
 WINDOW calls AS (PARTITION BY ingestion_date, trip_id, stop_id)
-QUALIFY row_number() OVER (calls ORDER BY ingestion_ts DESC, arrival_delay DESC NULLS LAST,
-                                          arrival_time DESC NULLS LAST, route_id DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (calls ORDER BY ingestion_ts DESC, arrival_delay DESC,
+                                          arrival_time DESC, route_id DESC) = 1

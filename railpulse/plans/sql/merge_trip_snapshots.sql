@@ -1,5 +1,6 @@
 SELECT ingestion_ts,
-       if(ingestion_ts IN (SELECT ingestion_ts FROM trip_updates), 'replaced', 'inserted') AS action,
+       if(ingestion_ts IN (SELECT ingestion_ts FROM trip_updates), 'replaced', 'inserted')
+           AS action,
        count(*) AS records, CAST(sum(arrival_delay) AS BIGINT) AS delay_sum
 FROM accepted_trips GROUP BY ingestion_ts
 UNION ALL

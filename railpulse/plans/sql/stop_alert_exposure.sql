@@ -8,5 +8,6 @@ covered AS (
     FROM alert_periods WHERE kind = 'stop' GROUP BY id)
 SELECT id AS stop_id, alerts, coalesce(sec, 0) AS covered_sec, coalesce(n, 0) AS affected_rows,
        coalesce(trip_count, 0) AS affected_trips
-FROM (SELECT id, count(DISTINCT alert_id) AS alerts FROM alert_items WHERE kind = 'stop' GROUP BY id)
+FROM (SELECT id, count(DISTINCT alert_id) AS alerts
+      FROM alert_items WHERE kind = 'stop' GROUP BY id)
 LEFT JOIN covered USING (id) LEFT JOIN due USING (id)

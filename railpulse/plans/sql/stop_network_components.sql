@@ -1,7 +1,8 @@
 WITH RECURSIVE served AS (
     SELECT DISTINCT route_id, stop_id FROM trip_updates WHERE stop_id IS NOT NULL),
 neighbours AS (
-    SELECT DISTINCT a.stop_id AS here, b.stop_id AS there FROM served a JOIN served b USING (route_id)),
+    SELECT DISTINCT a.stop_id AS here, b.stop_id AS there
+    FROM served a JOIN served b USING (route_id)),
 reach (stop_id, origin) AS (
     SELECT stop_id, stop_id FROM served
     WHERE stop_id NOT IN (SELECT here FROM neighbours WHERE there < here)

@@ -2,7 +2,9 @@
 SELECT * EXCLUDE (is_stored),
        CASE WHEN is_stored THEN 'unchanged' WHEN bool_or(is_stored) OVER alert THEN 'updated'
             ELSE 'inserted' END AS action
-FROM (SELECT *, true AS is_stored FROM service_alerts UNION ALL SELECT *, false FROM accepted_alerts)
+FROM (SELECT *, true AS is_stored FROM service_alerts
+      UNION ALL
+      SELECT *, false FROM accepted_alerts)
 WHERE alert_id IS NOT NULL
 WINDOW alert AS (PARTITION BY alert_id)
 QUALIFY row_number() OVER (alert ORDER BY ingestion_ts DESC, cause DESC, effect DESC,

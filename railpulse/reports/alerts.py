@@ -16,7 +16,7 @@ from railpulse.operators.ordered import collapse_spells, greatest_row
 from railpulse.operators.periods import join_periods, merge_intervals
 from railpulse.operators.tallies import avg_delay_sec, merge_tallies, tally
 
-ALERT_CONTENT = [name for name in SERVICE_ALERTS.columns if name not in ("ingestion_ts", "alert_id")]
+ALERT_CONTENT = [c for c in SERVICE_ALERTS.columns if c not in ("ingestion_ts", "alert_id")]
 
 
 def latest_alerts(alerts: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def alert_versions(alerts: DataFrame) -> DataFrame:
         .groupBy("alert_id", "ingestion_ts")
         .agg(F.max(F.struct(*ALERT_CONTENT)).alias("content"), F.lit(1).alias("snapshots"))
     )
-    versions = collapse_spells(listings, ["alert_id"], "ingestion_ts", "content", {"snapshots": F.sum})
+    versions = collapse_spells(
+        listings, ["alert_id"], time="ingestion_ts", state="content", combiners={"snapshots": F.sum}
+    )
     in_order = Window.partitionBy("alert_id").orderBy("first_seen")
     return versions.select(
         "alert_id",
@@ -64,7 +66,8 @@ def alert_cause_effect_summary(alerts: DataFrame) -> DataFrame:
 
 def route_alert_periods(alerts: DataFrame) -> DataFrame:
     """The continuous periods for which each route was under an alert, and how many made up each."""
-    notices = materialize(_with_duration(_notices(alerts, "affected_routes", "route_id")), "notices")
+    notices = _with_duration(_notices(alerts, "affected_routes", "route_id"))
+    notices = materialize(notices, "notices")
     starts = notices.select("route_id", "alert_id", F.col("period_start").alias("start"))
     return (
         join_periods(starts, _covered_periods(notices, "route_id"), "route_id", "start", "inner")
@@ -108,7 +111,10 @@ def stop_alert_exposure(trips: DataFrame, alerts: DataFrame) -> DataFrame:
     due = (
         join_periods(trips, periods, "stop_id", "arrival_time", "inner")
         .groupBy("stop_id")
-        .agg(F.count("*").alias("affected_rows"), F.count_distinct("trip_id").alias("affected_trips"))
+        .agg(
+            F.count("*").alias("affected_rows"),
+            F.count_distinct("trip_id").alias("affected_trips"),
+        )
     )
     return named.join(covered, "stop_id", "left").join(due, "stop_id", "left").fillna(0)
 

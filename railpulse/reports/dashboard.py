@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railpulse.folders import materialize
 from railpulse.functions.delays import DELAY_CATEGORIES, delay_category, delay_severity
-from railpulse.functions.numbers import or_zero, percent
+from railpulse.functions.numbers import percent, sum_where
 from railpulse.functions.times import format_minute, utc_hour
 from railpulse.operators.filters import for_route, known, lookback
 from railpulse.operators.tallies import (
@@ -109,6 +109,7 @@ def all_panels(
     severities = merge_tallies(cells, "severity")
     categories = _category_panel(severities)
     stops = merge_tallies(for_route(cells, route_id), "stop_id")
+    worst = _stop_panel(stops, MIN_STOP_ROWS, WORST_STOPS)
     return {
         "system_overview": _overview_panel(totals),
         "route_on_time": routes,
@@ -123,7 +124,7 @@ def all_panels(
         ),
         "route_list": route_list(recent if cells.isEmpty() else history),
         "route_stop_detail": _stop_panel(stops, MIN_STOP_ROWS, DETAILED_STOPS),
-        "worst_stops": _stop_panel(stops, MIN_STOP_ROWS, WORST_STOPS).select("stop_id", "avg_delay"),
+        "worst_stops": worst.select("stop_id", "avg_delay"),
     }
 
 
@@ -160,7 +161,7 @@ def stop_figures() -> list[Column]:
 def complete_categories(tallies: DataFrame, *keys: str) -> DataFrame:
     """From tallies by severity, all six categories per key with `count` and `pct`, 0 if absent."""
     counts = [
-        or_zero(F.sum(F.when(F.col("severity") == number, F.col("records"))))
+        sum_where(F.col("severity") == number, F.col("records"))
         for number in range(1, len(DELAY_CATEGORIES) + 1)
     ]
     number = F.col("place") + 1

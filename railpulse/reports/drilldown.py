@@ -50,17 +50,19 @@ def lookback_sweep(
     """
     as_of = as_utc(as_of)
     age = F.greatest(-floor_div(micros_between(F.lit(as_of), "ingestion_ts"), DAY), F.lit(1))
-    sets = ["row_age", *COVERAGE.values()]
+    dimensions = ["row_age", *COVERAGE.values()]
+    figures = F.struct(*tally_measures(), *time_range())
     groups = (
         lookback(history, as_of, max_days)
         .withColumn("row_age", age.cast("int"))
-        .groupingSets([[column] for column in sets], *sets)
-        .agg(F.min("row_age").alias("age"), F.struct(*tally_measures(), *time_range()).alias("rows"))
-        .withColumn("rows", F.when(F.col("row_age").isNotNull(), F.col("rows")))
+        .groupingSets([[column] for column in dimensions], *dimensions)
+        .agg(F.min("row_age").alias("age"), figures.alias("figures"))
+        # Each row is in one group of every dimension, and its figures must count only once.
+        .withColumn("figures", F.when(F.isnotnull("row_age"), F.col("figures")))
     )
     totals = [*merged_measures(), *time_range("earliest_data", "latest_data")]
     by_age = (
-        groups.select("age", *COVERAGE.values(), "rows.*")
+        groups.select("age", *COVERAGE.values(), "figures.*")
         .groupBy("age")
         .agg(*totals, *(F.count(column).alias(name) for name, column in COVERAGE.items()))
     )

@@ -1,4 +1,4 @@
-"""Estimates from sketches, which shuffle kilobytes per group where exact answers shuffle the ids."""
+"""Estimates from sketches, which shuffle kilobytes per group however many rows it has."""
 
 from __future__ import annotations
 
@@ -59,11 +59,10 @@ def merged_sketch_measures() -> list[Column]:
 
 def approx_rolling_trips(sketches: DataFrame, spans: tuple[int, ...] = ROLLING_DAYS) -> DataFrame:
     """Each route's distinct trips in the days up to each date, from `daily_trip_sketches` alone."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("trip_sketch").over(route_days(1 - days, 0)))
-        .alias(f"trips_{days}d")
-        for days in spans
-    ]
+    estimates = []
+    for days in spans:
+        merged = F.hll_union_agg("trip_sketch").over(route_days(1 - days, 0))
+        estimates.append(F.hll_sketch_estimate(merged).alias(f"trips_{days}d"))
     return sketches.select("route_id", "ingestion_date", "records", *estimates)
 
 

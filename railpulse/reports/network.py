@@ -60,18 +60,34 @@ def fastest_travel_times(trips: DataFrame, origin: str) -> DataFrame:
 
 
 def disruption_clusters(trips: DataFrame) -> DataFrame:
-    """Group runs that had major delays at the same stop within ten minutes, through any chain.
-
-    Time is cut into ten-minute slots. All runs in a slot of a stop are in reach of each other, so
-    each is linked to just one of them, and two successive slots need one link at most.
-    """
-    major = known(trips, "trip_id", "stop_id", "arrival_time").where(is_major(F.col("arrival_delay")))
+    """Group runs that had major delays at the same stop within ten minutes, through any chain."""
     slot = time_slot("arrival_time", DISRUPTION_REACH).alias("slot")
-    calls = major.groupBy("stop_id", slot, ingestion_date(), "trip_id").agg(
-        F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last")
-    )
     run = F.struct("ingestion_date", "trip_id").alias("node")
-    calls = materialize(calls.select("stop_id", "slot", run, "first", "last"), "calls")
+    calls = (
+        known(trips, "trip_id", "stop_id", "arrival_time")
+        .where(is_major(F.col("arrival_delay")))
+        .groupBy("stop_id", slot, ingestion_date(), "trip_id")
+        .agg(F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last"))
+        .select("stop_id", "slot", run, "first", "last")
+    )
+    calls = materialize(calls, "calls")
+    members = connected_components(calls.select("node").distinct(), _disruption_links(calls))
+    return _with_component_figures(
+        members, F.min("node").alias("least"), F.count("*").alias("cluster_runs")
+    ).select(
+        "node.*",
+        F.col("least.ingestion_date").alias("cluster_date"),
+        F.col("least.trip_id").alias("cluster_trip"),
+        "cluster_runs",
+    )
+
+
+def _disruption_links(calls: DataFrame) -> DataFrame:
+    """Links that connect the same runs as all the pairs within reach would, about one per call.
+
+    A slot is as long as the reach. So the runs in a stop's slot can all be linked to one of them,
+    and two successive slots need a single link if the closest calls between them are in reach.
+    """
     slots = calls.groupBy("stop_id", "slot").agg(
         F.min("node").alias("anchor"), F.min("first").alias("first"), F.max("last").alias("last")
     )
@@ -89,15 +105,7 @@ def disruption_clusters(trips: DataFrame) -> DataFrame:
         .where(micros_between("last", "next_first") <= DISRUPTION_REACH)
         .select("anchor", "next_anchor")
     )
-    members = connected_components(calls.select("node").distinct(), within.union(across).toDF("a", "b"))
-    return _with_component_figures(
-        members, F.min("node").alias("least"), F.count("*").alias("cluster_runs")
-    ).select(
-        "node.*",
-        F.col("least.ingestion_date").alias("cluster_date"),
-        F.col("least.trip_id").alias("cluster_trip"),
-        "cluster_runs",
-    )
+    return within.union(across).toDF("a", "b")
 
 
 def _with_component_figures(members: DataFrame, *figures: Column) -> DataFrame:

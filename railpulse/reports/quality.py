@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
+from railpulse.functions.numbers import sum_where
 from railpulse.functions.times import (
     HOUR,
     MINUTE,
@@ -55,7 +56,7 @@ def _occupied_slots(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def daily_feed_quality(trips: DataFrame) -> DataFrame:
-    """A scorecard per day: completeness, repeated rows, conflicting reports and impossible times."""
+    """A daily scorecard: completeness, repeated rows, conflicting reports and impossible times."""
 
     def has_all(*columns: str) -> Column:
         return F.least(*(F.isnotnull(column) for column in columns))
@@ -68,14 +69,10 @@ def daily_feed_quality(trips: DataFrame) -> DataFrame:
         "reversed_times": F.col("departure_time") < F.col("arrival_time"),
         "stale_rows": micros_between("arrival_time", "ingestion_ts") > STALE_AFTER,
     }
-    reports = (
-        trips.groupBy(TRIP_UPDATES.columns)
-        .count()
-        .groupBy(REPORT_KEY)
-        .agg(
-            F.count("*").alias("variants"),
-            *(F.sum(F.when(t, F.col("count")).otherwise(0)).alias(n) for n, t in row_tests.items()),
-        )
+    distinct_rows = trips.groupBy(TRIP_UPDATES.columns).count()
+    reports = distinct_rows.groupBy(REPORT_KEY).agg(
+        F.count("*").alias("variants"),
+        *(sum_where(test, F.col("count")).alias(name) for name, test in row_tests.items()),
     )
     return (
         reports.groupBy(ingestion_date())

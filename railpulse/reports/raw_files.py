@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.feeds import FEEDS, NUMBER, TRIP_UPDATES, Feed
-from railpulse.functions.numbers import or_zero
+from railpulse.functions.numbers import sum_where
 from railpulse.functions.times import seconds_between
 from railpulse.operators.conform import (
     exceeds_integer,
@@ -97,7 +97,7 @@ def delivery_lag(source: RawSource) -> DataFrame:
 
 
 def schema_drift_report(source: RawSource) -> DataFrame:
-    """Each column and type that files have, or stored column that they lack, and who is affected."""
+    """Each column and type that files have, or stored column that they lack, and how many do."""
 
     def variants(feed: Feed) -> DataFrame:
         listed = F.coalesce("file_columns", F.array().cast(FILE_COLUMNS_TYPE))
@@ -148,8 +148,8 @@ def reconcile_snapshots(delivered: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             F.sum("raw").alias("raw_rows"),
             F.sum("stored").alias("stored_rows"),
-            or_zero(F.sum(F.when(surplus > 0, surplus))).alias("only_raw"),
-            or_zero(F.sum(F.when(surplus < 0, -surplus))).alias("only_stored"),
+            sum_where(surplus > 0, surplus).alias("only_raw"),
+            sum_where(surplus < 0, -surplus).alias("only_stored"),
         )
         .withColumn("status", status)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.delays import ON_TIME_SEC, is_delayed
-from railpulse.functions.numbers import clamp, floor_div
+from railpulse.functions.numbers import clamp, floor_div, sum_where
 from railpulse.functions.times import (
     HOUR,
     MINUTE,
@@ -44,7 +44,10 @@ def _sequenced(trips: DataFrame) -> DataFrame:
 
 
 def segments(trips: DataFrame, measure: str) -> DataFrame:
-    """Each run's moves `from_stop` `to_stop`, with a column's last value `before` and `after`."""
+    """Each run's moves `from_stop` `to_stop`, with a column's last value `before` and `after`.
+
+    The reports are reduced first, so the window holds one row per stop of a run.
+    """
     calls = greatest_row(
         _sequenced(known(trips, "trip_id", "stop_id", measure)),
         [ingestion_date(), "trip_id", "stop_sequence"],
@@ -139,7 +142,6 @@ def stop_headways(trips: DataFrame) -> DataFrame:
         .select(*PLATFORM, F.inline(both))
         .where(F.col("headway").isNotNull() & (F.col("times") > 0))
     )
-    bunched = F.when(F.col("headway") < BUNCHED_BELOW_SEC, F.col("count")).otherwise(0)
     return (
         cumulative_counts(gaps, PLATFORM, "headway", weight="times")
         .groupBy(*PLATFORM)
@@ -147,7 +149,7 @@ def stop_headways(trips: DataFrame) -> DataFrame:
             F.sum("count").alias("headways"),
             percentile("headway", 50).alias("median_sec"),
             F.max("headway").alias("max_sec"),
-            F.sum(bunched).alias("bunched"),
+            sum_where(F.col("headway") < BUNCHED_BELOW_SEC, F.col("count")).alias("bunched"),
         )
     )
 
@@ -178,8 +180,10 @@ def prediction_drift(trips: DataFrame) -> DataFrame:
     """
     steps = floor_div(micros_between("ingestion_ts", "arrival_time"), HORIZON_STEP_MIN * MINUTE)
     horizon = clamp(steps * HORIZON_STEP_MIN, 0, MAX_HORIZON_MIN).cast("int").alias("horizon_min")
-    final = F.max(F.struct("ingestion_ts", "arrival_delay")).over(Window.partitionBy(*RUN, "stop_id"))
-    error, copies = F.col("arrival_delay").cast("long") - F.col("final.arrival_delay"), F.col("count")
+    same_call = Window.partitionBy(*RUN, "stop_id")
+    final = F.max(F.struct("ingestion_ts", "arrival_delay")).over(same_call)
+    error = F.col("arrival_delay").cast("long") - F.col("final.arrival_delay")
+    copies = F.col("count")
     return (
         known(trips, "trip_id", "stop_id", "arrival_delay", "arrival_time")
         .groupBy(ingestion_date(), "trip_id", "stop_id", "ingestion_ts", "arrival_delay", horizon)
@@ -191,6 +195,6 @@ def prediction_drift(trips: DataFrame) -> DataFrame:
             F.sum(copies).alias("predictions"),
             (F.sum(copies * error) / F.sum(copies)).alias("mean_error_sec"),
             (F.sum(copies * F.abs(error)) / F.sum(copies)).alias("mean_abs_error_sec"),
-            F.sum(F.when(F.abs(error) <= ON_TIME_SEC, copies).otherwise(0)).alias("within_minute"),
+            sum_where(F.abs(error) <= ON_TIME_SEC, copies).alias("within_minute"),
         )
     )

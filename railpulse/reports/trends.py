@@ -40,9 +40,11 @@ def daily_tallies(trips: DataFrame) -> DataFrame:
 def local_weekday_hour_profile(trips: DataFrame, zone: str) -> DataFrame:
     """Volume and delay by weekday and hour of arrival on the clocks of a time zone."""
     arrivals = known(trips, "arrival_time").withColumn("local", wall_clock("arrival_time", zone))
-    slot = utc_weekday("local").alias("weekday"), utc_hour("local").alias("local_hour")
+    hours = tally(
+        arrivals, utc_weekday("local").alias("weekday"), utc_hour("local").alias("local_hour")
+    )
     delayed = (F.col("records") - F.col("on_time")).alias("delayed_arrivals")
-    return tally(arrivals, *slot).select("weekday", "local_hour", "records", delayed, avg_delay_sec())
+    return hours.select("weekday", "local_hour", "records", delayed, avg_delay_sec())
 
 
 def route_daily_trend(daily: DataFrame) -> DataFrame:
@@ -96,7 +98,8 @@ def route_delay_anomalies(trips: DataFrame) -> DataFrame:
 
     def baseline_median(values: Column) -> Column:
         middle = truncated_div(F.col("baseline_days") - 1, 2).cast("int")
-        return F.when(F.col("baseline_days") >= MIN_BASELINE_DAYS, F.get(F.sort_array(values), middle))
+        has_baseline = F.col("baseline_days") >= MIN_BASELINE_DAYS
+        return F.when(has_baseline, F.get(F.sort_array(values), middle))
 
     def excess(delay: Column) -> Column:
         return delay.cast("long") - F.col("usual_sec")

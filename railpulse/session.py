@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
@@ -61,7 +61,7 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 
 def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster.
 

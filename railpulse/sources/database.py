@@ -32,7 +32,7 @@ class Database:
 
     def query(self, sql: str) -> DataFrame:
         """Have the database run a query and fetch only its result. Quote column names."""
-        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
 
     def read(self, feed: Feed) -> DataFrame:
         """A whole table, fetched over several connections in time ranges of about equal rows."""
@@ -92,8 +92,8 @@ class Database:
         options = {"batchsize": feed.insert_batch_rows, "numPartitions": self.max_connections}
         if self.url.startswith("jdbc:postgresql:"):
             options["reWriteBatchedInserts"] = True
-        # The last constant is never reached. It lets Spark declare the column NOT NULL.
-        time = F.coalesce("ingestion_ts", F.raise_error("ingestion_ts is null"), F.lit(as_utc(None)))
+        # The last value is never reached. It lets Spark declare the column NOT NULL.
+        time = F.coalesce("ingestion_ts", F.raise_error("ingestion_ts is null"), F.now())
         writer = rows.withColumn("ingestion_ts", time).select(feed.columns).write
         writer.options(url=self.url, dbtable=feed.name, **{**options, **self.options})
         writer.save(format="jdbc", mode=mode)
@@ -108,9 +108,13 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("only its own process sees an embedded database; name a shared one")
-    folder, java = scratch_folder(spark, "database"), spark._jvm.java
+    folder = scratch_folder(spark, "database")
     home = folder.uri.removeprefix("file:")
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    java = spark._jvm.java
+    properties = java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    # A large insert may lock the whole table, and the other tasks then have to wait their turn.
+    properties.putIfAbsent("derby.locks.waitTimeout", "-1")
     try:
         yield Database(spark, f"jdbc:derby:{home}/data;create=true")
     finally:

@@ -14,9 +14,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from railpulse.feeds import INSTANT, TEXT
+from railpulse.feeds import INSTANT, REAL, TEXT
 
 FILE_COLUMNS_TYPE = "array<struct<name: string, dtype: string>>"
 
@@ -31,13 +31,13 @@ _INTEGERS = {
 # Per wanted type, the dtypes that it can be made from and the Spark type to read each as.
 _READABLE = {
     TEXT: {"string": "string", **_INTEGERS},
-    DoubleType(): {"double": "double", "float": "float", "string": "string", **_INTEGERS},
+    REAL: {"double": "double", "float": "float", "string": "string", **_INTEGERS},
     INSTANT: {"timestamp_ms": "timestamp", "timestamp_us": "timestamp", "timestamp_ns": "bigint"},
 }
 
 
 def with_footers(files: DataFrame) -> DataFrame:
-    """Add `file_columns` and `records` to a listing of Parquet files by `path`, on the executors."""
+    """Have the executors add `file_columns` and `records` to a listing of files by `path`."""
 
     # These functions are nested so that executors need not have this package installed.
     def dtype(kind: pa.DataType) -> str:
@@ -74,7 +74,7 @@ def with_footers(files: DataFrame) -> DataFrame:
 
 def type_to_read(column: StructField, dtype: str) -> str | None:
     """The Spark type under which a file's column is read; None if it cannot become `column`."""
-    if dtype.startswith("decimal") and column.dataType == DoubleType():
+    if dtype.startswith("decimal") and column.dataType == REAL:
         return "decimal" + dtype[dtype.index("(") :]
     return _READABLE[column.dataType].get(dtype)
 

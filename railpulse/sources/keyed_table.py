@@ -2,62 +2,60 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from railpulse.folders import Folder
+from railpulse.feeds import schema_of
+from railpulse.folders import Folder, OwnFolder, read_parquet
 from railpulse.operators.ordered import Combiners, combined, greatest_row
-from railpulse.sources.tables import PartitionedTable
+from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
-# With a batch every ten minutes, the table is compacted about once a day.
-MAX_BATCHES = 150
+log = logging.getLogger(__name__)
 
 
 class KeyedTable:
-    """Each upsert is a numbered `batch` of rows, and a key's row is that of its last batch.
+    """Each upsert adds a folder with a numbered batch, and a key's row is that of its last batch.
 
     Keys such as trips and alerts are scattered over the whole table, so rewriting their partitions
-    would rewrite nearly everything each time. Superseded rows are folded away now and then instead.
-    With `combiners`, a key's rows are merged by these rather than replaced.
+    would rewrite nearly everything each time. With `combiners`, a key's rows are merged by these
+    rather than replaced.
     """
 
     def __init__(
         self,
         folder: Folder,
-        schema: StructType | str,
+        schema: StructType,
         keys: Sequence[str],
         combiners: Combiners | None = None,
     ):
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.folder = folder
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self._combiners = combiners
-        flagged = StructType([*schema, StructField("is_live", BooleanType())])
-        self._log = PartitionedTable(folder, flagged, keys, StructField("batch", LongType()))
-
-    def batches(self) -> list[int]:
-        return sorted(map(int, self._log.partitions()))
+        self._schema = StructType([*schema, *schema_of(batch=LongType(), is_live=BooleanType())])
 
     def next_batch(self) -> int:
-        self._log.recover()
-        return max(self.batches(), default=-1) + 1
+        return max(self._numbers("batch"), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int, deleting: DataFrame | None = None) -> None:
         """Delete some rows' keys, then insert or update rows. Repeating a batch changes nothing."""
-        changes = rows.select(*self.columns, F.lit(True).alias("is_live"))
+        changes = self._as_changes(rows, batch, is_live=True)
         if deleting is not None:
-            changes = changes.union(deleting.select(*self.columns, F.lit(False)))
-        self._log.add_partition(batch, changes)
-        if len(self.batches()) > MAX_BATCHES:
-            self.compact()
+            changes = changes.union(self._as_changes(deleting, batch, is_live=False))
+        self._publish(changes, f"batch-{batch}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch that is being repeated."""
+        return self.resolve(self.changes(before))
 
     def changes(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one, with their `batch` and `is_live`."""
-        return self._log.read(b for b in self.batches() if before is None or b < before)
+        """The rows that make up the table, with their `batch`; deletions are not `is_live`."""
+        folders = [self.folder / name for name in self._in_use(before)]
+        return read_parquet(self.folder.spark, self._schema, folders)
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The table that some of its changes amount to."""
@@ -67,14 +65,43 @@ class KeyedTable:
         last = greatest_row(changes, self.keys, ["batch", "is_live", *values])
         return last.where("is_live").select(self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before its last batch."""
-        return self.resolve(self.changes(before))
-
-    def compact(self) -> None:
-        """Fold the batches into one, except the last: a stream may yet have to repeat that."""
-        self._log.recover()
-        settled = self.batches()[:-1]
-        if len(settled) > 1:
-            labels = {"is_live": F.lit(True), "batch": F.lit(settled[-1]).cast("long")}
-            self._log.rewrite(settled, lambda rows: self.resolve(rows).withColumns(labels))
+    def compact(self) -> list[Folder]:
+        """Fold the batches into one base to speed up reading, and return the folders now unused.
+
+        These are left for queries that are still running, until an operator removes them. The
+        last batch stays apart, because a stream may yet have to repeat it.
+        """
+        last = self.next_batch() - 1
+        if len(self._in_use(before=last)) > 1:
+            base = self._as_changes(self.read(before=last), last - 1, is_live=True)
+            self._publish(base, f"base-{last - 1}")
+        stored = {f"{kind}-{n}" for kind in ("base", "batch") for n in self._numbers(kind)}
+        unused = sorted(stored - set(self._in_use()))
+        log.info("no longer used in %s: %s", self.folder, " ".join(unused) or "nothing")
+        return [self.folder / name for name in unused]
+
+    def _numbers(self, kind: str) -> list[int]:
+        parts = (name.partition("-") for name in self.folder.names())
+        return [int(number) for label, _, number in parts if label == kind]
+
+    def _in_use(self, before: int | None = None) -> list[str]:
+        base = max(self._numbers("base"), default=-1)
+        later = [n for n in self._numbers("batch") if n > base and (before is None or n < before)]
+        return ([f"base-{base}"] if base >= 0 else []) + [f"batch-{n}" for n in later]
+
+    def _as_changes(self, rows: DataFrame, batch: int, is_live: bool) -> DataFrame:
+        labels = {"batch": F.lit(batch).cast("long"), "is_live": F.lit(is_live)}
+        return rows.select(self.columns).withColumns(labels)
+
+    def _publish(self, changes: DataFrame, name: str) -> None:
+        """Make a folder appear with one rename, unless it is there already."""
+        target = self.folder.claim() / name
+        draft = OwnFolder(self.folder, "draft")
+        try:
+            # Written even when not needed: a stream saves its state as its rows are consumed.
+            with session_options(changes.sparkSession, MICROSECOND_TIMESTAMPS):
+                changes.write.parquet(draft.uri, "append")
+            if not target.exists():
+                draft.move_to(target)
+        finally:
+            draft.remove()

@@ -17,7 +17,7 @@ FILE_PREFIX = "feed"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One raw file and its rows. When a feed has no file, there is no name and there are no rows."""
+    """One raw file and its rows. When a feed has no file, it has neither a name nor rows."""
 
     file_name: str | None
     rows: DataFrame
@@ -55,8 +55,8 @@ class RawSource(ABC):
     def rows(self, feed: Feed) -> DataFrame:
         """The rows of all the feed's files in its raw schema, null where a file lacks a column.
 
-        They also carry their `file_name`, a `row_id` that orders a file's rows, and `file_has`
-        with one flag per raw column.
+        They also carry their `file_name`, a `row_id` that orders a file's rows, `file_has` with a
+        flag per raw column, and `in_doubt`, which is false only if a row is surely storable.
         """
 
     @abstractmethod

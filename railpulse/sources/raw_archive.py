@@ -48,12 +48,13 @@ class RawArchive(RawSource):
             for name in feed.raw_schema.fieldNames()
         )
         values = [
-            f"if(file_has.`{c.name}`, CAST(`{c.name}` AS {c.dataType.simpleString()}), NULL) `{c.name}`"
+            f"CAST(if(file_has.`{c.name}`, `{c.name}`, NULL) AS {c.dataType.simpleString()})"
+            f" AS `{c.name}`"
             for c in feed.raw_schema
         ]
         files = self.listing(feed).selectExpr("file_name", f"struct({flags}) AS file_has")
         listed = self._rows_of(feed).join(lookup_side(files), "file_name")
-        return listed.selectExpr("file_name", "row_id", "file_has", *values)
+        return listed.selectExpr("file_name", "row_id", "file_has", "true AS in_doubt", *values)
 
     def only(self, file_name: str | None) -> RawArchive:
         chosen = F.col("file_name") == F.lit(file_name)

@@ -9,12 +9,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.feeds import INSTANT, TEXT, Feed, schema_of
+from railpulse.feeds import INSTANT, NUMBER, TEXT, Feed, schema_of
 from railpulse.folders import Folder, batched_listing, escape_glob, materialize, read_parquet
 from railpulse.operators.frames import no_rows, union_all
 from railpulse.sources.footers import UNTYPED, converted, type_to_read, with_footers
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 
+# Far enough inside 32 bits that no numeric type can round across the limit.
+SURELY_FITS = 2_000_000_000
+
 
 def snapshot_glob(folder: Folder, prefix: str, feed: Feed) -> str:
     return escape_glob(f"{folder}/{prefix}_{feed.name}_") + "*.parquet"
@@ -69,7 +72,7 @@ class RawFolder(RawSource):
         )
 
     def rows(self, feed: Feed) -> DataFrame:
-        """One scan per distinct set of columns. Only paths are collected, as any scan needs them."""
+        """One scan per distinct set of columns. Only paths are collected; any scan needs those."""
         wanted = F.filter("file_columns", lambda c: c["name"].isin(feed.raw_schema.fieldNames()))
         shapes = self._parts_with_footers(feed).select(F.to_json(F.sort_array(wanted)), "path")
         paths_by_shape = defaultdict(list)
@@ -113,5 +116,21 @@ class RawFolder(RawSource):
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_name, _metadata.row_index) AS row_id",
             f"struct({flags}) AS file_has",
+            f"{_doubts(feed, dtypes)} AS in_doubt",
             *(converted(column, dtypes.get(column.name, UNTYPED)) for column in feed.raw_schema),
         )
+
+
+def _doubts(feed: Feed, dtypes: Mapping[str, str]) -> str:
+    """SQL that holds for every row that might be refused.
+
+    It tests the columns in the file's own types, which Parquet statistics can answer. So the search
+    for refused rows skips a clean file after reading its footer.
+    """
+    times = [name for name in ("ingestion_ts", "timestamp") if name in dtypes]
+    numbers = [name for name in feed.columns_of(NUMBER) if name in dtypes]
+    if any(dtypes[name] in (UNTYPED, "string") for name in times + numbers):
+        return "true"
+    tests = [f"`{name}` IS NULL" for name in times]
+    tests += [f"`{name}` NOT BETWEEN -{SURELY_FITS} AND {SURELY_FITS}" for name in numbers]
+    return " OR ".join(tests) or "false"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.feeds import FEEDS, FEEDS_BY_NAME, Feed
 from railpulse.folders import Folder, OwnFolder
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,16 @@ class Warehouse:
         self._switches = self.root / "_switches"
 
     @classmethod
-    def existing(cls, spark: SparkSession, root: object, database: str = CATALOG_DATABASE) -> Warehouse:
+    def existing(
+        cls, spark: SparkSession, root: object, database: str = CATALOG_DATABASE
+    ) -> Warehouse:
         """For jobs to which a mistyped root must not look like a new, empty warehouse."""
         if not Folder(spark, root).is_claimed():
             raise FileNotFoundError(f"there is no warehouse in {root}")
         return cls(spark, root, database)
 
-    def table(self, feed: Feed) -> PartitionedTable:
-        return PartitionedTable.of_feed(self.root / self._table_folders()[feed.name], feed)
+    def table(self, feed: Feed) -> DailyTable:
+        return DailyTable.of_feed(self.root / self._table_folders()[feed.name], feed)
 
     def read(self, feed: Feed) -> DataFrame:
         """The feed's ten columns and `ingestion_date`."""
@@ -55,11 +57,11 @@ class Warehouse:
         return [self.root / name for name in sorted(tables - set(self._table_folders().values()))]
 
     @contextmanager
-    def rebuild(self, *feeds: Feed) -> Iterator[dict[Feed, PartitionedTable]]:
+    def rebuild(self, *feeds: Feed) -> Iterator[dict[Feed, DailyTable]]:
         """Fill empty tables that replace those of the feeds if the block succeeds."""
         folders = {feed: OwnFolder(self.root, feed.name) for feed in feeds}
         try:
-            yield {feed: PartitionedTable.of_feed(folder, feed) for feed, folder in folders.items()}
+            yield {feed: DailyTable.of_feed(folder, feed) for feed, folder in folders.items()}
         except Exception:
             for folder in folders.values():
                 folder.remove()

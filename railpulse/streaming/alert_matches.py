@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railpulse.feeds import INSTANT, NUMBER, TEXT, schema_of
 from railpulse.folders import Folder, materialize
 from railpulse.functions.delays import is_major
 from railpulse.functions.text import listed_ids
@@ -15,7 +16,7 @@ from railpulse.functions.times import MINUTE, micros_between, time_slot
 from railpulse.operators.filters import known
 from railpulse.operators.polls import days_of
 from railpulse.sources.keyed_table import KeyedTable
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
 from railpulse.streaming.runner import start_stream
 
 # A delay matches an alert that was listed for its route at most this long before.
@@ -23,12 +24,16 @@ MATCH_WITHIN = 30 * MINUTE
 
 # A sighting is of a late trip or of an alert; the other id is null.
 SIGHTING_KEY = ["ingestion_ts", "route_id", "trip_id", "alert_id"]
-SIGHTING_SCHEMA = (
-    "ingestion_ts timestamp, route_id string, trip_id string, alert_id string, max_delay_sec int"
+SIGHTING_SCHEMA = schema_of(
+    ingestion_ts=INSTANT, route_id=TEXT, trip_id=TEXT, alert_id=TEXT, max_delay_sec=NUMBER
 )
-MATCH_SCHEMA = (
-    "alert_id string, route_id string, trip_id string, "
-    "first_match timestamp, last_match timestamp, max_delay_sec int"
+MATCH_SCHEMA = schema_of(
+    alert_id=TEXT,
+    route_id=TEXT,
+    trip_id=TEXT,
+    first_match=INSTANT,
+    last_match=INSTANT,
+    max_delay_sec=NUMBER,
 )
 
 
@@ -36,12 +41,12 @@ class LiveAlertMatches:
     """Finds a match whichever side arrives first, and however much later the other comes.
 
     Without a watermark, a join of two streams would hold both in state for good. Here the
-    sightings are stored by day, and a batch is joined only with those of its own and adjoining days.
+    sightings are stored by day, and a batch meets only those of its own and adjoining days.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._sightings = PartitionedTable(folder / "sightings", SIGHTING_SCHEMA, ["route_id"])
+        self._sightings = DailyTable(folder / "sightings", SIGHTING_SCHEMA, ["route_id"])
         self.table = KeyedTable(
             folder / "matches",
             MATCH_SCHEMA,
@@ -68,8 +73,9 @@ class LiveAlertMatches:
         fresh = materialize(fresh, "sightings")
         days = {day + timedelta(step) for day in days_of(fresh) for step in (-1, 0, 1)}
         stored = self._sightings.read(days).select(fresh.columns)
-        pairs = _pairs(trips=stored, alerts=fresh).union(_pairs(fresh, stored.union(fresh)))
-        self.table.upsert(self.table.resolve(pairs), batch_id)
+        of_new_alerts = _pairs(trips=stored, alerts=fresh)
+        of_new_trips = _pairs(trips=fresh, alerts=stored.union(fresh))
+        self.table.upsert(self.table.resolve(of_new_alerts.union(of_new_trips)), batch_id)
         self._sightings.append(fresh, change_id=f"batch-{batch_id}")
 
 
@@ -77,9 +83,8 @@ def _pairs(trips: DataFrame, alerts: DataFrame) -> DataFrame:
     """Join sightings by route and half hour; an alert reaches into its own and the next."""
     time, slot = F.col("ingestion_ts"), time_slot("ingestion_ts", MATCH_WITHIN)
     late = known(trips, "trip_id").drop("alert_id").withColumn("slot", slot)
-    listed = known(alerts, "alert_id").select(
-        "alert_id", "route_id", F.explode(F.array(slot, slot + 1)).alias("slot"), time.alias("listed")
-    )
+    reach = F.explode(F.array(slot, slot + 1)).alias("slot")
+    listed = known(alerts, "alert_id").select("alert_id", "route_id", reach, time.alias("listed"))
     return (
         late.join(listed, ["route_id", "slot"])
         .where(micros_between("listed", time).between(0, MATCH_WITHIN))

@@ -47,12 +47,14 @@ def incremental_load(
     loaded = loaded_files(warehouse, feed)
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        change_id = f"stream-{table.folder.name}-{batch_id:09d}"
+        if warehouse.table(feed).folder.uri != table.folder.uri:
+            raise RuntimeError(f"{feed.name} was replaced by a refresh; start the stream again")
+        record = warehouse.loads(feed) / f"stream-{table.folder.name}-{batch_id:09d}"
         table.recover()
-        if not table.has_applied(change_id):
-            source = RawFolder(spark, lambda _: files.join(loaded, "file_name", "left_anti"), prefix)
-            screened = screen(source, feed, warehouse.loads(feed) / change_id, load_ts, strict)
-            table.append(screened.accepted, change_id)
+        if not table.has_applied(record.name):
+            new_files = files.join(loaded, "file_name", "left_anti")
+            source = RawFolder(spark, lambda _: new_files, prefix)
+            screen(source, feed, record, load_ts, strict).append_to(table)
         warehouse.register(feed)
 
     return start_stream(arrivals, table.folder, load_batch, interval)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railpulse.feeds import COUNT, INSTANT, NUMBER, TEXT, schema_of
 from railpulse.folders import Folder, materialize
 from railpulse.functions.delays import is_delayed
 from railpulse.functions.times import MINUTE, time_slot
@@ -17,9 +18,13 @@ from railpulse.streaming.runner import start_stream
 
 MAX_SILENCE = 45 * MINUTE
 
-JOURNEY_SCHEMA = (
-    "trip_id string, first_seen timestamp, last_seen timestamp, "
-    "reports bigint, delayed_reports bigint, max_delay_sec int"
+JOURNEY_SCHEMA = schema_of(
+    trip_id=TEXT,
+    first_seen=INSTANT,
+    last_seen=INSTANT,
+    reports=COUNT,
+    delayed_reports=COUNT,
+    max_delay_sec=NUMBER,
 )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railpulse.feeds import COUNT, INSTANT, REAL, schema_of
 from railpulse.folders import Folder
 from railpulse.operators.filters import LOOKBACK_DAYS, lookback
 from railpulse.operators.tallies import tally_measures
@@ -15,10 +16,15 @@ from railpulse.reports.dashboard import COVERAGE, headline_figures, time_range
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.runner import start_stream
 
-FIGURES_SCHEMA = (
-    "total_records bigint, unique_trips bigint, active_routes bigint, stops_tracked bigint, "
-    "avg_delay_minutes double, max_delay_minutes double, "
-    "earliest_data timestamp, latest_data timestamp"
+FIGURES_SCHEMA = schema_of(
+    total_records=COUNT,
+    unique_trips=COUNT,
+    active_routes=COUNT,
+    stops_tracked=COUNT,
+    avg_delay_minutes=REAL,
+    max_delay_minutes=REAL,
+    earliest_data=INSTANT,
+    latest_data=INSTANT,
 )
 ALL_ROWS = "all_rows"
 
@@ -63,10 +69,10 @@ class LiveOverview:
         )
         last = self.read(before=batch_id).select(F.struct("*")).scalar()
         # A batch without a row in the lookback touches no entry, and the last figures stand.
-        figures = F.when(F.isnull("records"), F.col("last")).otherwise(F.struct(*headline_figures()))
+        updated = F.when(F.isnotnull("records"), F.struct(*headline_figures()))
         current = (
             news.select(*COVERAGE, "totals.*", last.alias("last"))
             .withColumns({name: F.col(name) + F.col("last")[name] for name in COVERAGE})
-            .select(figures.alias("figures"))
+            .select(F.coalesce(updated, "last").alias("figures"))
         )
         self.table.upsert(current.select("figures.*"), batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse.feeds import TRIP_UPDATES
 from railpulse.folders import Folder
 from railpulse.operators.polls import Polls
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
 from railpulse.streaming.runner import start_stream
 
 
@@ -21,7 +21,7 @@ class LiveDistinctUpdates:
     """
 
     def __init__(self, folder: Folder):
-        self.table = PartitionedTable.of_feed(folder, TRIP_UPDATES)
+        self.table = DailyTable.of_feed(folder, TRIP_UPDATES)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(trips, self.table.folder, self._append_unseen, interval)

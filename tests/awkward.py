@@ -15,14 +15,14 @@ from railpulse.feeds import FEEDS, INSTANT, NUMBER, SERVICE_ALERTS, TEXT, TRIP_U
 from tests.building import at, table_of
 
 # The last two ids sort one way as UTF-8 and the other way as UTF-16.
-ROUTES = ["01"] * 5 + ["1", " 01", "01 ", "", None, "N'15", "ü", "～", "\U0001f686"]
-STOPS = ["S0010"] * 3 + ["S1", "S1 ", "s1", "S2", "", None, "～", "\U0001f686"]
+ROUTES = ["01"] * 5 + ["1", " 01", "01 ", "", None, "N'15", "ü", "\uff5e", "\U0001f686"]
+STOPS = ["S0010"] * 3 + ["S1", "S1 ", "s1", "S2", "", None, "\uff5e", "\U0001f686"]
 DELAYS = [None, -119, -61, -60, 0, 1, 60, 61, 180, 181, 300, 301, 301, 600, 601, 659, 3600, 3601]
 EXTREMES = [-(2**31), 2**31 - 1]
 RAW_NUMBERS = [math.nan, math.inf, -math.inf, 0.5, 1.5, -2.5, 60.25, -0.0, 1e15]
 RAW_NUMBERS += [2**31 - 0.5, 2**31 - 0.75, -(2**31) - 0.5, -(2**31) - 0.75]
-TEXTS = [None, "", " ", "Delay", "delay ", "é" * 41, "\U0001f6a7" * 81, "a\nb", "x" * 40_000]
-BLANKS = ["", "", " ", "\t", "\n", "\xa0", "　", "​"]
+TEXTS = [None, "", " ", "Delay", "delay ", "e\u0301" * 41, "\U0001f6a7" * 81, "a\nb", "x" * 40_000]
+BLANKS = ["", "", " ", "\t", "\n", "\xa0", "\u3000", "\u200b"]
 
 SUMMER_TIME = datetime(2026, 3, 29, 1, tzinfo=timezone.utc)
 ANCHORS = [at(days=-d) for d in (0, 1, 2, 3, 4, 5, 7, 8, 30, 90, 91)] + [at(hours=-8), SUMMER_TIME]
@@ -123,14 +123,14 @@ def _files(draw: random.Random, feed: Feed) -> list[dict]:
         f"{stem}tied1.parquet": described(feed.columns[:3]),
         f"{stem}tied2.parquet": described(list(kinds)),
     }
-    strays = [f"old/{stem}1.parquet", f"{stem}x/1.parquet", f"{stem}1.PARQUET", f"{stem}1.parquet\n"]
-    strays += [f"{stem}y.parquet/1.parquet", f"x{stem}1.parquet", f"{stem}1xparquet"]
+    strays = [f"old/{stem}1.parquet", f"{stem}x/1.parquet", f"{stem}y.parquet/1.parquet"]
+    strays += [f"{stem}1.PARQUET", f"{stem}1.parquet\n", f"x{stem}1.parquet", f"{stem}1xparquet"]
     modified = {f"{stem}z.parquet": at(microseconds=1)}
     modified |= {f"{stem}tied{n}.parquet": at(microseconds=2) for n in (1, 2)}
     modified |= dict.fromkeys(strays, at(days=1))
     return [
-        {"file_name": name, "modified_at": modified.get(name, at(days=-40)), "file_columns": columns}
-        for name, columns in (shapes | dict.fromkeys(strays, described(feed.columns))).items()
+        {"file_name": name, "modified_at": modified.get(name, at(days=-40)), "file_columns": shape}
+        for name, shape in (shapes | dict.fromkeys(strays, described(feed.columns))).items()
     ]
 
 

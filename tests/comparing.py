@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import math
 import re
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("trip_updates", "service_alerts", "snapshot_files", "raw_trip_updates", "raw_service_alerts")
+TABLES = (
+    "trip_updates",
+    "service_alerts",
+    "snapshot_files",
+    "raw_trip_updates",
+    "raw_service_alerts",
+)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 
 
@@ -36,9 +39,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         if not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
             for row, (got, wanted) in enumerate(pairs):
-                assert _same(got, wanted), (
-                    f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-                )
+                assert _same(got, wanted), f"{name} in {actual.slice(row, 1).to_pylist()}"
 
 
 def _plain(table: pa.Table) -> pa.Table:
@@ -49,6 +50,6 @@ def _plain(table: pa.Table) -> pa.Table:
 
 
 def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
+    if got != wanted and isinstance(got, float) and isinstance(wanted, float):
+        return got == pytest.approx(wanted, rel=1e-11, abs=1e-9, nan_ok=True)
     return got == wanted

@@ -18,7 +18,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that retries can be tested.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -33,7 +33,8 @@ def test_from_raw_files_to_reports(run, raw_dir, tmp_path):
     assert sorted(row[1:3] for row in run("retention", *warehouse, *as_of)) == [(0, 1), (10, 0)]
     assert run("upsert-alerts", *raw, *warehouse)[0][-1] == "inserted"
 
-    assert run("run", "route_on_time", "--data", warehouse[1], *as_of) == [("01", 10, 10, 100.0, 0.0)]
+    report = run("run", "route_on_time", "--data", warehouse[1], *as_of)
+    assert report == [("01", 10, 10, 100.0, 0.0)]
     panels = run("dashboard", *warehouse, *as_of, "--target", tmp_path / "panels")
     assert ("overview", "all", 10, 0.0) in panels
 

@@ -20,17 +20,16 @@ def database(spark):
 
 def test_rows_come_back_unchanged(spark, database):
     texts = [None, "", "a ", "it's", "\U0001f6a7\n" * 30_000]
-    stored = alerts(
-        spark,
-        [alert(header_text=t, ingestion_ts=at(days=-i, microseconds=i)) for i, t in enumerate(texts)],
-    )
+    times = [at(days=-n, microseconds=n) for n in range(5)]
+    stored = alerts(spark, [alert(header_text=h, ingestion_ts=t) for h, t in zip(texts, times)])
     database.replace(SERVICE_ALERTS, stored, expected=5)
     database.append(SERVICE_ALERTS, stored)
     assert bag(database.read(SERVICE_ALERTS)) == bag(stored.union(stored))
 
 
-def test_loading_twice_equals_once_and_a_strict_failure_drops_nothing(spark, database, raw_dir, folder):
-    write_raw(raw_dir, "trip_updates_1", trip_id=["ü\U0001f686", "x"], arrival_delay=[7.0, math.inf])
+def test_reloading_replaces_and_a_strict_failure_drops_nothing(spark, database, raw_dir, folder):
+    ids = ["ü\U0001f686", "x"]
+    write_raw(raw_dir, "trip_updates_1", trip_id=ids, arrival_delay=[7.0, math.inf])
     for _ in range(2):
         days = load_database(open_raw(spark, str(raw_dir)), database, folder, NOW)
         assert rows(days) == [("trip_updates", NOW.date(), 1, NOW, 7, 2)]
@@ -54,7 +53,7 @@ def test_rows_inserted_twice_by_a_repeated_task_cause_a_reload(spark, database,
 # The route ids are made up for the test, to look like attempts at SQL injection.
 @pytest.mark.parametrize("route", ["01", "01 ", "x' OR '1'='1", "\\' --", "{ts ?}"])
 def test_ids_are_compared_exactly_whatever_they_contain(spark, database, route):
-    updates = [trip(route_id=route, stop_id=stop, arrival_delay=2**31 - 1) for stop in ("S", "S", "S ")]
+    updates = [trip(route_id=route, stop_id=s, arrival_delay=2**31 - 1) for s in ("S", "S", "S ")]
     updates += [trip(route_id=route + " "), trip(route_id="x")]
     updates += [trip(route_id=route, ingestion_ts=at(days=-7, microseconds=m)) for m in (-1, 0)]
     database.replace(TRIP_UPDATES, trips(spark, updates), expected=7)

@@ -46,7 +46,8 @@ def test_whole_minutes_are_cut_toward_zero(spark):
 def test_calendar_parts_are_utc_also_before_1970(spark):
     time = F.lit(datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc))
     parts = (times.utc_date, times.utc_hour, times.utc_weekday, times.format_minute)
-    assert evaluate(spark, *(f(time) for f in parts)) == (date(1969, 12, 31), 23, 3, "1969-12-31 23:59")
+    results = evaluate(spark, *(part(time) for part in parts))
+    assert results == (date(1969, 12, 31), 23, 3, "1969-12-31 23:59")
 
 
 def test_wall_clock_skips_an_hour_when_summer_time_begins(spark):

@@ -63,7 +63,7 @@ def test_a_refresh_replaces_everything_and_empties_a_feed_without_files(spark, l
     ]
     assert stored_ids(Warehouse(spark, loaded.root)) == [["new"], []]
     assert rows(spark.table("transit.trip_updates"), "trip_id") == [("new",)]
-    assert spark.table("transit.service_alerts").drop("ingestion_date").schema == SERVICE_ALERTS.schema
+    assert spark.table("transit.service_alerts").schema[:10] == SERVICE_ALERTS.schema
     assert len(loaded.superseded()) == 2
 
 

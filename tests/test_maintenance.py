@@ -1,4 +1,4 @@
-"""Changing stored tables: what is touched, and that a stop at any step loses and doubles nothing."""
+"""Changing stored tables: what is touched, and that a stop loses and doubles nothing."""
 
 from collections import Counter
 
@@ -11,14 +11,14 @@ from railpulse.jobs import maintenance
 from railpulse.jobs.summaries import daily_rollup
 from railpulse.reports.trends import daily_tallies
 from railpulse.sources.keyed_table import KeyedTable
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
 from tests.building import NOW, alert, alerts, at, bag, data_files, rows, trip, trips
 from tests.stopping import stopped_at
 
 STEPS_OF_A_CHANGE = [
     pytest.param((Folder, "write_text"), id="before-it-is-noted"),
-    pytest.param((PartitionedTable, "_overwrite"), id="before-overwriting"),
-    pytest.param((PartitionedTable, "_overwrite", 1, True), id="after-overwriting"),
+    pytest.param((DailyTable, "_overwrite"), id="before-overwriting"),
+    pytest.param((DailyTable, "_overwrite", 1, True), id="after-overwriting"),
 ]
 
 
@@ -33,7 +33,8 @@ def test_files_are_sorted_and_copies_of_one_row_are_spread(spark, warehouse, man
     day = table.folder / "ingestion_date=2026-04-15"
     files = [pq.read_table(f"{day.uri.removeprefix('file:')}/{name}") for name in data_files(day)]
     assert max(len(file) for file in files) < 1500
-    assert all(file == file.sort_by([("route_id", "ascending"), ("stop_id", "ascending")]) for file in files)
+    order = [("route_id", "ascending"), ("stop_id", "ascending")]
+    assert all(file == file.sort_by(order) for file in files)
 
 
 def test_retention_removes_expired_rows_from_storage_and_touches_nothing_else(spark, warehouse):
@@ -54,7 +55,7 @@ def test_retention_removes_expired_rows_from_storage_and_touches_nothing_else(sp
     maintenance.apply_retention(warehouse, NOW)
     assert data_files(table.folder) == files
     maintenance.apply_retention(warehouse, at(hours=1))
-    assert table.partitions() == ["2026-04-16"]
+    assert table.days() == [times[4].date()]
 
 
 @pytest.mark.parametrize("step", STEPS_OF_A_CHANGE)
@@ -69,9 +70,9 @@ def test_retention_finishes_after_a_stop(spark, warehouse, step):
 
 def test_a_day_that_vanished_in_the_middle_of_an_overwrite_comes_back(spark, warehouse):
     table = store(spark, warehouse, [trip(ingestion_ts=at(days=-90, hours=h)) for h in (-1, 1)])
-    with stopped_at(PartitionedTable, "_overwrite"):
+    with stopped_at(DailyTable, "_overwrite"):
         maintenance.apply_retention(warehouse, NOW)
-    table._empty(table.partitions())
+    table._empty(table.days())
     maintenance.apply_retention(warehouse, NOW)
     assert rows(table.read(), "ingestion_ts") == [(at(days=-90, hours=1),)]
 
@@ -81,7 +82,8 @@ def test_a_merge_finishes_after_a_stop_and_spares_other_days(spark, warehouse, s
     stored = {"other day": at(days=-1), "same day": at(hours=-1), "wrong": NOW}
     table = store(spark, warehouse, [trip(trip_id=i, ingestion_ts=t) for i, t in stored.items()])
     other_day = data_files(table.folder / "ingestion_date=2026-04-14")
-    incoming = [trip(trip_id="corrected")] * 2 + [trip(trip_id="backfill", ingestion_ts=at(days=-9))]
+    incoming = [trip(trip_id="corrected")] * 2
+    incoming.append(trip(trip_id="backfill", ingestion_ts=at(days=-9)))
     with stopped_at(*step):
         maintenance.merge_trip_snapshots(warehouse, trips(spark, incoming))
     maintenance.merge_trip_snapshots(warehouse, trips(spark, incoming))
@@ -102,7 +104,8 @@ def test_a_rollup_batch_counts_once_after_a_stop(spark, folder, step):
 
 
 def test_an_alert_is_never_overwritten_by_an_older_row(spark, folder):
-    maintenance.upsert_current_alerts(folder, alerts(spark, [alert(alert_id=i, cause=1) for i in "ABC"]))
+    stored = [alert(alert_id=name, cause=1) for name in "ABC"]
+    maintenance.upsert_current_alerts(folder, alerts(spark, stored))
     incoming = [
         alert(alert_id="A", cause=2, ingestion_ts=at(hours=-1)),
         alert(alert_id="B", cause=None, ingestion_ts=at(hours=1)),
@@ -125,11 +128,11 @@ def test_compaction_keeps_a_keyed_table_and_its_last_batch(spark, folder):
     def pairs(**values):
         return spark.createDataFrame(list(values.items()), "key string, value int")
 
-    table = KeyedTable(folder, "key string, value int", ["key"])
+    table = KeyedTable(folder, pairs().schema, ["key"])
     table.upsert(pairs(a=9, b=9, c=9), 0)
     table.upsert(pairs(a=1), 1, deleting=pairs(a=9, b=9))
     table.upsert(pairs(d=2), 2, deleting=pairs(c=9))
-    table.compact()
-    assert table.batches() == [1, 2]
+    assert [unused.name for unused in table.compact()] == ["batch-0", "batch-1"]
+    assert not any("batch-1" in file for file in table.changes().inputFiles())
     assert dict(rows(table.read())) == {"a": 1, "d": 2}
     assert dict(rows(table.read(before=2))) == {"a": 1, "c": 9}

@@ -1,4 +1,4 @@
-"""The models' accuracy on days they have not seen, and their behaviour with little to learn from."""
+"""The models' accuracy on days they have not seen, and their answers with little training."""
 
 import numpy as np
 import pytest
@@ -56,7 +56,8 @@ def test_risk_ranks_the_runs_that_became_late_first(spark, sample):
 def test_forecast_beats_the_overall_share(spark, samples):
     data_dir = str(samples / "sf0.1")
     earlier = f"FROM trip_updates WHERE route_id IS NOT NULL AND ingestion_ts < '{SPLIT_DAY}'"
-    [(overall,)] = connect(data_dir).sql(f"SELECT avg((arrival_delay > 60)::INT) {earlier}").fetchall()
+    share = connect(data_dir).sql(f"SELECT avg((arrival_delay > 60)::INT) {earlier}")
+    [(overall,)] = share.fetchall()
     _, _, weights, actual, forecast = columns(rows(models.route_hour_forecast(spark, data_dir)))
     error, baseline = (np.average((actual - p) ** 2, weights=weights) for p in (forecast, overall))
     assert error < 0.9 * baseline
@@ -97,9 +98,9 @@ def test_predictions_do_not_peek_at_the_outcome(spark, sample):
 @pytest.mark.parametrize("training_days", [[], [-20]], ids=["no-example", "one-example"])
 def test_models_answer_with_next_to_no_training(spark, training_days):
     days = [*training_days, 0]
-    updates = [trip(ingestion_ts=at(days=d, minutes=m), arrival_delay=90) for d in days for m in (0, 9)]
-    updates = trips(spark, updates)
-    notices = alerts(spark, [alert(alert_id=str(d), ingestion_ts=at(days=d), cause=8) for d in days])
+    times = [at(days=day, minutes=minutes) for day in days for minutes in (0, 10)]
+    updates = trips(spark, [trip(ingestion_ts=time, arrival_delay=90) for time in times])
+    notices = alerts(spark, [alert(alert_id=str(t), ingestion_ts=t, cause=8) for t in times[::2]])
     assert rows(trip_end_delay_model(updates, SPLIT_DAY), "predicted_sec") == [(90.0,)]
     [(risk,)] = rows(major_delay_risk(updates, SPLIT_DAY), "risk")
     [(share,)] = rows(route_hour_forecast(updates, SPLIT_DAY, "UTC"), "forecast_share")

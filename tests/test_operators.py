@@ -44,7 +44,8 @@ def test_greatest_value_is_carried_across_hours_and_gaps(spark):
     draw = random.Random(1)
     minutes = sorted(draw.sample(range(3000), 400))
     values = [m + draw.randrange(300) if draw.random() < 0.05 else None for m in minutes]
-    series = frame(spark, "key time value", [("k", at(minutes=m), v) for m, v in zip(minutes, values)])
+    points = [("k", at(minutes=m), value) for m, value in zip(minutes, values)]
+    series = frame(spark, "key time value", points)
     expected = accumulate(values, lambda a, b: max(a, b, key=lambda v: -1 if v is None else v))
     carried = sorted(rows(carry_greatest(series, ["key"], "time", "value")))
     assert [row[2] for row in carried] == list(expected)
@@ -52,10 +53,11 @@ def test_greatest_value_is_carried_across_hours_and_gaps(spark):
 
 def test_spells_cross_midnight_and_end_at_a_change_or_a_pause(spark):
     states = {-20: "a", -10: "a", 0: "a", 30: "a", 61: "a", 70: "b", 80: "a"}
-    polls = frame(spark, "time state n", [(at(hours=-8, minutes=m), s, 1) for m, s in states.items()])
-    polls = polls.withColumn("key", F.lit("k"))
+    polls = [("k", at(hours=-8, minutes=m), state, 1) for m, state in states.items()]
+    polls = frame(spark, "key time state n", polls)
     spells = collapse_spells(polls, ["key"], "time", "state", {"n": F.sum}, 30 * MINUTE)
-    assert rows(spells.orderBy("first_seen"), "state", "n") == [("a", 4), ("a", 1), ("b", 1), ("a", 1)]
+    lengths = rows(spells.orderBy("first_seen"), "state", "n")
+    assert lengths == [("a", 4), ("a", 1), ("b", 1), ("a", 1)]
 
 
 def test_merged_intervals_cover_the_same_time_and_never_touch(spark):
@@ -99,6 +101,7 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, either_join):
 
 def test_cheapest_path_may_be_long_and_ties_go_to_fewer_hops(spark, either_join):
     links = [(f"n{n}", f"n{n + 1}", 1) for n in range(12)]
-    links += [("n0", "n12", 13), ("n0", "n3", 3), ("n5", "n0", 1), ("n5", "n5", 1), ("far", "n0", 1)]
+    links += [("n0", "n12", 13), ("n0", "n3", 3)]
+    links += [("n5", "n0", 1), ("n5", "n5", 1), ("far", "n0", 1)]
     paths = graph.cheapest_paths(frame(spark, "source target link_cost", links), "n0")
     assert set(rows(paths)) == {(f"n{n}", n, n if n < 3 else n - 2) for n in range(13)}

@@ -1,5 +1,7 @@
 """Every query with a SQL statement returns what it states, on typical, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from railpulse.plans.catalog import QUERIES
@@ -8,7 +10,13 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = statements()
 
+# Joins of all pairs, rows passed through Python, and windows that are not divided by a key.
+DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (A|DE)SC"
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(spark, data_dir, name, capsys):
+    result = QUERIES[name](spark, data_dir)
+    result.explain()
+    assert not re.search(DOES_NOT_SCALE, capsys.readouterr().out)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)

@@ -1,6 +1,7 @@
 """Reading raw files whose columns and types differ from one to the next."""
 
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -25,11 +26,12 @@ def accepted(spark, raw_dir, *columns):
 
 
 def test_each_file_has_its_own_time_column(spark, raw_dir):
-    write_raw(raw_dir, "trip_updates_1", trip_id=["old name"], timestamp=[at(hours=1)])
-    write_raw(raw_dir, "trip_updates_2", trip_id=["both"], timestamp=[at(hours=1)], ingestion_ts=[NOW])
+    later = at(hours=1)
+    write_raw(raw_dir, "trip_updates_1", trip_id=["old name"], timestamp=[later])
+    write_raw(raw_dir, "trip_updates_2", trip_id=["both"], timestamp=[later], ingestion_ts=[NOW])
     write_raw(raw_dir, "trip_updates_3", trip_id=["neither"])
     assert accepted(spark, raw_dir, "trip_id", "ingestion_ts") == Counter(
-        [("old name", at(hours=1)), ("both", NOW), ("neither", LOAD_TIME)]
+        [("old name", later), ("both", NOW), ("neither", LOAD_TIME)]
     )
 
 
@@ -44,7 +46,8 @@ def test_only_an_absent_column_gets_its_default(spark, raw_dir):
 
 
 def test_numbers_of_any_type_become_integers_with_halves_to_even(spark, raw_dir):
-    variants = [[0.5, 1.5, -2.5, math.nan], [7], [Decimal("8.5")], ["9"], pa.array([10], pa.uint8())]
+    variants = [[0.5, 1.5, -2.5, math.nan], [7], [Decimal("8.5")], ["9"]]
+    variants += [pa.array([10], pa.uint8())]
     variants += [pa.array([11], kind) for kind in (pa.float32(), pa.uint32(), pa.uint64())]
     for number, delays in enumerate(variants):
         write_raw(raw_dir, f"trip_updates_{number}", arrival_delay=delays)
@@ -62,9 +65,11 @@ def test_ids_may_be_categories_or_numbers(spark, raw_dir):
 def test_times_of_any_unit_are_cut_to_microseconds(spark, raw_dir):
     seconds = int(NOW.timestamp())
     variants = [("ns", "UTC", seconds * 10**9 + 999), ("ns", None, seconds * 10**9)]
-    variants += [("us", None, seconds * 10**6), ("ms", "Asia/Tokyo", seconds * 1000), ("s", None, seconds)]
+    variants += [("us", None, seconds * 10**6), ("ms", "Asia/Tokyo", seconds * 1000)]
+    variants += [("s", None, seconds)]
     for number, (unit, zone, value) in enumerate(variants):
-        write_raw(raw_dir, f"trip_updates_{number}", timestamp=pa.array([value], pa.timestamp(unit, zone)))
+        times = pa.array([value], pa.timestamp(unit, zone))
+        write_raw(raw_dir, f"trip_updates_{number}", timestamp=times)
     assert accepted(spark, raw_dir, "ingestion_ts") == {(NOW,): 5}
 
 
@@ -125,10 +130,12 @@ def test_a_missing_folder_is_an_error_and_not_an_empty_feed(spark, tmp_path):
 
 
 def test_explorer_opens_only_the_files_modified_last(spark, raw_dir, folder):
-    write_raw(raw_dir, "trip_updates_1", at(days=900), timestamp=[NOW, at(hours=-1)], trip_id=["a", "b"])
-    write_raw(raw_dir, "service_alerts_1", header_text=["x" * 81, ""], affected_routes=["2, 1,", "1"])
+    write_raw(raw_dir, "trip_updates_1", timestamp=[NOW, at(hours=-1)], trip_id=["a", "b"])
+    headers = ["x" * 81, ""]
+    write_raw(raw_dir, "service_alerts_1", header_text=headers, affected_routes=["2, 1,", "1"])
     # Made up for the test: an older file that is not Parquet at all.
     (raw_dir / "feed_trip_updates_2.parquet").write_text("damaged")
+    os.utime(raw_dir / "feed_trip_updates_2.parquet", (1, 1))
     counts = rows(explore_snapshots(open_raw(spark, str(raw_dir)), folder))
 
     def published(name):

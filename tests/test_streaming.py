@@ -12,7 +12,8 @@ from railpulse.jobs.load import full_refresh
 from railpulse.operators.filters import lookback
 from railpulse.reports.dashboard import system_overview
 from railpulse.sources.data_folder import open_raw
-from railpulse.sources.tables import PartitionedTable
+from railpulse.sources.daily_table import DailyTable
+from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.alert_matches import LiveAlertMatches
 from railpulse.streaming.boards import LiveRouteWindows, LiveTripBoard
 from railpulse.streaming.incremental_load import incremental_load
@@ -26,7 +27,7 @@ from tests.stopping import stopped_at
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds rows to the landing folders, one list per feed, and runs a job until it has caught up."""
+    """Adds rows to the landing folders, one list per feed, and lets a job catch up."""
 
     def run(job, *deliveries):
         streams = []
@@ -61,10 +62,10 @@ def updates():
     return draw.choices(distinct, k=300)
 
 
-def with_a_repeated_batch(deliver, job, updates, write="add_partition"):
+def with_a_repeated_batch(deliver, job, updates, write=(KeyedTable, "upsert")):
     """Three deliveries; the job is stopped after writing the second but before recording that."""
     deliver(job, updates[:100])
-    with stopped_at(PartitionedTable, write, after=True):
+    with stopped_at(*write, after=True):
         deliver(job, updates[100:200])
     return deliver(job, updates[200:])
 
@@ -122,7 +123,8 @@ def test_board_shows_the_nearest_stop_of_the_newest_snapshot(deliver, folder, up
 
 
 def test_each_distinct_update_is_passed_on_once(spark, deliver, folder, updates):
-    table = with_a_repeated_batch(deliver, LiveDistinctUpdates(folder), updates, write="append")
+    job = LiveDistinctUpdates(folder)
+    table = with_a_repeated_batch(deliver, job, updates, write=(DailyTable, "append"))
     assert bag(table) == Counter(set(rows(trips(spark, updates))))
 
 
@@ -135,7 +137,8 @@ def test_journeys_equal_those_of_the_sorted_rows(deliver, folder, updates):
                 journeys.append([])
             journeys[-1].append(row)
         for journey in journeys:
-            span, delays = (journey[0]["ingestion_ts"], journey[-1]["ingestion_ts"]), delays_of(journey)
+            span = journey[0]["ingestion_ts"], journey[-1]["ingestion_ts"]
+            delays = delays_of(journey)
             delayed = sum(delay > 60 for delay in delays)
             expected[(trip_id, *span, len(journey), delayed, max(delays, default=None))] = 1
     assert bag(with_a_repeated_batch(deliver, LiveJourneys(folder), updates)) == expected
@@ -149,8 +152,8 @@ def test_a_late_row_joins_two_journeys(deliver, folder):
 
 
 def test_a_match_is_found_whichever_side_comes_first(deliver, folder):
-    def late(trip_id, delay=301, route="01", **offset):
-        return trip(trip_id=trip_id, route_id=route, arrival_delay=delay, ingestion_ts=time(**offset))
+    def late(name, delay=301, route="01", **offset):
+        return trip(trip_id=name, route_id=route, arrival_delay=delay, ingestion_ts=time(**offset))
 
     def time(**offset):
         return at(hours=-8, minutes=-10) + timedelta(**offset)
@@ -162,7 +165,7 @@ def test_a_match_is_found_whichever_side_comes_first(deliver, folder):
     misses = [late("x", 300), late("x", route=" 01"), late("x", microseconds=-1), late(None)]
     misses.append(late("x", minutes=30, microseconds=1))
     assert deliver(job, [late("early", minutes=30), *misses], []).isEmpty()
-    with stopped_at(PartitionedTable, "append", after=True):
+    with stopped_at(DailyTable, "append", after=True):
         deliver(job, [], [notice("A"), notice(None)])
     matches = deliver(job, [late("later"), late("early", 500, minutes=5)], [notice("A")])
     assert sorted(rows(matches)) == [
@@ -180,7 +183,7 @@ def test_incremental_load_stores_each_file_once_across_a_stop(spark, raw_dir, wa
     catch_up()
     backfill = {"timestamp": [NOW, at(days=-400), None], "arrival_delay": [1.0, 2.5, 3.0]}
     write_raw(raw_dir, "trip_updates_1", at(days=-400), **backfill)
-    with stopped_at(PartitionedTable, *step):
+    with stopped_at(DailyTable, *step):
         catch_up()
     catch_up()
     assert bag(spark.table("transit.trip_updates"), "arrival_delay") == {(1,): 3, (2,): 1}
