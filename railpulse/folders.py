@@ -14,10 +14,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from railpulse.operators.frames import no_rows
 from railpulse.session import session_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 OWNER_MARK = "_railpulse"
 
 
@@ -28,16 +28,24 @@ def escape_glob(path: str) -> str:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have readers opened in a block list their paths in one task per core, not one per path."""
-    return session_options(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    tasks = spark.sparkContext.defaultParallelism
+    options = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        # Looking for a stream's log under a pattern only prints a misleading stack trace.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }
+    return session_options(spark, options)
 
 
 def read_parquet(
-    spark: SparkSession, schema: StructType | str, paths: Iterable[object], **options: object
+    spark: SparkSession, schema: StructType, paths: Iterable[object], **options: object
 ) -> DataFrame:
     """The Parquet files at some paths, taken literally; no paths give no rows."""
-    reader = spark.read.schema(schema).options(**options)
+    patterns = [escape_glob(str(path)) for path in paths]
+    if not patterns:
+        return no_rows(spark, schema)
     with batched_listing(spark):
-        return reader.parquet(*(escape_glob(str(path)) for path in paths))
+        return spark.read.schema(schema).options(**options).parquet(*patterns)
 
 
 class Folder:

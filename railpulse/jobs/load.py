@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.feeds import FEEDS, SERVICE_ALERTS, TRIP_UPDATES, Feed
+from railpulse.feeds import FEEDS, SERVICE_ALERTS, TEXT, TRIP_UPDATES, Feed, schema_of
 from railpulse.folders import OwnFolder, read_parquet
 from railpulse.functions.times import as_utc
 from railpulse.jobs.screening import Screened, screen
@@ -108,4 +108,5 @@ def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     table, loads = warehouse.table(feed), warehouse.loads(feed)
     table.recover()
     stored = [n for n in loads.names() if n.startswith(LOAD_LABEL) and table.has_applied(n)]
-    return read_parquet(warehouse.spark, "file_name string", (loads / n / "files" for n in stored))
+    records = [loads / name / "files" for name in stored]
+    return read_parquet(warehouse.spark, schema_of(file_name=TEXT), records)

@@ -19,7 +19,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 from railpulse.feeds import Feed
 from railpulse.folders import Folder, OwnFolder, read_parquet
 from railpulse.functions.times import ingestion_date
-from railpulse.operators.frames import no_rows
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 DAY_COLUMN = "ingestion_date"
@@ -44,7 +43,7 @@ class DailyTable:
         return cls(folder, feed.schema, feed.sort_columns)
 
     def days(self) -> list[date]:
-        return _days_in(self.folder)
+        return _days_named(self.folder.names())
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or some days without listing the files of the others."""
@@ -94,13 +93,15 @@ class DailyTable:
             f"PARTITIONED BY ({DAY_COLUMN}) LOCATION ? COMMENT ?",
             [name, self.folder.uri, comment],
         )
-        # Gathering sizes would list every file of the table after each small change.
-        with session_options(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()
+        known, stored = set(_days_named(row[0] for row in listed)), set(self.days())
+        for action, comma, days in (("ADD", " ", stored - known), ("DROP", ",", known - stored)):
+            if days:
+                partitions = comma.join(map(_partition, days))
+                self.spark.sql(f"ALTER TABLE IDENTIFIER(?) {action} {partitions}", [name])
+        catalog.refreshTable(name)
 
     def _read(self, folder: Folder, days: set[date]) -> DataFrame:
-        if not days:
-            return no_rows(self.spark, self.schema)
         paths = [_day_folder(folder, day) for day in sorted(days)]
         return read_parquet(self.spark, self.schema, paths, basePath=folder.uri)
 
@@ -147,7 +148,7 @@ class DailyTable:
         if self.has_applied(note["id"]):
             return
         staged = change / "rows"
-        filled = set(_days_in(staged))
+        filled = set(_days_named(staged.names()))
         replaced = set(map(date.fromisoformat, note["replaced"]))
         for day in filled - replaced:
             self._move_in(staged, day)
@@ -175,8 +176,7 @@ class DailyTable:
         self.register(name)
         try:
             for day in days:
-                partition = f"PARTITION ({DAY_COLUMN} = '{day}')"
-                self.spark.sql(f"INSERT OVERWRITE {name} {partition} {nothing}")
+                self.spark.sql(f"INSERT OVERWRITE {name} {_partition(day)} {nothing}")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
@@ -185,6 +185,10 @@ def _day_folder(table: Folder, day: date) -> Folder:
     return table / f"{DAY_COLUMN}={day}"
 
 
-def _days_in(table: Folder) -> list[date]:
-    parts = (name.partition("=") for name in table.names())
+def _partition(day: date) -> str:
+    return f"PARTITION ({DAY_COLUMN} = '{day}')"
+
+
+def _days_named(folder_names: Iterable[str]) -> list[date]:
+    parts = (name.partition("=") for name in folder_names)
     return [date.fromisoformat(day) for column, _, day in parts if column == DAY_COLUMN]

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
-from railpulse.folders import Folder
+from railpulse.folders import Folder, read_parquet
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 from railpulse.sources.raw_archive import LISTING_TABLE, RawArchive
 from railpulse.sources.raw_folder import RawFolder
-from railpulse.sources.warehouse import Warehouse
+from railpulse.sources.warehouse import Warehouse, is_warehouse
 
 
 def read_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed's stored rows, from a warehouse root or from an export named `<feed>.parquet`."""
-    if Folder(spark, folder).is_claimed():
+    if is_warehouse(spark, folder):
         return Warehouse(spark, folder).read(feed)
-    return spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet")
+    return read_parquet(spark, feed.schema, [f"{folder}/{feed.name}.parquet"])
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:

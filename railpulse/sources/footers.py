@@ -14,7 +14,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from railpulse.feeds import INSTANT, REAL, TEXT
 
@@ -24,15 +32,15 @@ FILE_COLUMNS_TYPE = "array<struct<name: string, dtype: string>>"
 UNTYPED = "null"
 
 _INTEGERS = {
-    **dict.fromkeys(("int8", "int16", "int32", "uint8", "uint16"), "int"),
-    **dict.fromkeys(("int64", "uint32"), "bigint"),
-    "uint64": "decimal(20,0)",
+    **dict.fromkeys(("int8", "int16", "int32", "uint8", "uint16"), IntegerType()),
+    **dict.fromkeys(("int64", "uint32"), LongType()),
+    "uint64": DecimalType(20, 0),
 }
 # Per wanted type, the dtypes that it can be made from and the Spark type to read each as.
 _READABLE = {
-    TEXT: {"string": "string", **_INTEGERS},
-    REAL: {"double": "double", "float": "float", "string": "string", **_INTEGERS},
-    INSTANT: {"timestamp_ms": "timestamp", "timestamp_us": "timestamp", "timestamp_ns": "bigint"},
+    TEXT: {"string": TEXT, **_INTEGERS},
+    REAL: {"double": REAL, "float": FloatType(), "string": TEXT, **_INTEGERS},
+    INSTANT: {"timestamp_ms": INSTANT, "timestamp_us": INSTANT, "timestamp_ns": LongType()},
 }
 
 
@@ -72,10 +80,11 @@ def with_footers(files: DataFrame) -> DataFrame:
     return files.withColumn("_footer", read_footers("path")).select(*files.columns, "_footer.*")
 
 
-def type_to_read(column: StructField, dtype: str) -> str | None:
+def type_to_read(column: StructField, dtype: str) -> DataType | None:
     """The Spark type under which a file's column is read; None if it cannot become `column`."""
-    if dtype.startswith("decimal") and column.dataType == REAL:
-        return "decimal" + dtype[dtype.index("(") :]
+    decimal = re.fullmatch(r"decimal\d+\((\d+), (\d+)\)", dtype)
+    if decimal and column.dataType == REAL:
+        return DecimalType(*map(int, decimal.groups()))
     return _READABLE[column.dataType].get(dtype)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.feeds import INSTANT, NUMBER, TEXT, Feed, schema_of
+from railpulse.feeds import COUNT, INSTANT, NUMBER, TEXT, Feed, schema_of
 from railpulse.folders import Folder, batched_listing, escape_glob, materialize, read_parquet
 from railpulse.operators.frames import no_rows, union_all
 from railpulse.sources.footers import UNTYPED, converted, type_to_read, with_footers
@@ -18,6 +18,9 @@ from railpulse.sources.raw import FILE_PREFIX, RawSource
 # Far enough inside 32 bits that no numeric type can round across the limit.
 SURELY_FITS = 2_000_000_000
 
+# Stands in for the column that Spark adds to a scan, when there is no file to scan.
+_NO_FILE_METADATA = schema_of(file_path=TEXT, file_name=TEXT, row_index=COUNT)
+
 
 def snapshot_glob(folder: Folder, prefix: str, feed: Feed) -> str:
     return escape_glob(f"{folder}/{prefix}_{feed.name}_") + "*.parquet"
@@ -102,17 +105,16 @@ class RawFolder(RawSource):
         return self._footers[feed]
 
     def _scan(self, feed: Feed, dtypes: Mapping[str, str], paths: list[str]) -> DataFrame:
-        to_read = []
+        to_read = {} if paths else {"_metadata": _NO_FILE_METADATA}
         for name, dtype in dtypes.items():
             if dtype == UNTYPED:
                 continue
-            kind = type_to_read(feed.raw_schema[name], dtype)
-            if kind is None:
+            to_read[name] = type_to_read(feed.raw_schema[name], dtype)
+            if to_read[name] is None:
                 raise ValueError(f"{paths[0]}: column {name} cannot be of type {dtype}")
-            to_read.append(f"`{name}` {kind}")
-        schema = ", ".join(to_read) or schema_of()
+        rows = read_parquet(self.spark, schema_of(**to_read), paths, recursiveFileLookup=True)
         flags = ", ".join(f"{name in dtypes} AS `{name}`" for name in feed.raw_schema.fieldNames())
-        return read_parquet(self.spark, schema, paths, recursiveFileLookup=True).selectExpr(
+        return rows.selectExpr(
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_name, _metadata.row_index) AS row_id",
             f"struct({flags}) AS file_has",

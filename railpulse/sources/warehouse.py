@@ -17,6 +17,12 @@ log = logging.getLogger(__name__)
 
 CATALOG_DATABASE = "transit"
 
+_MARK = "_warehouse"
+
+
+def is_warehouse(spark: SparkSession, root: object) -> bool:
+    return (Folder(spark, root) / _MARK).exists()
+
 
 class Warehouse:
     """Appends, merges and retention change a table in place; a reload fills a new folder.
@@ -28,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object, database: str = CATALOG_DATABASE):
         self.spark = spark
         self.root = Folder(spark, root).claim()
+        self.root.touch(_MARK)
         self.database = database
         self._switches = self.root / "_switches"
 
@@ -36,7 +43,7 @@ class Warehouse:
         cls, spark: SparkSession, root: object, database: str = CATALOG_DATABASE
     ) -> Warehouse:
         """For jobs to which a mistyped root must not look like a new, empty warehouse."""
-        if not Folder(spark, root).is_claimed():
+        if not is_warehouse(spark, root):
             raise FileNotFoundError(f"there is no warehouse in {root}")
         return cls(spark, root, database)
 

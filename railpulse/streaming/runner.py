@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse.feeds import Feed
 from railpulse.folders import Folder, scratch_scope
 from railpulse.session import session_options
+from railpulse.sources.warehouse import Warehouse, is_warehouse
 
 # State per trip outgrows the heap, which is where the default state store keeps it.
 STATE_ON_DISK = {
@@ -28,8 +29,10 @@ def follow(
 ) -> DataFrame:
     """A stream of the rows in a folder to which Parquet files in a feed's stored shape are added.
 
-    A warehouse table will do while it is only appended to: rewritten days would be read again.
+    A warehouse will do while it is only appended to: a rewritten day would be read again.
     """
+    if is_warehouse(spark, folder):
+        folder = Warehouse(spark, folder).table(feed).folder.claim()
     reader = spark.readStream.schema(feed.schema)
     reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_files:
