@@ -11,9 +11,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from railpulse.folders import materialize
-from railpulse.functions.times import DAY, HOUR, micros_between, time_slot
+from railpulse.functions.times import HOUR, micros_between, time_slot
 
 # How to combine a column when rows are merged. Each must be repeatable, like sum or max.
 Combiners = Mapping[str, Callable[[str], Column]]
@@ -31,7 +32,8 @@ def greatest_row(
 ) -> DataFrame:
     """Per key, the `order` columns of the row that sorts last by them, null lowest.
 
-    This is an aggregate, so each task sends on one row per key however many it has read.
+    This is an aggregate, so each task sends on one row per key however many it has read. It sorts
+    by the keys, which is fastest with the most varied one first.
     """
     groups = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row"), *measures)
     return groups.select("*", "_row.*").drop("_row")
@@ -42,13 +44,35 @@ def cumulative_counts(
 ) -> DataFrame:
     """A histogram per key: each distinct value with its `count`, `count_up_to` and `count_all`.
 
-    The window holds a key's distinct values. For whole seconds these are few at any volume.
+    Counts are summed within blocks of values, then along the blocks' last rows, which pass the
+    totals back to their blocks. For 32-bit values no window holds more than 65,536 rows.
     """
-    so_far = Window.partitionBy(*keys).orderBy(value)
-    whole_key = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("count"))
-    return counts.withColumns(
-        {"count_up_to": F.sum("count").over(so_far), "count_all": F.sum("count").over(whole_key)}
+    in_block, along_ends = _block_windows(keys, value)
+    is_end = F.isnull("_inner")
+
+    def whole(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    within_blocks = {
+        "count_up_to": F.sum("count").over(in_block),
+        "_inner": F.when(F.lead(value).over(in_block).isNotNull(), F.col("_block")),
+    }
+    across_blocks = {
+        "_below": F.when(is_end, F.sum("count_up_to").over(along_ends) - F.col("count_up_to")),
+        "count_all": F.when(is_end, F.sum("count_up_to").over(whole(along_ends))),
+    }
+    passed_back = {
+        "count_up_to": F.col("count_up_to") + F.max("_below").over(whole(in_block)),
+        "count_all": F.max("count_all").over(whole(in_block)),
+    }
+    return (
+        rows.groupBy(*keys, value)
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
+        .withColumn("_block", F.shiftright(value, 16))
+        .withColumns(within_blocks)
+        .withColumns(across_blocks)
+        .withColumns(passed_back)
+        .drop("_block", "_inner", "_below")
     )
 
 
@@ -77,20 +101,36 @@ def number_rows(rows: DataFrame, order: str, position: str, total: str) -> DataF
     ).drop("_id")
 
 
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column | None = None
+) -> DataFrame:
+    """Add as `next` the value in a key's following row; a key has one row per `order`.
+
+    For keys that may be long, give a `block` that rises with the order. A window then holds one
+    block, or the first and last row of each.
+    """
+    if block is None:
+        return rows.withColumn("next", F.lead(value).over(Window.partitionBy(*keys).orderBy(order)))
+    in_block, along_edges = _block_windows(keys, order)
+    return (
+        _mark_inner_rows(rows.withColumn("_block", block), keys, order)
+        .withColumn("next", F.lead(value).over(in_block))
+        .withColumn("next", F.coalesce("next", F.lead(value).over(along_edges)))
+        .drop("_block", "_inner")
+    )
+
+
 def carry_greatest(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Replace `value` by its key's greatest one so far; a key has one row per time.
 
     The maximum runs through each hour, then along the hours' first and last rows, and from there
     through each hour again. A window holds one hour of a key, or two rows per hour.
     """
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
-    along_edges = Window.partitionBy(*keys, "_inner_hour").orderBy(time)
-    is_inner = F.lag(time).over(in_hour).isNotNull() & F.lead(time).over(in_hour).isNotNull()
-    rows = rows.withColumn("_hour", time_slot(time, HOUR))
-    rows = rows.withColumn("_inner_hour", F.when(is_inner, F.col("_hour")))
+    rows = _mark_inner_rows(rows.withColumn("_block", time_slot(time, HOUR)), keys, time)
+    in_hour, along_edges = _block_windows(keys, time)
     for window in (in_hour, along_edges, in_hour):
         rows = rows.withColumn(value, F.max(value).over(window))
-    return rows.drop("_hour", "_inner_hour")
+    return rows.drop("_block", "_inner")
 
 
 def collapse_spells(
@@ -103,25 +143,42 @@ def collapse_spells(
 ) -> DataFrame:
     """Merge a key's successive rows of equal `state` into spells from `first_seen` to `last_seen`.
 
-    A key has one row per time. A pause of over `max_gap` microseconds also ends a spell. Each day
-    is collapsed by itself first, so that the window over a whole key sees only spells.
+    A key has one row per time. A pause of over `max_gap` microseconds also ends a spell. A few
+    hours are collapsed at a time, and only their first and last spells then meet in one window.
     """
     combiners = {"first_seen": F.min, "last_seen": F.max, state: F.first, **combiners}
 
-    def collapse(spells: DataFrame, *scope: str) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy("first_seen")
+    def collapse(spells: DataFrame, scope: str, across_blocks: bool) -> DataFrame:
+        in_order = Window.partitionBy(*keys, scope).orderBy("first_seen")
         goes_on = F.lag(state).over(in_order).eqNullSafe(F.col(state))
         if max_gap is not None:
             goes_on &= micros_between(F.lag("last_seen").over(in_order), "first_seen") <= max_gap
+        if across_blocks:
+            goes_on &= F.lag("_block").over(in_order) != F.col("_block")
         return (
             spells.withColumn("_opens", F.when(goes_on, 0).otherwise(1))
             .withColumn("_spell", F.sum("_opens").over(in_order))
-            .groupBy(*scope, "_spell")
+            .groupBy(*keys, scope, "_spell")
             .agg(*combined(combiners))
-            .drop("_spell")
         )
 
     instants = rows.withColumns(
-        {"first_seen": F.col(time), "last_seen": F.col(time), "_day": time_slot(time, DAY)}
+        {"first_seen": F.col(time), "last_seen": F.col(time), "_block": time_slot(time, 6 * HOUR)}
     )
-    return collapse(collapse(instants, *keys, "_day"), *keys)
+    pieces = collapse(instants, "_block", across_blocks=False)
+    pieces = _mark_inner_rows(pieces, keys, "first_seen")
+    return collapse(pieces, "_inner", across_blocks=True).drop("_inner", "_spell")
+
+
+def _block_windows(keys: Sequence[str], order: str) -> tuple[WindowSpec, WindowSpec]:
+    """One window per `_block` of a key, and one in which the edges of all its blocks meet."""
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    along_edges = Window.partitionBy(*keys, "_inner").orderBy(order)
+    return in_block, along_edges
+
+
+def _mark_inner_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Set `_inner` to the `_block`, but to null in a block's first and last row: its edges."""
+    in_block, _ = _block_windows(keys, order)
+    is_inner = F.lag(order).over(in_block).isNotNull() & F.lead(order).over(in_block).isNotNull()
+    return rows.withColumn("_inner", F.when(is_inner, F.col("_block")))

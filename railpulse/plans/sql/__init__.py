@@ -1,7 +1,8 @@
 """What each query returns with the default settings, stated a second time as plain DuckDB SQL.
 
 The statements favour being obviously right over being fast; the tests compare the queries with
-them. Those in `common` are shared building blocks, which a statement uses by naming them.
+them. Those in `common` are shared building blocks, which a statement uses by naming them. Those
+in `exact` give the true values that the estimates and the models are measured against.
 """
 
 from __future__ import annotations

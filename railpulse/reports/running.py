@@ -20,11 +20,13 @@ from railpulse.functions.times import (
     time_slot,
 )
 from railpulse.operators.filters import known
-from railpulse.operators.ordered import cumulative_counts, greatest_row, percentile
+from railpulse.operators.ordered import cumulative_counts, greatest_row, percentile, with_next
 
 RUN = ["ingestion_date", "trip_id"]
 # The stop's place in the trip stands for the direction of travel.
-PLATFORM = ["route_id", "stop_id", "stop_sequence"]
+PLATFORM = ["stop_id", "stop_sequence", "route_id"]
+
+STOPS_PER_BLOCK = 65_536
 
 SKIPPED = 1
 MAX_DWELL = HOUR
@@ -46,21 +48,22 @@ def _sequenced(trips: DataFrame) -> DataFrame:
 def segments(trips: DataFrame, measure: str) -> DataFrame:
     """Each run's moves `from_stop` `to_stop`, with a column's last value `before` and `after`.
 
-    The reports are reduced first, so the window holds one row per stop of a run.
+    The reports are first reduced to one per stop number. Ordinary numbers keep a run short, which
+    Parquet statistics show at once; only if there are larger ones must runs be split into blocks.
     """
     calls = greatest_row(
         _sequenced(known(trips, "trip_id", "stop_id", measure)),
-        [ingestion_date(), "trip_id", "stop_sequence"],
+        ["trip_id", "stop_sequence", ingestion_date()],
         ["ingestion_ts", measure, "stop_id"],
+    ).withColumn("call", F.struct("stop_id", measure))
+    runs_are_short = trips.where(F.col("stop_sequence") >= STOPS_PER_BLOCK).count() == 0
+    block = None if runs_are_short else floor_div(F.col("stop_sequence"), STOPS_PER_BLOCK)
+    return known(with_next(calls, RUN, "stop_sequence", "call", block), "next").select(
+        F.col("call.stop_id").alias("from_stop"),
+        F.col("next.stop_id").alias("to_stop"),
+        F.col("call")[measure].alias("before"),
+        F.col("next")[measure].alias("after"),
     )
-    along_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
-    moves = calls.select(
-        F.col("stop_id").alias("from_stop"),
-        F.lead("stop_id").over(along_run).alias("to_stop"),
-        F.col(measure).alias("before"),
-        F.lead(measure).over(along_run).alias("after"),
-    )
-    return known(moves, "to_stop")
 
 
 def last_stop_reports(trips: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def stop_headways(trips: DataFrame) -> DataFrame:
     """
     arrivals = greatest_row(
         _sequenced(known(trips, "trip_id", "route_id", "stop_id", "arrival_time")),
-        [*PLATFORM, ingestion_date(), "trip_id"],
+        ["trip_id", *PLATFORM, ingestion_date()],
         ["ingestion_ts", "arrival_time"],
     )
     seconds = arrivals.groupBy(*PLATFORM, "ingestion_date", time_slot("arrival_time", SECOND)).agg(
@@ -144,7 +147,7 @@ def stop_headways(trips: DataFrame) -> DataFrame:
     )
     return (
         cumulative_counts(gaps, PLATFORM, "headway", weight="times")
-        .groupBy(*PLATFORM)
+        .groupBy("route_id", "stop_id", "stop_sequence")
         .agg(
             F.sum("count").alias("headways"),
             percentile("headway", 50).alias("median_sec"),

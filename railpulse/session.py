@@ -54,6 +54,8 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
         with _options_lock:
             for key in options:
                 former = _former_values[id(spark), key].pop()
+                if not _former_values[id(spark), key]:
+                    del _former_values[id(spark), key]
                 if former is None:
                     spark.conf.unset(key)
                 else:

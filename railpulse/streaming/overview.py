@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.feeds import COUNT, INSTANT, REAL, schema_of
 from railpulse.folders import Folder
-from railpulse.operators.filters import LOOKBACK_DAYS, lookback
+from railpulse.functions.times import days_before
+from railpulse.operators.filters import LOOKBACK_DAYS
 from railpulse.operators.tallies import tally_measures
 from railpulse.reports.dashboard import COVERAGE, headline_figures, time_range
 from railpulse.sources.keyed_table import KeyedTable
@@ -27,20 +28,22 @@ FIGURES_SCHEMA = schema_of(
     latest_data=INSTANT,
 )
 ALL_ROWS = "all_rows"
+CUTOFF_FILE = "_cutoff"
 
 
 class LiveOverview:
-    """Publishes one row of figures per batch, for the rows since a cutoff that stays fixed.
+    """Publishes one row of figures per batch, for the rows since a cutoff that the first run fixes.
 
     A stream cannot count distinct values. So its state has an entry per trip, route and stop, and
     one for all rows together. A batch adds the entries that it was the first to touch to the
     counts published last, which keeps them exact at a cost that depends on the batch alone.
     """
 
-    def __init__(self, folder: Folder, as_of: datetime, days: int = LOOKBACK_DAYS):
+    def __init__(self, folder: Folder, as_of: datetime | None = None, days: int = LOOKBACK_DAYS):
         self.table = KeyedTable(folder, FIGURES_SCHEMA, keys=[])
-        self._as_of = as_of
-        self._days = days
+        if not (folder.claim() / CUTOFF_FILE).exists():
+            folder.write_text(CUTOFF_FILE, days_before(as_of, days).isoformat())
+        self.cutoff = datetime.fromisoformat(folder.read_text(CUTOFF_FILE))
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         ids = {name: F.col(column) for name, column in COVERAGE.items()} | {ALL_ROWS: F.lit("")}
@@ -48,7 +51,7 @@ class LiveOverview:
         # In a stream, the current time is the time at which the batch was planned.
         is_new = F.min("batch_time") == F.max("batch_time")
         state = (
-            lookback(trips, self._as_of, self._days)
+            trips.where(F.col("ingestion_ts") >= F.lit(self.cutoff))
             .select("*", F.inline(F.array(*entries)), F.current_timestamp().alias("batch_time"))
             .where(F.isnotnull("id"))
             .groupBy("kind", "id")

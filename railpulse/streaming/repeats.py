@@ -39,4 +39,5 @@ class LiveDistinctUpdates:
             .agg(F.every("unseen").alias("unseen"))
             .where("unseen")
         )
-        self.table.append(unseen, change_id=f"batch-{batch_id}")
+        # Only a batch that catches up on many days would give each task many small files.
+        self.table.append(unseen, f"batch-{batch_id}", shuffle=len(polls.days) > 2)

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from railpulse.plans.sql import HERE, statements
+
 TABLES = (
     "trip_updates",
     "service_alerts",
@@ -26,6 +28,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def true_values(name: str, data_dir: str) -> list[tuple]:
+    """The rows of one of the exact statements that estimates and models are measured against."""
+    table = pa.table(connect(data_dir).sql(statements(HERE / "exact")[name]))
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same names, types and rows, and the same order if the statement ends by sorting."""
     actual, expected = _plain(frame.toArrow()), _plain(pa.table(connect(data_dir).sql(sql)))

@@ -9,7 +9,7 @@ from railpulse.jobs.summaries import trip_sketches
 from railpulse.plans import history
 from railpulse.reports import estimates
 from tests.building import NOW, rows
-from tests.comparing import connect
+from tests.comparing import true_values
 
 
 def assert_close(estimated, exact):
@@ -17,40 +17,27 @@ def assert_close(estimated, exact):
 
 
 def test_daily_overview(spark, data_dir):
-    exact = connect(data_dir).sql(
-        """SELECT coalesce(ingestion_ts::DATE::VARCHAR, 'all'), count(*), count(DISTINCT trip_id),
-                  count(DISTINCT route_id), count(DISTINCT stop_id)
-           FROM trip_updates GROUP BY ROLLUP (ingestion_ts::DATE) ORDER BY 1"""
-    )
+    exact = true_values("daily_distinct_ids", data_dir)
     estimated = sorted(rows(history.approx_daily_overview(spark, data_dir)))
-    for got, wanted in zip(estimated, exact.fetchall(), strict=True):
+    for got, wanted in zip(estimated, exact, strict=True):
         assert got[:2] == wanted[:2]
         for pair in zip(got[2:], wanted[2:]):
             assert_close(*pair)
 
 
 def test_rolling_trips(spark, data_dir):
-    exact = connect(data_dir).sql(
-        """WITH t AS (SELECT *, ingestion_ts::DATE AS day FROM trip_updates)
-           SELECT route_id, d.day, n, count(DISTINCT trip_id) FILTER (d.day - t.day < 7),
-                  count(DISTINCT trip_id)
-           FROM (SELECT route_id, day, count(*) AS n FROM t GROUP BY ALL) d JOIN t USING (route_id)
-           WHERE d.day - t.day BETWEEN 0 AND 29 GROUP BY ALL ORDER BY ALL"""
-    )
+    exact = true_values("rolling_distinct_trips", data_dir)
     estimated = sorted(rows(history.approx_rolling_trips(spark, data_dir)))
-    for got, wanted in zip(estimated, exact.fetchall(), strict=True):
+    for got, wanted in zip(estimated, exact, strict=True):
         assert got[:3] == wanted[:3]
         for pair in zip(got[3:], wanted[3:]):
             assert_close(*pair)
 
 
 def test_stop_percentiles(spark, data_dir):
-    exact = connect(data_dir).sql(
-        """SELECT stop_id, list_sort(list(arrival_delay)) FROM trip_updates
-           WHERE stop_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY ALL ORDER BY 1"""
-    )
+    exact = true_values("sorted_stop_delays", data_dir)
     estimated = sorted(rows(history.approx_stop_percentiles(spark, data_dir)))
-    for (stop, n, *values), (wanted, delays) in zip(estimated, exact.fetchall(), strict=True):
+    for (stop, n, *values), (wanted, delays) in zip(estimated, exact, strict=True):
         assert (stop, n) == (wanted, len(delays))
         for value, fraction in zip(values, (0.5, 0.9, 0.99)):
             positions = range(bisect_left(delays, value) + 1, bisect_right(delays, value) + 1)

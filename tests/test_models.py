@@ -12,17 +12,10 @@ from railpulse.plans import models
 from railpulse.plans.settings import DEFAULTS
 from railpulse.sources.data_folder import read_trips
 from tests.building import alert, alerts, at, rows, trip, trips
-from tests.comparing import connect
+from tests.comparing import true_values
 
 SPLIT_DAY = DEFAULTS.cutoff.date()
 
-RUNS_SQL = """
-SELECT day, trip_id, list(worst ORDER BY ingestion_ts)
-FROM (SELECT ingestion_ts::DATE AS day, trip_id, ingestion_ts, max(arrival_delay) AS worst
-      FROM trip_updates WHERE trip_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY ALL)
-GROUP BY ALL HAVING count(*) > 1 ORDER BY 1, 2
-"""
-
 
 @pytest.fixture(scope="module")
 def sample(samples):
@@ -33,10 +26,43 @@ def columns(result):
     return map(np.array, zip(*result))
 
 
+def test_each_later_run_gets_a_prediction_and_a_risk(spark, data_dir):
+    runs = [run for run in true_values("worst_delays_of_runs", data_dir) if run[0] >= SPLIT_DAY]
+    delays = sorted(rows(models.trip_end_delay_model(spark, data_dir)))
+    assert [row[:3] for row in delays] == [(day, name, worst[-1]) for day, name, worst in runs]
+    assert all(np.isfinite(row[3]) for row in delays)
+    risks = sorted(rows(models.major_delay_risk(spark, data_dir)))
+    outcomes = [(day, name, max(worst) > 300) for day, name, worst in runs if worst[0] <= 300]
+    assert [row[:3] for row in risks] == outcomes
+    assert all(0 <= row[3] <= 1 for row in risks)
+
+
+def test_each_later_hour_gets_a_forecast(spark, data_dir):
+    hours = true_values("hourly_delay_shares", data_dir)
+    result = sorted(rows(models.route_hour_forecast(spark, data_dir)))
+    assert [row[:4] for row in result] == [hour for hour in hours if hour[1].date() >= SPLIT_DAY]
+    assert all(0 <= row[4] <= 1 for row in result)
+
+
+def test_each_stop_with_enough_delays_gets_a_cluster(spark, data_dir):
+    result = sorted(rows(models.stop_delay_clusters(spark, data_dir)))
+    assert [row[:5] for row in result] == true_values("stop_profiles", data_dir)
+    assert all(row[5] in range(4) for row in result)
+
+
+def test_each_alert_outside_training_gets_a_cause(spark, data_dir):
+    result = sorted(rows(models.alert_cause_model(spark, data_dir)))
+    assert [row[:2] for row in result] == [
+        (name, cause)
+        for name, cause, first_seen in true_values("first_alert_causes", data_dir)
+        if cause not in range(3, 13) or first_seen.date() >= SPLIT_DAY
+    ]
+    assert all(row[2] in range(3, 13) for row in result)
+
+
 def test_end_delay_beats_the_median_by_far(spark, sample):
-    runs = connect(sample).sql(RUNS_SQL).fetchall()
-    result = sorted(rows(models.trip_end_delay_model(spark, sample)))
-    assert [row[:3] for row in result] == [(d, t, w[-1]) for d, t, w in runs if d >= SPLIT_DAY]
+    runs = true_values("worst_delays_of_runs", sample)
+    result = rows(models.trip_end_delay_model(spark, sample))
     _, _, actual, predicted = columns(result)
     median = np.median([worst[-1] for day, _, worst in runs if day < SPLIT_DAY])
     error, baseline = (np.minimum(abs(actual - p), 600).mean() for p in (predicted, median))
@@ -44,20 +70,15 @@ def test_end_delay_beats_the_median_by_far(spark, sample):
 
 
 def test_risk_ranks_the_runs_that_became_late_first(spark, sample):
-    runs = connect(sample).sql(RUNS_SQL).fetchall()
-    result = sorted(rows(models.major_delay_risk(spark, sample)))
-    expected = [(d, t, max(w) > 300) for d, t, w in runs if d >= SPLIT_DAY and w[0] <= 300]
-    assert [row[:3] for row in result] == expected
-    _, _, became_major, risk = columns(result)
-    assert 0 <= risk.min() and risk.max() <= 1
+    _, _, became_major, risk = columns(rows(models.major_delay_risk(spark, sample)))
     assert (risk[became_major, None] > risk[None, ~became_major]).mean() > 0.9
 
 
 def test_forecast_beats_the_overall_share(spark, samples):
     data_dir = str(samples / "sf0.1")
-    earlier = f"FROM trip_updates WHERE route_id IS NOT NULL AND ingestion_ts < '{SPLIT_DAY}'"
-    share = connect(data_dir).sql(f"SELECT avg((arrival_delay > 60)::INT) {earlier}")
-    [(overall,)] = share.fetchall()
+    hours = true_values("hourly_delay_shares", data_dir)
+    _, _, counts, shares = columns(hour for hour in hours if hour[1].date() < SPLIT_DAY)
+    overall = np.average(shares, weights=counts)
     _, _, weights, actual, forecast = columns(rows(models.route_hour_forecast(spark, data_dir)))
     error, baseline = (np.average((actual - p) ** 2, weights=weights) for p in (forecast, overall))
     assert error < 0.9 * baseline

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.times import MINUTE
 from railpulse.operators import graph, joins
-from railpulse.operators.ordered import carry_greatest, collapse_spells, number_rows
+from railpulse.operators.ordered import (
+    carry_greatest,
+    collapse_spells,
+    cumulative_counts,
+    number_rows,
+    percentile,
+    with_next,
+)
 from railpulse.operators.periods import join_periods, merge_intervals
 from tests.building import at, rows
 
@@ -51,13 +58,33 @@ def test_greatest_value_is_carried_across_hours_and_gaps(spark):
     assert [row[2] for row in carried] == list(expected)
 
 
-def test_spells_cross_midnight_and_end_at_a_change_or_a_pause(spark):
-    states = {-20: "a", -10: "a", 0: "a", 30: "a", 61: "a", 70: "b", 80: "a"}
-    polls = [("k", at(hours=-8, minutes=m), state, 1) for m, state in states.items()]
-    polls = frame(spark, "key time state n", polls)
-    spells = collapse_spells(polls, ["key"], "time", "state", {"n": F.sum}, 30 * MINUTE)
-    lengths = rows(spells.orderBy("first_seen"), "state", "n")
-    assert lengths == [("a", 4), ("a", 1), ("b", 1), ("a", 1)]
+def test_spells_cross_blocks_and_end_at_a_change_or_a_pause(spark):
+    draw = random.Random(4)
+    polls = [(m, draw.choice("aaaab")) for m in sorted(draw.sample(range(0, 9000, 5), 700))]
+    expected = []
+    for minute, state in polls:
+        if expected and expected[-1][0] == state and at(minutes=minute - 30) <= expected[-1][2]:
+            expected[-1] = (state, expected[-1][1], at(minutes=minute), expected[-1][3] + 1)
+        else:
+            expected.append((state, at(minutes=minute), at(minutes=minute), 1))
+    series = frame(spark, "key time state n", [("k", at(minutes=m), s, 1) for m, s in polls])
+    spells = collapse_spells(series, ["key"], "time", "state", {"n": F.sum}, 30 * MINUTE)
+    assert rows(spells.orderBy("first_seen"), "state", "first_seen", "last_seen", "n") == expected
+
+
+def test_the_next_row_is_found_across_full_single_and_empty_blocks(spark):
+    places = [1, 2, 3, 4, 9, 10, 35, 70, 71]
+    series = frame(spark, "key place", [("k", place) for place in places])
+    paired = with_next(series, ["key"], "place", "place", block=F.floor(F.col("place") / 10))
+    assert sorted(rows(paired, "place", "next")) == list(zip(places, [*places[1:], None]))
+
+
+def test_percentiles_are_exact_over_widely_spread_values(spark):
+    draw = random.Random(5)
+    values = sorted(draw.choices([draw.randrange(-400_000, 400_000) for _ in range(300)], k=1001))
+    counts = cumulative_counts(frame(spark, "key x", [("k", x) for x in values]), ["key"], "x")
+    found = counts.agg(*(percentile("x", p).alias(f"p{p}") for p in (1, 50, 99, 100)))
+    assert rows(found) == [(values[10], values[500], values[990], values[1000])]
 
 
 def test_merged_intervals_cover_the_same_time_and_never_touch(spark):
