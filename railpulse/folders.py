@@ -1,13 +1,11 @@
-"""Folders on the cluster's shared file system, and scratch space in it."""
+"""Folders on the cluster's shared file system."""
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +15,6 @@ from pyspark.sql.types import StructType
 from railpulse.operators.frames import no_rows
 from railpulse.session import session_options
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OWNER_MARK = "_railpulse"
 
 
@@ -152,51 +149,3 @@ class OwnFolder(_Child):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
-
-
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach. Only a one-machine session may leave it unset."""
-    context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="railpulse-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
-
-
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
-
-
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block when it ends."""
-    made: list[OwnFolder] = []
-    outer = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(outer)
-        for folder in made:
-            folder.remove()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new shared folder that lasts as long as the `scratch_scope`, or else the application."""
-    folder, scope = OwnFolder(shared_folder(spark), label), _scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return folder
-
-
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into shared storage and continue from there.
-
-    Unlike a cache this cuts the lineage, survives lost executors and tells Spark the true size.
-    """
-    folder = scratch_folder(frame.sparkSession, label)
-    frame.write.mode("append").parquet(folder.uri)
-    return read_parquet(frame.sparkSession, frame.schema, [folder])

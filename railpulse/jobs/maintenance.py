@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
-from railpulse.folders import Folder, materialize
+from railpulse.folders import Folder
 from railpulse.functions.times import days_before
 from railpulse.operators.frames import labelled, union_all
 from railpulse.operators.polls import Polls, days_of
 from railpulse.reports.alerts import ALERT_CONTENT, latest_alerts
 from railpulse.reports.history import table_contents
+from railpulse.scratch import materialize
 from railpulse.session import in_parallel
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.sources.warehouse import Warehouse

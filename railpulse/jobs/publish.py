@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from railpulse.operators.filters import LOOKBACK_DAYS, MAX_LOOKBACK_DAYS
 from railpulse.operators.frames import labelled, union_all
 from railpulse.reports import snapshot
 from railpulse.reports.dashboard import all_panels
+from railpulse.scratch import materialize
 from railpulse.session import in_parallel
 from railpulse.sources.raw import RawSource, Snapshot, report_on
 
@@ -31,10 +32,17 @@ PANEL_ITEMS = {
 
 
 def publish(folder: Folder, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the reports in a folder, and return them as read back."""
+    """Replace the reports in a folder, and return them as read back.
+
+    All are computed first, so the former ones stay readable meanwhile and after a failure.
+    """
     folder.claim()
-    written = in_parallel(folder.spark, lambda name: (folder / name).write(reports[name]), reports)
-    return dict(zip(reports, written))
+
+    def for_each_report(action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(reports, in_parallel(folder.spark, action, reports)))
+
+    ready = for_each_report(lambda name: materialize(reports[name], name))
+    return for_each_report(lambda name: (folder / name).write(ready[name]))
 
 
 def dashboard_refresh(

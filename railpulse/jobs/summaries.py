@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
 from railpulse.feeds import TRIP_UPDATES
-from railpulse.folders import Folder, materialize
+from railpulse.folders import Folder
+from railpulse.functions.times import days_before
 from railpulse.operators.frames import no_rows
 from railpulse.operators.polls import days_of
 from railpulse.operators.tallies import merged_measures
 from railpulse.reports.estimates import daily_trip_sketches, merged_sketch_measures
 from railpulse.reports.trends import daily_tallies
+from railpulse.scratch import materialize
 from railpulse.sources.daily_table import DailyTable
+from railpulse.sources.warehouse import Warehouse
 
 
 class DailySummary:
@@ -58,3 +62,11 @@ def daily_rollup(folder: Folder) -> DailySummary:
 def trip_sketches(folder: Folder) -> DailySummary:
     """Sketches of the trip ids, from which `approx_rolling_trips` can be drawn."""
     return DailySummary(folder, daily_trip_sketches, merged_sketch_measures)
+
+
+def summarize_recent_days(warehouse: Warehouse, as_of: datetime | None, days: int) -> None:
+    """Recompute a warehouse's `daily_rollup` and `trip_sketches` for the days of a lookback."""
+    table, first_day = warehouse.table(TRIP_UPDATES), days_before(as_of, days).date()
+    trips = table.read(day for day in table.days() if day >= first_day)
+    daily_rollup(warehouse.root / "daily_rollup").recompute(trips)
+    trip_sketches(warehouse.root / "trip_sketches").recompute(trips)

@@ -10,10 +10,10 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.times import utc_date
 from railpulse.operators.filters import known
 from railpulse.operators.ordered import greatest_row
+from railpulse.scratch import materialize
 
 # The cause codes that name a cause; 1 is "unknown" and 2 is "other".
 FIRST_CAUSE, LAST_CAUSE = 3, 12

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import is_delayed
 from railpulse.functions.numbers import clamp, or_zero
 from railpulse.functions.times import HOUR, time_slot, utc_date, utc_hour, utc_weekday, wall_clock
 from railpulse.operators.filters import known
 from railpulse.operators.joins import lookup_side
+from railpulse.scratch import materialize
 
 # Learned one after the other, each on what the earlier ones leave unexplained.
 EFFECTS = (["local_hour"], ["route_id"], ["is_weekend", "local_hour"])

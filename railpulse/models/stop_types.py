@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import punctuality_tests
 from railpulse.operators.filters import known
+from railpulse.scratch import materialize
 
 Profile = list[float]
 

@@ -14,12 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import is_major
 from railpulse.functions.numbers import clamp
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.filters import known
 from railpulse.reports.running import RUN
+from railpulse.scratch import materialize
 
 # The feed has delays that are off by a whole day; these limits keep them from steering a fit.
 FEATURE_RANGE_SEC = (-600, 3600)

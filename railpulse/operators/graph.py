@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.operators.joins import BROADCAST_ROWS, lookup_side
+from railpulse.scratch import materialize
 
 # Links followed between two writes of the distances.
 HOPS_PER_WRITE = 5

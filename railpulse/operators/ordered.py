@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from railpulse.folders import materialize
 from railpulse.functions.times import HOUR, micros_between, time_slot
+from railpulse.scratch import materialize
 
 # How to combine a column when rows are merged. Each must be repeatable, like sum or max.
 Combiners = Mapping[str, Callable[[str], Column]]

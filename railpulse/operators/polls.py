@@ -7,9 +7,9 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.joins import lookup_side
+from railpulse.scratch import materialize
 
 
 def days_of(rows: DataFrame) -> list[date]:

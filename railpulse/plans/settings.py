@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from railpulse.folders import Folder, scratch_folder
+from railpulse.folders import Folder
 from railpulse.functions.times import days_before
 from railpulse.operators.filters import LOOKBACK_DAYS
+from railpulse.scratch import scratch_folder
 from railpulse.sources.data_folder import open_raw
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 

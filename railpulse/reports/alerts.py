@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.feeds import SERVICE_ALERTS
-from railpulse.folders import materialize
 from railpulse.functions.delays import is_major
 from railpulse.functions.numbers import floor_div
 from railpulse.functions.text import listed_ids
@@ -15,6 +14,7 @@ from railpulse.operators.filters import known
 from railpulse.operators.ordered import collapse_spells, greatest_row
 from railpulse.operators.periods import join_periods, merge_intervals
 from railpulse.operators.tallies import avg_delay_sec, merge_tallies, tally
+from railpulse.scratch import materialize
 
 ALERT_CONTENT = [c for c in SERVICE_ALERTS.columns if c not in ("ingestion_ts", "alert_id")]
 

@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import DELAY_CATEGORIES, delay_category, delay_severity
 from railpulse.functions.numbers import percent, sum_where
 from railpulse.functions.times import format_minute, utc_hour
@@ -24,6 +23,7 @@ from railpulse.operators.tallies import (
     tally,
     tally_measures,
 )
+from railpulse.scratch import materialize
 
 MIN_ROUTE_ROWS = 10
 MIN_STOP_ROWS = 5

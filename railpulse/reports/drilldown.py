@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import is_early, is_on_time, is_punctual
 from railpulse.functions.numbers import floor_div, or_zero, percent
 from railpulse.functions.times import DAY, as_utc, micros_between
@@ -31,6 +30,7 @@ from railpulse.reports.dashboard import (
     stop_figures,
     time_range,
 )
+from railpulse.scratch import materialize
 
 SUBTOTAL_LEVELS = {
     "route_stop": ["route_id", "stop_id"],

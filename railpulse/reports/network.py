@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.folders import materialize
 from railpulse.functions.delays import is_major
 from railpulse.functions.times import (
     MINUTE,
@@ -19,6 +18,7 @@ from railpulse.operators.graph import cheapest_paths, connected_components
 from railpulse.operators.joins import lookup_side
 from railpulse.operators.ordered import cumulative_counts, percentile
 from railpulse.reports.running import segments
+from railpulse.scratch import materialize
 
 DISRUPTION_REACH = 10 * MINUTE
 

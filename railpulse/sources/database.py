@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.feeds import Feed
-from railpulse.folders import scratch_folder
 from railpulse.functions.times import as_utc
+from railpulse.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.feeds import COUNT, INSTANT, NUMBER, TEXT, Feed, schema_of
-from railpulse.folders import Folder, batched_listing, escape_glob, materialize, read_parquet
+from railpulse.folders import Folder, batched_listing, escape_glob, read_parquet
 from railpulse.operators.frames import no_rows, union_all
+from railpulse.scratch import materialize
 from railpulse.sources.footers import UNTYPED, converted, type_to_read, with_footers
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 
@@ -31,6 +32,8 @@ class RawFolder(RawSource):
 
     A snapshot too large for one writer may be a Parquet dataset: a folder with the snapshot's
     name that holds `part-*` files. It counts as one file, ordered by the names of its parts.
+
+    An instance keeps to the files that it first read, so open the folder anew for each job.
     """
 
     def __init__(

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.feeds import INSTANT, NUMBER, TEXT, schema_of
-from railpulse.folders import Folder, materialize
+from railpulse.folders import Folder
 from railpulse.functions.delays import is_major
 from railpulse.functions.text import listed_ids
 from railpulse.functions.times import MINUTE, micros_between, time_slot
 from railpulse.operators.filters import known
 from railpulse.operators.polls import days_of
-from railpulse.sources.keyed_table import KeyedTable
+from railpulse.scratch import materialize
 from railpulse.sources.daily_table import DailyTable
+from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.runner import start_stream
 
 # A delay matches an alert that was listed for its route at most this long before.

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.feeds import COUNT, INSTANT, NUMBER, TEXT, schema_of
-from railpulse.folders import Folder, materialize
+from railpulse.folders import Folder
 from railpulse.functions.delays import is_delayed
 from railpulse.functions.times import MINUTE, time_slot
 from railpulse.operators.filters import known
 from railpulse.operators.joins import lookup_side
 from railpulse.operators.periods import merge_intervals
+from railpulse.scratch import materialize
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.runner import start_stream
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.feeds import Feed
-from railpulse.folders import Folder, scratch_scope
+from railpulse.folders import Folder
+from railpulse.scratch import scratch_scope
 from railpulse.session import session_options
 from railpulse.sources.warehouse import Warehouse, is_warehouse
 

@@ -19,7 +19,7 @@ def run(spark, tmp_path_factory):
     return run_command
 
 
-def test_from_raw_files_to_reports(run, raw_dir, tmp_path):
+def test_from_raw_files_to_reports(spark, run, raw_dir, tmp_path):
     raw, warehouse = ("--raw", raw_dir), ("--warehouse", tmp_path / "warehouse")
     as_of = ("--as-of", NOW.isoformat())
     write_raw(raw_dir, "trip_updates_1", timestamp=[at(days=-100)], route_id=["01"])
@@ -37,6 +37,10 @@ def test_from_raw_files_to_reports(run, raw_dir, tmp_path):
     assert report == [("01", 10, 10, 100.0, 0.0)]
     panels = run("dashboard", *warehouse, *as_of, "--target", tmp_path / "panels")
     assert ("overview", "all", 10, 0.0) in panels
+    run("summarize", *warehouse, *as_of)
+    assert rows(spark.read.parquet(f"{warehouse[1]}/daily_rollup"), "records") == [(10,)]
+    live = run("live", "overview", "--trips", warehouse[1], "--target", tmp_path / "live", *as_of)
+    assert live[0][0] == 10
 
 
 def test_a_strict_load_exits_with_the_name_of_the_file(run, raw_dir, tmp_path):

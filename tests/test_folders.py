@@ -1,9 +1,11 @@
 """Where the library writes, and what it refuses to touch."""
 
 import pytest
+from pyspark.errors import PySparkException
 
-from railpulse.folders import Folder, materialize, scratch_scope, shared_folder
+from railpulse.folders import Folder
 from railpulse.jobs.publish import publish
+from railpulse.scratch import materialize, scratch_scope, shared_folder
 from railpulse.session import in_parallel, session_options
 from railpulse.sources.warehouse import Warehouse
 
@@ -37,3 +39,11 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: done.append(spark.range(6 // n).count()), [0, 1, 2])
     assert sorted(done) == [3, 6]
+
+
+def test_a_report_that_fails_leaves_all_the_published_ones_in_place(spark, folder):
+    publish(folder, {"first": spark.range(1), "second": spark.range(1)})
+    failing = spark.range(2).where("assert_true(id < 0, 'made up for the test') IS NULL")
+    with pytest.raises(PySparkException, match="made up for the test"):
+        publish(folder, {"first": spark.range(2), "second": failing})
+    assert spark.read.parquet(f"{folder}/first", f"{folder}/second").count() == 2
