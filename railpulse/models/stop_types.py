@@ -51,10 +51,11 @@ def _centres(stops: DataFrame, k: int) -> list[Profile]:
     count = stops.count()
     if count == 0:
         return []
-    # The seed picks rows by position, so their order is fixed to get the same result everywhere.
+    # The seed picks rows by position, so a fixed order is stored for reruns and repeated tasks.
     tasks = 1 + count // STOPS_PER_TASK
     ordered = stops.repartition(tasks, "stop_id").sortWithinPartitions("stop_id")
-    points = ordered.select(array_to_vector(F.array(*SHARES)).alias("features"))
+    features = array_to_vector(F.array(*SHARES)).alias("features")
+    points = materialize(ordered, "points").select(features)
     centres = [centre.tolist() for centre in KMeans(k=k, seed=SEED).fit(points).clusterCenters()]
     # K-means may leave a cluster empty. The worst-fitting profile then becomes a centre itself.
     while True:

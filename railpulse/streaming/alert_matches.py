@@ -23,6 +23,8 @@ from railpulse.streaming.runner import start_stream
 # A delay matches an alert that was listed for its route at most this long before.
 MATCH_WITHIN = 30 * MINUTE
 
+TRIP_SHARES = 256
+
 # A sighting is of a late trip or of an alert; the other id is null.
 SIGHTING_KEY = ["ingestion_ts", "route_id", "trip_id", "alert_id"]
 SIGHTING_SCHEMA = schema_of(
@@ -73,21 +75,34 @@ class LiveAlertMatches:
         fresh = batch.groupBy(SIGHTING_KEY).agg(F.max("arrival_delay").alias("max_delay_sec"))
         fresh = materialize(fresh, "sightings")
         days = {day + timedelta(step) for day in days_of(fresh) for step in (-1, 0, 1)}
-        stored = self._sightings.read(days).select(fresh.columns)
-        of_new_alerts = _pairs(trips=stored, alerts=fresh)
-        of_new_trips = _pairs(trips=fresh, alerts=stored.union(fresh))
-        self.table.upsert(self.table.resolve(of_new_alerts.union(of_new_trips)), batch_id)
+        stored = self._sightings.read(days).select(*fresh.columns, F.lit(False).alias("is_fresh"))
+        sightings = stored.union(fresh.withColumn("is_fresh", F.lit(True)))
+        self.table.upsert(self.table.resolve(_new_pairs(sightings)), batch_id)
         self._sightings.append(fresh, change_id=f"batch-{batch_id}")
 
 
-def _pairs(trips: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Join sightings by route and half hour; an alert reaches into its own and the next."""
+def _new_pairs(sightings: DataFrame) -> DataFrame:
+    """The matching sightings of a trip and an alert of which at least one is fresh.
+
+    They meet by route and half hour; an alert reaches into its own and the next. The trips there
+    are divided into shares, and an alert is sent to just the shares that exist. So the matches of
+    a crowded route are spread over many tasks, and a quiet one costs nothing extra.
+    """
     time, slot = F.col("ingestion_ts"), time_slot("ingestion_ts", MATCH_WITHIN)
-    late = known(trips, "trip_id").drop("alert_id").withColumn("slot", slot)
-    reach = F.explode(F.array(slot, slot + 1)).alias("slot")
-    listed = known(alerts, "alert_id").select("alert_id", "route_id", reach, time.alias("listed"))
+    late = known(sightings, "trip_id").drop("alert_id")
+    late = late.withColumns({"slot": slot, "share": F.pmod(F.hash("trip_id"), F.lit(TRIP_SHARES))})
+    share = ["route_id", "slot", "share", "is_fresh"]
+    listed = known(sightings, "alert_id").select(
+        "alert_id",
+        "route_id",
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        time.alias("listed"),
+        F.col("is_fresh").alias("is_fresh_alert"),
+    )
     return (
-        late.join(listed, ["route_id", "slot"])
+        listed.join(late.select(share).distinct(), ["route_id", "slot"])
+        .where(F.col("is_fresh") | F.col("is_fresh_alert"))
+        .join(late.hint("merge"), share)
         .where(micros_between("listed", time).between(0, MATCH_WITHIN))
         .withColumns({"first_match": time, "last_match": time})
     )
