@@ -19,6 +19,7 @@ from railpulse.functions.times import (
     seconds_between,
     time_slot,
 )
+from railpulse.operators.crowded import with_group_max
 from railpulse.operators.filters import known
 from railpulse.operators.ordered import cumulative_counts, greatest_row, percentile, with_next
 
@@ -177,27 +178,24 @@ def stop_dwell_and_skips(trips: DataFrame) -> DataFrame:
 
 
 def prediction_drift(trips: DataFrame) -> DataFrame:
-    """How far earlier predictions were from a call's final delay, by how far ahead they looked.
-
-    Equal predictions are counted first, so a call's window holds only its distinct ones of a day.
-    """
+    """How far earlier predictions were from a call's final delay, by how far ahead they looked."""
+    reports = known(trips, "trip_id", "stop_id", "arrival_delay", "arrival_time")
     steps = floor_div(micros_between("ingestion_ts", "arrival_time"), HORIZON_STEP_MIN * MINUTE)
-    horizon = clamp(steps * HORIZON_STEP_MIN, 0, MAX_HORIZON_MIN).cast("int").alias("horizon_min")
-    same_call = Window.partitionBy(*RUN, "stop_id")
-    final = F.max(F.struct("ingestion_ts", "arrival_delay")).over(same_call)
+    horizon = clamp(steps * HORIZON_STEP_MIN, 0, MAX_HORIZON_MIN).cast("int")
+    reports = with_group_max(
+        reports.withColumns({"ingestion_date": ingestion_date(), "horizon_min": horizon}),
+        keys=["trip_id", "stop_id", "ingestion_date"],
+        value=F.struct("ingestion_ts", "arrival_delay"),
+        name="final",
+    )
     error = F.col("arrival_delay").cast("long") - F.col("final.arrival_delay")
-    copies = F.col("count")
     return (
-        known(trips, "trip_id", "stop_id", "arrival_delay", "arrival_time")
-        .groupBy(ingestion_date(), "trip_id", "stop_id", "ingestion_ts", "arrival_delay", horizon)
-        .count()
-        .withColumn("final", final)
-        .where(F.col("ingestion_ts") < F.col("final.ingestion_ts"))
+        reports.where(F.col("ingestion_ts") < F.col("final.ingestion_ts"))
         .groupBy("horizon_min")
         .agg(
-            F.sum(copies).alias("predictions"),
-            (F.sum(copies * error) / F.sum(copies)).alias("mean_error_sec"),
-            (F.sum(copies * F.abs(error)) / F.sum(copies)).alias("mean_abs_error_sec"),
-            sum_where(F.abs(error) <= ON_TIME_SEC, copies).alias("within_minute"),
+            F.count("*").alias("predictions"),
+            F.avg(error).alias("mean_error_sec"),
+            F.avg(F.abs(error)).alias("mean_abs_error_sec"),
+            F.count_if(F.abs(error) <= ON_TIME_SEC).alias("within_minute"),
         )
     )

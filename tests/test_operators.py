@@ -1,7 +1,7 @@
 """The general operators against brute force, with lookups both broadcast and merged."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from itertools import accumulate
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railpulse.functions.times import MINUTE
-from railpulse.operators import graph, joins
+from railpulse.operators import crowded, graph, joins
 from railpulse.operators.ordered import (
     carry_greatest,
     collapse_spells,
@@ -20,7 +20,7 @@ from railpulse.operators.ordered import (
     with_next,
 )
 from railpulse.operators.periods import join_periods, merge_intervals
-from tests.building import at, rows
+from tests.building import at, bag, rows
 
 
 @pytest.fixture(params=["broadcast", "merge"])
@@ -47,6 +47,16 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, many_tasks):
     assert [row[1:] for row in numbered] == [(n + 1, 5000) for n in range(5000)]
 
 
+def test_a_crowded_group_gets_its_maximum_without_a_window(spark, monkeypatch, capsys):
+    monkeypatch.setattr(crowded, "CROWDED_FROM_ROWS", 100)
+    values = [("crowded", n % 7) for n in range(300)] + [("a", 1), ("a", 9), ("b", None)]
+    result = crowded.with_group_max(frame(spark, "key x", values), ["key"], F.col("x"), "top")
+    top = {"crowded": 6, "a": 9, "b": None}
+    assert bag(result) == Counter((key, x, top[key]) for key, x in values)
+    result.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_greatest_value_is_carried_across_hours_and_gaps(spark):
     draw = random.Random(1)
     minutes = sorted(draw.sample(range(3000), 400))
