@@ -1,6 +1,7 @@
 """A day in the life of the command line."""
 
 import math
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +55,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_has_every_query_with_its_purpose():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [n for n, query in QUERIES.items() if f"| `{n}` | {query.__doc__} |" not in text] == []
