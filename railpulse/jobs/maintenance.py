@@ -12,6 +12,7 @@ from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
 from railpulse.folders import Folder
 from railpulse.functions.times import days_before
 from railpulse.operators.frames import labelled, union_all
+from railpulse.operators.joins import lookup_side
 from railpulse.operators.polls import Polls, days_of
 from railpulse.reports.alerts import ALERT_CONTENT, latest_alerts
 from railpulse.reports.history import table_contents
@@ -113,8 +114,10 @@ def upsert_current_alerts(folder: Folder, incoming: DataFrame) -> DataFrame:
     """
     table = current_alerts_table(folder)
     batch = table.next_batch()
+    ids = materialize(incoming.select("alert_id").distinct(), "ids")
+    same_ids = table.changes().join(lookup_side(ids), "alert_id", "left_semi")
     rank = F.struct("ingestion_ts", *ALERT_CONTENT)
-    stored = table.read().select("alert_id", rank.alias("stored"))
+    stored = table.resolve(same_ids).select("alert_id", rank.alias("stored"))
     offered = latest_alerts(incoming).join(stored, "alert_id", "left")
     table.upsert(offered.where(F.isnull("stored") | (rank > F.col("stored"))), batch)
 

@@ -1,4 +1,4 @@
-"""Giving each row a value of its whole group, also when one group is too large for a task."""
+"""Finding the keys with too many rows for one task, so that only they pay for being split."""
 
 from __future__ import annotations
 
@@ -31,6 +31,11 @@ def with_group_max(rows: DataFrame, keys: Sequence[str], value: Column, name: st
     return rows.where(~is_crowded).withColumn(name, in_window).unionByName(joined)
 
 
+def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sketch, made in one pass without a shuffle, finds a key with very many rows."""
+    return bool(_crowded_hashes(rows, keys))
+
+
 def _crowded_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_FREQUENT_KEYS))
     return [key for key, count in rows.agg(frequent).first()[0] if count >= CROWDED_FROM_ROWS]

@@ -1,7 +1,9 @@
 """Operators that depend on the order of rows, without sorting a whole key in one task.
 
-A plain window sends every row of a key, or of the table, to a single task. These operators reduce
-or divide the rows first; each says what then bounds its largest window.
+A plain window sends every row of a key, or of the table, to a single task. Here a key's rows are
+cut into blocks, by an expression that rises with their order. One window runs within each block,
+and another along the blocks' edges, their first and last rows. The order is unique within a key.
+Blocks cost further shuffles, so keys that are known to be short can go without, by passing None.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from railpulse.scratch import materialize
 # How to combine a column when rows are merged. Each must be repeatable, like sum or max.
 Combiners = Mapping[str, Callable[[str], Column]]
 
+# A few dozen polls to a block, and some three thousand edges to a year.
+TIME_BLOCK = 6 * HOUR
+
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -44,36 +49,10 @@ def cumulative_counts(
 ) -> DataFrame:
     """A histogram per key: each distinct value with its `count`, `count_up_to` and `count_all`.
 
-    Counts are summed within blocks of values, then along the blocks' last rows, which pass the
-    totals back to their blocks. For 32-bit values no window holds more than 65,536 rows.
+    For 32-bit values no window holds more than 65,536 rows.
     """
-    in_block, along_ends = _block_windows(keys, value)
-    is_end = F.isnull("_inner")
-
-    def whole(window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    within_blocks = {
-        "count_up_to": F.sum("count").over(in_block),
-        "_inner": F.when(F.lead(value).over(in_block).isNotNull(), F.col("_block")),
-    }
-    across_blocks = {
-        "_below": F.when(is_end, F.sum("count_up_to").over(along_ends) - F.col("count_up_to")),
-        "count_all": F.when(is_end, F.sum("count_up_to").over(whole(along_ends))),
-    }
-    passed_back = {
-        "count_up_to": F.col("count_up_to") + F.max("_below").over(whole(in_block)),
-        "count_all": F.max("count_all").over(whole(in_block)),
-    }
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.sum(weight or F.lit(1)).alias("count"))
-        .withColumn("_block", F.shiftright(value, 16))
-        .withColumns(within_blocks)
-        .withColumns(across_blocks)
-        .withColumns(passed_back)
-        .drop("_block", "_inner", "_below")
-    )
+    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    return running_count(counts, keys, value, block=F.shiftright(value, 16), weight="count")
 
 
 def percentile(value: str, percent: int) -> Column:
@@ -101,14 +80,51 @@ def number_rows(rows: DataFrame, order: str, position: str, total: str) -> DataF
     ).drop("_id")
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column | None = None
+def running_count(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column | None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Add as `next` the value in a key's following row; a key has one row per `order`.
+    """Add `count_up_to` and `count_all`: a key's rows, or their weights, so far and in all.
 
-    For keys that may be long, give a `block` that rises with the order. A window then holds one
-    block, or the first and last row of each.
+    Rows are counted within each block, then along the blocks' last rows, which pass the totals
+    back to their blocks.
     """
+    count = F.sum(weight or F.lit(1))
+    if block is None:
+        so_far = Window.partitionBy(*keys).orderBy(order)
+        counts = {"count_up_to": count.over(so_far), "count_all": count.over(_whole(so_far))}
+        return rows.withColumns(counts)
+
+    in_block, along_ends = _block_windows(keys, order)
+    is_end = F.isnull("_inner")
+    within_blocks = {
+        "count_up_to": count.over(in_block),
+        "_inner": F.when(F.lead(order).over(in_block).isNotNull(), F.col("_block")),
+    }
+    across_blocks = {
+        "_below": F.when(is_end, F.sum("count_up_to").over(along_ends) - F.col("count_up_to")),
+        "count_all": F.when(is_end, F.sum("count_up_to").over(_whole(along_ends))),
+    }
+    passed_back = {
+        "count_up_to": F.col("count_up_to") + F.max("_below").over(_whole(in_block)),
+        "count_all": F.max("count_all").over(_whole(in_block)),
+    }
+    return (
+        rows.withColumn("_block", block)
+        .withColumns(within_blocks)
+        .withColumns(across_blocks)
+        .withColumns(passed_back)
+        .drop("_block", "_inner", "_below")
+    )
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column | None
+) -> DataFrame:
+    """Add as `next` the value in a key's following row."""
     if block is None:
         return rows.withColumn("next", F.lead(value).over(Window.partitionBy(*keys).orderBy(order)))
     in_block, along_edges = _block_windows(keys, order)
@@ -120,15 +136,18 @@ def with_next(
     )
 
 
-def carry_greatest(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Replace `value` by its key's greatest one so far; a key has one row per time.
+def carry_greatest(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, block: Column | None
+) -> DataFrame:
+    """Replace `value` by its key's greatest one so far.
 
-    The maximum runs through each hour, then along the hours' first and last rows, and from there
-    through each hour again. A window holds one hour of a key, or two rows per hour.
+    The maximum runs through each block, then along the edges, and from there through each again.
     """
-    rows = _mark_inner_rows(rows.withColumn("_block", time_slot(time, HOUR)), keys, time)
-    in_hour, along_edges = _block_windows(keys, time)
-    for window in (in_hour, along_edges, in_hour):
+    if block is None:
+        return rows.withColumn(value, F.max(value).over(Window.partitionBy(*keys).orderBy(order)))
+    rows = _mark_inner_rows(rows.withColumn("_block", block), keys, order)
+    in_block, along_edges = _block_windows(keys, order)
+    for window in (in_block, along_edges, in_block):
         rows = rows.withColumn(value, F.max(value).over(window))
     return rows.drop("_block", "_inner")
 
@@ -136,40 +155,51 @@ def carry_greatest(rows: DataFrame, keys: Sequence[str], time: str, value: str)
 def collapse_spells(
     rows: DataFrame,
     keys: Sequence[str],
-    time: str,
-    state: str,
+    start: str,
+    end: str,
+    block: Column | None,
     combiners: Combiners,
+    state: str | None = None,
     max_gap: int | None = None,
 ) -> DataFrame:
-    """Merge a key's successive rows of equal `state` into spells from `first_seen` to `last_seen`.
+    """Merge a key's successive rows into spells, each from its first `start` to its last `end`.
 
-    A key has one row per time. A pause of over `max_gap` microseconds also ends a spell. A few
-    hours are collapsed at a time, and only their first and last spells then meet in one window.
+    A change of `state`, or a pause of over `max_gap` microseconds, begins a new spell. Each block
+    is collapsed by itself, and then the spells at the edges are merged with their neighbours.
     """
-    combiners = {"first_seen": F.min, "last_seen": F.max, state: F.first, **combiners}
+    combiners = {start: F.min, end: F.max, **({state: F.first} if state else {}), **combiners}
 
-    def collapse(spells: DataFrame, scope: str, across_blocks: bool) -> DataFrame:
-        in_order = Window.partitionBy(*keys, scope).orderBy("first_seen")
-        goes_on = F.lag(state).over(in_order).eqNullSafe(F.col(state))
+    def collapse(spells: DataFrame, *scope: str, across_blocks: bool = False) -> DataFrame:
+        in_order = Window.partitionBy(*keys, *scope).orderBy(start)
+        goes_on = F.lit(True)
+        if state:
+            goes_on &= F.lag(state).over(in_order).eqNullSafe(F.col(state))
         if max_gap is not None:
-            goes_on &= micros_between(F.lag("last_seen").over(in_order), "first_seen") <= max_gap
+            goes_on &= micros_between(F.lag(end).over(in_order), start) <= max_gap
         if across_blocks:
             goes_on &= F.lag("_block").over(in_order) != F.col("_block")
         return (
             spells.withColumn("_opens", F.when(goes_on, 0).otherwise(1))
             .withColumn("_spell", F.sum("_opens").over(in_order))
-            .groupBy(*keys, scope, "_spell")
+            .groupBy(*keys, *scope, "_spell")
             .agg(*combined(combiners))
         )
 
-    instants = rows.withColumns(
-        {"first_seen": F.col(time), "last_seen": F.col(time), "_block": time_slot(time, 6 * HOUR)}
-    )
-    pieces = collapse(instants, "_block", across_blocks=False)
-    pieces = _mark_inner_rows(pieces, keys, "first_seen")
+    if block is None:
+        return collapse(rows).drop("_spell")
+    pieces = collapse(rows.withColumn("_block", block), "_block")
+    pieces = _mark_inner_rows(pieces, keys, start)
     return collapse(pieces, "_inner", across_blocks=True).drop("_inner", "_spell")
 
 
+def time_block(time: str) -> Column:
+    return time_slot(time, TIME_BLOCK)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _block_windows(keys: Sequence[str], order: str) -> tuple[WindowSpec, WindowSpec]:
     """One window per `_block` of a key, and one in which the edges of all its blocks meet."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.numbers import clamp
-from railpulse.functions.times import DAY, HOUR, micros_between, time_slot
+from railpulse.functions.times import HOUR, time_slot
 from railpulse.operators.joins import lookup_side
-from railpulse.operators.ordered import Combiners, combined
+from railpulse.operators.ordered import Combiners, carry_greatest, collapse_spells, combined
 
 MAX_SLOTS_PER_KEY = 4096
 
@@ -20,30 +20,19 @@ def merge_intervals(
     keys: Sequence[str],
     start: str,
     end: str,
+    block: Column | None,
     max_gap: int = 0,
     combiners: Combiners | None = None,
 ) -> DataFrame:
     """Merge a key's intervals that overlap or lie at most `max_gap` microseconds apart.
 
-    Intervals with the same start are merged before the shuffle, then those starting on the same
-    day. The window over a whole key sees only what is still separate after that.
+    Once each interval is stretched to the latest end so far, it is enough to compare neighbours.
+    `block` divides a long key by `start`, as in the ordered operators.
     """
-    combiners = {end: F.max, **(combiners or {})}
-
-    def merge(pieces: DataFrame, *scope: str) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy(start)
-        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.when(micros_between(reach, start) <= max_gap, 0).otherwise(1)
-        return (
-            pieces.withColumn("_opens", opens)
-            .withColumn("_period", F.sum("_opens").over(in_order))
-            .groupBy(*scope, "_period")
-            .agg(F.min(start).alias(start), *combined(combiners))
-            .drop("_period")
-        )
-
-    distinct = intervals.groupBy(*keys, start).agg(*combined(combiners))
-    return merge(merge(distinct.withColumn("_day", time_slot(start, DAY)), *keys, "_day"), *keys)
+    combiners = combiners or {}
+    distinct = intervals.groupBy(*keys, start).agg(*combined({end: F.max, **combiners}))
+    stretched = carry_greatest(distinct, keys, start, end, block)
+    return collapse_spells(stretched, keys, start, end, block, combiners, max_gap=max_gap)
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, key: str, time: str, how: str) -> DataFrame:

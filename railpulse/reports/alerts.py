@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.feeds import SERVICE_ALERTS
@@ -10,8 +10,15 @@ from railpulse.functions.delays import is_major
 from railpulse.functions.numbers import floor_div
 from railpulse.functions.text import listed_ids
 from railpulse.functions.times import MINUTE, SECOND, ingestion_date, micros_between
+from railpulse.operators.crowded import has_crowded_key
 from railpulse.operators.filters import known
-from railpulse.operators.ordered import collapse_spells, greatest_row
+from railpulse.operators.ordered import (
+    collapse_spells,
+    greatest_row,
+    running_count,
+    time_block,
+    with_next,
+)
 from railpulse.operators.periods import join_periods, merge_intervals
 from railpulse.operators.tallies import avg_delay_sec, merge_tallies, tally
 from railpulse.scratch import materialize
@@ -29,18 +36,21 @@ def alert_versions(alerts: DataFrame) -> DataFrame:
     """Each alert's successive wordings with their validity. Going back makes a new version."""
     listings = (
         known(alerts, "alert_id")
-        .groupBy("alert_id", "ingestion_ts")
-        .agg(F.max(F.struct(*ALERT_CONTENT)).alias("content"), F.lit(1).alias("snapshots"))
+        .groupBy("alert_id", F.col("ingestion_ts").alias("valid_from"))
+        .agg(F.max(F.struct(*ALERT_CONTENT)).alias("content"))
+        .withColumns({"last_seen": F.col("valid_from"), "snapshots": F.lit(1)})
     )
+    keys = ["alert_id"]
+    block = time_block("valid_from") if has_crowded_key(known(alerts, *keys), keys) else None
     versions = collapse_spells(
-        listings, ["alert_id"], time="ingestion_ts", state="content", combiners={"snapshots": F.sum}
+        listings, keys, "valid_from", "last_seen", block, {"snapshots": F.sum}, state="content"
     )
-    in_order = Window.partitionBy("alert_id").orderBy("first_seen")
-    return versions.select(
+    versions = running_count(versions, keys, "valid_from", block)
+    return with_next(versions, keys, "valid_from", "valid_from", block).select(
         "alert_id",
-        F.row_number().over(in_order).alias("version"),
-        F.col("first_seen").alias("valid_from"),
-        F.lead("first_seen").over(in_order).alias("valid_to"),
+        F.col("count_up_to").cast("int").alias("version"),
+        "valid_from",
+        F.col("next").alias("valid_to"),
         "last_seen",
         "snapshots",
         "content.*",
@@ -67,7 +77,6 @@ def alert_cause_effect_summary(alerts: DataFrame) -> DataFrame:
 def route_alert_periods(alerts: DataFrame) -> DataFrame:
     """The continuous periods for which each route was under an alert, and how many made up each."""
     notices = _with_duration(_notices(alerts, "affected_routes", "route_id"))
-    notices = materialize(notices, "notices")
     starts = notices.select("route_id", "alert_id", F.col("period_start").alias("start"))
     return (
         join_periods(starts, _covered_periods(notices, "route_id"), "route_id", "start", "inner")
@@ -103,7 +112,7 @@ def unannounced_delays(trips: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def stop_alert_exposure(trips: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each stop that alerts name, how long it was affected and what was due there meanwhile."""
-    notices = materialize(_notices(alerts, "affected_stops", "stop_id"), "notices")
+    notices = _notices(alerts, "affected_stops", "stop_id")
     periods = _covered_periods(notices, "stop_id")
     named = notices.groupBy("stop_id").agg(F.count_distinct("alert_id").alias("alerts"))
     duration = floor_div(F.sum(micros_between("period_start", "period_end")), SECOND)
@@ -131,7 +140,8 @@ def _notices(alerts: DataFrame, id_list: str, key: str) -> DataFrame:
         F.coalesce("active_period_end", "ingestion_ts").alias("period_end"),
     )
     distinct = known(listings, id_list).distinct()
-    return distinct.withColumn(key, F.explode(listed_ids(F.col(id_list)))).drop(id_list)
+    notices = distinct.withColumn(key, F.explode(listed_ids(F.col(id_list)))).drop(id_list)
+    return materialize(notices, "notices")
 
 
 def _with_duration(notices: DataFrame) -> DataFrame:
@@ -139,7 +149,8 @@ def _with_duration(notices: DataFrame) -> DataFrame:
 
 
 def _covered_periods(notices: DataFrame, key: str) -> DataFrame:
-    periods = merge_intervals(_with_duration(notices), [key], "period_start", "period_end")
+    block = time_block("period_start") if has_crowded_key(notices, [key]) else None
+    periods = merge_intervals(_with_duration(notices), [key], "period_start", "period_end", block)
     return materialize(periods, "periods")
 
 

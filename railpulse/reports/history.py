@@ -11,7 +11,7 @@ from railpulse.feeds import TRIP_UPDATES, Feed
 from railpulse.functions.delays import mean_minutes
 from railpulse.functions.times import as_utc, days_before, utc_hour
 from railpulse.operators.filters import LOOKBACK_DAYS, for_route, known, lookback
-from railpulse.operators.ordered import carry_greatest
+from railpulse.operators.ordered import carry_greatest, time_block
 from railpulse.reports.snapshot import trip_summary_measures
 
 
@@ -66,5 +66,6 @@ def snapshot_history_summary(trips: DataFrame, alerts: DataFrame) -> DataFrame:
     poll = F.struct(F.col("ingestion_ts").alias("alerts_ts"), F.count("*").alias("service_alerts"))
     alert_polls = alerts.groupBy("ingestion_ts").agg(poll.alias("alert_poll"))
     timeline = trip_polls.join(alert_polls, "ingestion_ts", "full")
-    timeline = carry_greatest(timeline, [], "ingestion_ts", "alert_poll")
+    block = time_block("ingestion_ts")
+    timeline = carry_greatest(timeline, [], "ingestion_ts", "alert_poll", block)
     return known(timeline, "stops_tracked").select(*trip_polls.columns, "alert_poll.*")

@@ -10,7 +10,7 @@ from railpulse.functions.delays import MAJOR_DELAY_SEC
 from railpulse.functions.numbers import truncated_div
 from railpulse.functions.times import MINUTE, ingestion_date, utc_hour, utc_weekday, wall_clock
 from railpulse.operators.filters import known
-from railpulse.operators.ordered import collapse_spells, cumulative_counts, percentile
+from railpulse.operators.ordered import collapse_spells, cumulative_counts, percentile, time_block
 from railpulse.operators.tallies import avg_delay_sec, tally
 
 PERCENTILES = (50, 90, 95, 99)
@@ -118,18 +118,22 @@ def route_delay_episodes(trips: DataFrame) -> DataFrame:
     """Unbroken spells of snapshots in which a route's mean delay was a major one."""
     polls = tally(known(trips, "route_id", "arrival_delay"), "route_id", "ingestion_ts")
     is_bad = F.col("delay_sum") > MAJOR_DELAY_SEC * F.col("known_delays")
+    instants = polls.select(
+        "route_id",
+        F.col("ingestion_ts").alias("started"),
+        F.col("ingestion_ts").alias("ended"),
+        is_bad.alias("is_bad"),
+        F.lit(1).alias("snapshots"),
+        "max_delay_sec",
+    )
     spells = collapse_spells(
-        polls.withColumns({"is_bad": is_bad, "snapshots": F.lit(1)}),
+        instants,
         keys=["route_id"],
-        time="ingestion_ts",
-        state="is_bad",
+        start="started",
+        end="ended",
+        block=time_block("started"),
         combiners={"snapshots": F.sum, "max_delay_sec": F.max},
+        state="is_bad",
         max_gap=EPISODE_MAX_GAP,
     )
-    return spells.where("is_bad").select(
-        "route_id",
-        F.col("first_seen").alias("started"),
-        F.col("last_seen").alias("ended"),
-        "snapshots",
-        "max_delay_sec",
-    )
+    return spells.where("is_bad").drop("is_bad")

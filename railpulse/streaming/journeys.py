@@ -53,6 +53,8 @@ class LiveJourneys:
             ["trip_id"],
             "first_seen",
             "last_seen",
+            # However many rows a trip has, a day holds at most 32 pieces and 32 journeys of it.
+            block=None,
             max_gap=MAX_SILENCE,
             combiners={"reports": F.sum, "delayed_reports": F.sum, "max_delay_sec": F.max},
         )

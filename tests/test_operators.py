@@ -17,6 +17,7 @@ from railpulse.operators.ordered import (
     cumulative_counts,
     number_rows,
     percentile,
+    time_block,
     with_next,
 )
 from railpulse.operators.periods import join_periods, merge_intervals
@@ -30,6 +31,11 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(graph, "BROADCAST_ROWS", -1)
 
 
+@pytest.fixture(params=["blocks", "whole keys"])
+def block_of(request):
+    return time_block if request.param == "blocks" else lambda time: None
+
+
 def frame(spark, names: str, values):
     return spark.createDataFrame(pa.table(list(map(list, zip(*values))), names=names.split()))
 
@@ -57,18 +63,18 @@ def test_a_crowded_group_gets_its_maximum_without_a_window(spark, monkeypatch, c
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
-def test_greatest_value_is_carried_across_hours_and_gaps(spark):
+def test_greatest_value_is_carried_across_hours_and_gaps(spark, block_of):
     draw = random.Random(1)
     minutes = sorted(draw.sample(range(3000), 400))
     values = [m + draw.randrange(300) if draw.random() < 0.05 else None for m in minutes]
     points = [("k", at(minutes=m), value) for m, value in zip(minutes, values)]
     series = frame(spark, "key time value", points)
     expected = accumulate(values, lambda a, b: max(a, b, key=lambda v: -1 if v is None else v))
-    carried = sorted(rows(carry_greatest(series, ["key"], "time", "value")))
+    carried = sorted(rows(carry_greatest(series, ["key"], "time", "value", block_of("time"))))
     assert [row[2] for row in carried] == list(expected)
 
 
-def test_spells_cross_blocks_and_end_at_a_change_or_a_pause(spark):
+def test_spells_cross_blocks_and_end_at_a_change_or_a_pause(spark, block_of):
     draw = random.Random(4)
     polls = [(m, draw.choice("aaaab")) for m in sorted(draw.sample(range(0, 9000, 5), 700))]
     expected = []
@@ -77,9 +83,12 @@ def test_spells_cross_blocks_and_end_at_a_change_or_a_pause(spark):
             expected[-1] = (state, expected[-1][1], at(minutes=minute), expected[-1][3] + 1)
         else:
             expected.append((state, at(minutes=minute), at(minutes=minute), 1))
-    series = frame(spark, "key time state n", [("k", at(minutes=m), s, 1) for m, s in polls])
-    spells = collapse_spells(series, ["key"], "time", "state", {"n": F.sum}, 30 * MINUTE)
-    assert rows(spells.orderBy("first_seen"), "state", "first_seen", "last_seen", "n") == expected
+    series = frame(spark, "key start state n", [("k", at(minutes=m), s, 1) for m, s in polls])
+    series = series.withColumn("end", F.col("start"))
+    spells = collapse_spells(
+        series, ["key"], "start", "end", block_of("start"), {"n": F.sum}, "state", 30 * MINUTE
+    )
+    assert rows(spells.orderBy("start"), "state", "start", "end", "n") == expected
 
 
 def test_the_next_row_is_found_across_full_single_and_empty_blocks(spark):
@@ -97,14 +106,14 @@ def test_percentiles_are_exact_over_widely_spread_values(spark):
     assert rows(found) == [(values[10], values[500], values[990], values[1000])]
 
 
-def test_merged_intervals_cover_the_same_time_and_never_touch(spark):
+def test_merged_intervals_cover_the_same_time_and_never_touch(spark, block_of):
     draw = random.Random(2)
     spans = [(s, s + draw.choice([1, 1, 2, 5, 70])) for s in draw.choices(range(1500), k=120)]
     hours = {hour for start, end in spans for hour in range(start, end)}
     starts = [at(hours=h) for h in sorted(hours) if h - 1 not in hours]
     ends = [at(hours=h + 1) for h in sorted(hours) if h + 1 not in hours]
     intervals = frame(spark, "key start end", [("k", at(hours=s), at(hours=e)) for s, e in spans])
-    merged = merge_intervals(intervals, ["key"], "start", "end")
+    merged = merge_intervals(intervals, ["key"], "start", "end", block_of("start"))
     assert sorted(rows(merged, "start", "end")) == list(zip(starts, ends))
 
 

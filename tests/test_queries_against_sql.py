@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from railpulse.operators import crowded, joins
 from railpulse.plans.catalog import QUERIES
 from railpulse.plans.sql import statements
 from tests.comparing import assert_matches_sql
@@ -20,3 +21,20 @@ def test_query_matches_its_sql(spark, data_dir, name, capsys):
     result.explain()
     assert not re.search(DOES_NOT_SCALE, capsys.readouterr().out)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_versions",
+        "route_alert_periods",
+        "stop_alert_exposure",
+        "prediction_drift",
+        "disruption_clusters",
+        "reconcile_snapshots",
+    ],
+)
+def test_the_plan_for_huge_and_skewed_data_gives_the_same(spark, data_dir, name, monkeypatch):
+    monkeypatch.setattr(crowded, "CROWDED_FROM_ROWS", 8)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
