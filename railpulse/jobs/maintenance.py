@@ -27,7 +27,11 @@ RETENTION_DAYS = 90
 def store_histories(warehouse: Warehouse, histories: Mapping[Feed, DataFrame]) -> None:
     """Replace tables by the given rows, divided by day and sorted for the usual filters."""
     with warehouse.rebuild(*histories) as tables:
-        in_parallel(warehouse.spark, lambda feed: tables[feed].append(histories[feed]), histories)
+
+        def fill(feed: Feed) -> None:
+            tables[feed].append(tables[feed].clustered(histories[feed]))
+
+        in_parallel(warehouse.spark, fill, histories)
 
 
 def write_partitioned(warehouse: Warehouse, histories: Mapping[Feed, DataFrame]) -> DataFrame:

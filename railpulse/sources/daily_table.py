@@ -22,7 +22,11 @@ from railpulse.functions.times import ingestion_date
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 DAY_COLUMN = "ingestion_date"
+
+# Ten million trip updates make a file of about 150 MB.
+ROWS_PER_TASK = 5_000_000
 MAX_ROWS_PER_FILE = 20_000_000
+FEWEST_TASKS, MOST_TASKS = 8, 50_000
 
 _NOTE = "change.json"
 _CATALOG_COMMENT = "Written by railpulse to "
@@ -50,12 +54,22 @@ class DailyTable:
         stored = set(self.days())
         return self._read(self.folder, stored if days is None else stored & set(days))
 
-    def append(self, rows: DataFrame, change_id: str | None = None, shuffle: bool = True) -> None:
+    def clustered(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Shuffle rows for writing, so that a busy day gets many files with few routes each.
+
+        Tasks get equal numbers of rows, which are counted unless a bound is given. The task of
+        origin breaks ties, so copies of a single row stay as spread out as they were read.
+        """
+        size = rows.count() if at_most is None else at_most
+        tasks = min(max(size // ROWS_PER_TASK, FEWEST_TASKS), MOST_TASKS)
+        return self._with_day(rows).repartitionByRange(tasks, *self._order, F.spark_partition_id())
+
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add rows. A `change_id` that the table has seen before makes this do nothing.
 
-        Rows of which each task holds only a day or two, like those of raw files, need no shuffle.
+        Each task writes a file per day that it holds, so pass rows of many days `clustered`.
         """
-        self._change([], lambda _: rows, change_id, shuffle)
+        self._change([], lambda _: rows, change_id)
 
     def rewrite(
         self,
@@ -64,7 +78,7 @@ class DailyTable:
         change_id: str | None = None,
     ) -> None:
         """Replace the rows of some days by a function of them; the other days stay untouched."""
-        self._change(days, transform, change_id, shuffle=True)
+        self._change(days, lambda stored: self.clustered(transform(stored)), change_id)
 
     def has_applied(self, change_id: str) -> bool:
         return (self.folder / f"_applied/{change_id}").exists()
@@ -105,26 +119,22 @@ class DailyTable:
         paths = [_day_folder(folder, day) for day in sorted(days)]
         return read_parquet(self.spark, self.schema, paths, basePath=folder.uri)
 
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        if DAY_COLUMN not in rows.columns:
+            rows = rows.select("*", ingestion_date())
+        return rows.select(self.schema.fieldNames())
+
     def _change(
         self,
         days: Iterable[date],
         transform: Callable[[DataFrame], DataFrame],
         change_id: str | None,
-        shuffle: bool,
     ) -> None:
         self.recover()
         if change_id and self.has_applied(change_id):
             return
         replaced = set(days) & set(self.days())
-        rows = transform(self._read(self.folder, replaced))
-        if DAY_COLUMN not in rows.columns:
-            rows = rows.select("*", ingestion_date())
-        rows = rows.select(self.schema.fieldNames())
-        if shuffle:
-            # Ranges of equal size give a busy day many files, each with few routes and stops.
-            # The task of origin breaks ties, so that even copies of one row are spread out.
-            rows = rows.repartitionByRange(*self._order, F.spark_partition_id())
-
+        rows = self._with_day(transform(self._read(self.folder, replaced)))
         change = OwnFolder(self.folder / "_changes", "change")
         try:
             self._write(rows, change / "rows", "error")

@@ -78,7 +78,7 @@ class LiveAlertMatches:
         stored = self._sightings.read(days).select(*fresh.columns, F.lit(False).alias("is_fresh"))
         sightings = stored.union(fresh.withColumn("is_fresh", F.lit(True)))
         self.table.upsert(self.table.resolve(_new_pairs(sightings)), batch_id)
-        self._sightings.append(fresh, change_id=f"batch-{batch_id}")
+        self._sightings.append(self._sightings.clustered(fresh), change_id=f"batch-{batch_id}")
 
 
 def _new_pairs(sightings: DataFrame) -> DataFrame:

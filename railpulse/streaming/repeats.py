@@ -40,4 +40,6 @@ class LiveDistinctUpdates:
             .where("unseen")
         )
         # Only a batch that catches up on many days would give each task many small files.
-        self.table.append(unseen, f"batch-{batch_id}", shuffle=len(polls.days) > 2)
+        if len(polls.days) > 2:
+            unseen = self.table.clustered(unseen, at_most=batch.count())
+        self.table.append(unseen, change_id=f"batch-{batch_id}")

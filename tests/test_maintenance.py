@@ -27,7 +27,7 @@ def store(spark, warehouse, updates):
     return warehouse.table(TRIP_UPDATES)
 
 
-def test_files_are_sorted_and_copies_of_one_row_are_spread(spark, warehouse, many_tasks):
+def test_files_are_sorted_and_copies_of_one_row_are_spread(spark, warehouse):
     varied = [trip(route_id=route, stop_id=stop) for route in "ba" for stop in "zyx"]
     table = store(spark, warehouse, varied + [trip()] * 2000)
     day = table.folder / "ingestion_date=2026-04-15"

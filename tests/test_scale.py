@@ -55,7 +55,7 @@ def test_tasks_that_fail_half_way_lose_and_double_nothing(spark, warehouse):
 
     updates = trips(spark, [trip(ingestion_ts=at(days=-n)) for n in range(3)] * 2)
     shaky = updates.mapInArrow(fail_at_first, updates.schema)
-    warehouse.table(TRIP_UPDATES).append(shaky, shuffle=False)
+    warehouse.table(TRIP_UPDATES).append(shaky)
     assert bag(warehouse.read(TRIP_UPDATES), *TRIP_UPDATES.columns) == bag(updates)
     merge_trip_snapshots(warehouse, shaky)
     assert bag(warehouse.read(TRIP_UPDATES), *TRIP_UPDATES.columns) == bag(updates)
