@@ -53,6 +53,8 @@ def apply_retention(
 
     Only days with expired rows are touched, and of those only the cutoff's own is copied.
     """
+    if days < 1:
+        raise ValueError(f"retention keeps at least one day, not {days}")
     table = warehouse.table(feed)
     table.recover()
     cutoff = days_before(as_of, days)

@@ -3,7 +3,7 @@
 A plain window sends every row of a key, or of the table, to a single task. Here a key's rows are
 cut into blocks, by an expression that rises with their order. One window runs within each block,
 and another along the blocks' edges, their first and last rows. The order is unique within a key.
-Blocks cost further shuffles, so keys that are known to be short can go without, by passing None.
+Blocks cost further shuffles, so keys known to be short can go without: pass None as the block.
 """
 
 from __future__ import annotations

@@ -68,6 +68,11 @@ def test_retention_finishes_after_a_stop(spark, warehouse, step):
     assert rows(warehouse.read(TRIP_UPDATES), "ingestion_ts") == [(times[2],)]
 
 
+def test_retention_refuses_to_keep_nothing(warehouse):
+    with pytest.raises(ValueError, match="at least one day"):
+        maintenance.apply_retention(warehouse, NOW, days=-90)
+
+
 def test_a_day_that_vanished_in_the_middle_of_an_overwrite_comes_back(spark, warehouse):
     table = store(spark, warehouse, [trip(ingestion_ts=at(days=-90, hours=h)) for h in (-1, 1)])
     with stopped_at(DailyTable, "_overwrite"):
