@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +19,10 @@ from railpulse.scratch import materialize
 FIRST_CAUSE, LAST_CAUSE = 3, 12
 
 WORD = r"[\p{L}\p{M}]+"
-# Added to every alert's words, so that there is a vocabulary even if no alert has any text.
-ANY_TEXT = "*"
-SMOOTHING = 0.1
+# Words are hashed, so every word counts and the model's size is fixed.
+WORD_BUCKETS = 1 << 15
+# Added to every bucket, and most are empty, so it must be small not to swamp the rare causes.
+SMOOTHING = 0.005
 
 
 def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
@@ -41,7 +42,7 @@ def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
     examples = first_listings.select(
         "alert_id",
         "cause",
-        F.array_union(words, F.lit([ANY_TEXT])).alias("words"),
+        F.array_distinct(words).alias("words"),
         (is_labelled & (utc_date("first_seen") < F.lit(split_day))).alias("is_training"),
     )
     examples = materialize(examples, "alerts")
@@ -49,7 +50,7 @@ def alert_cause_model(alerts: DataFrame, split_day: date) -> DataFrame:
 
     causes = sorted(training.agg(F.collect_set("cause")).first()[0])
     if len(causes) > 1:
-        vectors = CountVectorizer(inputCol="words", outputCol="features")
+        vectors = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="features")
         labelled = training.withColumn("label", F.array_position(F.lit(causes), F.col("cause")) - 1)
         model = Pipeline(stages=[vectors, NaiveBayes(smoothing=SMOOTHING)]).fit(labelled)
         scored = model.transform(scored)

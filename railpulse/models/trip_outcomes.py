@@ -10,20 +10,21 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.delays import is_major
-from railpulse.functions.numbers import clamp
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.filters import known
 from railpulse.reports.running import RUN
 from railpulse.scratch import materialize
 
-# The feed has delays that are off by a whole day; these limits keep them from steering a fit.
-FEATURE_RANGE_SEC = (-600, 3600)
-MAX_LEARNED_CHANGE_SEC = 600
+# The feed has delays that are off by a whole day. So that they cannot steer a fit, features grow
+# only logarithmically beyond the first scale, and errors beyond the second lose their weight.
+FEATURE_SCALE_SEC = 600
+ERROR_SCALE_SEC = 60
+REWEIGHTINGS = 3
 
 PENALTY = 0.001
 MAX_ITERATIONS = 25
@@ -36,11 +37,10 @@ def trip_end_delay_model(trips: DataFrame, split_day: date) -> DataFrame:
     """
     change = F.col("end_delay") - F.col("start_delay").cast("double")
     training, scored = _split(_runs(trips).withColumn("label", change), split_day)
-    training = training.where(F.abs("label") <= MAX_LEARNED_CHANGE_SEC)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(solver="normal", regParam=PENALTY).fit(training).transform(scored)
+        scored = _robust_fit(training).transform(scored)
     return scored.select(
         *RUN,
         F.col("end_delay").alias("actual_sec"),
@@ -65,6 +65,17 @@ def major_delay_risk(trips: DataFrame, split_day: date) -> DataFrame:
     return scored.select(*RUN, (F.col("label") == 1).alias("became_major"), risk.alias("risk"))
 
 
+def _robust_fit(training: DataFrame) -> LinearRegressionModel:
+    """Least squares on all runs, repeated with weights that fall as a run's error grows."""
+    regression = LinearRegression(solver="normal", regParam=PENALTY, weightCol="weight")
+    error = (F.col("label") - F.col("prediction")) / ERROR_SCALE_SEC
+    predicted = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(REWEIGHTINGS):
+        model = regression.fit(predicted.withColumn("weight", 1 / (1 + error**2)).drop("prediction"))
+        predicted = model.transform(training)
+    return model
+
+
 def _runs(trips: DataFrame) -> DataFrame:
     """Runs seen in two or more snapshots: `features` of the first, and how the delay went on."""
     delay, call = F.col("arrival_delay"), F.struct("stop_sequence", "arrival_delay")
@@ -79,7 +90,7 @@ def _runs(trips: DataFrame) -> DataFrame:
     )
     first, last = F.min("snapshot"), F.max("snapshot")
     delays = [
-        clamp(first[name], *FEATURE_RANGE_SEC)
+        F.asinh(first[name] / FEATURE_SCALE_SEC)
         for name in ("worst", "best", "mean", "nearest", "farthest")
     ]
     runs = (

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from railpulse.models.alert_causes import alert_cause_model
@@ -69,6 +70,25 @@ def test_end_delay_beats_the_median_by_far(spark, sample):
     assert error < 0.35 * baseline
 
 
+def test_every_training_run_reaches_the_fit_but_wild_ones_do_not_steer_it(spark, monkeypatch):
+    fit, fitted_on = LinearRegression._fit, []
+
+    def counting_fit(regression, runs):
+        fitted_on.append(runs.where("weight > 0").count())
+        return fit(regression, runs)
+
+    monkeypatch.setattr(LinearRegression, "_fit", counting_fit)
+    runs = [(-20, change) for change in [30] * 20 + [700, 86_400]] + [(0, 0)]
+    updates = [
+        trip(trip_id=str(n), ingestion_ts=at(days=day, minutes=minutes), arrival_delay=delay)
+        for n, (day, change) in enumerate(runs)
+        for minutes, delay in ((0, 0), (10, change))
+    ]
+    [(predicted,)] = rows(trip_end_delay_model(trips(spark, updates), SPLIT_DAY), "predicted_sec")
+    assert set(fitted_on) == {22}
+    assert predicted == pytest.approx(30, abs=1)
+
+
 def test_risk_ranks_the_runs_that_became_late_first(spark, sample):
     _, _, became_major, risk = columns(rows(models.major_delay_risk(spark, sample)))
     assert (risk[became_major, None] > risk[None, ~became_major]).mean() > 0.9
