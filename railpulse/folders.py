@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from functools import cached_property
+from functools import cache, cached_property
+from types import SimpleNamespace
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,14 +48,23 @@ def read_parquet(
         return spark.read.schema(schema).options(**options).parquet(*patterns)
 
 
+@cache
+def _java_helpers(jvm: JVMView) -> SimpleNamespace:
+    """Looking classes up in the JVM is slow, so all folders share them."""
+    return SimpleNamespace(
+        path=getattr(jvm, "org.apache.hadoop.fs.Path"),
+        paths_of=getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths,
+        as_sequence=getattr(jvm, "scala.Predef").genericWrapArray,
+    )
+
+
 class Folder:
     """A path on any file system that Spark can write to. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        # Looking classes up in the JVM is slow, so folders inside this one share them.
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._make_path(str(path))
+        self._java = _java_helpers(spark._jvm)
+        given = self._java.path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString()
 
@@ -68,20 +80,18 @@ class Folder:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self._make_path(self.uri)
+        return self._java.path(self.uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches(self, glob: str) -> bool:
-        """Whether anything on this folder's file system fits a pattern of whole paths."""
-        return bool(self._fs.globStatus(self._make_path(glob)))
-
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, because every call into it takes longer than listing a name.
+        paths = self._java.as_sequence(self._java.paths_of(self._fs.listStatus(self._path)))
+        return sorted(path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Have Spark replace the Parquet table here, inside a claimed folder, and read it back."""
@@ -107,6 +117,12 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def settle(self, name: str, text: str) -> str:
+        """The text of a small file, which is created with the given one if it does not exist."""
+        if not (self / name).exists():
+            self.write_text(name, text)
+        return self.read_text(name)
+
     def touch(self, name: str) -> None:
         self._fs.createNewFile((self / name)._path)
 
@@ -133,7 +149,7 @@ class Folder:
 
 class _Child(Folder):
     def __init__(self, parent: Folder, name: str):
-        self.spark, self._make_path, self._fs = parent.spark, parent._make_path, parent._fs
+        self.spark, self._java, self._fs = parent.spark, parent._java, parent._fs
         self.uri = f"{parent.uri.removesuffix('/')}/{name}"
 
 
@@ -149,3 +165,32 @@ class OwnFolder(_Child):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class Journal:
+    """Small JSON notes, numbered from 0, each of which appears whole. They are never listed."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def __len__(self) -> int:
+        beyond = 1
+        while not self._lacks(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks)
+
+    def append(self, note: dict) -> None:
+        self._folder.write_text(f"{len(self):09d}", json.dumps(note))
+
+    def since(self, number: int) -> list[dict]:
+        return [self._read(later) for later in range(number, len(self))]
+
+    def last(self) -> dict | None:
+        length = len(self)
+        return self._read(length - 1) if length else None
+
+    def _lacks(self, number: int) -> bool:
+        return not (self._folder / f"{number:09d}").exists()
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number:09d}"))

@@ -6,11 +6,13 @@ such as -4.945 to the wrong side of the tie, and differently from run to run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Their quotient keeps 17 decimal places, enough to tell any such ratio from a tie.
-_DIVIDEND, _DIVISOR = "decimal(30,9)", "decimal(16,0)"
+_DIVIDEND, _DIVISOR = "decimal(21,0)", "decimal(16,0)"
 
 
 def truncated_div(value: Column, divisor: int) -> Column:
@@ -37,15 +39,16 @@ def sum_where(test: Column, value: Column) -> Column:
     return or_zero(F.sum(F.when(test, value)))
 
 
-def round_ratio(dividend: Column, divisor: Column, places: int, half_even: bool = False) -> Column:
-    """The exact quotient, rounded with ties away from zero or to even; null if the divisor is 0.
+def total_of(values: Iterable[Column]) -> Column:
+    """Aggregate the integers of several columns to one sum, to which nulls add 0."""
+    return F.sum(sum(or_zero(value).cast("long") for value in values))
+
 
-    A dividend too large for a decimal is divided as a double, which has no fraction at that size.
-    """
+def round_ratio(dividend: Column, divisor: Column, places: int, half_even: bool = False) -> Column:
+    """The exact quotient of two integers, ties away from zero or to even; null for a divisor of 0."""
     rounded = F.bround if half_even else F.round
-    exact = F.try_divide(dividend.try_cast(_DIVIDEND), divisor.cast(_DIVISOR))
-    inexact = F.try_divide(dividend.cast("double"), divisor)
-    return F.coalesce(rounded(exact, places).cast("double"), inexact)
+    exact = F.try_divide(dividend.cast(_DIVIDEND), divisor.cast(_DIVISOR))
+    return rounded(exact, places).cast("double")
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -53,14 +56,6 @@ def percent(part: Column, whole: Column) -> Column:
     return round_ratio(part * 100, whole, 1)
 
 
-def rounded_mean(value: Column, places: int, unit: int = 1, half_even: bool = False) -> Column:
-    """Aggregate finite doubles to their mean in multiples of `unit`, summing them as decimals."""
-    exact = value.try_cast(_DIVIDEND)
-    total = F.when(F.count(exact) == F.count(value), F.try_sum(exact))
-    mean = round_ratio(total, F.count(value) * unit, places, half_even)
-    return F.coalesce(mean, F.round(F.avg(value) / unit, places))
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

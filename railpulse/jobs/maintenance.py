@@ -18,6 +18,7 @@ from railpulse.reports.alerts import ALERT_CONTENT, latest_alerts
 from railpulse.reports.history import table_contents
 from railpulse.scratch import materialize
 from railpulse.session import in_parallel
+from railpulse.sources.daily_table import DailyTable
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.sources.warehouse import Warehouse
 
@@ -53,22 +54,9 @@ def apply_retention(
 
     Only days with expired rows are touched, and of those only the cutoff's own is copied.
     """
-    if days < 1:
-        raise ValueError(f"retention keeps at least one day, not {days}")
-    table = warehouse.table(feed)
-    table.recover()
-    cutoff = days_before(as_of, days)
-    is_expired = F.col("ingestion_ts") < F.lit(cutoff)
-    old_days = table.read(day for day in table.days() if day <= cutoff.date())
-    expired = old_days.where(is_expired).groupBy("ingestion_date")
-    removed = materialize(expired.agg(F.count("*").alias("removed")), "expired")
-
-    on_cutoff_day = F.col("ingestion_date") == F.lit(cutoff.date())
-    table.rewrite(days_of(removed), lambda rows: rows.where(on_cutoff_day & ~is_expired))
-    warehouse.register(feed)
-
+    removed = expire(warehouse, feed, retention_cutoff(as_of, days))
     return (
-        table.read()
+        warehouse.read(feed)
         .groupBy("ingestion_date")
         .agg(F.count("*").alias("kept"), F.min("ingestion_ts").alias("earliest_kept"))
         .join(removed, "ingestion_date", "full")
@@ -77,6 +65,34 @@ def apply_retention(
     )
 
 
+def retention_cutoff(as_of: datetime | None, days: int) -> datetime:
+    if days < 1:
+        raise ValueError(f"retention keeps at least one day, not {days}")
+    return days_before(as_of, days)
+
+
+def expire(warehouse: Warehouse, feed: Feed, cutoff: datetime) -> DataFrame:
+    """Delete earlier rows from a table and its leftover copies; the table's `removed` per day."""
+    for copy in warehouse.leftovers(feed):
+        _expire_in(copy, cutoff)
+    removed = _expire_in(warehouse.table(feed), cutoff)
+    warehouse.register(feed)
+    return removed
+
+
+def _expire_in(table: DailyTable, cutoff: datetime) -> DataFrame:
+    table.recover()
+    is_expired = F.col("ingestion_ts") < F.lit(cutoff)
+    old_days = table.read(day for day in table.days() if day <= cutoff.date())
+    expired = old_days.where(is_expired).groupBy("ingestion_date")
+    removed = expired.agg(F.count("*").alias("removed")).toArrow()
+    if removed.num_rows:
+        survives = (F.col("ingestion_date") == F.lit(cutoff.date())) & ~is_expired
+        days = removed["ingestion_date"].to_pylist()
+        table.rewrite(days, lambda rows: rows.where(survives), corrects=False)
+    return table.spark.createDataFrame(removed)
+
+
 def merge_trip_snapshots(
     warehouse: Warehouse, incoming: DataFrame, load_id: str | None = None
 ) -> DataFrame:
@@ -86,19 +102,9 @@ def merge_trip_snapshots(
     Given the `load_id` of their screening, the incremental load will know the files as loaded.
     """
     table = warehouse.table(TRIP_UPDATES)
-    table.recover()
-    polls = Polls(incoming)
-    stored_times = table.read(polls.days).select("ingestion_ts").distinct()
-    actions = polls.times.join(labelled(stored_times, action="replaced"), "ingestion_ts", "left")
-    actions = materialize(actions.fillna({"action": "inserted"}), "actions")
-
-    def merged(stored: DataFrame) -> DataFrame:
-        columns = TRIP_UPDATES.columns
-        return polls.other_rows_in(stored).select(columns).union(incoming.select(columns))
-
-    table.rewrite(polls.days, merged, load_id)
+    incoming = materialize(incoming.select(TRIP_UPDATES.columns), "incoming")
+    actions = replace_snapshots(table, incoming, Polls(incoming), load_id)
     warehouse.register(TRIP_UPDATES)
-
     return (
         table.read()
         .groupBy("ingestion_ts")
@@ -109,6 +115,26 @@ def merge_trip_snapshots(
     )
 
 
+def replace_snapshots(
+    table: DailyTable, incoming: DataFrame, polls: Polls, load_id: str | None = None
+) -> DataFrame:
+    """Store the rows of some polls in place of any at their times, and return each time's `action`.
+
+    Only the days that hold a replaced snapshot are rewritten; the others are appended to.
+    """
+    table.recover()
+    stored_times = table.read(polls.days).select("ingestion_ts").distinct()
+    actions = polls.times.join(labelled(stored_times, action="replaced"), "ingestion_ts", "left")
+    actions = materialize(actions.fillna({"action": "inserted"}), "actions")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        rows = polls.other_rows_in(stored).select(incoming.columns).union(incoming)
+        return table.clustered(rows, at_most=stored.count() + incoming.count())
+
+    table.rewrite(days_of(actions.where("action = 'replaced'")), merged, load_id)
+    return actions
+
+
 def current_alerts_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, SERVICE_ALERTS.schema, ["alert_id"])
 

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from railpulse.feeds import FEEDS
-from railpulse.folders import Folder
-from railpulse.operators.filters import LOOKBACK_DAYS, MAX_LOOKBACK_DAYS
+from railpulse.folders import Folder, Journal, OwnFolder
+from railpulse.operators.filters import LOOKBACK_DAYS, check_lookback
 from railpulse.operators.frames import labelled, union_all
 from railpulse.reports import snapshot
 from railpulse.reports.dashboard import all_panels
-from railpulse.scratch import materialize
+from railpulse.scratch import scratch_scope
 from railpulse.session import in_parallel
 from railpulse.sources.raw import RawSource, Snapshot, report_on
 
 log = logging.getLogger(__name__)
 
+SWITCHES = "_switches"
+
 # Per panel, the report behind it and that report's item, rows and mean delay.
 PANEL_ITEMS = {
     "overview": ("system_overview", ["'all'", "total_records", "avg_delay_minutes"]),
@@ -32,17 +34,29 @@ PANEL_ITEMS = {
 
 
 def publish(folder: Folder, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the reports in a folder, and return them as read back.
+    """Replace the reports in a folder as one set, and return them as read back.
 
-    All are computed first, so the former ones stay readable meanwhile and after a failure.
+    The set is written to a new folder and then switched to in one step, so `published` names a
+    whole set at every moment. Former sets stay for their readers until an operator removes them.
     """
-    folder.claim()
-
-    def for_each_report(action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(reports, in_parallel(folder.spark, action, reports)))
-
-    ready = for_each_report(lambda name: materialize(reports[name], name))
-    return for_each_report(lambda name: (folder / name).write(ready[name]))
+    new_set = OwnFolder(folder.claim(), "reports")
+    try:
+        new_set.claim()
+        tables = in_parallel(folder.spark, lambda n: (new_set / n).write(reports[n]), reports)
+    except Exception:
+        new_set.remove()
+        raise
+    Journal(folder / SWITCHES).append({"folder": new_set.name})
+    log.info("published in %s", new_set)
+    return dict(zip(reports, tables))
+
+
+def published(folder: Folder) -> Folder:
+    """The set of reports published last in a folder: a Parquet table per report, named after it."""
+    switch = Journal(folder / SWITCHES).last()
+    if switch is None:
+        raise FileNotFoundError(f"nothing has been published in {folder}")
+    return folder / switch["folder"]
 
 
 def dashboard_refresh(
@@ -56,9 +70,9 @@ def dashboard_refresh(
 
     All panels share one cutoff, and one state of the table: the files that `history` has listed.
     """
-    if not 1 <= days <= MAX_LOOKBACK_DAYS:
-        raise ValueError(f"the dashboard looks back 1 to {MAX_LOOKBACK_DAYS} days, not {days}")
-    panels = publish(folder, all_panels(history, as_of, days, route_id))
+    check_lookback(days)
+    with scratch_scope():
+        panels = publish(folder, all_panels(history, as_of, days, route_id))
     return union_all(
         labelled(panels[report].selectExpr(items).toDF("item", "records", "avg_delay"), panel=panel)
         for panel, (report, items) in PANEL_ITEMS.items()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from railpulse.feeds import TRIP_UPDATES
-from railpulse.folders import Folder
-from railpulse.functions.times import days_before
+from railpulse.folders import Folder, Journal
 from railpulse.operators.frames import no_rows
 from railpulse.operators.polls import days_of
 from railpulse.operators.tallies import merged_measures
@@ -34,25 +34,59 @@ class DailySummary:
         self._summarize = summarize
         self._merged_measures = merged_measures
         self._columns = schema.fieldNames()
+        self._restarts = Journal(folder / "_restarts")
+        self._progress = Journal(folder / "_progress")
 
     def merge(self, trips: DataFrame, batch_id: str) -> None:
-        """Update and insert the days that a batch has rows for. A `batch_id` counts only once."""
+        """Update and insert the days that a batch has rows for.
+
+        A batch counts only once, and a `batch_id` that comes back with other rows is an error.
+        """
         batch = materialize(self._summarize(trips), "summary")
+        change_id, contents = f"{len(self._restarts)}-{batch_id}", _fingerprint(batch)
+        if (self._table.folder.claim() / "_batches").settle(change_id, contents) != contents:
+            raise ValueError(f"the batch {batch_id} was offered before with other rows")
 
         def with_batch(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(batch).groupBy("ingestion_date", "route_id")
-            return both.agg(*self._merged_measures())
-
-        self._table.rewrite(days_of(batch), with_batch, change_id=batch_id)
-
-    def recompute(self, trips: DataFrame) -> None:
-        """Replace the days that `trips` has rows for, as after a correction; pass whole days."""
-        days = materialize(self._summarize(trips), "summary")
-        self._table.rewrite(days_of(days), lambda _: days)
+            both = stored.unionByName(batch)
+            merged = both.groupBy("ingestion_date", "route_id").agg(*self._merged_measures())
+            return self._table.clustered(merged, at_most=both.count())
+
+        self._table.rewrite(days_of(batch), with_batch, change_id)
+
+    def replace(self, trips: DataFrame) -> None:
+        """Start afresh from some rows, forgetting all earlier days and batches."""
+        self._table.recover()
+        self._recompute(trips, self._table.days())
+        self._restarts.append({})
+
+    def catch_up(self, trips: DailyTable) -> None:
+        """Recompute just the days of a stored table that have changed since the last call."""
+        trips.recover()
+        then, now = self._progress.last(), {"table": trips.folder.uri, "read_to": len(trips.log)}
+        if then == now:
+            return
+        if then and then["table"] == now["table"]:
+            changes = trips.log.since(then["read_to"])
+            days = {date.fromisoformat(day) for c in changes for day in c["replaced"] + c["filled"]}
+            self._recompute(trips.read(days), days)
+        else:
+            self.replace(trips.read())
+        self._progress.append(now)
 
     def read(self) -> DataFrame:
         return self._table.read().select(self._columns)
 
+    def _recompute(self, trips: DataFrame, days: Iterable[date]) -> None:
+        summary = materialize(self._summarize(trips), "summary")
+        self._table.rewrite(days, lambda _: self._table.clustered(summary))
+
+
+def _fingerprint(summary: DataFrame) -> str:
+    """A hash of a summary's rows in any order. A sketch's bytes vary, so they are left out."""
+    figures = [name for name, kind in summary.dtypes if kind != "binary"]
+    return str(summary.agg(F.bit_xor(F.xxhash64(*figures))).first()[0])
+
 
 def daily_rollup(folder: Folder) -> DailySummary:
     """Delay tallies, from which `route_daily_trend` can be drawn."""
@@ -64,9 +98,11 @@ def trip_sketches(folder: Folder) -> DailySummary:
     return DailySummary(folder, daily_trip_sketches, merged_sketch_measures)
 
 
-def summarize_recent_days(warehouse: Warehouse, as_of: datetime | None, days: int) -> None:
-    """Recompute a warehouse's `daily_rollup` and `trip_sketches` for the days of a lookback."""
-    table, first_day = warehouse.table(TRIP_UPDATES), days_before(as_of, days).date()
-    trips = table.read(day for day in table.days() if day >= first_day)
-    daily_rollup(warehouse.root / "daily_rollup").recompute(trips)
-    trip_sketches(warehouse.root / "trip_sketches").recompute(trips)
+def stored_rollup(warehouse: Warehouse) -> DailySummary:
+    return daily_rollup(warehouse.root / "daily_rollup")
+
+
+def summarize_changed_days(warehouse: Warehouse) -> None:
+    """Bring a warehouse's `daily_rollup` and `trip_sketches` in step with its trip table."""
+    for summary in (stored_rollup(warehouse), trip_sketches(warehouse.root / "trip_sketches")):
+        summary.catch_up(warehouse.table(TRIP_UPDATES))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from railpulse.operators.joins import lookup_side
 from railpulse.scratch import materialize
 
+# A key is sure to be found if it has this many rows and also over a thousandth of all rows. The
+# sketch's error grows with the table, so a key with a smaller share may go through one task.
 CROWDED_FROM_ROWS = 100_000
 MOST_FREQUENT_KEYS = 1000
 

@@ -13,6 +13,11 @@ LOOKBACK_DAYS = 7
 MAX_LOOKBACK_DAYS = 30
 
 
+def check_lookback(days: int) -> None:
+    if not 1 <= days <= MAX_LOOKBACK_DAYS:
+        raise ValueError(f"the dashboard looks back 1 to {MAX_LOOKBACK_DAYS} days, not {days}")
+
+
 def lookback(history: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Rows collected no earlier than `days` before `as_of`. Rows after `as_of` stay."""
     cutoff = days_before(as_of, days)

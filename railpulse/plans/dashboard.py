@@ -12,7 +12,8 @@ from railpulse.sources.data_folder import read_trips
 
 
 def _recent(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return lookback(read_trips(spark, data_dir), settings.as_of, settings.days)
+    trips = read_trips(spark, data_dir, since=settings.cutoff.date())
+    return lookback(trips, settings.as_of, settings.days)
 
 
 def system_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

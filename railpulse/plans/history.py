@@ -109,7 +109,7 @@ def approx_rolling_trips(
 ) -> DataFrame:
     """Each route's estimated trips over 7 and 30 days, from daily sketches stored in the target."""
     sketches = trip_sketches(settings.target_folder(spark))
-    sketches.recompute(read_trips(spark, data_dir))
+    sketches.replace(read_trips(spark, data_dir))
     return estimates.approx_rolling_trips(sketches.read())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.plans.settings import DEFAULTS, Settings
-from railpulse.reports import network, running
+from railpulse.reports import network, riding, running
 from railpulse.sources.data_folder import read_trips
 
 
@@ -49,6 +49,27 @@ def prediction_drift(
     return running.prediction_drift(read_trips(spark, data_dir))
 
 
+def route_line_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each route's stopping patterns, and how delay builds up along them."""
+    return riding.route_line_profile(read_trips(spark, data_dir))
+
+
+def ride_time_reliability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The usual time of every ride without a change, and the extra time to allow."""
+    return riding.ride_time_reliability(read_trips(spark, data_dir))
+
+
+def missed_connections(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How often an arriving train misses the connection planned for it."""
+    return riding.missed_connections(read_trips(spark, data_dir))
+
+
 def stop_network_components(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from railpulse.folders import Folder
-from railpulse.functions.times import days_before
+from railpulse.functions.times import as_utc, days_before
 from railpulse.operators.filters import LOOKBACK_DAYS
 from railpulse.scratch import scratch_folder
 from railpulse.sources.data_folder import open_raw
+from railpulse.sources.database import Database, embedded_database
 from railpulse.sources.raw import FILE_PREFIX, RawSource
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The defaults describe the sample network on a fixed day, so that results are repeatable."""
+    """The defaults describe the sample network on a fixed day, so that results are repeatable.
+
+    For current data, start from `Settings.now()`.
+    """
 
     as_of: datetime = datetime(2026, 4, 15, 8, tzinfo=timezone.utc)
     days: int = LOOKBACK_DAYS
@@ -31,6 +37,15 @@ class Settings:
     raw_dir: str | None = None
     # Where a job writes; by default a scratch folder that lasts until the application ends.
     target: str | None = None
+    # The JDBC address and properties of a database to fill; by default an embedded, throwaway one.
+    database_url: str | None = field(default=None, repr=False)
+    database_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def now(cls, **settings: object) -> Settings:
+        """Settings whose lookback ends, and whose loads happen, at this moment."""
+        moment = as_utc(None)
+        return cls(**{"as_of": moment, "load_ts": moment, **settings})
 
     @property
     def cutoff(self) -> datetime:
@@ -39,6 +54,11 @@ class Settings:
     def raw_source(self, spark: SparkSession, data_dir: str) -> RawSource:
         return open_raw(spark, self.raw_dir or data_dir, self.file_prefix)
 
+    def database(self, spark: SparkSession) -> AbstractContextManager[Database]:
+        if self.database_url is None:
+            return embedded_database(spark)
+        return nullcontext(Database(spark, self.database_url, self.database_options))
+
     def target_folder(self, spark: SparkSession) -> Folder:
         return Folder(spark, self.target) if self.target else scratch_folder(spark, "output")
 

@@ -41,7 +41,7 @@ MIN_FITTED_PAIRS = 10
 FIT_NOISE = 1e-6
 
 
-def _sequenced(trips: DataFrame) -> DataFrame:
+def sequenced(trips: DataFrame) -> DataFrame:
     """A stop_sequence of 0 means that the feed sent none."""
     return trips.where(F.col("stop_sequence") > 0)
 
@@ -53,11 +53,11 @@ def segments(trips: DataFrame, measure: str) -> DataFrame:
     Parquet statistics show at once; only if there are larger ones must runs be split into blocks.
     """
     calls = greatest_row(
-        _sequenced(known(trips, "trip_id", "stop_id", measure)),
+        sequenced(known(trips, "trip_id", "stop_id", measure)),
         ["trip_id", "stop_sequence", ingestion_date()],
         ["ingestion_ts", measure, "stop_id"],
     ).withColumn("call", F.struct("stop_id", measure))
-    runs_are_short = trips.where(F.col("stop_sequence") >= STOPS_PER_BLOCK).count() == 0
+    runs_are_short = trips.where(F.col("stop_sequence") >= STOPS_PER_BLOCK).isEmpty()
     block = None if runs_are_short else floor_div(F.col("stop_sequence"), STOPS_PER_BLOCK)
     return known(with_next(calls, RUN, "stop_sequence", "call", block), "next").select(
         F.col("call.stop_id").alias("from_stop"),
@@ -126,7 +126,7 @@ def stop_headways(trips: DataFrame) -> DataFrame:
     platform's day holds one row per second at most, however many trains there are.
     """
     arrivals = greatest_row(
-        _sequenced(known(trips, "trip_id", "route_id", "stop_id", "arrival_time")),
+        sequenced(known(trips, "trip_id", "route_id", "stop_id", "arrival_time")),
         ["trip_id", *PLATFORM, ingestion_date()],
         ["ingestion_ts", "arrival_time"],
     )

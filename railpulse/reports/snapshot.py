@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.delays import is_punctual, punctuality_tests
-from railpulse.functions.numbers import finite, percent, round_ratio, rounded_mean
+from railpulse.functions.numbers import finite, percent
 from railpulse.functions.text import non_empty, split_list, truncate_text
 from railpulse.operators.conform import file_has
+from railpulse.operators.exact_sums import exact_sums, exactly, rounded_quotient
 from railpulse.operators.filters import known
 from railpulse.operators.ordered import number_rows
 
@@ -46,12 +47,19 @@ def active_trips_by_route(trips: DataFrame) -> DataFrame:
 
 def delay_stats(trips: DataFrame) -> DataFrame:
     """Mean, largest and smallest known delay in minutes; no row if none is known."""
-    return trips.agg(
-        F.count(_delay()).alias("updates_with_delay"),
-        rounded_mean(_delay(), 1, unit=60).alias("avg_delay_min"),
-        round_ratio(F.max(_delay()), F.lit(60), 1).alias("max_delay_min"),
-        round_ratio(F.min(_delay()), F.lit(60), 1).alias("min_delay_min"),
-    ).where(F.col("updates_with_delay") > 0)
+    figures = F.array(
+        F.struct("total", "count"),
+        F.struct(exactly(F.col("greatest")).alias("total"), F.lit(1).alias("count")),
+        F.struct(exactly(F.col("least")).alias("total"), F.lit(1).alias("count")),
+    )
+    minutes = F.transform(figures, lambda x: rounded_quotient(x["total"], x["count"] * 60, 1))
+    sums = exact_sums(trips, _delay()).where(F.col("count") > 0)
+    return sums.withColumn("minutes", minutes).selectExpr(
+        "count AS updates_with_delay",
+        "minutes[0] AS avg_delay_min",
+        "minutes[1] AS max_delay_min",
+        "minutes[2] AS min_delay_min",
+    )
 
 
 def punctuality_bands(trips: DataFrame) -> DataFrame:
@@ -70,13 +78,10 @@ def punctuality_bands(trips: DataFrame) -> DataFrame:
 
 def snapshot_worst_routes(trips: DataFrame, k: int = WORST_ROUTES) -> DataFrame:
     """The routes with the highest mean of known delays, however few these are."""
+    mean = rounded_quotient(F.col("total"), F.col("count"), 2, half_even=True)
     return (
-        known(trips.withColumn("delay", _delay()), "route_id", "delay")
-        .groupBy("route_id")
-        .agg(
-            rounded_mean(F.col("delay"), 2, half_even=True).alias("avg_delay_sec"),
-            F.count("*").alias("num_stops"),
-        )
+        exact_sums(known(trips, "route_id"), _delay(), "route_id")
+        .select("route_id", mean.alias("avg_delay_sec"), F.col("count").alias("num_stops"))
         .withColumn("avg_delay_min", F.col("avg_delay_sec") / 60)
         .orderBy(F.desc("avg_delay_sec"), "route_id")
         .limit(k)

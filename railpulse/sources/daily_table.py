@@ -1,24 +1,25 @@
 """A Parquet table divided by day, whose changes survive a job that stops half-way.
 
-Spark's own append is doubled when it is repeated, and its overwrite has a moment in which a day is
-gone. So a change is first written in full beside the table, then noted, then applied. The next
-writer finishes any change that was noted but not applied. There is one writer at a time.
+Spark's own append is doubled when it is repeated, and its overwrite loses a day if it is stopped.
+So a change is first written in full beside the table, then noted, and then its files are moved in.
+The next writer finishes any change that was noted but not applied. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from railpulse.feeds import Feed
-from railpulse.folders import Folder, OwnFolder, read_parquet
+from railpulse.folders import Folder, Journal, OwnFolder, read_parquet
 from railpulse.functions.times import ingestion_date
+from railpulse.operators.frames import no_rows
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 DAY_COLUMN = "ingestion_date"
@@ -28,16 +29,27 @@ ROWS_PER_TASK = 5_000_000
 MAX_ROWS_PER_FILE = 20_000_000
 FEWEST_TASKS, MOST_TASKS = 8, 50_000
 
-_NOTE = "change.json"
+_NOTE, _EMPTIED = "change.json", "emptied"
+_REWRITTEN = "rewrite-"
 _CATALOG_COMMENT = "Written by railpulse to "
 
 
+def is_rewrite_since(file_name: Column, change_number: int) -> Column:
+    """Whether a file only repeats rows that were in other files before that change."""
+    return file_name.startswith(_REWRITTEN) & (file_name >= f"{_REWRITTEN}{change_number:09d}")
+
+
 class DailyTable:
-    """One folder per UTC day of collection, with each file sorted by `sort_columns`."""
+    """One folder per UTC day of collection, with each file sorted by `sort_columns`.
+
+    Its `log` has a note per finished change: the days that it `replaced` and `filled`, and whether
+    it `corrects` rows. From this, summaries and live tables learn what they have to catch up on.
+    """
 
     def __init__(self, folder: Folder, schema: StructType, sort_columns: Sequence[str]):
         self.spark = folder.spark
         self.folder = folder
+        self.log = Journal(folder / "_log")
         stored = [column for column in schema if column.name != DAY_COLUMN]
         self.schema = StructType([*stored, StructField(DAY_COLUMN, DateType())])
         self._order = [DAY_COLUMN, *sort_columns]
@@ -52,16 +64,20 @@ class DailyTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or some days without listing the files of the others."""
         stored = set(self.days())
-        return self._read(self.folder, stored if days is None else stored & set(days))
+        wanted = sorted(stored if days is None else stored & set(days))
+        paths = [_day_folder(self.folder, day) for day in wanted]
+        return read_parquet(self.spark, self.schema, paths, basePath=self.folder.uri)
 
-    def clustered(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    def clustered(
+        self, rows: DataFrame, at_most: int | None = None, fewest_tasks: int = FEWEST_TASKS
+    ) -> DataFrame:
         """Shuffle rows for writing, so that a busy day gets many files with few routes each.
 
         Tasks get equal numbers of rows, which are counted unless a bound is given. The task of
         origin breaks ties, so copies of a single row stay as spread out as they were read.
         """
         size = rows.count() if at_most is None else at_most
-        tasks = min(max(size // ROWS_PER_TASK, FEWEST_TASKS), MOST_TASKS)
+        tasks = min(max(size // ROWS_PER_TASK, fewest_tasks), MOST_TASKS)
         return self._with_day(rows).repartitionByRange(tasks, *self._order, F.spark_partition_id())
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
@@ -69,26 +85,66 @@ class DailyTable:
 
         Each task writes a file per day that it holds, so pass rows of many days `clustered`.
         """
-        self._change([], lambda _: rows, change_id)
+        self.rewrite([], lambda _: rows, change_id, corrects=False)
 
     def rewrite(
         self,
         days: Iterable[date],
         transform: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
+        corrects: bool = True,
     ) -> None:
-        """Replace the rows of some days by a function of them; the other days stay untouched."""
-        self._change(days, lambda stored: self.clustered(transform(stored)), change_id)
+        """Replace the rows of some days by a function of them; the other days stay untouched.
+
+        The rows are written once, partitioned as the function leaves them. A change that only
+        rearranges rows or lets them expire `corrects` nothing.
+        """
+        self.recover()
+        if change_id and self.has_applied(change_id):
+            return
+        replaced = set(days) & set(self.days())
+        rows = self._with_day(transform(self.read(replaced)))
+        change, number = OwnFolder(self.folder / "_changes", "change"), len(self.log)
+        try:
+            filled = self._write(rows, change / "rows")
+        except Exception:
+            change.remove()
+            raise
+        for day in filled if replaced else ():
+            files = _day_folder(change / "rows", day)
+            for name in files.names():
+                (files / name).move_to(files / f"{_REWRITTEN}{number:09d}-{name}")
+        note = {
+            "id": change_id or change.name,
+            "number": number,
+            "replaced": sorted(map(str, replaced)),
+            "filled": sorted(map(str, filled)),
+            "corrects": corrects and bool(replaced),
+        }
+        change.write_text(_NOTE, json.dumps(note))
+        self._apply(change, note)
+        change.remove()
 
     def has_applied(self, change_id: str) -> bool:
         return (self.folder / f"_applied/{change_id}").exists()
 
+    def changes_since(self, number: int) -> list[dict]:
+        """The notes of the changes from a number on, also of one that is still under way."""
+        under_way = [note for _, note in self._unfinished()]
+        return self.log.since(number) + under_way
+
     def recover(self) -> None:
         """Finish the changes of a writer that was stopped."""
-        changes = self.folder.claim() / "_changes"
-        for name in changes.names():
-            if (changes / name / _NOTE).exists():
-                self._apply(changes / name)
+        self.folder.claim()
+        for change, note in self._unfinished():
+            self._apply(change, note)
+
+    def abandoned(self) -> list[DailyTable]:
+        """As tables of their own, the rows that stopped writers had staged but not yet noted."""
+        changes = self.folder / "_changes"
+        staged = [changes / n / "rows" for n in changes.names() if not (changes / n / _NOTE).exists()]
+        tables = [DailyTable(rows, self.schema, self._order[1:]) for rows in staged]
+        return [each for t in tables if t.folder.is_claimed() for each in (t, *t.abandoned())]
 
     def register(self, name: str) -> None:
         """Make the table, with the days that it has now, known to SQL under a name.
@@ -102,11 +158,7 @@ class DailyTable:
             if not (former or "").startswith(_CATALOG_COMMENT):
                 raise FileExistsError(f"the name {name} is taken by somebody else's table")
             self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({DAY_COLUMN}) LOCATION ? COMMENT ?",
-            [name, self.folder.uri, comment],
-        )
+        self._create(name, self.folder)
         listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()
         known, stored = set(_days_named(row[0] for row in listed)), set(self.days())
         for action, comma, days in (("ADD", " ", stored - known), ("DROP", ",", known - stored)):
@@ -115,57 +167,41 @@ class DailyTable:
                 self.spark.sql(f"ALTER TABLE IDENTIFIER(?) {action} {partitions}", [name])
         catalog.refreshTable(name)
 
-    def _read(self, folder: Folder, days: set[date]) -> DataFrame:
-        paths = [_day_folder(folder, day) for day in sorted(days)]
-        return read_parquet(self.spark, self.schema, paths, basePath=folder.uri)
+    def _create(self, name: str, location: Folder) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({DAY_COLUMN}) LOCATION ? COMMENT ?",
+            [name, location.uri, f"{_CATALOG_COMMENT}{location}"],
+        )
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         if DAY_COLUMN not in rows.columns:
             rows = rows.select("*", ingestion_date())
         return rows.select(self.schema.fieldNames())
 
-    def _change(
-        self,
-        days: Iterable[date],
-        transform: Callable[[DataFrame], DataFrame],
-        change_id: str | None,
-    ) -> None:
-        self.recover()
-        if change_id and self.has_applied(change_id):
-            return
-        replaced = set(days) & set(self.days())
-        rows = self._with_day(transform(self._read(self.folder, replaced)))
-        change = OwnFolder(self.folder / "_changes", "change")
-        try:
-            self._write(rows, change / "rows", "error")
-        except Exception:
-            change.remove()
-            raise
-        note = {"id": change_id or change.name, "replaced": sorted(map(str, replaced))}
-        change.write_text(_NOTE, json.dumps(note))
-        self._apply(change)
-        change.remove()
-
-    def _write(self, rows: DataFrame, folder: Folder, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, folder: Folder) -> list[date]:
         writer = rows.sortWithinPartitions(*self._order).write
-        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
+        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE)
         with session_options(rows.sparkSession, MICROSECOND_TIMESTAMPS):
-            writer.parquet(folder.uri, mode, partitionBy=DAY_COLUMN)
+            writer.parquet(folder.claim().uri, "append", partitionBy=DAY_COLUMN)
+        return _days_named(folder.names())
+
+    def _unfinished(self) -> list[tuple[Folder, dict]]:
+        changes = self.folder / "_changes"
+        noted = [changes / name for name in changes.names() if (changes / name / _NOTE).exists()]
+        notes = [(change, json.loads(change.read_text(_NOTE))) for change in noted]
+        return [(change, note) for change, note in notes if not self.has_applied(note["id"])]
 
-    def _apply(self, change: Folder) -> None:
+    def _apply(self, change: Folder, note: dict) -> None:
         """Every step may be repeated after a stop, with the same outcome."""
-        note = json.loads(change.read_text(_NOTE))
-        if self.has_applied(note["id"]):
-            return
+        if note["replaced"] and not (change / _EMPTIED).exists():
+            self._empty([date.fromisoformat(day) for day in note["replaced"]])
+            change.touch(_EMPTIED)
         staged = change / "rows"
-        filled = set(_days_named(staged.names()))
-        replaced = set(map(date.fromisoformat, note["replaced"]))
-        for day in filled - replaced:
+        for day in _days_named(staged.names()):
             self._move_in(staged, day)
-        if filled & replaced:
-            self._overwrite(self._read(staged, filled & replaced))
-        if replaced - filled:
-            self._empty(replaced - filled)
+        if len(self.log) == note["number"]:
+            self.log.append(note)
         (self.folder / "_applied").touch(note["id"])
 
     def _move_in(self, staged: Folder, day: date) -> None:
@@ -176,19 +212,21 @@ class DailyTable:
         for file in source.names():
             (source / file).move_to(target / file)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, self.folder, "overwrite", partitionOverwriteMode="dynamic")
-
-    def _empty(self, days: Iterable[date]) -> None:
-        """A dynamic overwrite skips days that get no rows, so these are named one by one."""
-        name = f"railpulse_{uuid.uuid4().hex}"
-        nothing = f"SELECT {', '.join('NULL' for _ in self.schema[:-1])} WHERE false"
-        self.register(name)
+    def _empty(self, days: Collection[date]) -> None:
+        """Overwrite days with no rows in one statement, through a table of just these partitions."""
+        name, home = f"railpulse_{uuid.uuid4().hex}", OwnFolder(self.folder / "_changes", "days")
+        self._create(name, home)
         try:
-            for day in days:
-                self.spark.sql(f"INSERT OVERWRITE {name} {_partition(day)} {nothing}")
+            partitions = " ".join(f"{_partition(day)} LOCATION ?" for day in days)
+            locations = [_day_folder(self.folder, day).uri for day in days]
+            self.spark.sql(f"ALTER TABLE {name} ADD {partitions}", locations)
+            with session_options(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+                no_rows(self.spark, self.schema).write.insertInto(name, overwrite=True)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
+            home.remove()
+        if set(days) & set(self.days()):
+            raise OSError(f"could not empty all the days to replace in {self.folder}")
 
 
 def _day_folder(table: Folder, day: date) -> Folder:

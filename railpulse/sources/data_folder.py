@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES, Feed
@@ -12,15 +14,18 @@ from railpulse.sources.raw_folder import RawFolder
 from railpulse.sources.warehouse import Warehouse, is_warehouse
 
 
-def read_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A feed's stored rows, from a warehouse root or from an export named `<feed>.parquet`."""
+def read_history(spark: SparkSession, folder: str, feed: Feed, since: date = date.min) -> DataFrame:
+    """A feed's stored rows, from a warehouse root or from an export named `<feed>.parquet`.
+
+    Days before `since` are left out where that saves listing their files.
+    """
     if is_warehouse(spark, folder):
-        return Warehouse(spark, folder).read(feed)
+        return Warehouse(spark, folder).read(feed, since)
     return read_parquet(spark, feed.schema, [f"{folder}/{feed.name}.parquet"])
 
 
-def read_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return read_history(spark, folder, TRIP_UPDATES)
+def read_trips(spark: SparkSession, folder: str, since: date = date.min) -> DataFrame:
+    return read_history(spark, folder, TRIP_UPDATES, since)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

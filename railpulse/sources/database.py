@@ -30,20 +30,26 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def query(self, sql: str) -> DataFrame:
+    def query(self, sql: str, **options: str) -> DataFrame:
         """Have the database run a query and fetch only its result. Quote column names."""
-        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
+        options = {**self.options, **options}
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **options)
 
-    def read(self, feed: Feed) -> DataFrame:
-        """A whole table, fetched over several connections in time ranges of about equal rows."""
+    def read(self, feed: Feed, cutoff: datetime | None = None) -> DataFrame:
+        """A table, fetched over several connections in time ranges of about equal rows.
+
+        The database itself leaves out the rows collected before the `cutoff`.
+        """
+        wanted = f'"ingestion_ts" >= {self.time_literal(cutoff)}' if cutoff else "1 = 1"
         polls = self.query(
-            f'SELECT "ingestion_ts", COUNT(*) AS "records" FROM {feed.name} GROUP BY "ingestion_ts"'
+            f'SELECT "ingestion_ts", COUNT(*) AS "records" FROM {feed.name} '
+            f'WHERE {wanted} GROUP BY "ingestion_ts"'
         )
         fractions = [n / self.max_connections for n in range(self.max_connections)]
         quantiles = F.percentile(F.unix_seconds("ingestion_ts"), fractions, F.col("records"))
         seconds = sorted(set(map(int, polls.agg(quantiles).first()[0] or [])))[1:]
         bounds = [self.time_literal(datetime.fromtimestamp(s, timezone.utc)) for s in seconds]
-        since = ["1 = 1", *(f'"ingestion_ts" >= {bound}' for bound in bounds)]
+        since = [wanted, *(f'"ingestion_ts" >= {bound}' for bound in bounds)]
         until = [*(f'"ingestion_ts" < {bound}' for bound in bounds), "1 = 1"]
         # Databases differ in how they compare text, so further filters are left to Spark.
         options = {"pushDownPredicate": "false", "fetchsize": str(feed.insert_batch_rows)}
@@ -68,6 +74,7 @@ class Database:
             self._write(feed, rows, "overwrite")
             stored = self.query(f'SELECT COUNT(*) AS "stored" FROM {feed.name}').first().stored
             if stored == expected:
+                self._set_defaults(feed)
                 return
             log.warning("%s holds %d rows instead of %d", feed.name, stored, expected)
         raise RuntimeError(f"{feed.name} did not receive exactly {expected} rows")
@@ -88,6 +95,12 @@ class Database:
         local = java.time.LocalDateTime.ofInstant(instant, java.time.ZoneId.systemDefault())
         return f"{{ts '{java.sql.Timestamp.valueOf(local).toString()}'}}"
 
+    def _set_defaults(self, feed: Feed) -> None:
+        """For other writers. Spark runs a statement without a result only ahead of a query."""
+        for column, value in feed.defaults.items():
+            alter = f'ALTER TABLE {feed.name} ALTER COLUMN "{column}" SET DEFAULT {value}'
+            self.query(f"SELECT * FROM {feed.name} WHERE 1 = 0", sessionInitStatement=alter).collect()
+
     def _write(self, feed: Feed, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": feed.insert_batch_rows, "numPartitions": self.max_connections}
         if self.url.startswith("jdbc:postgresql:"):

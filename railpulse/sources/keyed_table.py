@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,9 @@ from railpulse.folders import Folder, OwnFolder, read_parquet
 from railpulse.operators.ordered import Combiners, combined, greatest_row
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
-log = logging.getLogger(__name__)
+# So many batches are folded into one folder, so many of those into one again, and so on.
+FOLD = 8
+_SPANS = [FOLD**level for level in range(8)]
 
 
 class KeyedTable:
@@ -23,6 +24,9 @@ class KeyedTable:
     Keys such as trips and alerts are scattered over the whole table, so rewriting their partitions
     would rewrite nearly everything each time. With `combiners`, a key's rows are merged by these
     rather than replaced.
+
+    Batches are numbered from 0 without gaps. Earlier ones are folded together as the table grows,
+    so a read opens a logarithmic number of folders and lists none of the others.
     """
 
     def __init__(
@@ -39,55 +43,71 @@ class KeyedTable:
         self._schema = StructType([*schema, *schema_of(batch=LongType(), is_live=BooleanType())])
 
     def next_batch(self) -> int:
-        return max(self._numbers("batch"), default=-1) + 1
+        return max((batches.stop for batches in self._in_use()), default=0)
 
     def upsert(self, rows: DataFrame, batch: int, deleting: DataFrame | None = None) -> None:
         """Delete some rows' keys, then insert or update rows. Repeating a batch changes nothing."""
+        if batch > self.next_batch():
+            raise ValueError(f"{self.folder} lacks the batch before {batch}")
         changes = self._as_changes(rows, batch, is_live=True)
         if deleting is not None:
             changes = changes.union(self._as_changes(deleting, batch, is_live=False))
-        self._publish(changes, f"batch-{batch}")
+        self._publish(changes, _name(range(batch, batch + 1)))
+        # The new batch stays apart, because a stream may yet have to repeat it.
+        for span in _SPANS[1:]:
+            if batch and batch % span == 0:
+                parts = [part for part in self._in_use(batch) if part.start >= batch - span]
+                if len(parts) > 1:
+                    self._publish(self._folded(self._read(parts)), _name(range(batch - span, batch)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch that is being repeated."""
         return self.resolve(self.changes(before))
 
+    def last_batch(self, before: int | None = None) -> DataFrame:
+        """The table of a job whose every batch writes all keys, from a single folder."""
+        return self.resolve(self._read(self._in_use(before)[-1:]))
+
     def changes(self, before: int | None = None) -> DataFrame:
         """The rows that make up the table, with their `batch`; deletions are not `is_live`."""
-        folders = [self.folder / name for name in self._in_use(before)]
-        return read_parquet(self.folder.spark, self._schema, folders)
+        return self._read(self._in_use(before))
 
     def resolve(self, changes: DataFrame) -> DataFrame:
         """The table that some of its changes amount to."""
         if self._combiners:
             return changes.groupBy(self.keys).agg(*combined(self._combiners)).select(self.columns)
-        values = [name for name in self.columns if name not in self.keys]
-        last = greatest_row(changes, self.keys, ["batch", "is_live", *values])
-        return last.where("is_live").select(self.columns)
-
-    def compact(self) -> list[Folder]:
-        """Fold the batches into one base to speed up reading, and return the folders now unused.
-
-        These are left for queries that are still running, until an operator removes them. The
-        last batch stays apart, because a stream may yet have to repeat it.
-        """
-        last = self.next_batch() - 1
-        if len(self._in_use(before=last)) > 1:
-            base = self._as_changes(self.read(before=last), last - 1, is_live=True)
-            self._publish(base, f"base-{last - 1}")
-        stored = {f"{kind}-{n}" for kind in ("base", "batch") for n in self._numbers(kind)}
-        unused = sorted(stored - set(self._in_use()))
-        log.info("no longer used in %s: %s", self.folder, " ".join(unused) or "nothing")
-        return [self.folder / name for name in unused]
-
-    def _numbers(self, kind: str) -> list[int]:
-        parts = (name.partition("-") for name in self.folder.names())
-        return [int(number) for label, _, number in parts if label == kind]
-
-    def _in_use(self, before: int | None = None) -> list[str]:
-        base = max(self._numbers("base"), default=-1)
-        later = [n for n in self._numbers("batch") if n > base and (before is None or n < before)]
-        return ([f"base-{base}"] if base >= 0 else []) + [f"batch-{n}" for n in later]
+        return self._folded(changes).where("is_live").select(self.columns)
+
+    def unused(self) -> list[Folder]:
+        """The folders that were folded into others. They are left for queries still running."""
+        stored = {name for name in self.folder.names() if name.startswith("batch")}
+        return [self.folder / name for name in sorted(stored - set(map(_name, self._in_use())))]
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        """One change per key with the same effect. Deletions stay, to hide still earlier rows."""
+        if self._combiners:
+            merged = combined({**self._combiners, "batch": F.max, "is_live": F.max})
+            folded = changes.groupBy(self.keys).agg(*merged)
+        else:
+            values = [name for name in self.columns if name not in self.keys]
+            folded = greatest_row(changes, self.keys, ["batch", "is_live", *values])
+        return folded.select(self._schema.fieldNames())
+
+    def _in_use(self, before: int | None = None) -> list[range]:
+        """The longest stored spans of batches that follow each other from 0."""
+        found: list[range] = []
+        while True:
+            first = found[-1].stop if found else 0
+            spans = [range(first, first + n) for n in reversed(_SPANS) if first % n == 0]
+            allowed = (span for span in spans if before is None or span.stop <= before)
+            stored = next((span for span in allowed if (self.folder / _name(span)).exists()), None)
+            if stored is None:
+                return found
+            found.append(stored)
+
+    def _read(self, spans: list[range]) -> DataFrame:
+        folders = [self.folder / _name(span) for span in spans]
+        return read_parquet(self.folder.spark, self._schema, folders)
 
     def _as_changes(self, rows: DataFrame, batch: int, is_live: bool) -> DataFrame:
         labels = {"batch": F.lit(batch).cast("long"), "is_live": F.lit(is_live)}
@@ -105,3 +125,7 @@ class KeyedTable:
                 draft.move_to(target)
         finally:
             draft.remove()
+
+
+def _name(batches: range) -> str:
+    return f"batch-{batches[0]}" if len(batches) == 1 else f"batches-{batches[0]}-{batches[-1]}"

@@ -15,6 +15,10 @@ from railpulse.feeds import Feed
 FILE_PREFIX = "feed"
 
 
+def name_pattern(prefix: str, feed: Feed) -> str:
+    return re.escape(f"{prefix}_{feed.name}_") + r"[^/]*\.parquet"
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One raw file and its rows. When a feed has no file, it has neither a name nor rows."""
@@ -40,9 +44,6 @@ class RawSource(ABC):
         self.spark = spark
         self.prefix = prefix
 
-    def name_pattern(self, feed: Feed) -> str:
-        return re.escape(f"{self.prefix}_{feed.name}_") + r"[^/]*\.parquet"
-
     @abstractmethod
     def listing(self, feed: Feed) -> DataFrame:
         """The feed's files: `file_name` and `modified_at`. No file is opened."""

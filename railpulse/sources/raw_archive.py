@@ -11,7 +11,7 @@ from railpulse.feeds import Feed
 from railpulse.functions.numbers import or_zero
 from railpulse.operators.joins import lookup_side
 from railpulse.sources.footers import FILE_COLUMNS_TYPE
-from railpulse.sources.raw import FILE_PREFIX, RawSource
+from railpulse.sources.raw import FILE_PREFIX, RawSource, name_pattern
 
 LISTING_TABLE = "snapshot_files.parquet"
 LISTING_SCHEMA = f"file_name string, modified_at timestamp, file_columns {FILE_COLUMNS_TYPE}"
@@ -35,7 +35,8 @@ class RawArchive(RawSource):
         )
 
     def listing(self, feed: Feed) -> DataFrame:
-        return self._listing.where(F.col("file_name").rlike(rf"\A{self.name_pattern(feed)}\z"))
+        pattern = rf"\A{name_pattern(self.prefix, feed)}\z"
+        return self._listing.where(F.col("file_name").rlike(pattern))
 
     def files(self, feed: Feed) -> DataFrame:
         counts = self._rows_of(feed).groupBy("file_name").agg(F.count("*").alias("records"))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railpulse.feeds import COUNT, INSTANT, NUMBER, TEXT, Feed, schema_of
-from railpulse.folders import Folder, batched_listing, escape_glob, read_parquet
+from railpulse.folders import Folder, batched_listing
 from railpulse.operators.frames import no_rows, union_all
 from railpulse.scratch import materialize
 from railpulse.sources.footers import UNTYPED, converted, type_to_read, with_footers
-from railpulse.sources.raw import FILE_PREFIX, RawSource
+from railpulse.sources.raw import FILE_PREFIX, RawSource, name_pattern
 
 # Far enough inside 32 bits that no numeric type can round across the limit.
 SURELY_FITS = 2_000_000_000
@@ -22,16 +24,48 @@ SURELY_FITS = 2_000_000_000
 # Stands in for the column that Spark adds to a scan, when there is no file to scan.
 _NO_FILE_METADATA = schema_of(file_path=TEXT, file_name=TEXT, row_index=COUNT)
 
+# Collectors put times into names. Hadoop's patterns and its local checksum files both take a colon
+# in a name for the end of a scheme, so raw files are read without either.
+ANY_FILE_NAME = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "recursiveFileLookup": "true",
+}
+_EXACT_PATHS = {**ANY_FILE_NAME, "__globPaths__": "false"}
+SUCCESS_MARK = "_SUCCESS"
 
-def snapshot_glob(folder: Folder, prefix: str, feed: Feed) -> str:
-    return escape_glob(f"{folder}/{prefix}_{feed.name}_") + "*.parquet"
+
+def is_part() -> Column:
+    """Whether the physical file at `path` is one of the parts of the snapshot `file_name`."""
+    return ~F.col("path").endswith(F.concat(F.lit("/"), "file_name"))
+
+
+def snapshot_files(listing: DataFrame, root: Folder) -> DataFrame:
+    """Of the files listed below a folder, those directly in it and the parts of its datasets."""
+    inside = F.col("path").substr(F.lit(len((root / "").uri) + 1), F.length("path"))
+    name = F.regexp_extract(inside, r"\A([^/]*)(?:/part-[^/]*\.parquet)?\z", 1)
+    files = listing.select("path", "modificationTime", name.alias("file_name"))
+    return files.where(F.col("file_name") != "")
+
+
+def list_snapshots(root: Folder, names: Iterable[str]) -> DataFrame:
+    """The physical files of some snapshots in a folder, without those of unfinished datasets."""
+    spark, paths = root.spark, [(root / name).uri for name in names]
+    if not paths:
+        return no_rows(spark, schema_of(path=TEXT, modificationTime=INSTANT, file_name=TEXT))
+    with batched_listing(spark):
+        files = snapshot_files(spark.read.load(paths, "binaryFile", **_EXACT_PATHS), root)
+    datasets = files.where(is_part()).select("file_name").distinct().collect()
+    unfinished = [name for (name,) in datasets if not (root / name / SUCCESS_MARK).exists()]
+    return files.where(~F.col("file_name").isin(unfinished))
 
 
 class RawFolder(RawSource):
     """Snapshots directly inside a folder. Subfolders and files of other names are not searched.
 
     A snapshot too large for one writer may be a Parquet dataset: a folder with the snapshot's
-    name that holds `part-*` files. It counts as one file, ordered by the names of its parts.
+    name that holds `part-*.parquet` files and a `_SUCCESS` mark. It counts as one file, ordered by
+    the names of its parts.
 
     An instance keeps to the files that it first read, so open the folder anew for each job.
     """
@@ -50,12 +84,10 @@ class RawFolder(RawSource):
         if not root.exists():
             raise FileNotFoundError(f"raw folder {root} does not exist")
 
+        @cache
         def paths_of(feed: Feed) -> DataFrame:
-            pattern = snapshot_glob(root, prefix, feed)
-            if not root.matches(pattern):
-                return no_rows(spark, schema_of(path=TEXT, modificationTime=INSTANT))
-            with batched_listing(spark):
-                return spark.read.format("binaryFile").load(pattern)
+            is_snapshot = re.compile(name_pattern(prefix, feed)).fullmatch
+            return list_snapshots(root, filter(is_snapshot, root.names()))
 
         return cls(spark, paths_of, prefix)
 
@@ -79,15 +111,15 @@ class RawFolder(RawSource):
 
     def rows(self, feed: Feed) -> DataFrame:
         """One scan per distinct set of columns. Only paths are collected; any scan needs those."""
-        wanted = F.filter("file_columns", lambda c: c["name"].isin(feed.raw_schema.fieldNames()))
-        shapes = self._parts_with_footers(feed).select(F.to_json(F.sort_array(wanted)), "path")
-        paths_by_shape = defaultdict(list)
-        for shape, path in shapes.collect():
-            paths_by_shape[shape].append(path)
+        names = feed.raw_schema.fieldNames()
+        wanted = F.filter("file_columns", lambda c: F.lower(c["name"]).isin(names))
+        shapes = self._parts_with_footers(feed).groupBy(F.to_json(F.sort_array(wanted)))
         rows = union_all(
             self._scan(feed, {c["name"]: c["dtype"] for c in json.loads(shape)}, sorted(paths))
-            for shape, paths in sorted(paths_by_shape.items()) or [("[]", [])]
+            for shape, paths in sorted(shapes.agg(F.collect_list("path")).collect()) or [("[]", [])]
         )
+        if rows.sparkSession is not self.spark:
+            rows = no_rows(self.spark, rows.schema).union(rows)
         # Spark reports the path percent-encoded, where a plus sign stands for itself.
         path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
         return rows.withColumn("file_name", self._file_name(feed, path))
@@ -97,7 +129,7 @@ class RawFolder(RawSource):
         return RawFolder(self.spark, lambda feed: self.parts(feed).where(chosen), self.prefix)
 
     def _file_name(self, feed: Feed, path: Column) -> Column:
-        pattern = rf"/({self.name_pattern(feed)})(?:/part-[^/]*)?\z"
+        pattern = rf"/({name_pattern(self.prefix, feed)})(?:/part-[^/]*)?\z"
         return F.regexp_extract(path, pattern, 1).alias("file_name")
 
     def _parts_with_footers(self, feed: Feed) -> DataFrame:
@@ -107,7 +139,9 @@ class RawFolder(RawSource):
             self._footers[feed] = materialize(with_footers(parts), "footers")
         return self._footers[feed]
 
-    def _scan(self, feed: Feed, dtypes: Mapping[str, str], paths: list[str]) -> DataFrame:
+    def _scan(self, feed: Feed, columns: Mapping[str, str], paths: list[str]) -> DataFrame:
+        """`columns` has the files' dtypes of the feed's columns and of those alike but for case."""
+        dtypes = {name: dtype for name, dtype in columns.items() if name in feed.raw_schema.names}
         to_read = {} if paths else {"_metadata": _NO_FILE_METADATA}
         for name, dtype in dtypes.items():
             if dtype == UNTYPED:
@@ -115,7 +149,7 @@ class RawFolder(RawSource):
             to_read[name] = type_to_read(feed.raw_schema[name], dtype)
             if to_read[name] is None:
                 raise ValueError(f"{paths[0]}: column {name} cannot be of type {dtype}")
-        rows = read_parquet(self.spark, schema_of(**to_read), paths, recursiveFileLookup=True)
+        rows = self._read(schema_of(**to_read), paths, exact_case=dtypes != columns)
         flags = ", ".join(f"{name in dtypes} AS `{name}`" for name in feed.raw_schema.fieldNames())
         return rows.selectExpr(
             "_metadata.file_path AS file_name",
@@ -125,6 +159,16 @@ class RawFolder(RawSource):
             *(converted(column, dtypes.get(column.name, UNTYPED)) for column in feed.raw_schema),
         )
 
+    def _read(self, schema: StructType, paths: list[str], exact_case: bool) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        # A scan matches names by the rule of the session that opened it, wherever it runs later.
+        session = self.spark.newSession() if exact_case else self.spark
+        if exact_case:
+            session.conf.set("spark.sql.caseSensitive", "true")
+        with batched_listing(session):
+            return session.read.load(paths, "parquet", schema, **_EXACT_PATHS)
+
 
 def _doubts(feed: Feed, dtypes: Mapping[str, str]) -> str:
     """SQL that holds for every row that might be refused.

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.feeds import FEEDS, FEEDS_BY_NAME, Feed
-from railpulse.folders import Folder, OwnFolder
+from railpulse.folders import Folder, Journal, OwnFolder
 from railpulse.sources.daily_table import DailyTable
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Warehouse:
         self.root = Folder(spark, root).claim()
         self.root.touch(_MARK)
         self.database = database
-        self._switches = self.root / "_switches"
+        self._switches = Journal(self.root / "_switches")
 
     @classmethod
     def existing(
@@ -50,9 +50,10 @@ class Warehouse:
     def table(self, feed: Feed) -> DailyTable:
         return DailyTable.of_feed(self.root / self._table_folders()[feed.name], feed)
 
-    def read(self, feed: Feed) -> DataFrame:
-        """The feed's ten columns and `ingestion_date`."""
-        return self.table(feed).read()
+    def read(self, feed: Feed, since: date = date.min) -> DataFrame:
+        """The feed's ten columns and `ingestion_date`. Days before `since` are not even listed."""
+        table = self.table(feed)
+        return table.read(day for day in table.days() if day >= since)
 
     def loads(self, feed: Feed) -> Folder:
         """Where each load of a feed leaves its list of files and its refused rows."""
@@ -63,6 +64,12 @@ class Warehouse:
         tables = {name for name in self.root.names() if name.startswith(tuple(FEEDS_BY_NAME))}
         return [self.root / name for name in sorted(tables - set(self._table_folders().values()))]
 
+    def leftovers(self, feed: Feed) -> list[DailyTable]:
+        """The library's unused copies of a feed's rows: former tables and abandoned changes."""
+        folders = [f for f in self.superseded() if f.name.startswith(feed.name) and f.is_claimed()]
+        former = [DailyTable.of_feed(folder, feed) for folder in folders]
+        return former + [rows for table in (self.table(feed), *former) for rows in table.abandoned()]
+
     @contextmanager
     def rebuild(self, *feeds: Feed) -> Iterator[dict[Feed, DailyTable]]:
         """Fill empty tables that replace those of the feeds if the block succeeds."""
@@ -74,7 +81,7 @@ class Warehouse:
                 folder.remove()
             raise
         names = self._table_folders() | {feed.name: folder.name for feed, folder in folders.items()}
-        self._switches.write_text(f"{len(self._switch_names()):09d}", json.dumps(names))
+        self._switches.append(names)
         self.register(*feeds)
         for unused in self.superseded():
             log.info("%s is no longer used and can be removed", unused)
@@ -100,11 +107,5 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
-    def _switch_names(self) -> list[str]:
-        return [name for name in self._switches.names() if name.isdigit()]
-
     def _table_folders(self) -> dict[str, str]:
-        switches = self._switch_names()
-        if not switches:
-            return {name: name for name in FEEDS_BY_NAME}
-        return json.loads(self._switches.read_text(switches[-1]))
+        return self._switches.last() or {name: name for name in FEEDS_BY_NAME}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,8 @@ from railpulse.feeds import INSTANT, NUMBER, TEXT, schema_of
 from railpulse.folders import Folder
 from railpulse.functions.delays import is_major
 from railpulse.functions.text import listed_ids
-from railpulse.functions.times import MINUTE, micros_between, time_slot
+from railpulse.functions.times import MINUTE, ingestion_date, micros_between, time_slot
 from railpulse.operators.filters import known
-from railpulse.operators.polls import days_of
 from railpulse.scratch import materialize
 from railpulse.sources.daily_table import DailyTable
 from railpulse.sources.keyed_table import KeyedTable
@@ -24,6 +25,8 @@ from railpulse.streaming.runner import start_stream
 MATCH_WITHIN = 30 * MINUTE
 
 TRIP_SHARES = 256
+# A batch of very many days filters the stored sightings by this many ranges of several days each.
+MOST_TIME_RANGES = 16
 
 # A sighting is of a late trip or of an alert; the other id is null.
 SIGHTING_KEY = ["ingestion_ts", "route_id", "trip_id", "alert_id"]
@@ -44,12 +47,12 @@ class LiveAlertMatches:
     """Finds a match whichever side arrives first, and however much later the other comes.
 
     Without a watermark, a join of two streams would hold both in state for good. Here the
-    sightings are stored by day, and a batch meets only those of its own and adjoining days.
+    sightings are stored by day, and a batch meets only those around its own times.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._sightings = DailyTable(folder / "sightings", SIGHTING_SCHEMA, ["route_id"])
+        self._sightings = DailyTable(folder / "sightings", SIGHTING_SCHEMA, ["ingestion_ts"])
         self.table = KeyedTable(
             folder / "matches",
             MATCH_SCHEMA,
@@ -74,12 +77,26 @@ class LiveAlertMatches:
     def _match_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(SIGHTING_KEY).agg(F.max("arrival_delay").alias("max_delay_sec"))
         fresh = materialize(fresh, "sightings")
-        days = {day + timedelta(step) for day in days_of(fresh) for step in (-1, 0, 1)}
-        stored = self._sightings.read(days).select(*fresh.columns, F.lit(False).alias("is_fresh"))
+        stored = self._stored_near(fresh).select(*fresh.columns, F.lit(False).alias("is_fresh"))
         sightings = stored.union(fresh.withColumn("is_fresh", F.lit(True)))
         self.table.upsert(self.table.resolve(_new_pairs(sightings)), batch_id)
         self._sightings.append(self._sightings.clustered(fresh), change_id=f"batch-{batch_id}")
 
+    def _stored_near(self, fresh: DataFrame) -> DataFrame:
+        """The sightings close enough in time to match a fresh one, filtered at the scan."""
+        time = F.unix_micros("ingestion_ts")
+        spans = sorted(fresh.groupBy(ingestion_date()).agg(F.min(time), F.max(time)).collect())
+        days = {day + timedelta(step) for day, _, _ in spans for step in (-1, 0, 1)}
+        together = len(spans) // MOST_TIME_RANGES + 1
+        ranges = [
+            F.col("ingestion_ts").between(
+                F.timestamp_micros(F.lit(some[0][1] - MATCH_WITHIN)),
+                F.timestamp_micros(F.lit(some[-1][2] + MATCH_WITHIN)),
+            )
+            for some in (spans[at : at + together] for at in range(0, len(spans), together))
+        ]
+        return self._sightings.read(days).where(reduce(or_, ranges, F.lit(False)))
+
 
 def _new_pairs(sightings: DataFrame) -> DataFrame:
     """The matching sightings of a trip and an alert of which at least one is fresh.

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse.feeds import Feed
-from railpulse.folders import Folder
-from railpulse.jobs.load import loaded_files
+from railpulse.folders import Folder, escape_glob
+from railpulse.jobs.load import loaded_files, screen_for
 from railpulse.jobs.screening import screen
-from railpulse.sources.raw import FILE_PREFIX
-from railpulse.sources.raw_folder import RawFolder, snapshot_glob
+from railpulse.scratch import scratch_scope
+from railpulse.sources.raw import FILE_PREFIX, name_pattern
+from railpulse.sources.raw_folder import (
+    ANY_FILE_NAME,
+    SUCCESS_MARK,
+    RawFolder,
+    is_part,
+    list_snapshots,
+    snapshot_files,
+)
 from railpulse.sources.warehouse import Warehouse
-from railpulse.streaming.runner import ANY_FILE_AGE, start_stream
+from railpulse.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, start_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILES_PER_BATCH = 1000
 
 
 def incremental_load(
@@ -35,16 +44,30 @@ def incremental_load(
     A stream has one schema and the files have many. So the stream carries only the files' paths,
     and each batch reads its files just as a batch load does. Files that a batch load has already
     put into the table are passed over, so this can take up where a full refresh left off.
+
+    A dataset of parts waits for its success mark, and is loaded whole with the next batch or start.
     """
-    spark, table = warehouse.spark, warehouse.table(feed)
-    paths = (
+    spark, table, root = warehouse.spark, warehouse.table(feed), Folder(warehouse.spark, raw_folder)
+    listing = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        .load(snapshot_glob(Folder(spark, raw_folder), prefix, feed))
+        .options(pathGlobFilter="*.parquet", **ANY_FILE_NAME)
+        .load(escape_glob(root.uri))
     )
-    arrivals = RawFolder(spark, lambda _: paths, prefix).parts(feed)
+    of_feed = F.col("file_name").rlike(rf"\A{name_pattern(prefix, feed)}\z")
     loaded = loaded_files(warehouse, feed)
+    datasets = _AwaitedDatasets(root, table.folder)
+
+    def unloaded(files: DataFrame, stored: DataFrame) -> RawFolder:
+        return RawFolder(spark, lambda _: files.join(stored, "file_name", "left_anti"), prefix)
+
+    def load_finished_datasets() -> None:
+        if names := datasets.finished():
+            source = unloaded(list_snapshots(root, names), loaded_files(warehouse, feed))
+            screen_for(warehouse, source, feed, load_ts, strict).append_to(table)
+            datasets.mark_loaded(names)
+            warehouse.register(feed)
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         if warehouse.table(feed).folder.uri != table.folder.uri:
@@ -52,9 +75,38 @@ def incremental_load(
         record = warehouse.loads(feed) / f"stream-{table.folder.name}-{batch_id:09d}"
         table.recover()
         if not table.has_applied(record.name):
-            new_files = files.join(loaded, "file_name", "left_anti")
-            source = RawFolder(spark, lambda _: new_files, prefix)
+            source = unloaded(files.where(~is_part()), loaded)
             screen(source, feed, record, load_ts, strict).append_to(table)
         warehouse.register(feed)
+        for (name,) in files.where(is_part()).select("file_name").distinct().collect():
+            datasets.expect(name)
+        load_finished_datasets()
 
+    with scratch_scope():
+        load_finished_datasets()
+    arrivals = snapshot_files(listing, root).where(of_feed)
     return start_stream(arrivals, table.folder, load_batch, interval)
+
+
+class _AwaitedDatasets:
+    """The stream reports a part only once, perhaps before its dataset is whole, so it is noted."""
+
+    def __init__(self, raw: Folder, table: Folder):
+        self._raw, self._waiting, self._loaded = raw, table / "_waiting", table / "_applied"
+
+    def expect(self, name: str) -> None:
+        if not (self._loaded / _mark(name)).exists():
+            self._waiting.settle(_mark(name), name)
+
+    def finished(self) -> list[str]:
+        marks = [mark for mark in self._waiting.names() if not mark.startswith(".")]
+        names = map(self._waiting.read_text, marks)
+        return [name for name in names if (self._raw / name / SUCCESS_MARK).exists()]
+
+    def mark_loaded(self, names: list[str]) -> None:
+        for mark in map(_mark, names):
+            (self._waiting / mark).move_to(self._loaded / mark)
+
+
+def _mark(name: str) -> str:
+    return f"dataset-{sha256(name.encode()).hexdigest()}"

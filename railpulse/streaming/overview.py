@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,18 @@ ALL_ROWS = "all_rows"
 CUTOFF_FILE = "_cutoff"
 
 
+def with_entries(trips: DataFrame, total_id: Column) -> DataFrame:
+    """Repeat each row with the `kind` and `id` of its trip, its route, its stop and its total."""
+    ids = {name: F.col(column) for name, column in COVERAGE.items()} | {ALL_ROWS: total_id}
+    entries = [F.struct(F.lit(k).alias("kind"), value.alias("id")) for k, value in ids.items()]
+    return trips.select("*", F.inline(F.array(*entries))).where(F.isnotnull("id"))
+
+
+def last_figures(table: KeyedTable, before: int | None = None) -> DataFrame:
+    figures = [F.first(name).alias(name) for name in table.columns]
+    return table.last_batch(before).agg(*figures).fillna(0)
+
+
 class LiveOverview:
     """Publishes one row of figures per batch, for the rows since a cutoff that the first run fixes.
 
@@ -41,19 +53,15 @@ class LiveOverview:
 
     def __init__(self, folder: Folder, as_of: datetime | None = None, days: int = LOOKBACK_DAYS):
         self.table = KeyedTable(folder, FIGURES_SCHEMA, keys=[])
-        if not (folder.claim() / CUTOFF_FILE).exists():
-            folder.write_text(CUTOFF_FILE, days_before(as_of, days).isoformat())
-        self.cutoff = datetime.fromisoformat(folder.read_text(CUTOFF_FILE))
+        cutoff = folder.claim().settle(CUTOFF_FILE, days_before(as_of, days).isoformat())
+        self.cutoff = datetime.fromisoformat(cutoff)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-        ids = {name: F.col(column) for name, column in COVERAGE.items()} | {ALL_ROWS: F.lit("")}
-        entries = [F.struct(F.lit(k).alias("kind"), value.alias("id")) for k, value in ids.items()]
         # In a stream, the current time is the time at which the batch was planned.
         is_new = F.min("batch_time") == F.max("batch_time")
         state = (
-            trips.where(F.col("ingestion_ts") >= F.lit(self.cutoff))
-            .select("*", F.inline(F.array(*entries)), F.current_timestamp().alias("batch_time"))
-            .where(F.isnotnull("id"))
+            with_entries(trips.where(F.col("ingestion_ts") >= F.lit(self.cutoff)), F.lit(""))
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("kind", "id")
             .agg(is_new.alias("is_new"), F.struct(*tally_measures(), *time_range()).alias("totals"))
         )
@@ -61,8 +69,7 @@ class LiveOverview:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The one row of figures published last; zeros until there is any."""
-        figures = [F.first(name).alias(name) for name in self.table.columns]
-        return self.table.read(before).agg(*figures).fillna(0)
+        return last_figures(self.table, before)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         kind = F.col("kind")

@@ -11,7 +11,7 @@ from railpulse.feeds import Feed
 from railpulse.folders import Folder
 from railpulse.scratch import scratch_scope
 from railpulse.session import session_options
-from railpulse.sources.warehouse import Warehouse, is_warehouse
+from railpulse.sources.warehouse import is_warehouse
 
 # State per trip outgrows the heap, which is where the default state store keeps it.
 STATE_ON_DISK = {
@@ -23,21 +23,18 @@ STATE_ON_DISK = {
 
 # A file stream ignores files this much older than the newest it has seen; backfills must load.
 ANY_FILE_AGE = "36500d"
+# A stream that starts on a long history goes through it in batches of this many files.
+FILES_PER_BATCH = 1000
 
 
 def follow(
-    spark: SparkSession, folder: object, feed: Feed, max_files: int | None = None
+    spark: SparkSession, folder: object, feed: Feed, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the rows in a folder to which Parquet files in a feed's stored shape are added.
-
-    A warehouse will do while it is only appended to: a rewritten day would be read again.
-    """
+    """A stream of the rows in a folder to which Parquet files in a feed's stored shape are added."""
     if is_warehouse(spark, folder):
-        folder = Warehouse(spark, folder).table(feed).folder.claim()
+        raise ValueError(f"the days of {folder} may be rewritten; use a WarehouseFollower for it")
     reader = spark.readStream.schema(feed.schema)
-    reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if max_files:
-        reader.option("maxFilesPerTrigger", max_files)
+    reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max_files)
     return reader.parquet(str(folder))
 
 

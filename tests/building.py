@@ -70,3 +70,10 @@ def data_files(folder: object) -> dict[str, int]:
     """Every Parquet file under a local folder, hidden ones too, with its modification time."""
     root = Path(str(folder).removeprefix("file:"))
     return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def stored_values(folder: object, column: str) -> set:
+    """A column's values in every Parquet file under a local folder that has it, in use or not."""
+    root = Path(str(folder).removeprefix("file:"))
+    files = [pq.ParquetFile(root / name).read() for name in data_files(folder)]
+    return {v for file in files if column in file.column_names for v in file[column].to_pylist()}

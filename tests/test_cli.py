@@ -38,11 +38,16 @@ def test_from_raw_files_to_reports(spark, run, raw_dir, tmp_path):
     assert report == [("01", 10, 10, 100.0, 0.0)]
     panels = run("dashboard", *warehouse, *as_of, "--target", tmp_path / "panels")
     assert ("overview", "all", 10, 0.0) in panels
-    run("summarize", *warehouse, *as_of)
+    run("summarize", *warehouse)
     assert rows(spark.read.parquet(f"{warehouse[1]}/daily_rollup"), "records") == [(10,)]
     live = run("live", "overview", "--trips", warehouse[1], "--target", tmp_path / "live", *as_of)
     assert live[0][0] == 10
 
+    write_raw(raw_dir, "trip_updates_3", timestamp=[at(hours=1)], route_id=["01"])
+    assert run("maintain", *raw, *warehouse, *as_of, "--target", tmp_path / "panels")[0][2] == 11
+    assert run("show", "route_on_time", "--target", tmp_path / "panels")[0][:2] == ("01", 11)
+    assert [day[-1] for day in run("compact", *warehouse, "--as-of", at(days=1))] == [1, 1]
+
 
 def test_a_strict_load_exits_with_the_name_of_the_file(run, raw_dir, tmp_path):
     write_raw(raw_dir, "trip_updates_1", arrival_delay=[math.inf])

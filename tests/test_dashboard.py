@@ -2,10 +2,11 @@
 
 import pytest
 
-from railpulse.jobs.publish import dashboard_refresh
+from railpulse.jobs.publish import dashboard_refresh, published
 from railpulse.operators.filters import lookback
 from railpulse.plans.catalog import QUERIES
 from railpulse.reports import dashboard, history, snapshot
+from railpulse.scratch import shared_folder
 from railpulse.sources.data_folder import read_trips
 from tests.building import NOW, alerts, at, bag, rows, trip, trips
 
@@ -63,18 +64,21 @@ def test_only_the_dashboard_keeps_a_row_exactly_at_the_cutoff(spark):
 
 def test_published_panels_equal_the_single_reports(spark, samples, folder):
     data_dir = str(samples / "sf0.001")
+    scratch = shared_folder(spark).names()
     dashboard_refresh(read_trips(spark, data_dir), folder, "01", NOW)
-    panels = set(folder.names()) & set(QUERIES)
+    assert shared_folder(spark).names() == scratch
+    current = published(folder)
+    panels = set(current.names()) & set(QUERIES)
     assert len(panels) == 9
     for name in panels:
-        assert bag(spark.read.parquet(f"{folder}/{name}")) == bag(QUERIES[name](spark, data_dir))
+        assert bag(spark.read.parquet(f"{current}/{name}")) == bag(QUERIES[name](spark, data_dir))
 
 
 def test_a_refresh_with_an_empty_lookback_replaces_the_panels(spark, thresholds, folder):
     assert dashboard_refresh(thresholds, folder, "01", NOW).count() > 1
     later = dashboard_refresh(thresholds, folder, "01", at(days=9))
     assert rows(later) == [("overview", "all", 0, 0.0)]
-    assert spark.read.parquet(f"{folder}/route_on_time").isEmpty()
+    assert spark.read.parquet(f"{published(folder)}/route_on_time").isEmpty()
 
 
 @pytest.mark.parametrize("days", [0, 31])

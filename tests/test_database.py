@@ -5,7 +5,8 @@ import math
 import pytest
 
 from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES
-from railpulse.jobs.database import load_database, query_stop_delays
+from railpulse.jobs.database import dashboard_from_database, load_database, query_stop_delays
+from railpulse.jobs.publish import dashboard_refresh
 from railpulse.jobs.screening import RefusedRowsError
 from railpulse.sources.data_folder import open_raw
 from railpulse.sources.database import Database, embedded_database
@@ -63,6 +64,23 @@ def test_ids_are_compared_exactly_whatever_they_contain(spark, database, route):
     ]
 
 
+def test_the_dashboard_fetches_only_the_lookback_and_the_older_routes(spark, database, folder):
+    older = [trip(route_id=r, ingestion_ts=at(days=-7, microseconds=-1)) for r in ("9", "9 ", None)]
+    updates = trips(spark, older * 3 + [trip(route_id="o'k", ingestion_ts=at(days=-7))] * 10)
+    database.replace(TRIP_UPDATES, updates, expected=19)
+    assert database.read(TRIP_UPDATES, cutoff=at(days=-7)).count() == 10
+    panels = bag(dashboard_from_database(database, folder, "o'k", NOW))
+    assert {item for panel, item, *_ in panels if panel == "route_list"} == {"9", "9 ", "o'k"}
+    assert panels == bag(dashboard_refresh(updates, folder, "o'k", NOW))
+
+
+def test_other_writers_get_the_defaults_and_given_nulls_stay(spark, database):
+    database.replace(TRIP_UPDATES, trips(spark, [trip()]), expected=1)
+    trips(spark, [trip()]).select("ingestion_ts").write.jdbc(database.url, "trip_updates", "append")
+    stored = bag(database.read(TRIP_UPDATES), "stop_sequence", "schedule_relationship")
+    assert stored == {(None, None): 1, (0, 0): 1}
+
+
 def test_a_backslash_is_escaped_or_refused_where_it_could_end_a_text(spark):
     assert Database(spark, "jdbc:postgresql:transit").text_literal("a\\'") == "E'a\\\\'''"
     with pytest.raises(ValueError, match="backslash"):

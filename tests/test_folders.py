@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from railpulse.folders import Folder
-from railpulse.jobs.publish import publish
+from railpulse.folders import Folder, Journal
+from railpulse.jobs.publish import publish, published
 from railpulse.scratch import materialize, scratch_scope, shared_folder
 from railpulse.session import in_parallel, session_options
 from railpulse.sources.warehouse import Warehouse
+from tests.stopping import stopped_at
 
 
 def test_a_folder_with_somebody_elses_files_is_never_a_target(spark, tmp_path):
@@ -46,4 +47,16 @@ def test_a_report_that_fails_leaves_all_the_published_ones_in_place(spark, folde
     failing = spark.range(2).where("assert_true(id < 0, 'made up for the test') IS NULL")
     with pytest.raises(PySparkException, match="made up for the test"):
         publish(folder, {"first": spark.range(2), "second": failing})
-    assert spark.read.parquet(f"{folder}/first", f"{folder}/second").count() == 2
+    assert spark.read.parquet(f"{published(folder)}/[fs]*").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("step", "size"),
+    [((Folder, "write", 2), 1), ((Journal, "append"), 1), ((Journal, "append", 1, True), 5)],
+)
+def test_a_stop_at_any_step_leaves_one_whole_set_of_reports(spark, folder, step, size):
+    publish(folder, {"first": spark.range(1), "second": spark.range(1)})
+    with stopped_at(*step):
+        publish(folder, {"first": spark.range(5), "second": spark.range(5)})
+    for name in ("first", "second"):
+        assert spark.read.parquet(f"{published(folder)}/{name}").count() == size

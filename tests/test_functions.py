@@ -1,11 +1,13 @@
+import random
 import sys
 from datetime import date, datetime, timedelta, timezone
-from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from railpulse.functions import delays, numbers, text, times
+from railpulse.operators.exact_sums import exact_sums, rounded_quotient
 from tests.building import rows
 
 
@@ -30,7 +32,22 @@ def test_a_ratio_to_zero_is_unknown(spark):
 )
 def test_mean_of_doubles(spark, values, mean):
     frame = spark.range(1).select(F.explode(F.lit(values).cast("array<double>")).alias("x"))
-    assert rows(frame.agg(numbers.rounded_mean(F.col("x"), 1))) == [(mean,)]
+    rounded = F.when(F.col("count") > 0, rounded_quotient(F.col("total"), F.col("count"), 1))
+    assert rows(exact_sums(frame, F.col("x")).select(rounded)) == [(mean,)]
+
+
+@pytest.mark.parametrize("mode", [ROUND_HALF_UP, ROUND_HALF_EVEN])
+def test_every_digit_of_every_double_counts_in_a_mean(spark, mode):
+    draw = random.Random(5)
+    pool = [0.0, 0.005, 0.015, 0.25, 10.125, 10.1250000001, 20.25, 1e-300, 5e-324, 7e9 + 0.01, 1e22]
+    groups = [[x * draw.choice([1, -1]) for x in draw.choices(pool, k=n)] for n in [1, 2, 3] * 60]
+    groups.append([1e300, 0.375, -1e300])
+    frame = spark.createDataFrame([(n, x) for n, xs in enumerate(groups) for x in xs], "n int, x double")
+    mean = rounded_quotient(F.col("total"), F.col("count"), 2, mode == ROUND_HALF_EVEN)
+    with localcontext(prec=800):
+        for n, result in rows(exact_sums(frame, F.col("x"), "n").select("n", mean)):
+            exact = sum(Decimal(repr(x)) for x in groups[n]) / len(groups[n])
+            assert result == float(exact.quantize(Decimal("0.01"), mode)), groups[n]
 
 
 def test_floor_division_is_exact_beyond_the_precision_of_doubles(spark):

@@ -9,16 +9,32 @@ from railpulse.feeds import TRIP_UPDATES
 from railpulse.folders import Folder
 from railpulse.jobs import maintenance
 from railpulse.jobs.summaries import daily_rollup
+from railpulse.plans.maintenance import maintain_daily_rollup
+from railpulse.plans.settings import Settings
 from railpulse.reports.trends import daily_tallies
+from railpulse.sources import keyed_table
 from railpulse.sources.daily_table import DailyTable
 from railpulse.sources.keyed_table import KeyedTable
-from tests.building import NOW, alert, alerts, at, bag, data_files, rows, trip, trips
+from tests.building import (
+    NOW,
+    alert,
+    alerts,
+    at,
+    bag,
+    data_files,
+    rows,
+    stored_values,
+    table_of,
+    trip,
+    trips,
+)
 from tests.stopping import stopped_at
 
 STEPS_OF_A_CHANGE = [
     pytest.param((Folder, "write_text"), id="before-it-is-noted"),
-    pytest.param((DailyTable, "_overwrite"), id="before-overwriting"),
-    pytest.param((DailyTable, "_overwrite", 1, True), id="after-overwriting"),
+    pytest.param((DailyTable, "_empty"), id="before-emptying"),
+    pytest.param((DailyTable, "_empty", 1, True), id="after-emptying"),
+    pytest.param((DailyTable, "_move_in", 1, True), id="after-moving-a-day-in"),
 ]
 
 
@@ -66,6 +82,18 @@ def test_retention_finishes_after_a_stop(spark, warehouse, step):
         maintenance.apply_retention(warehouse, NOW)
     maintenance.apply_retention(warehouse, NOW)
     assert rows(warehouse.read(TRIP_UPDATES), "ingestion_ts") == [(times[2],)]
+    assert stored_values(warehouse.root, "ingestion_ts") == {times[2]}
+
+
+def test_retention_also_covers_former_tables_and_abandoned_changes(spark, warehouse):
+    updates = [trip(ingestion_ts=at(days=-95)), trip()]
+    for _ in range(2):
+        table = store(spark, warehouse, updates)
+        with stopped_at(Folder, "write_text"):
+            table.append(trips(spark, updates))
+    assert len(warehouse.leftovers(TRIP_UPDATES)) == 3
+    maintenance.apply_retention(warehouse, NOW)
+    assert stored_values(warehouse.root, "ingestion_ts") == {NOW}
 
 
 def test_retention_refuses_to_keep_nothing(warehouse):
@@ -75,7 +103,7 @@ def test_retention_refuses_to_keep_nothing(warehouse):
 
 def test_a_day_that_vanished_in_the_middle_of_an_overwrite_comes_back(spark, warehouse):
     table = store(spark, warehouse, [trip(ingestion_ts=at(days=-90, hours=h)) for h in (-1, 1)])
-    with stopped_at(DailyTable, "_overwrite"):
+    with stopped_at(DailyTable, "_empty"):
         maintenance.apply_retention(warehouse, NOW)
     table._empty(table.days())
     maintenance.apply_retention(warehouse, NOW)
@@ -108,6 +136,20 @@ def test_a_rollup_batch_counts_once_after_a_stop(spark, folder, step):
     assert bag(daily_rollup(folder).read()) == bag(daily_tallies(first.union(second)))
 
 
+def test_a_rollup_batch_may_not_come_back_with_other_rows(spark, folder):
+    daily_rollup(folder).merge(trips(spark, [trip()]), "first")
+    with pytest.raises(ValueError, match="other rows"):
+        daily_rollup(folder).merge(trips(spark, [trip()] * 2), "first")
+
+
+def test_a_kept_rollup_follows_a_history_that_has_changed(spark, folder, tmp_path):
+    old, new = trip(ingestion_ts=at(days=-9)), trip()
+    for history in ([trip(ingestion_ts=at(days=-20)), old, new], [old, new] * 2):
+        pq.write_table(table_of(TRIP_UPDATES, history), tmp_path / "trip_updates.parquet")
+        rollup = maintain_daily_rollup(spark, str(tmp_path), Settings(NOW, target=folder.uri))
+        assert bag(rollup) == bag(daily_tallies(trips(spark, history)))
+
+
 def test_an_alert_is_never_overwritten_by_an_older_row(spark, folder):
     stored = [alert(alert_id=name, cause=1) for name in "ABC"]
     maintenance.upsert_current_alerts(folder, alerts(spark, stored))
@@ -129,15 +171,20 @@ def test_an_alert_is_never_overwritten_by_an_older_row(spark, folder):
     assert bag(again, "action") == {("unchanged",): 4}
 
 
-def test_compaction_keeps_a_keyed_table_and_its_last_batch(spark, folder):
-    def pairs(**values):
-        return spark.createDataFrame(list(values.items()), "key string, value int")
-
-    table = KeyedTable(folder, pairs().schema, ["key"])
-    table.upsert(pairs(a=9, b=9, c=9), 0)
-    table.upsert(pairs(a=1), 1, deleting=pairs(a=9, b=9))
-    table.upsert(pairs(d=2), 2, deleting=pairs(c=9))
-    assert [unused.name for unused in table.compact()] == ["batch-0", "batch-1"]
-    assert not any("batch-1" in file for file in table.changes().inputFiles())
-    assert dict(rows(table.read())) == {"a": 1, "d": 2}
-    assert dict(rows(table.read(before=2))) == {"a": 1, "c": 9}
+def test_a_keyed_table_folds_its_batches_and_keeps_the_last_apart(spark, folder, monkeypatch):
+    def pair(key, value):
+        return spark.range(1, numPartitions=1).selectExpr(f"{key} AS key", f"{value} AS value")
+
+    monkeypatch.setattr(keyed_table, "_SPANS", [1, 3, 9, 27])
+    table, expected = KeyedTable(folder, pair(0, 0).schema, ["key"]), {}
+    for batch in range(28):
+        former, gone = dict(expected), 5 * batch % 11
+        table.upsert(pair(batch % 13, batch), batch, deleting=pair(gone, 0))
+        expected.pop(gone, None)
+        expected[batch % 13] = batch
+        assert len({file.rpartition("/")[0] for file in table.changes().inputFiles()}) <= 7
+    table.upsert(pair(1, -1), 27)
+    assert len(table.changes().inputFiles()) <= 3
+    assert len(table.unused()) == 27 + 9 + 3
+    assert dict(rows(table.read())) == expected
+    assert dict(rows(table.read(before=27))) == former

@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from railpulse.feeds import TRIP_UPDATES
+from railpulse.jobs import publish
+from railpulse.jobs.load import load_trip_updates
 from railpulse.jobs.publish import explore_snapshots
 from railpulse.operators.conform import accepted_rows, refused_rows
 from railpulse.reports import raw_files
 from railpulse.session import session_options
 from railpulse.sources.data_folder import open_raw
+from railpulse.streaming.incremental_load import incremental_load
 from tests.building import NOW, at, bag, rows, write_raw
 
 LOAD_TIME = at(hours=9)
@@ -124,6 +127,36 @@ def test_a_snapshot_that_spark_wrote_in_parts_is_one_file(spark, raw_dir):
     ]
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_odd_names_columns_and_parts_load_as_they_should(spark, tmp_path, warehouse, streamed):
+    raw_dir = tmp_path / "raw [1] é"
+    write_raw(raw_dir, "feed_trip_updates_2026-04-15T08:00:00[a].parquet", route_id=["colon"])
+    write_raw(raw_dir, "trip_updates_1", Route_ID=["extra"], route_id=["twin"])
+    write_raw(raw_dir, "feed_trip_updates_2.parquet/part-0.parquet", route_id=["part"])
+    write_raw(raw_dir, "feed_trip_updates_2.parquet/part-1.parquet.tmp", route_id=["draft"])
+    (raw_dir / "feed_trip_updates_2.parquet/_SUCCESS").touch()
+    write_raw(raw_dir, "feed_trip_updates_3.parquet/part-0.parquet", route_id=["unfinished"])
+    write_raw(raw_dir, "archive/feed_trip_updates_4.parquet", route_id=["subfolder"])
+    if streamed:
+        incremental_load(str(raw_dir), warehouse, TRIP_UPDATES).awaitTermination()
+    else:
+        load_trip_updates(open_raw(spark, str(raw_dir)), warehouse)
+    assert bag(warehouse.read(TRIP_UPDATES), "route_id") == Counter(zip(["colon", "twin", "part"]))
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_the_stream_loads_a_dataset_once_when_it_is_finished(spark, raw_dir, warehouse):
+    def stored_after_catching_up():
+        incremental_load(str(raw_dir), warehouse, TRIP_UPDATES).awaitTermination()
+        return warehouse.read(TRIP_UPDATES).count()
+
+    write_raw(raw_dir, "feed_trip_updates_1.parquet/part-0.parquet", trip_id=["a"])
+    assert stored_after_catching_up() == 0
+    write_raw(raw_dir, "feed_trip_updates_1.parquet/part-1.parquet", trip_id=["b"])
+    (raw_dir / "feed_trip_updates_1.parquet/_SUCCESS").touch()
+    assert [stored_after_catching_up(), stored_after_catching_up()] == [2, 2]
+
+
 def test_a_missing_folder_is_an_error_and_not_an_empty_feed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_raw(spark, str(tmp_path / "mistyped"))
@@ -139,7 +172,7 @@ def test_explorer_opens_only_the_files_modified_last(spark, raw_dir, folder):
     counts = rows(explore_snapshots(open_raw(spark, str(raw_dir)), folder))
 
     def published(name):
-        return rows(spark.read.parquet(f"{folder}/{name}"))
+        return rows(spark.read.parquet(f"{publish.published(folder)}/{name}"))
 
     assert {("alerts", "total_alerts", 2), ("quality", "with_delay", 0)} < set(counts)
     assert published("snapshot_profile") == [(2, 2, 0, NOW)]

@@ -21,7 +21,8 @@ from railpulse.streaming.journeys import LiveJourneys
 from railpulse.streaming.overview import LiveOverview
 from railpulse.streaming.repeats import LiveDistinctUpdates
 from railpulse.streaming.runner import follow
-from tests.building import NOW, alert, at, bag, rows, table_of, trip, trips, write_raw
+from railpulse.streaming.sliding_overview import LiveSlidingOverview
+from tests.building import NOW, alert, at, bag, rows, stored_values, table_of, trip, trips, write_raw
 from tests.stopping import stopped_at
 
 
@@ -94,6 +95,28 @@ def test_overview_is_published_after_every_batch(deliver, folder):
     assert rows(deliver(job, too_old)) == [(1, 1, 1, 1, -1.5, -1.0, NOW, NOW)]
 
 
+def test_sliding_overview_equals_the_dashboards_at_its_moving_cutoff(spark, deliver, folder):
+    job, so_far = LiveSlidingOverview(folder, days=2), []
+    assert rows(job.read()) == [(None, 0, 0, 0, 0, 0.0, 0.0, None, None)]
+    deliveries = [
+        [trip(trip_id="gone", ingestion_ts=at(days=-2, microseconds=-1), arrival_delay=900)],
+        [trip(arrival_delay=-119), trip(stop_id=None)],
+        [trip(trip_id="late", ingestion_ts=at(days=-2)), trip(ingestion_ts=at(days=-9))],
+    ]
+    for number, new_rows in enumerate(deliveries):
+        so_far += new_rows
+        if number == 1:
+            with stopped_at(KeyedTable, "upsert"):
+                deliver(job, new_rows)
+        figures = deliver(job, [] if number == 1 else new_rows)
+        newest = max(row["ingestion_ts"] for row in so_far)
+        [expected] = rows(system_overview(lookback(trips(spark, so_far), newest, days=2)))
+        assert rows(figures) == [(newest - timedelta(days=2), *expected[:8])]
+    assert "gone" not in stored_values(folder, "id")
+    with pytest.raises(ValueError, match="looks back 2 days"):
+        LiveSlidingOverview(folder, days=3)
+
+
 def test_each_row_counts_in_four_windows(deliver, folder, updates):
     windows = defaultdict(list)
     for row in updates:
@@ -151,7 +174,7 @@ def test_a_late_row_joins_two_journeys(deliver, folder):
     assert rows(joined) == [("T", NOW, at(minutes=90), 3, 0, None)]
 
 
-def test_a_match_is_found_whichever_side_comes_first(deliver, folder):
+def test_a_match_is_found_whichever_side_comes_first(spark, deliver, folder, capsys):
     def late(name, delay=301, route="01", **offset):
         return trip(trip_id=name, route_id=route, arrival_delay=delay, ingestion_ts=time(**offset))
 
@@ -172,6 +195,9 @@ def test_a_match_is_found_whichever_side_comes_first(deliver, folder):
         ("A", "01", "early", time(minutes=5), time(minutes=30), 500),
         ("A", "01", "later", time(), time(), 301),
     ]
+    hours_later = job._stored_near(trips(spark, [trip()]))
+    hours_later.explain("formatted")
+    assert "GreaterThanOrEqual(ingestion_ts" in capsys.readouterr().out and hours_later.isEmpty()
 
 
 @pytest.mark.parametrize("step", [("_write",), ("_move_in", 2), ("append", 1, True)])
