@@ -45,7 +45,7 @@ def total_of(values: Iterable[Column]) -> Column:
 
 
 def round_ratio(dividend: Column, divisor: Column, places: int, half_even: bool = False) -> Column:
-    """The exact quotient of two integers, ties away from zero or to even; null for a divisor of 0."""
+    """The exact quotient of integers, ties away from zero or to even; null for a divisor of 0."""
     rounded = F.bround if half_even else F.round
     exact = F.try_divide(dividend.cast(_DIVIDEND), divisor.cast(_DIVISOR))
     return rounded(exact, places).cast("double")

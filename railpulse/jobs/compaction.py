@@ -36,8 +36,8 @@ def compact_days(warehouse: Warehouse, as_of: datetime | None = None) -> DataFra
 def _compact(table: DailyTable, feed: Feed, today: date) -> DataFrame:
     table.recover()
     files = F.count_distinct("file")
-    before = _with_file(table).groupBy(DAY_COLUMN)
-    before = materialize(before.agg(F.count("*").alias("rows"), files.alias("files_before")), "days")
+    days = _with_file(table).groupBy(DAY_COLUMN)
+    before = materialize(days.agg(F.count("*").alias("rows"), files.alias("files_before")), "days")
     fragmented = {
         day: rows for day, rows, n in before.collect() if day < today and n > _enough_files(rows)
     }

@@ -47,7 +47,7 @@ def daily_maintenance(
         unexpired = screened.accepted.where(F.col("ingestion_ts") >= F.lit(cutoff))
         delivered = materialize(unexpired, "delivered")
         changed = Polls(reconcile_snapshots(delivered, table.read()).where("status != 'equal'"))
-        # The copies come first: once the table has changed, a rerun could not tell what it replaced.
+        # The copies come first: once the table has changed, a rerun can't tell what it replaced.
         for copy in warehouse.leftovers(TRIP_UPDATES):
             copy.recover()
             if outdated := days_of(changed.rows_in(copy.read(changed.days))):

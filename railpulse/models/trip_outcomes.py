@@ -71,7 +71,8 @@ def _robust_fit(training: DataFrame) -> LinearRegressionModel:
     error = (F.col("label") - F.col("prediction")) / ERROR_SCALE_SEC
     predicted = training.withColumn("prediction", F.lit(0.0))
     for _ in range(REWEIGHTINGS):
-        model = regression.fit(predicted.withColumn("weight", 1 / (1 + error**2)).drop("prediction"))
+        weighted = predicted.withColumn("weight", 1 / (1 + error**2))
+        model = regression.fit(weighted.drop("prediction"))
         predicted = model.transform(training)
     return model
 

@@ -35,7 +35,9 @@ def exactly(value: Column) -> Column:
     return F.when(value.isNotNull(), F.create_map(*_power_and_digits(value)))
 
 
-def rounded_quotient(total: Column, divisor: Column, places: int, half_even: bool = False) -> Column:
+def rounded_quotient(
+    total: Column, divisor: Column, places: int, half_even: bool = False
+) -> Column:
     """A total over a positive integer, rounded with ties away from zero or to even.
 
     A quotient of over 30 digits has no places left to round, and is returned as a double holds it.

@@ -70,7 +70,7 @@ def _timetable(trips: DataFrame) -> DataFrame:
     time, leaves = F.col("event.time"), F.col("kind") == 1
     planned = time - F.col("event.delay") * SECOND
     reach = F.when(leaves, LONGEST_CHANGE - SHORTEST_CHANGE).otherwise(0)
-    slots = F.sequence(floor_div(planned - reach, TIMETABLE_SLOT), floor_div(planned, TIMETABLE_SLOT))
+    slots = F.sequence(*(floor_div(end, TIMETABLE_SLOT) for end in (planned - reach, planned)))
     entries = (
         known(events, "event")
         .withColumns({"planned": planned, "ready": F.when(~leaves, time), "slot": F.explode(slots)})
@@ -143,6 +143,7 @@ def route_line_profile(trips: DataFrame) -> DataFrame:
             F.count_if(is_delayed(delay)).alias("delayed_arrivals"),
         )
     )
+    figures = "runs", "avg_delay_sec", "delayed_arrivals"
     return positions.join(ranks, ["route_id", "pattern"]).select(
-        "route_id", "pattern_rank", "position", "stop_id", "runs", "avg_delay_sec", "delayed_arrivals"
+        "route_id", "pattern_rank", "position", "stop_id", *figures
     )

@@ -31,6 +31,7 @@ FEWEST_TASKS, MOST_TASKS = 8, 50_000
 
 _NOTE, _EMPTIED = "change.json", "emptied"
 _REWRITTEN = "rewrite-"
+_OVERWRITE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
 _CATALOG_COMMENT = "Written by railpulse to "
 
 
@@ -141,8 +142,7 @@ class DailyTable:
 
     def abandoned(self) -> list[DailyTable]:
         """As tables of their own, the rows that stopped writers had staged but not yet noted."""
-        changes = self.folder / "_changes"
-        staged = [changes / n / "rows" for n in changes.names() if not (changes / n / _NOTE).exists()]
+        staged = [change / "rows" for change in self._changes() if not (change / _NOTE).exists()]
         tables = [DailyTable(rows, self.schema, self._order[1:]) for rows in staged]
         return [each for t in tables if t.folder.is_claimed() for each in (t, *t.abandoned())]
 
@@ -186,9 +186,12 @@ class DailyTable:
             writer.parquet(folder.claim().uri, "append", partitionBy=DAY_COLUMN)
         return _days_named(folder.names())
 
-    def _unfinished(self) -> list[tuple[Folder, dict]]:
+    def _changes(self) -> list[Folder]:
         changes = self.folder / "_changes"
-        noted = [changes / name for name in changes.names() if (changes / name / _NOTE).exists()]
+        return [changes / name for name in changes.names()]
+
+    def _unfinished(self) -> list[tuple[Folder, dict]]:
+        noted = [change for change in self._changes() if (change / _NOTE).exists()]
         notes = [(change, json.loads(change.read_text(_NOTE))) for change in noted]
         return [(change, note) for change, note in notes if not self.has_applied(note["id"])]
 
@@ -213,14 +216,14 @@ class DailyTable:
             (source / file).move_to(target / file)
 
     def _empty(self, days: Collection[date]) -> None:
-        """Overwrite days with no rows in one statement, through a table of just these partitions."""
+        """Overwrite days with no rows in one statement, through a table of just these days."""
         name, home = f"railpulse_{uuid.uuid4().hex}", OwnFolder(self.folder / "_changes", "days")
         self._create(name, home)
         try:
             partitions = " ".join(f"{_partition(day)} LOCATION ?" for day in days)
             locations = [_day_folder(self.folder, day).uri for day in days]
             self.spark.sql(f"ALTER TABLE {name} ADD {partitions}", locations)
-            with session_options(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            with session_options(self.spark, _OVERWRITE_ALL_PARTITIONS):
                 no_rows(self.spark, self.schema).write.insertInto(name, overwrite=True)
         finally:
             self.spark.sql(f"DROP TABLE {name}")

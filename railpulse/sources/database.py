@@ -97,9 +97,10 @@ class Database:
 
     def _set_defaults(self, feed: Feed) -> None:
         """For other writers. Spark runs a statement without a result only ahead of a query."""
+        nothing = f"SELECT * FROM {feed.name} WHERE 1 = 0"
         for column, value in feed.defaults.items():
             alter = f'ALTER TABLE {feed.name} ALTER COLUMN "{column}" SET DEFAULT {value}'
-            self.query(f"SELECT * FROM {feed.name} WHERE 1 = 0", sessionInitStatement=alter).collect()
+            self.query(nothing, sessionInitStatement=alter).collect()
 
     def _write(self, feed: Feed, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": feed.insert_batch_rows, "numPartitions": self.max_connections}

@@ -56,9 +56,7 @@ class KeyedTable:
         # The new batch stays apart, because a stream may yet have to repeat it.
         for span in _SPANS[1:]:
             if batch and batch % span == 0:
-                parts = [part for part in self._in_use(batch) if part.start >= batch - span]
-                if len(parts) > 1:
-                    self._publish(self._folded(self._read(parts)), _name(range(batch - span, batch)))
+                self._fold(range(batch - span, batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch that is being repeated."""
@@ -83,6 +81,11 @@ class KeyedTable:
         stored = {name for name in self.folder.names() if name.startswith("batch")}
         return [self.folder / name for name in sorted(stored - set(map(_name, self._in_use())))]
 
+    def _fold(self, batches: range) -> None:
+        parts = [part for part in self._in_use(batches.stop) if part.start in batches]
+        if len(parts) > 1:
+            self._publish(self._folded(self._read(parts)), _name(batches))
+
     def _folded(self, changes: DataFrame) -> DataFrame:
         """One change per key with the same effect. Deletions stay, to hide still earlier rows."""
         if self._combiners:

@@ -68,7 +68,8 @@ class Warehouse:
         """The library's unused copies of a feed's rows: former tables and abandoned changes."""
         folders = [f for f in self.superseded() if f.name.startswith(feed.name) and f.is_claimed()]
         former = [DailyTable.of_feed(folder, feed) for folder in folders]
-        return former + [rows for table in (self.table(feed), *former) for rows in table.abandoned()]
+        staged = [rows for table in (self.table(feed), *former) for rows in table.abandoned()]
+        return former + staged
 
     @contextmanager
     def rebuild(self, *feeds: Feed) -> Iterator[dict[Feed, DailyTable]]:

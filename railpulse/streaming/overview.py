@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from railpulse.reports.dashboard import COVERAGE, headline_figures, time_range
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.runner import start_stream
 
+log = logging.getLogger(__name__)
+
 FIGURES_SCHEMA = schema_of(
     total_records=COUNT,
     unique_trips=COUNT,
@@ -53,8 +56,10 @@ class LiveOverview:
 
     def __init__(self, folder: Folder, as_of: datetime | None = None, days: int = LOOKBACK_DAYS):
         self.table = KeyedTable(folder, FIGURES_SCHEMA, keys=[])
-        cutoff = folder.claim().settle(CUTOFF_FILE, days_before(as_of, days).isoformat())
-        self.cutoff = datetime.fromisoformat(cutoff)
+        asked = days_before(as_of, days)
+        self.cutoff = datetime.fromisoformat(folder.claim().settle(CUTOFF_FILE, asked.isoformat()))
+        if self.cutoff != asked:
+            log.warning("%s keeps its cutoff, %s; a sliding overview moves it", folder, self.cutoff)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         # In a stream, the current time is the time at which the batch was planned.

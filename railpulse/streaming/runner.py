@@ -30,7 +30,7 @@ FILES_PER_BATCH = 1000
 def follow(
     spark: SparkSession, folder: object, feed: Feed, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the rows in a folder to which Parquet files in a feed's stored shape are added."""
+    """A stream of the rows in a folder to which Parquet files of a feed's columns are added."""
     if is_warehouse(spark, folder):
         raise ValueError(f"the days of {folder} may be rewritten; use a WarehouseFollower for it")
     reader = spark.readStream.schema(feed.schema)

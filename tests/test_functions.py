@@ -42,7 +42,8 @@ def test_every_digit_of_every_double_counts_in_a_mean(spark, mode):
     pool = [0.0, 0.005, 0.015, 0.25, 10.125, 10.1250000001, 20.25, 1e-300, 5e-324, 7e9 + 0.01, 1e22]
     groups = [[x * draw.choice([1, -1]) for x in draw.choices(pool, k=n)] for n in [1, 2, 3] * 60]
     groups.append([1e300, 0.375, -1e300])
-    frame = spark.createDataFrame([(n, x) for n, xs in enumerate(groups) for x in xs], "n int, x double")
+    values = [(n, x) for n, group in enumerate(groups) for x in group]
+    frame = spark.createDataFrame(values, "n int, x double")
     mean = rounded_quotient(F.col("total"), F.col("count"), 2, mode == ROUND_HALF_EVEN)
     with localcontext(prec=800):
         for n, result in rows(exact_sums(frame, F.col("x"), "n").select("n", mean)):

@@ -30,7 +30,7 @@ def minute(number, microseconds=0):
 
 
 def run(trip_id, stops, route_id="01", **per_stop):
-    """A trip's calls at stops named by one letter each, with a list of values per further column."""
+    """A trip's calls at stops named by one letter each, with a list of values per column."""
     return [
         trip(trip_id=trip_id, route_id=route_id, stop_id=stop, stop_sequence=10 * n + 1)
         | {column: values[n] for column, values in per_stop.items()}
@@ -77,15 +77,15 @@ def test_periods_merge_when_they_touch_and_not_a_microsecond_apart(spark):
 def test_an_alert_covers_its_start_but_not_its_end(spark):
     listed = alerts(spark, [covering("A", NOW, minute(10)), covering("B", NOW, minute(5), "01,x")])
     seen = {minute(0, -1): 300, NOW: 400, minute(10, -1): 60, minute(10): 301}
-    updates = trips(
-        spark,
-        [trip(stop_id="01", ingestion_ts=t, arrival_time=t, arrival_delay=d) for t, d in seen.items()],
-    )
+    calls = [delayed(d, stop_id="01", ingestion_ts=t, arrival_time=t) for t, d in seen.items()]
+    updates = trips(spark, sum(calls, []))
     assert sorted(rows(notices.delay_during_alerts(updates, listed))) == [
         ("01", False, 2, 0, 300.5),
         ("01", True, 2, 1, 230.0),
     ]
-    assert rows(notices.unannounced_delays(updates, listed)) == [("01", TODAY, 1, 1, 301, minute(10))]
+    assert rows(notices.unannounced_delays(updates, listed)) == [
+        ("01", TODAY, 1, 1, 301, minute(10))
+    ]
     assert sorted(rows(notices.stop_alert_exposure(updates, listed))) == [
         ("01", 2, 600, 2, 1),
         ("x", 1, 300, 0, 0),
@@ -100,7 +100,7 @@ def test_the_last_report_wins_even_with_nulls_and_ties_go_to_the_greatest(spark)
 
 def test_a_trip_becomes_late_by_passing_sixty_seconds(spark):
     pairs = [(60, 61), (59, 60), (61, 71), (None, 500)]
-    updates = [call for n, pair in enumerate(pairs) for call in run(str(n), "AB", arrival_delay=pair)]
+    updates = sum((run(str(n), "AB", arrival_delay=pair) for n, pair in enumerate(pairs)), [])
     updates += delayed(0, trip_id="0", stop_sequence=0)
     assert rows(running.segment_delay_gain(trips(spark, updates))) == [("A", "B", 3, 4.0, 10, 1)]
 
@@ -115,8 +115,10 @@ def test_a_carryover_needs_ten_plausible_pairs_that_differ(spark):
 
 def test_headways_take_the_lower_median_and_bunch_below_two_minutes(spark):
     times = [NOW, NOW, minute(2, -1), minute(4, -1), minute(14)]
-    updates = [call for n, time in enumerate(times) for call in run(str(n), "A", arrival_time=[time])]
-    assert rows(running.stop_headways(trips(spark, updates * 2))) == [("01", "A", 1, 4, 119, 600, 2)]
+    updates = sum((run(str(n), "A", arrival_time=[time]) for n, time in enumerate(times)), [])
+    assert rows(running.stop_headways(trips(spark, updates * 2))) == [
+        ("01", "A", 1, 4, 119, 600, 2)
+    ]
 
 
 def test_a_dwell_lasts_from_nothing_to_an_hour(spark):
@@ -124,7 +126,9 @@ def test_a_dwell_lasts_from_nothing_to_an_hour(spark):
     standing = {"arrival_time": NOW, "arrival_delay": 5, "departure_delay": 8}
     updates = [trip(departure_time=time, **standing) for time in leaving]
     updates.append(trip(departure_time=NOW, schedule_relationship=1, **standing))
-    assert rows(running.stop_dwell_and_skips(trips(spark, updates))) == [("S", 5, 1, 2, 1800.0, 3.0)]
+    assert rows(running.stop_dwell_and_skips(trips(spark, updates))) == [
+        ("S", 5, 1, 2, 1800.0, 3.0)
+    ]
 
 
 def test_predictions_are_grouped_by_whole_five_minutes_up_to_an_hour(spark):
@@ -229,7 +233,7 @@ def test_percentiles_are_values_that_occur(spark):
 def test_an_anomaly_exceeds_a_minute_and_three_spreads_over_five_days(spark):
     def route(name, baseline, today, first_day=-28):
         days = [*zip(range(first_day, 0), baseline), (0, today)]
-        return [r for d, m in days for r in delayed(*[m] * 10, route_id=name, ingestion_ts=at(days=d))]
+        return [trip(route_id=name, ingestion_ts=at(days=d), arrival_delay=m) for d, m in days] * 10
 
     calm, varied = [0] * 5, [-30, -30, 0, 30, 30]
     updates = route("a", calm, 60) + route("b", calm, 61) + route("c", varied, 90)
@@ -269,12 +273,14 @@ def test_feed_quality_tells_repeats_from_conflicts(spark):
     updates += delayed(1, 2, stop_sequence=3, trip_id=None)
     updates.append(trip(arrival_time=minute(-60), departure_time=minute(-60)))
     updates.append(trip(arrival_time=minute(-60, -1), departure_time=minute(-60, -2)))
-    assert rows(quality.daily_feed_quality(trips(spark, updates))) == [(TODAY, 9, 7, 2, 2, 2, 1, 1, 1)]
+    assert rows(quality.daily_feed_quality(trips(spark, updates))) == [
+        (TODAY, 9, 7, 2, 2, 2, 1, 1, 1)
+    ]
 
 
 def test_each_lookback_of_the_sweep_includes_its_cutoff(spark):
-    times = {"a": at(days=3), "b": at(days=-1), "c": at(days=-1, microseconds=-1), "d": at(days=-30)}
-    updates = [trip(trip_id=name, ingestion_ts=time) for name, time in times.items()]
+    times = [at(days=3), at(days=-1), at(days=-1, microseconds=-1), at(days=-30)]
+    updates = [trip(trip_id=name, ingestion_ts=time) for name, time in zip("abcd", times)]
     updates += [trip(trip_id="a", ingestion_ts=at(days=-2)), trip(ingestion_ts=at(days=-31))]
     sweep = drilldown.lookback_sweep(trips(spark, updates), NOW)
     expected = [(1, 2, 2), *((days, 4, 3) for days in range(2, 30)), (30, 5, 4)]
@@ -326,8 +332,8 @@ def test_equal_shares_have_equal_ranks_under_either_rule(spark):
 
 def test_plain_counts_keep_repeats_and_hours_differ_by_their_clock(spark):
     updates = delayed(30, 30, arrival_time=minute(60)) + delayed(None, arrival_time=minute(60, -1))
-    updates += [trip(route_id=r, trip_id=r, ingestion_ts=minute(0, -1)) for r in ("01", "01 ", None)]
-    updates = trips(spark, updates)
+    early = [trip(route_id=r, trip_id=r, ingestion_ts=minute(0, -1)) for r in ("01", "01 ", None)]
+    updates = trips(spark, updates + early)
     assert rows(history.record_count(updates)) == [(6,)]
     assert rows(history.load_validation(updates)) == [(6, minute(0, -1), NOW)]
     assert rows(history.hourly_ingestion(updates)) == [(7, 3), (8, 3)]
@@ -347,7 +353,7 @@ def test_a_snapshot_sees_the_alerts_at_or_before_its_time(spark):
 
 
 def test_raw_delays_near_a_tie_are_rounded_from_all_their_digits(spark):
-    delays = [("a", 10.125), ("b", 10.1250000001), ("c", 10.13), ("d", 2.9999999999), ("e", math.nan)]
+    delays = list(zip("abcde", [10.125, 10.1250000001, 10.13, 2.9999999999, math.nan]))
     raw = spark.createDataFrame(delays, "route_id string, arrival_delay double")
     worst = rows(snapshot.snapshot_worst_routes(raw, k=3), "route_id", "avg_delay_sec")
     assert worst == [("b", 10.13), ("c", 10.13), ("a", 10.12)]
@@ -357,7 +363,8 @@ def test_raw_delays_near_a_tie_are_rounded_from_all_their_digits(spark):
 def test_three_copies_against_one_leave_two(spark):
     same, new = trip(ingestion_ts=minute(1)), trip(ingestion_ts=minute(2))
     delivered, stored = [trip()] * 3 + [same, new], [trip(), trip(stop_id="S "), same]
-    assert sorted(rows(raw_files.reconcile_snapshots(trips(spark, delivered), trips(spark, stored)))) == [
+    compared = raw_files.reconcile_snapshots(trips(spark, delivered), trips(spark, stored))
+    assert sorted(rows(compared)) == [
         (NOW, 3, 2, 2, 1, "differs"),
         (minute(1), 1, 1, 0, 0, "equal"),
         (minute(2), 1, 0, 1, 0, "missing"),
@@ -374,7 +381,10 @@ def test_checks_on_a_faulty_file_and_on_one_without_times(spark, raw_dir):
     def found(report):
         return sorted(row[1:] for row in rows(report(source)))
 
-    assert found(raw_files.validate_snapshots) == [(faulty, 1, 2, 2, False), (timeless, 0, 0, 0, True)]
+    assert found(raw_files.validate_snapshots) == [
+        (faulty, 1, 2, 2, False),
+        (timeless, 0, 0, 0, True),
+    ]
     assert found(raw_files.refusals) == [
         (faulty, None, "null_time,out_of_range", "arrival_delay"),
         (faulty, None, "out_of_range", "arrival_delay"),

@@ -22,7 +22,18 @@ from railpulse.streaming.overview import LiveOverview
 from railpulse.streaming.repeats import LiveDistinctUpdates
 from railpulse.streaming.runner import follow
 from railpulse.streaming.sliding_overview import LiveSlidingOverview
-from tests.building import NOW, alert, at, bag, rows, stored_values, table_of, trip, trips, write_raw
+from tests.building import (
+    NOW,
+    alert,
+    at,
+    bag,
+    rows,
+    stored_values,
+    table_of,
+    trip,
+    trips,
+    write_raw,
+)
 from tests.stopping import stopped_at
 
 

@@ -1,11 +1,13 @@
 """Compaction and the daily upkeep, and the live tables that have to live through them."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from railpulse.feeds import TRIP_UPDATES
+from railpulse.cli import LIVE_TABLES
+from railpulse.feeds import FEEDS, SERVICE_ALERTS, TRIP_UPDATES
 from railpulse.jobs import maintenance
 from railpulse.jobs.compaction import compact_days
 from railpulse.jobs.publish import published
@@ -17,7 +19,19 @@ from railpulse.sources.data_folder import open_raw
 from railpulse.streaming.boards import LiveTripBoard
 from railpulse.streaming.following import WarehouseFollower
 from railpulse.streaming.runner import follow
-from tests.building import NOW, at, bag, data_files, rows, stored_values, trip, trips, write_raw
+from tests.building import (
+    NOW,
+    alert,
+    alerts,
+    at,
+    bag,
+    data_files,
+    rows,
+    stored_values,
+    trip,
+    trips,
+    write_raw,
+)
 from tests.stopping import stopped_at
 
 YESTERDAY = at(days=-1)
@@ -28,7 +42,7 @@ def append(spark, warehouse, updates, files=1):
 
 
 def files_per_day(report):
-    return [day[1:] for day in sorted(rows(report, "ingestion_date", "files_before", "files_after"))]
+    return rows(report.orderBy("ingestion_date"), "files_before", "files_after")
 
 
 def test_closed_days_are_compacted_once_and_again_after_a_backfill(spark, warehouse):
@@ -87,13 +101,30 @@ def test_a_live_table_lives_through_every_kind_of_change(spark, warehouse, folde
     assert reports_and_builds() == (1, 4)
 
 
+@pytest.mark.parametrize("name", [name for name in LIVE_TABLES if name != "trip-board"])
+def test_retention_changes_no_live_table(spark, warehouse, folder, name):
+    times = [at(days=-90, minutes=minutes) for minutes in (-1, 1)]
+    append(spark, warehouse, [trip(ingestion_ts=time, arrival_delay=400) for time in times])
+    notice = alert(ingestion_ts=times[0], affected_routes="01")
+    warehouse.table(SERVICE_ALERTS).append(alerts(spark, [notice]))
+    settings = {"as_of": times[0]} if name == "overview" else {}
+    feeds = FEEDS if name == "alert-matches" else [TRIP_UPDATES]
+    follower = WarehouseFollower(warehouse, folder, partial(LIVE_TABLES[name], **settings), feeds)
+
+    before = bag(follower.catch_up())
+    maintenance.apply_retention(warehouse, NOW)
+    assert before and bag(follower.catch_up()) == before
+
+
 def test_a_plain_file_stream_refuses_a_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="WarehouseFollower"):
         follow(spark, warehouse.root, TRIP_UPDATES)
 
 
 @pytest.mark.parametrize(
-    "step", [(maintenance, "expire"), (DailySummary, "_recompute", 1, True)], ids=["merged", "summed"]
+    "step",
+    [(maintenance, "expire"), (DailySummary, "_recompute", 1, True)],
+    ids=["merged", "summed"],
 )
 def test_daily_upkeep_finishes_after_a_stop_and_then_rests(spark, warehouse, raw_dir, folder, step):
     def run():
