@@ -2,7 +2,7 @@
 
 The symbols of many words lie in one flat array. In each pass every word merges all occurrences of
 its lowest-ranked pair, and ranks are found by binary search over the sorted pair keys. Only the
-normalizer and the word splitter are the tokenizer file's own, so that Unicode is read as it is there.
+normalizer and the word splitter are the tokenizer file's own, so that Unicode is read alike.
 """
 
 from __future__ import annotations
@@ -198,7 +198,7 @@ def encode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
 
 
 def decode(rows: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add or replace `decoded`, the text of `ids`. Null and unknown ids, and a null list, give ""."""
+    """Add or replace `decoded`, the text of `ids`. Nulls and unknown ids give no text."""
     shared = Shared(rows.sparkSession, codec)
 
     @F.arrow_udf("string")

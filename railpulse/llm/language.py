@@ -25,6 +25,8 @@ MAX_LANGUAGES = 256
 
 # Small runs stay in the processor's cache, and a row number and a bucket fit in 32 bits.
 _RUN_BYTES, _RUN_ROWS = 1 << 17, 1 << 12
+# The n-grams of a very long text are hashed and counted this many places at a time.
+_SLAB = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -40,12 +42,23 @@ def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first_cells = np.arange(len(texts) + 1, dtype=np.uint32) << BUCKET_BITS
     rows = np.repeat(first_cells[:-1], [len(text) + margin for text in lowered])
 
+    slabs = [
+        _count_cells(characters[start : start + _SLAB + margin], rows[start : start + _SLAB])
+        for start in range(0, len(rows), _SLAB)
+    ]
+    cells, counts = map(np.concatenate, zip(*slabs))
+    if len(slabs) > 1:
+        cells, merged = np.unique(cells, return_inverse=True)
+        counts = np.bincount(merged, counts).astype(np.int64)
+    return np.searchsorted(cells, first_cells), (cells % BUCKETS).astype(np.intp), counts
+
+
+def _count_cells(characters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cells, hashes = np.empty((LONGEST_GRAM, len(rows)), np.uint32), np.ones_like(rows)
     for shift in range(LONGEST_GRAM):
         hashes = (hashes ^ hashes >> 15 ^ characters[shift : shift + len(rows)]) * _MULTIPLIER
         cells[shift] = rows | hashes >> (32 - BUCKET_BITS)
-    cells, counts = np.unique(cells, return_counts=True)
-    return np.searchsorted(cells, first_cells), (cells % BUCKETS).astype(np.intp), counts
+    return np.unique(cells, return_counts=True)
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,8 @@ class Network:
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         inputs = (features - self.centre) / self.spread
-        return np.maximum(inputs @ self.hidden + self.hidden_bias, 0) @ self.output + self.output_bias
+        units = np.maximum(inputs @ self.hidden + self.hidden_bias, 0)
+        return units @ self.output + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.logits(features) / self.temperature)

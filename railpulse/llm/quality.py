@@ -74,7 +74,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that `score_quality` predicts to be good, with their own columns only."""
     return docs.where(_score(docs, model) >= threshold)
 

@@ -58,7 +58,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token shards, and read back each document's place, length and checksum."""
+    """Write token shards, and read back each document's place, length and checksum."""
     docs = read_table(spark, data_dir, "documents")
     stored = write_token_shards(docs, scratch_folder(spark, "tokens").uri).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -43,10 +43,11 @@ def shingle_sets(texts: pa.Array, width: int, share: float = 1.0) -> pa.StructAr
     sets = [_distinct(hashes[start:end]) for start, end in zip(starts, ends)]
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
     listed = [one[: one.searchsorted(highest, "right")] for one in sets]
+    shingles = np.concatenate(listed).view(np.int64)
     columns = {
         "size": pa.array(map(len, sets), pa.int64()),
         "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-        "shingles": as_lists(np.concatenate(listed).view(np.int64), offsets_of([*map(len, listed)])),
+        "shingles": as_lists(shingles, offsets_of([*map(len, listed)])),
     }
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 

@@ -137,7 +137,7 @@ class TokenShards:
         self._shards = located.withColumn("start", F.col("before") + F.col("offset"))
 
     def documents(self) -> DataFrame:
-        """Per document: `doc_id`, `start`, `n_tokens`, and `ids` as little-endian 32-bit integers."""
+        """Per document: `doc_id`, `start`, `n_tokens`, and `ids` as little-endian uint32."""
 
         def unpack(matrix: WaveletMatrix, start: int, shard: pa.StructScalar) -> dict:
             lengths = shard["lengths"].values.to_numpy()

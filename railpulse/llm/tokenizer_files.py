@@ -32,8 +32,9 @@ def encodes_words_alone(settings: dict) -> bool:
     """Whether a text's ids are known to be those of its words, each encoded by itself."""
     normalizers = (settings["normalizer"] or {}).get("normalizers")
     splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
         normalizers == _WORD_NORMALIZERS
         and splitters[:1] == [_WORD_SPLIT]
-        and all([token["content"]] == token["content"].split() for token in settings["added_tokens"])
+        and all(token.split() == [token] for token in added)
     )

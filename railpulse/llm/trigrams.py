@@ -154,7 +154,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
 
 
 def candidate_blocks(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Per `block` with any candidate, `candidates`: for each query, the bit set that satisfies it."""
+    """Per `block` with any candidate, `candidates`: per query, the bit set that satisfies it."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "docs"))).alias("postings")
     blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block").agg(postings)

@@ -102,9 +102,10 @@ class Shard:
             "terms": self.terms,
             "holders": self.holders,
         }
-        packed = {"postings": [self.postings.tobytes()], "frequencies": [self.frequencies.tobytes()]}
         columns = {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
-        return pa.record_batch(columns | packed)
+        columns["postings"] = [self.postings.tobytes()]
+        columns["frequencies"] = [self.frequencies.tobytes()]
+        return pa.record_batch(columns)
 
 
 class QueryBlock:
@@ -118,7 +119,9 @@ class QueryBlock:
         self.counts = queries.frequencies[by_query]
         self.offsets = offsets_of(np.bincount(queries.postings, minlength=len(self.ids)))
 
-    def impacts(self, terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def impacts(
+        self, terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """What postings add to a score, in score units."""
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
         impacts = self.idf[terms] * frequencies * (self.k1 + 1) / (frequencies + damping)
@@ -138,9 +141,10 @@ class Searcher:
         lists = pc.index_in(queries.vocabulary, shard.terms).fill_null(-1).to_numpy()
         self._sizes = np.append(shard.holders, 0)[lists]
         self._starts = offsets_of(self._sizes)
-        entries, terms = _ranges(offsets_of(shard.holders)[lists], self._sizes), owners(self._starts)
+        entries = _ranges(offsets_of(shard.holders)[lists], self._sizes)
         self._docs = shard.postings[entries].astype(np.intp)
-        self._impacts = queries.impacts(terms, shard.frequencies[entries], shard.lengths[self._docs])
+        terms, lengths = owners(self._starts), shard.lengths[self._docs]
+        self._impacts = queries.impacts(terms, shard.frequencies[entries], lengths)
 
         longest = np.argsort(-self._sizes)[: _MATRIX_CELLS // self._width]
         long_terms = longest[self._sizes[longest] >= _LONG_LIST * self._n_blocks]
@@ -180,7 +184,9 @@ class Searcher:
             scores[row] = np.bincount(self._docs[entries], gains, self._width)
         return scores, weights
 
-    def _sweep(self, scores: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int) -> None:
+    def _sweep(
+        self, scores: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int
+    ) -> None:
         """Complete the scores of all blocks with a pivot, and raise the thresholds, in place."""
         bounds = scores.max(axis=2) + weights @ self._block_maxima.T
         best = np.zeros((len(scores), min(k, self._width + 1)))

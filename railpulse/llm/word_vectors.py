@@ -55,7 +55,7 @@ class WordVectors:
 
     @classmethod
     def learn(cls, docs: DataFrame) -> WordVectors:
-        """Sum the contexts in all texts. The sums are integers, so partitioning cannot alter them."""
+        """Sum the contexts in all texts. Being integers, the sums are the same in any order."""
         columns = ", ".join(f"{name} long" for name in ("bucket", *_AXES))
         partial = docs.select(whole_text().alias("text")).mapInArrow(_context_sums, columns)
         totals = partial.groupBy("bucket").agg(*(F.sum(x).alias(x) for x in _AXES)).toArrow()

@@ -88,7 +88,8 @@ def bag(frame: DataFrame, *columns: str) -> Counter[tuple]:
 
 
 def runs_python(frame: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", frame._jdf.queryExecution().executedPlan().toString()))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("EvalPython|InArrow|InPandas", plan))
 
 
 def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from railpulse.llm import quality, queries
+from railpulse.llm import language, quality, queries
 from railpulse.llm.language import gram_counts, identify_languages, train_language_model
 from railpulse.llm.network import best_temperature, fit_network, sigmoid
 from railpulse.llm.quality import drop_low_quality, score_quality, train_quality_model
@@ -33,11 +33,12 @@ def test_held_out_languages_are_right_whatever_they_claim_to_be(spark, samples,
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
-def test_a_text_s_grams_do_not_depend_on_its_neighbours():
+def test_a_text_s_grams_do_not_depend_on_its_neighbours_or_on_slabs(monkeypatch):
     _, buckets, counts = gram_counts(pa.array(["Abab"]))
+    monkeypatch.setattr(language, "_SLAB", 3)
     offsets, among_others, their_counts = gram_counts(pa.array(["x😀", "abab", "", "yz"]))
     own = slice(offsets[1], offsets[2])
-    assert (among_others[own].tolist(), their_counts[own].tolist()) == (buckets.tolist(), counts.tolist())
+    assert dict(zip(among_others[own], their_counts[own])) == dict(zip(buckets, counts))
     grams = Counter("  abab  "[at : at + n] for n in (1, 2, 3) for at in range(6))
     assert sorted(counts) == sorted(grams.values())
 
@@ -102,10 +103,16 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_quality_of_odd_rows_from_a_bounded_number_of_odd_labels(spark, monkeypatch):
     fitted_on, chance = [], random.Random(9)
-    monkeypatch.setattr(quality, "fit_network", lambda x, y: fitted_on.append(y) or fit_network(x, y))
+
+    def recording_fit(features, labels):
+        fitted_on.append(labels)
+        return fit_network(features, labels)
+
+    monkeypatch.setattr(quality, "fit_network", recording_fit)
     # Every second text is junk that is made up for the test.
-    lessons = [(n, prose(chance, 40).replace(" ", " " if n % 2 else "$$ ")) for n in range(100, 300)]
-    marks = [(n, n % 2) for n, _ in lessons] + [(None, 1), (0, None), (1, 7), (20, 0), (20, 1), (9999, 0)]
+    lessons = [(n, prose(chance, 40).replace(" ", ["$$ ", " "][n % 2])) for n in range(100, 300)]
+    marks = [(n, n % 2) for n, _ in lessons]
+    marks += [(None, 1), (0, None), (1, 7), (20, 0), (20, 1), (9999, 0)]
     docs = documents(spark, odd_rows() + lessons + lessons[:20])
     model = train_quality_model(docs, spark.createDataFrame(marks, "doc_id long, quality int"), 120)
     assert len(fitted_on[0]) == 120 and set(fitted_on[0]) <= {0, 0.5, 1}
@@ -123,5 +130,6 @@ def test_quality_of_odd_rows_from_a_bounded_number_of_odd_labels(spark, monkeypa
 def test_labels_that_do_not_vary_give_every_text_their_smoothed_mean(spark, rows, score):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     model = train_quality_model(documents(spark, rows), labels)
-    assert score_quality(documents(spark, [(5, "text")]), model).first().score == pytest.approx(score)
+    scored = score_quality(documents(spark, [(5, "text")]), model)
+    assert scored.first().score == pytest.approx(score)
     assert score_quality(documents(spark, []), model).collect() == []

@@ -15,7 +15,9 @@ def by_comparing_texts(rows: list[tuple]) -> Counter[tuple]:
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0))):
         groups[text or ""].append(doc_id)
     return Counter(
-        (doc_id, ids[0], len(ids), at == 0) for ids in groups.values() for at, doc_id in enumerate(ids)
+        (doc_id, ids[0], len(ids), at == 0)
+        for ids in groups.values()
+        for at, doc_id in enumerate(ids)
     )
 
 

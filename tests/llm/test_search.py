@@ -68,7 +68,7 @@ def test_sample_search_is_exact(spark, samples):
 
 
 def test_blocks_that_cannot_reach_the_threshold_are_skipped():
-    texts = pa.array(["common common rare" if n % 1000 == 0 else "common common" for n in range(6400)])
+    texts = pa.array(["common common" + " rare" * (n % 1000 == 0) for n in range(6400)])
     shard = Shard.build(pa.array(range(6400)), texts)
     asked = Shard.build(pa.array([1]), pa.array(["common rare"]))
     searcher = Searcher(shard, QueryBlock(asked, np.array([0.1, 5.0]), 2.0, 1.2, 0.75))
@@ -79,8 +79,8 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
 
 @pytest.mark.parametrize(
     "rows, asked",
-    [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], []), ([(1, "a"), (2, "")], [(1, "!")])],
+    [([], ["a"]), ([None], ["a"]), (["a"], []), (["a", ""], ["!"])],
 )
 def test_nothing_to_find_or_to_ask_gives_no_rows(spark, tmp_path, rows, asked):
-    index = build_search_index(documents(spark, rows), str(tmp_path))
-    assert index.search(documents(spark, asked)).collect() == []
+    index = build_search_index(documents(spark, enumerate(rows)), str(tmp_path))
+    assert index.search(documents(spark, enumerate(asked))).collect() == []

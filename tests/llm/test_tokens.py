@@ -48,7 +48,8 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(encoders, texts):
     expected = [ids_of(library, text) for text in texts]
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == by_word.encode(pa.array(texts)).to_pylist() == expected
-    assert codec.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    decoded = library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == decoded
 
 
 def test_overlapping_pairs_merge_from_the_left_and_never_across_words():
@@ -91,7 +92,7 @@ def test_wavelet_matrix_answers_like_the_plain_array(length, symbols, seed):
         assert matrix.count(token) == np.count_nonzero(tokens == token)
 
 
-def test_shards_hold_all_documents_in_order_and_answer_lookups(spark, library, tmp_path, many_tasks):
+def test_shards_keep_the_order_and_answer_lookups(spark, library, tmp_path, many_tasks):
     rows = odd_rows()
     write_token_shards(documents(spark, rows), str(tmp_path), shard_text_bytes=400)
     shards = TokenShards(spark, str(tmp_path))
@@ -108,8 +109,8 @@ def test_shards_hold_all_documents_in_order_and_answer_lookups(spark, library, t
 
     stream = [(doc_id, token) for doc_id, own in zip(ids, tokens) for token in own]
     counts = Counter(token for _, token in stream)
-    common = counts.most_common(1)[0][0]
-    assert dict(shards.count([2, common, 49_000]).collect()) == {n: counts[n] for n in (2, common, 49_000)}
+    asked = [2, counts.most_common(1)[0][0], 49_000]
+    assert dict(shards.count(asked).collect()) == {token: counts[token] for token in asked}
     assert dict(shards.tokens_between(5, 400).collect()) == {n: stream[n][1] for n in range(5, 400)}
     assert dict(shards.occurrences(2).collect()) == {
         position: doc_id for position, (doc_id, token) in enumerate(stream) if token == 2

@@ -9,6 +9,7 @@ from railpulse.llm import queries
 from railpulse.llm.url_filter import SiteRule, Vocabulary, judge_urls
 from tests.llm.corpora import bag, stored_rows
 
+LONG_PATH = "/" + "a" * 100_000
 # All addresses are made up for the test: URL, host, path, rule and verdict.
 CASES = [
     ("http://A.Example.COM/de/X?q=/en/#f", "a.example.com", "/de/X", "com/", "allow"),
@@ -21,7 +22,7 @@ CASES = [
     ("x://net/fr/\n://b", "net", "/fr/\n://b", "net/fr/", "block"),
     ("http://example.net/es", "example.net", "/es", None, "allow"),
     ("http://É.example.net:80/es/", "É.example.net:80", "/es/", None, "allow"),
-    ("http://example.org/" + "a" * 100_000 + "?xxx", "example.org", "/" + "a" * 100_000, None, "block"),
+    (f"http://example.org{LONG_PATH}?xxx", "example.org", LONG_PATH, None, "block"),
     ("example.com/free-bets", "", "", None, "block"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -58,7 +59,8 @@ def test_a_block_wins_over_an_allow_of_the_same_length(spark):
 )
 def test_terms_count_only_between_boundaries(url, strict_hits, soft_hits, rejected):
     hits = Vocabulary().weigh(pa.array([url]))[0].as_py()
-    assert (hits["strict_hits"], hits["soft_hits"], hits["rejected"]) == (strict_hits, soft_hits, rejected)
+    assert (hits["strict_hits"], hits["soft_hits"]) == (strict_hits, soft_hits)
+    assert hits["rejected"] == rejected
 
 
 def test_every_sample_page_is_judged(spark, samples):
