@@ -36,7 +36,8 @@ def train_quality_model(
 
     The network is fitted in one process, on at most `max_examples` labelled rows chosen by a hash
     of their id. Labels with a null id, or a quality other than 0 or 1, are ignored, and several
-    labels of one id are averaged. Without any label, every text scores one half.
+    labels of one id are averaged. Repeated rows are one example. Without any label, every text
+    scores one half.
     """
     with scratch_scope(), freeing_shuffles(docs.sparkSession):
         vectors = WordVectors.learn(docs)
@@ -56,12 +57,19 @@ def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, limit: i
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = map_texts(docs.sparkSession, F.col("text"), pool, "array<float>")
     examples = texts.select(row_key().alias("key"), "label", features.alias("features"))
-    return _first_by(examples, F.col("key"), limit).toArrow().sort_by("lot")
+    return _first_by(examples.dropDuplicates(["key"]), F.col("key"), limit).toArrow().sort_by("lot")
 
 
 def _first_by(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
-    """Stored, because collecting a sorted limit would fetch that many rows from every task."""
-    return materialize(rows.withColumn("lot", lot).orderBy("lot").limit(limit), "examples")
+    """The rows with the least 64-bit hash `lot`.
+
+    A sorted limit alone would send that many rows from every task to one, so rows far above the
+    hash that the last one is expected to have are left out first.
+    """
+    rows = materialize(rows.withColumn("lot", lot), "lots")
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    likely = rows.where(F.col("lot") / 2.0**64 + 0.5 <= share)
+    return materialize(likely.orderBy("lot").limit(limit), "examples")
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

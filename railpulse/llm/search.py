@@ -58,8 +58,9 @@ class SearchIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._shards = spark, read_parquet(spark, SHARD_COLUMNS, [folder])
-        lengths = self._shards.select(F.explode("lengths").alias("length"))
-        self.n_documents, self.n_terms = lengths.agg(F.count("*"), F.sum("length")).first()
+        lengths = self._shards.select(F.posexplode("lengths").alias("number", "length"))
+        totals = lengths.agg(F.count_if(F.col("number") == 0), F.count("*"), F.sum("length"))
+        self.n_shards, self.n_documents, self.n_terms = totals.first()
 
     def search(
         self,
@@ -116,7 +117,7 @@ class SearchIndex:
     def _top_k(self, queries: Shared[QueryBlock], k: int) -> DataFrame:
         """Merge the shards' hits in two steps, so that no group holds those of all shards."""
         hits = self._shards.mapInArrow(partial(_search_shards, shared=queries, k=k), _HIT_COLUMNS)
-        fan_in = math.isqrt(len(self._shards.inputFiles())) + 1
+        fan_in = math.isqrt(self.n_shards) + 1
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
         grouped = hits.withColumn("group", F.pmod(F.xxhash64("hits"), F.lit(fan_in)))
         merged = grouped.groupBy("number", "query_id", "group").agg(best)
