@@ -7,6 +7,7 @@ empty, a null id or source is a value like any other, and no documents give no d
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from railpulse.llm.exact_dedup import drop_copies
 from railpulse.llm.jaccard import drop_near_copies
 from railpulse.llm.mixing import resample_sources
 from railpulse.llm.quality import drop_low_quality, train_quality_model
+from railpulse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 @stores_result
 def _stage_result(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
