@@ -74,9 +74,9 @@ def incremental_load(
             raise RuntimeError(f"{feed.name} was replaced by a refresh; start the stream again")
         record = warehouse.loads(feed) / f"stream-{table.folder.name}-{batch_id:09d}"
         table.recover()
-        if not table.has_applied(record.name):
-            source = unloaded(files.where(~is_part()), loaded)
-            screen(source, feed, record, load_ts, strict).append_to(table)
+        whole_files = files.where(~is_part())
+        if not table.has_applied(record.name) and not whole_files.isEmpty():
+            screen(unloaded(whole_files, loaded), feed, record, load_ts, strict).append_to(table)
         warehouse.register(feed)
         for (name,) in files.where(is_part()).select("file_name").distinct().collect():
             datasets.expect(name)
