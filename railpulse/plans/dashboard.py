@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railpulse.functions.times import days_before
 from railpulse.jobs import publish
-from railpulse.operators.filters import lookback
+from railpulse.operators.filters import MAX_LOOKBACK_DAYS, lookback
 from railpulse.plans.settings import DEFAULTS, Settings
 from railpulse.reports import dashboard, drilldown
 from railpulse.sources.data_folder import read_trips
@@ -77,7 +78,8 @@ def dashboard_refresh(
 
 def lookback_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures for every lookback from 1 to 30 days."""
-    return drilldown.lookback_sweep(read_trips(spark, data_dir), settings.as_of)
+    first_day = days_before(settings.as_of, MAX_LOOKBACK_DAYS).date()
+    return drilldown.lookback_sweep(read_trips(spark, data_dir, first_day), settings.as_of)
 
 
 def all_routes_stop_detail(

@@ -15,6 +15,7 @@ from railpulse.reports.trends import daily_tallies
 from railpulse.sources import keyed_table
 from railpulse.sources.daily_table import DailyTable
 from railpulse.sources.keyed_table import KeyedTable
+from railpulse.sources.warehouse import Warehouse
 from tests.building import (
     NOW,
     alert,
@@ -96,6 +97,14 @@ def test_retention_also_covers_former_tables_and_abandoned_changes(spark, wareho
     assert stored_values(warehouse.root, "ingestion_ts") == {NOW}
 
 
+def test_retention_under_an_odd_path_spares_a_neighbour_with_a_similar_name(spark, tmp_path):
+    odd, neighbour = (Warehouse(spark, tmp_path / name) for name in ("a%20b [1]'é", "a b [1]'é"))
+    for warehouse in (neighbour, odd):
+        store(spark, warehouse, [trip(ingestion_ts=at(days=-95)), trip()])
+    maintenance.apply_retention(odd, NOW)
+    assert [warehouse.read(TRIP_UPDATES).count() for warehouse in (odd, neighbour)] == [1, 2]
+
+
 def test_retention_refuses_to_keep_nothing(warehouse):
     with pytest.raises(ValueError, match="at least one day"):
         maintenance.apply_retention(warehouse, NOW, days=-90)

@@ -38,6 +38,7 @@ def test_a_lookback_prunes_the_stored_days(spark, warehouse, explain):
     store_histories(warehouse, {TRIP_UPDATES: updates})
     plan = explain(lookback(warehouse.read(TRIP_UPDATES), NOW))
     assert re.search(r"PartitionFilters: .*ingestion_date#\d+ >= 2026-04-08", plan)
+    assert len(dashboard.route_on_time(spark, warehouse.root.uri).inputFiles()) == 1
 
 
 def test_the_search_for_refused_rows_is_pushed_down(spark, raw_dir, explain):
