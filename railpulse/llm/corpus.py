@@ -68,19 +68,27 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join rows to the one row of their group, cutting large groups into parts by a salt.
+    """Join rows to the one row of their group, without bringing a large group into one task."""
+    salted, repeated = salt_groups(rows, groups, key, spread_by)
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def salt_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, min_part: int = MIN_PART_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the rows of large groups into parts by a `_salt`, and repeat each group for its parts.
 
     `groups` is a stored frame with the `key` and a `group_size`. A group is large if it holds more
     than a fixed share of the rows, which bounds the list of large groups that is broadcast.
     """
     total = groups.agg(F.sum("group_size")).first()[0] or 0
-    part_rows = max(MIN_PART_ROWS, total // MAX_CUT_GROUPS + 1)
+    part_rows = max(min_part, total // MAX_CUT_GROUPS + 1)
     parts = F.ceil(F.col("group_size") / part_rows)
     large = groups.where(F.col("group_size") > part_rows).select(key, parts.alias("_parts"))
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
     salted = rows.join(F.broadcast(large), key, "left").withColumn("_salt", salt)
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [key, "_salt"]).drop("_parts", "_salt")
+    return salted.drop("_parts"), repeated
 
 
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -90,10 +98,10 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     are few enough to broadcast, no text is shuffled.
     """
     ids, keys, spared = (unused_name(docs, name) for name in ("loser", "loser_key", "spared"))
-    verdicts = marks.groupBy(F.col("doc_id").alias(ids), F.col("row_key").alias(keys)).agg(
+    outcomes = marks.groupBy(F.col("doc_id").alias(ids), F.col("row_key").alias(keys)).agg(
         F.bool_or("kept").alias(spared), F.bool_and("kept").alias("untouched")
     )
-    losers = materialize(verdicts.where("NOT untouched").drop("untouched"), "losers")
+    losers = materialize(outcomes.where("NOT untouched").drop("untouched"), "losers")
     n_losers, n_spared = losers.agg(F.count("*"), F.count_if(spared)).first()
     same = F.col("doc_id").eqNullSafe(F.col(ids)) & (row_key() == F.col(keys))
     kept = docs.join(lookup_side(losers, n_losers), same, "left_anti")

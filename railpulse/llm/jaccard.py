@@ -4,44 +4,36 @@
 2. A set with too many shingles that no other document has cannot link, and is set aside.
 3. The other sets are ordered rarest shingle first. Two linked sets then share two shingles within
    short prefixes.
-4. Small sets enumerate the pairs of shingles in their prefix and meet on an equal pair. Large sets
-   scan the inverted lists of their prefix. The boundary is the size at which both cost least.
-5. Candidates are verified on their whole sets, and the links are closed into components.
+4. Sets that share a telling prefix shingle form a family. `heavy_light` finds the pairs of families
+   that may hold a link, from subsets of the small sets and inverted lists of the large ones.
+5. `tiles` verifies these on their whole sets, and the links are closed into components.
 
-Pairs of documents never become rows. Sets that share a telling prefix shingle form a family, step 4
-finds pairs of families, and step 5 compares these in tiles of bounded size, each of which reports
-only link counts and a spanning forest. Since every link is counted, the work on a group of near
-copies grows with its links, but it is spread over all tasks. Exact copies cost nothing.
-
-The method is that of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees"
-(SIGMOD 2018), applied to prefixes.
+Pairs of documents never become rows, and exact copies cost nothing. To count every link, a group of
+near copies takes work that grows with its links, spread over all tasks. Components alone need far
+less, because sets that are known to be connected are not compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.llm import tiles
 from railpulse.llm.batches import map_texts
 from railpulse.llm.corpus import join_groups, keep_marked, row_key, stores_result
-from railpulse.llm.shingles import SET_TYPE, leaders, overlaps, shingle_sets
+from railpulse.llm.heavy_light import cheapest_boundary, family_pairs
+from railpulse.llm.shingles import SET_TYPE, shingle_sets
+from railpulse.operators.frames import union_all
 from railpulse.operators.graph import connected_components
 from railpulse.operators.joins import lookup_side
 from railpulse.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# A family is cut into blocks of about this many sets, or shingles, at most.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 1 << 17
-# Larger sets always scan lists, so that one set's pairs stay a small array.
-LARGEST_BOUNDARY = 2048
+# Spanning tiles are tried first if all tiles would take this many times their comparisons.
+SPANNING_GAIN = 16
 
 _RUN_BYTES = 1 << 21
 
@@ -52,7 +44,8 @@ def find_near_copies(
     width: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
     boundary: int | None = None,
-    block_sets: int = BLOCK_SETS,
+    block_sets: int = tiles.BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id`, `n_links`, `kept` and its `row_key`.
 
@@ -62,7 +55,7 @@ def find_near_copies(
     other columns are ignored, and no rows give no rows. Shingles are compared by 64-bit hashes.
 
     Sets below the size `boundary` count as small; by default it is chosen by cost. Neither it nor
-    `block_sets` changes the result.
+    `block_sets` changes the result. Without `count_links`, the column `n_links` is left out.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50, so that linked sets share two shingles")
@@ -75,9 +68,8 @@ def find_near_copies(
     classes = materialize(classes.withColumn("set_id", F.col("first.row")), "classes")
 
     sets = _whole_sets(docs, _linkable(classes, rows, percent), width)
-    ranked = _ranked_sets(sets, percent, block_sets)
-    boundary = cheapest_boundary(ranked) if boundary is None else boundary
-    links = _verified_links(_family_pairs(ranked, boundary, percent), ranked, percent)
+    candidates = _Candidates(_ranked_sets(sets, percent), percent, boundary, block_sets)
+    links = candidates.all_links() if count_links else _connecting_links(candidates)
 
     members = join_groups(worded, _components(classes, links), "digest", spread_by="itself.row")
     wordless = rows.where("size = 0").select(
@@ -87,7 +79,7 @@ def find_near_copies(
         "itself.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("head.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
         (F.col("itself.row") == F.col("head.row")).alias("kept"),
         "itself.row_key",
     )
@@ -97,7 +89,7 @@ def drop_near_copies(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
     """One row of each component of `find_near_copies`, with all its columns."""
-    return keep_marked(docs, find_near_copies(docs, width, percent))
+    return keep_marked(docs, find_near_copies(docs, width, percent, count_links=False))
 
 
 def _least_overlap(percent: int) -> Column:
@@ -125,7 +117,9 @@ def _summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _linkable(classes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The classes that are large enough for a link without their unshared witnesses."""
     witnesses = rows.select("row", F.explode("shingles").alias("shingle"))
-    holders = witnesses.groupBy("shingle").agg(F.count("*").alias("n"), F.max("row").alias("set_id"))
+    holders = witnesses.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.max("row").alias("set_id")
+    )
     unshared = holders.where("n = 1").groupBy("set_id").agg(F.count("*").alias("unshared"))
     enough = F.col("size") - F.zeroifnull("unshared") >= _least_overlap(percent)
     linkable = classes.join(unshared, "set_id", "left").where(enough)
@@ -142,10 +136,12 @@ def _whole_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
 
 
 @stores_result
-def _ranked_sets(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Keep each set's shared `shingles`, rarest first, and add its prefix, `family` and block.
+def _ranked_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Keep each set's shared `shingles`, rarest first, and add its prefix and its `family`.
 
-    Unshared shingles would come first and match nothing, so they only shorten the prefix.
+    Unshared shingles would come first and match nothing, so they only shorten the prefix. A set is
+    `loose` if it has so many that it could not link with its own like. Two loose sets never link,
+    which spares comparing the many documents that are made mostly of one template.
     """
     sets = materialize(sets, "sets")
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
@@ -160,119 +156,78 @@ def _ranked_sets(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     ordered = ordered.withColumn("prefix", F.slice("entries", 1, (spare + 2).cast("int")))
     # Near copies differ in their rarest shingles and in where their prefixes end, but mostly agree
     # on the first shingle that is about as common as the last one.
-    family = F.expr("filter(prefix, e -> 2 * e.holders > element_at(prefix, -1).holders)[0].shingle")
+    telling = F.expr("filter(prefix, e -> 2 * e.holders > element_at(prefix, -1).holders)[0]")
     scanned = F.expr("aggregate(prefix.holders, 0L, (total, holders) -> total + holders)")
-    ranked = ordered.select(
+    loose = 100 * F.size("entries") < percent * (2 * F.col("size") - F.size("entries"))
+    return ordered.select(
         "set_id",
         "copies",
         "size",
         F.col("entries.shingle").alias("shingles"),
         F.size("prefix").alias("prefix_length"),
         scanned.alias("list_entries"),
-        family.alias("family"),
+        loose.alias("loose"),
+        F.shiftrightunsigned(F.xxhash64(telling["shingle"], loose), 1).alias("family"),
     )
-    ranked = materialize(ranked, "ranked")
-    fill = F.greatest(F.count("*") / block_sets, F.sum(F.size("shingles")) / BLOCK_SHINGLES)
-    families = ranked.groupBy("family").agg(
-        F.count("*").alias("group_size"), F.ceil(fill).alias("blocks")
-    )
-    sized = join_groups(ranked, materialize(families, "families"), "family", spread_by="set_id")
-    return sized.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
 
 
-def cheapest_boundary(ranked: DataFrame) -> int:
-    """The set size below which enumerating pairs, and from which scanning lists, costs least.
+class _Candidates:
+    """Sets in blocks, and the pairs of their families. A negative family is already connected."""
 
-    Enumerating costs a key per pair. Scanning costs a key per shingle and the entries of those
-    shingles' lists, which the sets of a family read together.
-    """
-    length = F.col("prefix_length").cast("long")
-    enumerating = length * (length - 1) / 2
-    scanning = length + F.col("list_entries") / F.col("group_size")
-    by_size = ranked.where(F.col("size") < LARGEST_BOUNDARY).groupBy("size")
-    extra_costs = [(-1, 0.0), *sorted(by_size.agg(F.sum(enumerating - scanning)).collect())]
-    totals = accumulate(extra for _, extra in extra_costs)
-    return min(zip(totals, (size + 1 for size, _ in extra_costs)))[1]
-
-
-def _family_pairs(ranked: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """The families `a` <= `b` that meet on a pair of shingles, or in two inverted lists."""
-    pair_keys = """flatten(transform(prefix, (x, at) -> transform(
-        slice(prefix, 1, at), y -> struct(xxhash64(y, x) AS key, 2 AS weight, true AS seeks)
-    )))"""
-    list_keys = "transform(prefix, x -> struct(x AS key, 1 AS weight, large AS seeks))"
-    keys = ranked.select(
-        F.struct("family", "blocks").alias("owner"),
-        F.slice("shingles", 1, F.col("prefix_length")).alias("prefix"),
-        (F.col("size") >= boundary).alias("large"),
-        # A small set stands in the lists only if a large one could link with it.
-        (F.col("size") * 100 >= boundary * percent).alias("listed"),
-    ).selectExpr(
-        "owner.*",
-        f"inline(concat(if(large, array(), {pair_keys}), if(listed, {list_keys}, array())))",
-    )
-    keys = keys.groupBy("key", "weight", "family", "blocks").agg(
-        F.bool_or("seeks").alias("seeks"), F.count("*").alias("holders")
-    )
-    keys = materialize(keys, "keys")
-    # Each key counts once for a pair of families, and for one family if two of its sets hold it.
-    meetings = keys.where("seeks").alias("x").join(keys.alias("y"), ["key", "weight"])
-    meetings = meetings.where(
-        "if(x.family = y.family, x.holders > 1, x.family < y.family OR NOT y.seeks)"
-    )
-    ends = F.struct("x.family", "x.blocks"), F.struct("y.family", "y.blocks")
-    pairs = meetings.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return pairs.agg(F.sum("weight").alias("weight")).where("weight >= 2").drop("weight")
-
-
-def _verified_links(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
-    """Per tile and linked set, a connected `leader` and the number of documents it `links` to."""
-    member = F.struct("set_id", "copies", "size", "shingles")
-    blocks = ranked.groupBy("family", "block").agg(F.collect_list(member).alias("sets"))
-    tiles = pairs.selectExpr(
-        "a.family", "b", "explode(sequence(0, a.blocks - 1)) AS block"
-    ).repartition("family", "block")
-    tiles = tiles.selectExpr(
-        "family",
-        "block",
-        "b.family AS other_family",
-        "explode(sequence(if(family = b.family, block, 0), b.blocks - 1)) AS other_block",
-    )
-    others = blocks.toDF("other_family", "other_block", "other_sets")
-    tiles = tiles.join(blocks, ["family", "block"]).join(others, ["other_family", "other_block"])
-    tiles = tiles.selectExpr(
-        "sets", "other_sets", "family = other_family AND block = other_block AS diagonal"
-    )
-    compare = partial(_compare_tiles, percent=percent)
-    return materialize(tiles.mapInArrow(compare, "set_id long, leader long, links long"), "links")
+    def __init__(self, sets: DataFrame, percent: int, boundary: int | None, block_sets: int):
+        self._sets, self._percent, self._block_sets = sets, percent, block_sets
+        self._blocked = tiles.cut_into_blocks(sets, block_sets)
+        self._boundary = cheapest_boundary(self._blocked) if boundary is None else boundary
+        pairs = family_pairs(self._blocked, self._boundary, percent)
+        self._pairs = pairs.where("a != b OR a.family >= 0")
 
+    def all_links(self) -> DataFrame:
+        return tiles.verify(tiles.all_tiles(self._pairs), self._blocked, self._percent)
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [side for tile in batch.to_struct_array() for side in _compare(tile, percent)]
-        if found:
-            yield pa.record_batch(list(np.hstack(found)), names=["set_id", "leader", "links"])
+    def spanning_links(self) -> DataFrame:
+        return tiles.verify(tiles.spanning_tiles(self._pairs), self._blocked, self._percent)
 
+    def costs(self) -> tuple[float, float]:
+        """About how many pairs of sets are compared in all tiles, and in the spanning ones."""
+        whole = F.col("a.group_size").cast("double") * F.col("b.group_size")
+        sums = self._pairs.agg(F.sum(whole), F.sum(whole / F.col("a.blocks"))).first()
+        return sums[0] or 0, sums[1] or 0
 
-def _compare(tile: pa.StructScalar, percent: int) -> Iterator[np.ndarray]:
-    sides = tile["sets"].values, tile["other_sets"].values
-    ids, copies, sizes = (
-        [side.field(name).to_numpy() for side in sides] for name in ("set_id", "copies", "size")
-    )
-    shared = overlaps(*(side.field("shingles") for side in sides))
-    linked = 100 * shared >= percent * (np.add.outer(*sizes) - shared)
-    linked &= np.not_equal.outer(*ids)
-    reports = list(zip(ids, leaders(linked, *ids), (linked @ copies[1], copies[0] @ linked)))
-    for set_ids, set_leaders, links in reports[:1] if tile["diagonal"].as_py() else reports:
-        yield np.stack([set_ids, set_leaders, links])[:, links > 0]
+    def regrouped(self, links: DataFrame) -> _Candidates:
+        """The candidates that remain when each component of some links is made a family."""
+        components = _linked_sets(links).selectExpr("node AS set_id", "-1 - component AS joint")
+        sets = self._sets.join(components, "set_id", "left")
+        sets = sets.withColumn("family", F.coalesce("joint", "family")).drop("joint")
+        return _Candidates(sets, self._percent, self._boundary, self._block_sets)
+
+
+def _connecting_links(candidates: _Candidates) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    A few tiles connect most of a large group. They are tried for as long as that halves the work,
+    and then every candidate that is still open is verified.
+    """
+    found, (cost, spanning_cost) = [], candidates.costs()
+    while cost > SPANNING_GAIN * spanning_cost:
+        found.append(candidates.spanning_links())
+        remaining, former_cost = candidates.regrouped(union_all(found)), cost
+        cost, spanning_cost = remaining.costs()
+        if cost < former_cost:
+            candidates = remaining
+        if 2 * cost > former_cost:
+            break
+    return union_all([*found, candidates.all_links()])
+
+
+def _linked_sets(links: DataFrame) -> DataFrame:
+    """Each linked set as a `node`, with the sum of its `links` and its `component`."""
+    nodes = links.groupBy(F.col("set_id").alias("node")).agg(F.sum("links").alias("links"))
+    return connected_components(nodes, links.selectExpr("set_id AS a", "leader AS b"))
 
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Per class `digest`: its `group_size`, the `head` row of its component, and `n_links`."""
-    linked = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    nodes = linked.join(classes.select("set_id", "first"), "set_id")
-    edges = links.selectExpr("set_id AS a", "leader AS b")
-    nodes = connected_components(nodes.withColumnRenamed("set_id", "node"), edges)
+    nodes = _linked_sets(links).join(classes.selectExpr("set_id AS node", "first"), "node")
     heads = nodes.groupBy("component").agg(
         F.count("*").alias("group_size"), F.min("first").alias("head")
     )

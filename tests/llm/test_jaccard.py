@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from railpulse.llm import jaccard
-from railpulse.llm.jaccard import cheapest_boundary, drop_near_copies, find_near_copies
-from railpulse.scratch import materialize
+from railpulse.llm import jaccard, tiles
+from railpulse.llm.heavy_light import cheapest_boundary
+from railpulse.llm.jaccard import drop_near_copies, find_near_copies
 from tests.llm.corpora import bag, documents, edited, near_copies, odd_rows, prose
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links", "kept")
@@ -18,7 +18,7 @@ def span(label: str, first: int, shingles: int) -> str:
 
 
 def tangled_rows() -> list[tuple]:
-    """Families of edited texts, chains of sliding ones, and unrelated ones with a common passage."""
+    """Families of edited texts, chains of sliding ones, and others with a common passage."""
     chance, texts = random.Random(2), []
     for words in (9, 12, 25, 40, 60, 120):
         original = prose(chance, words)
@@ -43,7 +43,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, options):
 
 def test_dense_sets_of_single_words_at_a_low_threshold(spark):
     chance = random.Random(3)
-    rows = [(n, " ".join(chance.sample("abcdefghijklmn", chance.randint(1, 9)))) for n in range(200)]
+    rows = [
+        (n, " ".join(chance.sample("abcdefghijklmn", chance.randint(1, 9)))) for n in range(200)
+    ]
     found = find_near_copies(documents(spark, rows), width=1, percent=51, boundary=5, block_sets=8)
     assert bag(found, *COLUMNS) == near_copies(rows, width=1, percent=51)
 
@@ -57,26 +59,56 @@ def test_three_quarters_link_and_anything_less_does_not(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 5, 6, 8, 9, 10, 11]
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    sizes = {}
+@pytest.fixture
+def verified(monkeypatch) -> list[tuple[int, int]]:
+    """For each verification, its number of tiles and of the rows that these report."""
+    verify, sizes = tiles.verify, []
 
-    def counting(frame, label):
-        stored = materialize(frame, label)
-        sizes[label] = stored.count()
-        return stored
+    def counting(chosen, *others):
+        links = verify(chosen, *others)
+        sizes.append((chosen.count(), links.count()))
+        return links
 
-    monkeypatch.setattr(jaccard, "materialize", counting)
+    monkeypatch.setattr(tiles, "verify", counting)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, verified):
     rows = [(n, f"{span('w', 0, 30)} {n}") for n in range(1500)]
     found = find_near_copies(documents(spark, rows))
     assert bag(found, "component_id", "n_links") == Counter({(0, 1499): 1500})
-    assert sizes["links"] < 10 * len(rows)
+    assert verified[0][1] < 10 * len(rows)
+
+
+def test_the_component_of_a_large_group_takes_one_tile_per_block(spark, verified):
+    rows = [(n, f"{span('w', 0, 30)} {n}") for n in range(1500)]
+    found = find_near_copies(documents(spark, rows), block_sets=15, count_links=False)
+    assert bag(found, "component_id") == Counter({(0,): 1500})
+    assert [n_tiles for n_tiles, _ in verified] == [100, 0]
+
+
+def test_documents_from_one_template_are_compared_only_if_they_could_link(spark, verified):
+    too_varied = [f"{span('a', 0, 60)} {span(f'own{n}-', 0, 7)}" for n in range(1000)]
+    just_alike = [f"{span('b', 0, 60)} {span(f'own{n}+', 0, 6)}" for n in range(2)]
+    found = find_near_copies(documents(spark, enumerate(too_varied + just_alike)))
+    assert bag(found, "n_shingles", "n_links") == Counter({(71, 0): 1000, (70, 1): 2})
+    assert verified == [(1, 2)]
+
+
+def test_skipping_connected_sets_changes_no_component(spark, verified, monkeypatch):
+    monkeypatch.setattr(jaccard, "SPANNING_GAIN", 1)
+    rows = tangled_rows()
+    found = find_near_copies(documents(spark, rows), block_sets=2, count_links=False)
+    expected = Counter((*row[:3], row[4]) for row in near_copies(rows).elements())
+    assert bag(found.drop("row_key")) == expected
+    assert len(verified) > 1
 
 
 def test_the_boundary_is_where_enumerating_stops_being_cheaper(spark):
     columns = "size long, prefix_length int, list_entries long, group_size long"
-    sets = spark.createDataFrame([(8, 4, 900, 1), (20, 7, 12, 1), (30, 9, 90, 1), (400, 102, 204, 1)], columns)
-    assert cheapest_boundary(sets) == 31
-    assert cheapest_boundary(sets.where("size = 400")) == 0
+    rows = [(8, 4, 900, 1), (20, 7, 12, 1), (30, 9, 90, 1), (400, 102, 204, 1)]
+    assert cheapest_boundary(spark.createDataFrame(rows, columns)) == 31
+    assert cheapest_boundary(spark.createDataFrame(rows[-1:], columns)) == 0
 
 
 def test_no_rows_give_no_rows_and_half_is_too_low_a_threshold(spark):
