@@ -32,6 +32,7 @@ ANY_FILE_NAME = {
     "recursiveFileLookup": "true",
 }
 _EXACT_PATHS = {**ANY_FILE_NAME, "__globPaths__": "false"}
+_ADDRESS = r"^[^:/]+:(//[^/]*)?"
 SUCCESS_MARK = "_SUCCESS"
 
 
@@ -42,7 +43,9 @@ def is_part() -> Column:
 
 def snapshot_files(listing: DataFrame, root: Folder) -> DataFrame:
     """Of the files listed below a folder, those directly in it and the parts of its datasets."""
-    inside = F.col("path").substr(F.lit(len((root / "").uri) + 1), F.length("path"))
+    # A file system may spell its own address differently in a listing, so that is left aside.
+    path, folder = F.regexp_replace("path", _ADDRESS, ""), re.sub(_ADDRESS, "", (root / "").uri)
+    inside = F.substr(path, F.lit(len(folder) + 1))
     name = F.regexp_extract(inside, r"\A([^/]*)(?:/part-[^/]*\.parquet)?\z", 1)
     files = listing.select("path", "modificationTime", name.alias("file_name"))
     return files.where(F.col("file_name") != "")
@@ -50,14 +53,20 @@ def snapshot_files(listing: DataFrame, root: Folder) -> DataFrame:
 
 def list_snapshots(root: Folder, names: Iterable[str]) -> DataFrame:
     """The physical files of some snapshots in a folder, without those of unfinished datasets."""
-    spark, paths = root.spark, [(root / name).uri for name in names]
+    wanted = set(names)
+    files = _listed(root, wanted)
+    datasets = files.where(is_part()).select("file_name").distinct().collect()
+    unfinished = {name for (name,) in datasets if not (root / name / SUCCESS_MARK).exists()}
+    # Only a listing made after a dataset's mark was seen is sure to have all its parts.
+    return _listed(root, wanted - unfinished) if datasets else files
+
+
+def _listed(root: Folder, names: set[str]) -> DataFrame:
+    spark, paths = root.spark, [(root / name).uri for name in sorted(names)]
     if not paths:
         return no_rows(spark, schema_of(path=TEXT, modificationTime=INSTANT, file_name=TEXT))
     with batched_listing(spark):
-        files = snapshot_files(spark.read.load(paths, "binaryFile", **_EXACT_PATHS), root)
-    datasets = files.where(is_part()).select("file_name").distinct().collect()
-    unfinished = [name for (name,) in datasets if not (root / name / SUCCESS_MARK).exists()]
-    return files.where(~F.col("file_name").isin(unfinished))
+        return snapshot_files(spark.read.load(paths, "binaryFile", **_EXACT_PATHS), root)
 
 
 class RawFolder(RawSource):
