@@ -20,11 +20,18 @@ RUN_ROWS = 1 << 15
 MEMO_BYTES = 32 << 20
 
 
+def return_free_memory() -> None:
+    """Give back what Arrow's and the system's allocators hold on to after it has been freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class Shared(Generic[Model]):
     """A model of bounded size, broadcast together with the code of its class."""
 
     def __init__(self, spark: SparkSession, model: Model):
         self._broadcast = spark.sparkContext.broadcast({"pickle": cloudpickle.dumps(model)})
+        return_free_memory()
 
     def load(self) -> Model:
         """The model, unpacked once per worker process."""
@@ -58,6 +65,9 @@ def text_runs(
                 held, free_bytes, free_rows = [], max_bytes, max_rows
     if held:
         yield _joined(held)
+    # Workers outlive their tasks, and idle ones would keep their peak beside a busy JVM.
+    held = batch = None
+    return_free_memory()
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
