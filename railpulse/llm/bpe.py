@@ -31,6 +31,7 @@ from railpulse.llm.tokenizer_files import encodes_words_alone, read_tokenizer
 
 NO_MERGE = np.iinfo(np.int32).max
 
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 _UNSUPPORTED_MODEL = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges",
 )
@@ -101,14 +102,14 @@ class BpeCodec:
     """The BPE model of a tokenizer file. Its truncation and padding settings are not used."""
 
     def __init__(self, path: str | None = None):
-        source = read_tokenizer(path)
-        settings, steps = json.loads(source), Tokenizer.from_str(source)
+        settings = json.loads(read_tokenizer(path))
         model, added = settings["model"], settings["added_tokens"]
         unsupported = [name for name in _UNSUPPORTED_MODEL if model.get(name)]
         unsupported += [name for name in _UNSUPPORTED_ADDED if any(token[name] for token in added)]
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"not a plain BPE tokenizer: {unsupported or model['type']}")
 
+        steps = Tokenizer.from_str(json.dumps({**settings, "model": _NO_MODEL, "added_tokens": []}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._decoder, self._by_word = steps.decoder, encodes_words_alone(settings)
         self._special = {token["content"]: token["id"] for token in added}
@@ -117,8 +118,8 @@ class BpeCodec:
 
         ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merges = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
+        merges = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._merges = MergeTable(np.fromiter(merges, (np.int32, 3)))
         self._inner_ids = _character_ids(ids, "")
         self._final_ids = _character_ids(ids, model["end_of_word_suffix"] or "")
         tokens = {number: token for token, number in {**ids, **self._special}.items()}

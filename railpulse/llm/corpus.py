@@ -62,6 +62,8 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
         with scratch_scope(), freeing_shuffles(spark):
             result = operator(frame, *args, **options)
             result.write.mode("append").parquet(folder.uri)
+        # Spark lets go of a step's broadcasts only after a collection has found them unused.
+        spark._jvm.System.gc()
         return read_parquet(spark, result.schema, [folder])
 
     return run

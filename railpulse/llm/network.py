@@ -69,7 +69,7 @@ def _descend(features: np.ndarray, labels: np.ndarray) -> Network:
     """Minimise the penalised cross-entropy with Adam, from a fixed random start."""
     random, (rows, width) = np.random.default_rng(0), features.shape
     centre, spread = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
-    standardised, penalty = (features - centre) / spread, WEIGHT_PENALTY / rows
+    penalty = WEIGHT_PENALTY / rows
     hidden = random.normal(size=(width, HIDDEN_UNITS)) / np.sqrt(width)
     output = random.normal(size=HIDDEN_UNITS) / np.sqrt(HIDDEN_UNITS)
     hidden_bias, output_bias = np.zeros(HIDDEN_UNITS), np.zeros(1)
@@ -78,7 +78,7 @@ def _descend(features: np.ndarray, labels: np.ndarray) -> Network:
 
     for step in range(1, STEPS + 1):
         batch = random.integers(rows, size=BATCH_ROWS) if rows > BATCH_ROWS else np.arange(rows)
-        inputs = standardised[batch]
+        inputs = (features[batch] - centre) / spread
         units = np.maximum(inputs @ hidden + hidden_bias, 0)
         errors = (sigmoid(units @ output + output_bias) - labels[batch]) / len(batch)
         unit_errors = np.outer(errors, output) * (units > 0)
