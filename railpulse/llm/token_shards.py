@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +39,8 @@ SHARD_TEXT_BYTES = 16 << 20
 SHARD_DOCUMENTS = 1 << 20
 # So many words, or whole texts, go to the tokenizer in one call.
 CALL_SIZE = 512
+# Normalizing a word of these characters keeps its length in bytes.
+PLAIN_WORD = "^[!-~À-ÿ]+$"
 
 SHARD_COLUMNS = (
     "part long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -49,17 +53,38 @@ class LibraryEncoder:
 
     def __init__(self, path: str | None = None):
         source = read_tokenizer(path)
-        self._by_word = encodes_words_alone(json.loads(source))
+        settings = json.loads(source)
+        self._by_word = encodes_words_alone(settings)
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = settings["model"].get("end_of_word_suffix") or ""
+        vocabulary = self._tokenizer.get_vocab()
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._widths[list(vocabulary.values())] = [len(t.removesuffix(suffix)) for t in vocabulary]
         self._memo = WordMemo(self._words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return by_distinct_word(texts, self._memo) if self._by_word else self._texts(texts)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], []
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._any_words(words.filter(~plain)), self._plain_words(words.filter(plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Twice as fast: encode words as one text, and part the ids by the bytes that they span."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (encode([" ".join(some)])[0].ids for some in _calls(words))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        token_ends = offsets_of(self._widths[ids])
+        word_ends = offsets_of(pc.binary_length(words).to_numpy())
+        offsets = np.searchsorted(token_ends, word_ends)
+        is_byte_level = token_ends[-1] == word_ends[-1] and (token_ends[offsets] == word_ends).all()
+        return as_lists(ids, offsets) if is_byte_level else self._any_words(words)
+
+    def _any_words(self, words: pa.Array) -> pa.ListArray:
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for some in _calls(words):
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int32))

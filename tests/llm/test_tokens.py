@@ -52,6 +52,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(encoders, texts):
     assert codec.decode(ids).to_pylist() == decoded
 
 
+def test_every_latin_character_is_encoded_as_by_the_library(encoders):
+    library, codec, by_word = encoders
+    texts = [f"{c} a{c}B {c}{c}'s {c}<|endoftext|>{c}" for c in map(chr, range(0x250))]
+    expected = [ids_of(library, text) for text in texts]
+    assert by_word.encode(pa.array(texts)).to_pylist() == expected
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_overlapping_pairs_merge_from_the_left_and_never_across_words():
     table = bpe.MergeTable(np.array([[0, 0, 2], [2, 0, 3], [0, 1, 4]]))
     symbols, words = np.array([0, 0, 0, 0, 0, 0, 1, 0, 1]), np.array([0, 0, 0, 0, 0, 2, 3, 3, 3])
