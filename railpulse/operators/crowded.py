@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.operators.joins import lookup_side
+from railpulse.operators.joins import fits_broadcast, lookup_side
 from railpulse.scratch import materialize
 
 # A key is sure to be found if it has this many rows and also over a thousandth of all rows. The
@@ -16,6 +16,37 @@ CROWDED_FROM_ROWS = 100_000
 MOST_FREQUENT_KEYS = 1000
 
 
+class Lookup:
+    """The smaller side of a join on `keys`, prepared so that no crowded key goes to one task.
+
+    A `table` within the limits is broadcast. Beyond them, a sketch of the stored frame `asked`
+    finds the keys that very many rows will ask for. Such rows are dealt into a part per task, and
+    the table's rows for these keys are repeated in every part. The result is the same either way.
+    """
+
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], asked: DataFrame, at_most: int | None = None
+    ):
+        self._keys, self._parts = list(keys), None
+        if fits_broadcast(table, at_most):
+            self._table = F.broadcast(table)
+            return
+        if crowded := _crowded_hashes(asked, keys):
+            # Equal numbers of different widths join, but do not hash alike.
+            alike = (F.col(key).try_cast(kind) for key, kind in asked.select(*keys).dtypes)
+            tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._parts = F.when(F.xxhash64(*alike).isin(crowded), tasks).otherwise(1)
+            table = table.withColumn("_part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        self._table = table.hint("merge")
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or any left join. `spread_by` is a column that varies within a key."""
+        if self._parts is None:
+            return rows.join(self._table, self._keys, how)
+        dealt = rows.withColumn("_part", F.pmod(F.hash(spread_by), self._parts))
+        return dealt.join(self._table, [*self._keys, "_part"], how).drop("_part")
+
+
 def with_group_max(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add each group's greatest value to all its rows. The keys are not null.
 

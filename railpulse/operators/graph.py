@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.operators.crowded import Lookup
 from railpulse.operators.joins import BROADCAST_ROWS, lookup_side
 from railpulse.scratch import materialize
 
@@ -33,11 +32,19 @@ def _leaders(edges: DataFrame, draw: int | None) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lot")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(rows.columns)
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame, at_most: int) -> DataFrame:
+    """Replace the nodes in some columns by their labels, where they have one.
+
+    A hub, or the leader of a giant component, may stand in most of the rows.
+    """
+    asked = rows.select(F.explode(F.array(*columns)).alias("_node"))
+    labels = labels.select(F.col("node").alias("_node"), F.col("component").alias("_label"))
+    lookup = Lookup(labels, ["_node"], asked, at_most)
+    rows = rows.withColumn("_lot", F.xxhash64("*"))
+    for column in columns:
+        labelled = lookup.join(rows.withColumn("_node", F.col(column)), "_lot", "left")
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
+    return rows.drop("_lot")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -48,23 +55,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a chain, so once it fails to halve the edges, leaders are drawn by hash. That shrinks any graph
     by a constant factor, and the number of passes is logarithmic.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     edges, by_id = _distinct_edges(edges), True
     size = edges.count()
     while size:
         leaders = _leaders(edges, None if by_id else len(merges))
         if 2 * size > BROADCAST_ROWS:
             leaders = materialize(leaders, "leaders")
-        merges.append(leaders)
-        leaders = lookup_side(leaders, at_most=2 * size)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+        merges.append((leaders, 2 * size))
+        edges = _distinct_edges(_relabel(edges, ["a", "b"], leaders, at_most=2 * size))
         size, former = edges.count(), size
         by_id = by_id and 2 * size <= former
 
+    if not merges:
+        return materialize(nodes.withColumn("component", F.col("node")), "components")
     # Going from the last, smallest pass back to the first touches all the nodes only once.
-    passes = [nodes.withColumn("component", F.col("node")), *merges]
-    labels = reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(passes))
-    return materialize(labels, "components")
+    labels, at_most = merges.pop()
+    for earlier, earlier_size in reversed(merges):
+        labels, at_most = _relabel(earlier, ["component"], labels, at_most), earlier_size
+    labelled = nodes.join(lookup_side(labels, at_most), "node", "left")
+    component = F.coalesce("component", "node").alias("component")
+    return materialize(labelled.select(*nodes.columns, component), "components")
 
 
 def _extend_paths(paths: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,19 +1,46 @@
-"""Choosing a join strategy from a counted size instead of an estimate."""
+"""Choosing a join strategy from a measured size instead of an estimate."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# Lookup rows hold a few ids and numbers, so this many stay within some tens of megabytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
+
+_FIELD_BYTES = 8
 
 
 def lookup_side(frame: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it if its size allows, else sort and merge.
 
-    In the merge join, adaptive execution splits the partitions of hot keys. Unless a bound on the
-    rows is given they are counted, so pass a frame that is stored or cheap to compute.
+    Where one key may hold many of the other side's rows, use `crowded.Lookup` instead.
     """
-    rows = frame.count() if at_most is None else at_most
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(frame, at_most) else frame.hint("merge")
+
+
+def fits_broadcast(frame: DataFrame, at_most: int | None = None) -> bool:
+    """Whether a frame is within the limits on rows and on bytes.
+
+    Measuring takes one pass, so give a frame that is stored or cheap to compute. For rows of a few
+    ids and numbers, a known bound on their count can stand in for it.
+    """
+    if at_most is not None:
+        return at_most <= BROADCAST_ROWS
+    widths = frame.select(F.struct("*").alias("row")).select(_bytes(F.col("row"), frame.schema))
+    rows, size = widths.toDF("width").agg(F.count("*"), F.sum("width")).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row: a word, and any text, fields or elements beyond it."""
+    word = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return word + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, word)
+    return word

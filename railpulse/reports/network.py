@@ -13,9 +13,9 @@ from railpulse.functions.times import (
     seconds_between,
     time_slot,
 )
+from railpulse.operators.crowded import Lookup
 from railpulse.operators.filters import known
 from railpulse.operators.graph import cheapest_paths, connected_components
-from railpulse.operators.joins import lookup_side
 from railpulse.operators.ordered import cumulative_counts, percentile
 from railpulse.reports.running import segments
 from railpulse.scratch import materialize
@@ -30,7 +30,7 @@ def stop_network_components(trips: DataFrame) -> DataFrame:
     """
     served = materialize(known(trips, "stop_id").select("route_id", "stop_id").distinct(), "served")
     anchors = known(served, "route_id").groupBy("route_id").agg(F.min("stop_id").alias("anchor"))
-    links = served.join(anchors, "route_id", "left")
+    links = Lookup(anchors, ["route_id"], served).join(served, "stop_id", "left")
     # A route is counted at its anchor, and so exactly once in its network.
     stops = links.groupBy(F.col("stop_id").alias("node")).agg(
         F.count_if(F.col("stop_id") == F.col("anchor")).alias("routes")
@@ -92,14 +92,13 @@ def _disruption_links(calls: DataFrame) -> DataFrame:
         F.min("node").alias("anchor"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     slots = materialize(slots, "slots")
-    lookup = lookup_side(slots)
-    next_slots = lookup.select(
+    next_slots = slots.select(
         "stop_id",
         (F.col("slot") - 1).alias("slot"),
         F.col("anchor").alias("next_anchor"),
         F.col("first").alias("next_first"),
     )
-    within = calls.join(lookup, ["stop_id", "slot"]).select("node", "anchor")
+    within = Lookup(slots, ["stop_id", "slot"], calls).join(calls, "node").select("node", "anchor")
     across = (
         slots.join(next_slots, ["stop_id", "slot"])
         .where(micros_between("last", "next_first") <= DISRUPTION_REACH)
@@ -111,4 +110,4 @@ def _disruption_links(calls: DataFrame) -> DataFrame:
 def _with_component_figures(members: DataFrame, *figures: Column) -> DataFrame:
     """A join and not a window, because one component may hold most of the nodes."""
     components = materialize(members.groupBy("component").agg(*figures), "figures")
-    return members.join(lookup_side(components), "component")
+    return Lookup(components, ["component"], members).join(members, spread_by="node")

@@ -24,11 +24,18 @@ from railpulse.operators.periods import join_periods, merge_intervals
 from tests.building import at, bag, rows
 
 
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Treat every lookup as too large to broadcast, and a key with 40 rows as crowded."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(graph, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(crowded, "CROWDED_FROM_ROWS", 40)
+
+
 @pytest.fixture(params=["broadcast", "merge"])
-def either_join(request, monkeypatch):
+def either_join(request):
     if request.param == "merge":
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-        monkeypatch.setattr(graph, "BROADCAST_ROWS", -1)
+        request.getfixturevalue("large_lookups")
 
 
 @pytest.fixture(params=["blocks", "whole keys"])
@@ -47,6 +54,33 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, monkeypatch, capsys):
         assert strategy in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("shape", ["{}", "binary({})", "struct(id, {})", "array(null, {})"])
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, shape):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    for width, fits in ((10, True), (400, False)):
+        value = shape.format(f"if(id > 0, repeat('x', {width}), null)")
+        assert joins.fits_broadcast(spark.range(4).selectExpr(f"{value} AS value")) == fits
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, large_lookups, how):
+    key = "int(CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN null ELSE id END) AS key"
+    asking = spark.range(600).selectExpr(key, "id")
+    table = spark.range(300).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
+    found = crowded.Lookup(table, ["key"], asking).join(asking, "id", how)
+    assert bag(found) == bag(asking.join(table, "key", how))
+
+
+@pytest.mark.parametrize("hot", ["7", "null"])
+def test_a_lookup_spreads_a_key_with_half_of_the_rows(spark, large_lookups, many_tasks, hot):
+    asking = spark.range(60_000).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key", "id")
+    table = spark.range(60_000).toDF("key")
+    joined = crowded.Lookup(table, ["key"], asking).join(asking, "id", "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 60_000 / 3
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(spark, many_tasks):
     keyed = spark.range(5000).select(F.xxhash64("id").alias("key"))
     numbered = sorted(rows(number_rows(keyed, "key", "position", "total")))
