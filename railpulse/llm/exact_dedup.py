@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.corpus import join_groups, keep_marked, row_key, stores_result, whole_text
-from railpulse.operators.joins import lookup_side
+from railpulse.operators.crowded import Lookup
 from railpulse.scratch import materialize
 
 PREFIX_CHARS = 256
@@ -69,9 +69,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def _surviving_groups(rows: DataFrame) -> DataFrame:
     """The pairs of `length` and `prefix` hash that several rows have."""
-    outlines = materialize(rows.select("length", "prefix"), "outlines")
+    task = F.spark_partition_id().alias("task")
+    outlines = materialize(rows.select("length", "prefix", task), "outlines")
     lengths = materialize(outlines.groupBy("length").count().where("count > 1"), "lengths")
-    equally_long = outlines.join(lookup_side(lengths), "length", "left_semi")
+    equally_long = Lookup(lengths, ["length"], outlines).join(outlines, "task", "left_semi")
     return equally_long.groupBy("length", "prefix").count().where("count > 1")
 
 

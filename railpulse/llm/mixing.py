@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.llm.corpus import row_key, stores_result, whole_text
-from railpulse.operators.joins import lookup_side
+from railpulse.operators.crowded import Lookup
 from railpulse.operators.ordered import running_count
 from railpulse.scratch import materialize
 
@@ -131,11 +131,11 @@ def _sized(docs: DataFrame, document: Column, tokens: Column | None, seed: int)
 
 def _draws(rows: DataFrame, sizes: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     """Plan on the stored sizes of the rows, then repeat each row for the draws of its block."""
-    plan, block = lookup_side(_source_plan(sizes, target)), F.pmod("lot", "blocks")
-    turns = _block_turns(sizes.join(plan, "source").withColumn("block", block), seed)
+    plan, block = Lookup(_source_plan(sizes, target), ["source"], sizes), F.pmod("lot", "blocks")
+    turns = _block_turns(plan.join(sizes, spread_by="lot").withColumn("block", block), seed)
     earlier = Window.partitionBy("source", "block").orderBy("lot", "n_tokens")
     in_block = F.sum("n_tokens").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    placed = rows.join(plan, "source").withColumn("block", block)
+    placed = plan.join(rows, spread_by="lot").withColumn("block", block)
     drawn = placed.withColumn("in_block", F.zeroifnull(in_block)).join(turns, ["source", "block"])
     drawn = drawn.withColumn("token_offset", F.col("block_offset") + F.col("in_block"))
     return drawn.where("token_offset + n_tokens / 2 < budget")
