@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from railpulse.operators.sizing import measure
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 
-_FIELD_BYTES = 8
-
 
 def lookup_side(frame: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it if its size allows, else sort and merge.
@@ -28,19 +27,5 @@ def fits_broadcast(frame: DataFrame, at_most: int | None = None) -> bool:
     """
     if at_most is not None:
         return at_most <= BROADCAST_ROWS
-    widths = frame.select(F.struct("*").alias("row")).select(_bytes(F.col("row"), frame.schema))
-    rows, size = widths.toDF("width").agg(F.count("*"), F.sum("width")).first()
-    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
-
-
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About what a value takes in a row: a word, and any text, fields or elements beyond it."""
-    word = F.lit(_FIELD_BYTES).cast("long")
-    if isinstance(kind, (StringType, BinaryType)):
-        return word + F.zeroifnull(F.octet_length(value))
-    if isinstance(kind, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType))
-        return F.coalesce(total, word)
-    return word
+    rows, size = measure(frame)
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES

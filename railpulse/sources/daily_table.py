@@ -20,6 +20,7 @@ from railpulse.feeds import Feed
 from railpulse.folders import Folder, Journal, OwnFolder, read_parquet
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.frames import no_rows
+from railpulse.operators.sizing import FEWEST_TASKS, MOST_TASKS, measure, tasks_for_bytes
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 DAY_COLUMN = "ingestion_date"
@@ -27,7 +28,6 @@ DAY_COLUMN = "ingestion_date"
 # Ten million trip updates make a file of about 150 MB.
 ROWS_PER_TASK = 5_000_000
 MAX_ROWS_PER_FILE = 20_000_000
-FEWEST_TASKS, MOST_TASKS = 8, 50_000
 
 _NOTE, _EMPTIED = "change.json", "emptied"
 _REWRITTEN = "rewrite-"
@@ -81,6 +81,18 @@ class DailyTable:
         tasks = min(max(size // ROWS_PER_TASK, fewest_tasks), MOST_TASKS)
         return self._with_day(rows).repartitionByRange(tasks, *self._order, F.spark_partition_id())
 
+    def gathered(self, rows: DataFrame, fewest_tasks: int = FEWEST_TASKS) -> DataFrame:
+        """Like `clustered`, but the copies of a row meet in one task, and further columns stay.
+
+        Grouping the result by all of the table's columns takes no other shuffle.
+        """
+        others = [name for name in self.schema.fieldNames() if name not in self._order]
+        dated = rows.withColumn(DAY_COLUMN, ingestion_date())
+        _, size = measure(dated)
+        # A task holds its rows once to group them and once more to sort them.
+        tasks = tasks_for_bytes(2 * size, fewest_tasks)
+        return dated.repartitionByRange(tasks, *self._order, *others)
+
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add rows. A `change_id` that the table has seen before makes this do nothing.
 

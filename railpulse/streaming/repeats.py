@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse.feeds import TRIP_UPDATES
 from railpulse.folders import Folder
 from railpulse.operators.polls import Polls
+from railpulse.operators.sizing import FEWEST_TASKS
 from railpulse.sources.daily_table import DailyTable
 from railpulse.streaming.runner import start_stream
 
@@ -17,7 +18,8 @@ class LiveDistinctUpdates:
     """Appends the rows not seen before, however long ago their first copy came.
 
     The output table is the memory. Copies share their time of collection, so a batch is compared
-    only with the stored rows of its own snapshots.
+    only with the stored rows of its own snapshots. One shuffle both brings the copies together and
+    lays the rows out for writing.
     """
 
     def __init__(self, folder: Folder):
@@ -32,14 +34,14 @@ class LiveDistinctUpdates:
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         polls, columns = Polls(batch), TRIP_UPDATES.columns
         stored = polls.rows_in(self.table.read(polls.days))
+        stored = stored.select(*columns, F.lit(False).alias("unseen"))
+        both = stored.union(batch.select(*columns, F.lit(True)))
+        # A small batch of current snapshots is not worth several files a day.
+        fewest_tasks = FEWEST_TASKS if len(polls.days) > 2 else 1
         unseen = (
-            stored.select(*columns, F.lit(False).alias("unseen"))
-            .union(batch.select(*columns, F.lit(True)))
-            .groupBy(columns)
+            self.table.gathered(both, fewest_tasks)
+            .groupBy(self.table.schema.fieldNames())
             .agg(F.every("unseen").alias("unseen"))
             .where("unseen")
         )
-        # Only a batch that catches up on many days would give each task many small files.
-        if len(polls.days) > 2:
-            unseen = self.table.clustered(unseen, at_most=batch.count())
         self.table.append(unseen, change_id=f"batch-{batch_id}")
