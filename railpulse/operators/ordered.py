@@ -45,14 +45,18 @@ def greatest_row(
 
 
 def cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A histogram per key: each distinct value with its `count`, `count_up_to` and `count_all`.
 
     For 32-bit values no window holds more than 65,536 rows.
     """
     counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("count"))
-    return running_count(counts, keys, value, block=F.shiftright(value, 16), weight="count")
+    return running_count(counts, keys, value, F.shiftright(value, 16), weight="count", tasks=tasks)
 
 
 def percentile(value: str, percent: int) -> Column:
@@ -86,17 +90,22 @@ def running_count(
     order: str,
     block: Column | None,
     weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `count_up_to` and `count_all`: a key's rows, or their weights, so far and in all.
 
     Rows are counted within each block, then along the blocks' last rows, which pass the totals
-    back to their blocks.
+    back to their blocks. Each window runs in that many `tasks`, by default in the session's number.
     """
+
+    def spread(frame: DataFrame, *scope: str) -> DataFrame:
+        return frame.repartition(tasks, *keys, *scope) if tasks else frame
+
     count = F.sum(weight or F.lit(1))
     if block is None:
         so_far = Window.partitionBy(*keys).orderBy(order)
         counts = {"count_up_to": count.over(so_far), "count_all": count.over(_whole(so_far))}
-        return rows.withColumns(counts)
+        return spread(rows).withColumns(counts)
 
     in_block, along_ends = _block_windows(keys, order)
     is_end = F.isnull("_inner")
@@ -112,13 +121,9 @@ def running_count(
         "count_up_to": F.col("count_up_to") + F.max("_below").over(_whole(in_block)),
         "count_all": F.max("count_all").over(_whole(in_block)),
     }
-    return (
-        rows.withColumn("_block", block)
-        .withColumns(within_blocks)
-        .withColumns(across_blocks)
-        .withColumns(passed_back)
-        .drop("_block", "_inner", "_below")
-    )
+    rows = spread(rows.withColumn("_block", block), "_block").withColumns(within_blocks)
+    rows = spread(rows, "_inner").withColumns(across_blocks)
+    return spread(rows, "_block").withColumns(passed_back).drop("_block", "_inner", "_below")
 
 
 def with_next(

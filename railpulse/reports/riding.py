@@ -10,13 +10,17 @@ from railpulse.functions.numbers import floor_div, sum_where
 from railpulse.functions.times import HOUR, MINUTE, SECOND, ingestion_date, seconds_between
 from railpulse.operators.filters import known
 from railpulse.operators.ordered import cumulative_counts, greatest_row, percentile, running_count
+from railpulse.operators.sizing import tasks_for, tasks_for_bytes
 from railpulse.reports.running import RUN, sequenced
+from railpulse.scratch import materialize
 
 SHORTEST_CHANGE, LONGEST_CHANGE = 2 * MINUTE, 30 * MINUTE
 # A stop's timetable is searched in slots of this length, so a hub is spread over many tasks.
 TIMETABLE_SLOT = 2 * HOUR
 # Rides are paired within blocks of this many stop numbers, which splits an overlong run.
 DESTINATIONS_PER_BLOCK = 2048
+# About what two stop ids, a ride time and its count take in memory.
+RIDE_BYTES = 80
 
 
 def missed_connections(trips: DataFrame) -> DataFrame:
@@ -83,26 +87,19 @@ def _timetable(trips: DataFrame) -> DataFrame:
 
 def ride_time_reliability(trips: DataFrame) -> DataFrame:
     """Per origin and destination on one train, the usual ride time and the extra time to allow."""
-    calls = greatest_row(
-        sequenced(known(trips, "trip_id", "stop_id")),
-        ["trip_id", "stop_sequence", ingestion_date()],
-        ["ingestion_ts", "arrival_time", "departure_time", "stop_id"],
-    )
-    origins = calls.selectExpr(
-        *RUN, "stop_sequence AS boarding", "stop_id AS from_stop", "departure_time"
-    )
-    destinations = calls.selectExpr(*RUN, "stop_sequence", "stop_id AS to_stop", "arrival_time")
-    if trips.where(F.col("stop_sequence") >= DESTINATIONS_PER_BLOCK).isEmpty():
-        rides = origins.join(destinations, RUN)
-    else:
-        block = floor_div(F.col("stop_sequence"), DESTINATIONS_PER_BLOCK)
-        destinations = destinations.withColumn("block", block)
-        ends = destinations.groupBy(*RUN, "block").agg(F.max("stop_sequence").alias("end"))
-        rides = origins.join(ends, RUN).where("boarding < end").join(destinations, [*RUN, "block"])
+    call = ["trip_id", "stop_sequence", "ingestion_date"]
+    order = ["ingestion_ts", "arrival_time", "departure_time", "stop_id"]
+    reports = sequenced(known(trips, "trip_id", "stop_id"))
+    reports = reports.select("trip_id", "stop_sequence", ingestion_date(), *order)
+    # Shuffled first, because a task would otherwise sort all the rows of the files that it reads.
+    reports = reports.repartition(tasks_for(reports), *call)
+    calls = materialize(greatest_row(reports, call, order), "calls")
+    tasks = tasks_for_bytes(_most_rides(calls) * RIDE_BYTES)
+    rides = _pairs_of_calls(calls, tasks)
     seconds = seconds_between("departure_time", "arrival_time")
     rides = rides.withColumn("seconds", seconds).where("boarding < stop_sequence AND seconds >= 1")
     return (
-        cumulative_counts(rides, ["from_stop", "to_stop"], "seconds")
+        cumulative_counts(rides, ["from_stop", "to_stop"], "seconds", tasks=tasks)
         .groupBy("from_stop", "to_stop")
         .agg(
             F.sum("count").alias("rides"),
@@ -113,6 +110,27 @@ def ride_time_reliability(trips: DataFrame) -> DataFrame:
     )
 
 
+def _most_rides(calls: DataFrame) -> int:
+    """Spark sizes a join's tasks by its input, but rides grow with the square of a run's calls."""
+    runs = calls.groupBy(*RUN).agg(F.count("*").alias("calls"))
+    return runs.selectExpr("sum(calls * (calls + 1) div 2)").first()[0] or 0
+
+
+def _pairs_of_calls(calls: DataFrame, tasks: int) -> DataFrame:
+    """Each call as an origin, with at least all the later calls of its run as destinations."""
+    origins = calls.selectExpr(
+        *RUN, "stop_sequence AS boarding", "stop_id AS from_stop", "departure_time"
+    ).repartition(tasks, *RUN)
+    destinations = calls.selectExpr(*RUN, "stop_sequence", "stop_id AS to_stop", "arrival_time")
+    if calls.where(F.col("stop_sequence") >= DESTINATIONS_PER_BLOCK).isEmpty():
+        return origins.join(destinations.repartition(tasks, *RUN), RUN)
+    keys, block = [*RUN, "block"], floor_div(F.col("stop_sequence"), DESTINATIONS_PER_BLOCK)
+    destinations = destinations.withColumn("block", block).repartition(tasks, *keys)
+    ends = destinations.groupBy(keys).agg(F.max("stop_sequence").alias("end"))
+    origins = origins.join(ends, RUN).where("boarding < end")
+    return origins.repartition(tasks, *keys).join(destinations, keys)
+
+
 def route_line_profile(trips: DataFrame) -> DataFrame:
     """Each route's stopping patterns, the most frequent first, with the delay at every position."""
     calls = greatest_row(

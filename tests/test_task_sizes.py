@@ -47,3 +47,18 @@ def test_repeats_are_dropped_in_the_one_shuffle_for_writing(spark, folder, monke
         job._append_unseen(trips(spark, batch), number)
         assert re.findall(r"\bExchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
     assert bag(job.read()) == bag(trips(spark, updates))
+
+
+@pytest.mark.parametrize("step", [1, DESTINATIONS_PER_BLOCK // 10])
+def test_rides_are_shared_out_by_their_own_number(spark, capsys, step):
+    stops = 80
+    times = [{"arrival_time": at(minutes=n), "departure_time": at(minutes=n)} for n in range(stops)]
+    run = [trip(stop_id=str(n), stop_sequence=1 + n * step, **times[n]) for n in range(stops)]
+    report = ride_time_reliability(trips(spark, run * 2))
+    report.explain()
+    plan = capsys.readouterr().out
+    seconds = {(str(a), str(b)): 60 * (b - a) for b in range(stops) for a in range(b)}
+    assert bag(report) == {(*pair, 1, time, time, 0): 1 for pair, time in seconds.items()}
+    for key in ("trip_id", "_block", "_inner"):
+        tasks = re.findall(rf"hashpartitioning\(.* {key}#\w+, (\d+)\)", plan)
+        assert max(map(int, tasks)) * TASK_BYTES >= 64 * len(seconds)
