@@ -20,7 +20,7 @@ from railpulse.feeds import Feed
 from railpulse.folders import Folder, Journal, OwnFolder, read_parquet
 from railpulse.functions.times import ingestion_date
 from railpulse.operators.frames import no_rows
-from railpulse.operators.sizing import FEWEST_TASKS, MOST_TASKS, measure, tasks_for_bytes
+from railpulse.operators.sizing import FEWEST_TASKS, MOST_TASKS, measure, tasks_for, tasks_for_bytes
 from railpulse.session import MICROSECOND_TIMESTAMPS, session_options
 
 DAY_COLUMN = "ingestion_date"
@@ -74,11 +74,14 @@ class DailyTable:
     ) -> DataFrame:
         """Shuffle rows for writing, so that a busy day gets many files with few routes each.
 
-        Tasks get equal numbers of rows, which are counted unless a bound is given. The task of
-        origin breaks ties, so copies of a single row stay as spread out as they were read.
+        The rows are measured, so that a task sorts the same bytes however many and wide they are.
+        Given a bound on their number instead, tasks get `ROWS_PER_TASK` each, for large files. The
+        task of origin breaks ties, so copies of a single row stay as spread out as they were read.
         """
-        size = rows.count() if at_most is None else at_most
-        tasks = min(max(size // ROWS_PER_TASK, fewest_tasks), MOST_TASKS)
+        if at_most is None:
+            tasks = tasks_for(rows, fewest_tasks)
+        else:
+            tasks = min(max(at_most // ROWS_PER_TASK, fewest_tasks), MOST_TASKS)
         return self._with_day(rows).repartitionByRange(tasks, *self._order, F.spark_partition_id())
 
     def gathered(self, rows: DataFrame, fewest_tasks: int = FEWEST_TASKS) -> DataFrame:

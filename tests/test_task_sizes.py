@@ -62,3 +62,11 @@ def test_rides_are_shared_out_by_their_own_number(spark, capsys, step):
     for key in ("trip_id", "_block", "_inner"):
         tasks = re.findall(rf"hashpartitioning\(.* {key}#\w+, (\d+)\)", plan)
         assert max(map(int, tasks)) * TASK_BYTES >= 64 * len(seconds)
+
+
+def test_a_task_sorts_fewer_rows_when_they_are_wide(spark, warehouse):
+    width = 1000
+    notices = [alert(ingestion_ts=at(seconds=n), description_text="x" * width) for n in range(300)]
+    days = maintenance.write_partitioned(warehouse, {SERVICE_ALERTS: alerts(spark, notices)})
+    assert rows(days, "records") == [(300,)]
+    assert largest_file(warehouse.table(SERVICE_ALERTS)) * width <= 2 * TASK_BYTES
