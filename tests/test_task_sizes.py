@@ -64,6 +64,13 @@ def test_rides_are_shared_out_by_their_own_number(spark, capsys, step):
         assert max(map(int, tasks)) * TASK_BYTES >= 64 * len(seconds)
 
 
+def test_retention_works_through_a_busy_day_in_small_pieces(spark, warehouse):
+    history = snapshot(4000, days=-90) + snapshot(5, days=-90, seconds=-1)
+    maintenance.store_histories(warehouse, {TRIP_UPDATES: trips(spark, history)})
+    assert largest_file(warehouse.table(TRIP_UPDATES)) * LEAST_TRIP_BYTES <= 2 * TASK_BYTES
+    assert rows(maintenance.apply_retention(warehouse, NOW), "kept", "removed") == [(4000, 5)]
+
+
 def test_a_task_sorts_fewer_rows_when_they_are_wide(spark, warehouse):
     width = 1000
     notices = [alert(ingestion_ts=at(seconds=n), description_text="x" * width) for n in range(300)]
