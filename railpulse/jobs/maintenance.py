@@ -129,7 +129,7 @@ def replace_snapshots(
 
     def merged(stored: DataFrame) -> DataFrame:
         rows = polls.other_rows_in(stored).select(incoming.columns).union(incoming)
-        return table.clustered(rows, at_most=stored.count() + incoming.count())
+        return table.clustered(rows)
 
     table.rewrite(days_of(actions.where("action = 'replaced'")), merged, load_id)
     return actions

@@ -71,6 +71,13 @@ def test_retention_works_through_a_busy_day_in_small_pieces(spark, warehouse):
     assert rows(maintenance.apply_retention(warehouse, NOW), "kept", "removed") == [(4000, 5)]
 
 
+def test_a_merge_rewrites_a_busy_day_in_small_pieces(spark, warehouse):
+    warehouse.table(TRIP_UPDATES).append(trips(spark, snapshot(2000, hours=-1) + snapshot(5)))
+    merged = maintenance.merge_trip_snapshots(warehouse, trips(spark, snapshot(2000)))
+    assert sorted(rows(merged, "action", "records")) == [("kept", 2000), ("replaced", 2000)]
+    assert largest_file(warehouse.table(TRIP_UPDATES)) * LEAST_TRIP_BYTES <= 2 * TASK_BYTES
+
+
 def test_a_task_sorts_fewer_rows_when_they_are_wide(spark, warehouse):
     width = 1000
     notices = [alert(ingestion_ts=at(seconds=n), description_text="x" * width) for n in range(300)]
