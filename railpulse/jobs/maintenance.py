@@ -89,7 +89,8 @@ def _expire_in(table: DailyTable, cutoff: datetime) -> DataFrame:
     if removed.num_rows:
         survives = (F.col("ingestion_date") == F.lit(cutoff.date())) & ~is_expired
         days = removed["ingestion_date"].to_pylist()
-        table.rewrite(days, lambda rows: rows.where(survives), corrects=False)
+        # A scan packs files by their compressed size, which says little about what a task sorts.
+        table.rewrite(days, lambda rows: table.clustered(rows.where(survives)), corrects=False)
     return table.spark.createDataFrame(removed)
 
 

@@ -10,6 +10,7 @@ from railpulse.feeds import SERVICE_ALERTS, TRIP_UPDATES
 from railpulse.jobs import maintenance
 from railpulse.operators import sizing
 from railpulse.reports.riding import DESTINATIONS_PER_BLOCK, ride_time_reliability
+from railpulse.session import session_options
 from railpulse.sources.daily_table import DailyTable
 from railpulse.streaming.repeats import LiveDistinctUpdates
 from tests.building import NOW, alert, alerts, at, bag, data_files, rows, trip, trips
@@ -71,6 +72,16 @@ def test_retention_works_through_a_busy_day_in_small_pieces(spark, warehouse):
     assert rows(maintenance.apply_retention(warehouse, NOW), "kept", "removed") == [(4000, 5)]
 
 
+def test_retention_spreads_the_survivors_that_one_task_has_read(spark, warehouse):
+    survivors, table = snapshot(2000, days=-90), warehouse.table(TRIP_UPDATES)
+    table.append(trips(spark, survivors * 2 + snapshot(5, days=-90, seconds=-1)))
+    one_scan_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    with session_options(spark, one_scan_task):
+        assert rows(maintenance.apply_retention(warehouse, NOW), "kept", "removed") == [(4000, 5)]
+    assert bag(table.read(), *TRIP_UPDATES.columns) == bag(trips(spark, survivors * 2))
+    assert largest_file(table) * LEAST_TRIP_BYTES <= 2 * TASK_BYTES
+
+
 def test_a_merge_rewrites_a_busy_day_in_small_pieces(spark, warehouse):
     warehouse.table(TRIP_UPDATES).append(trips(spark, snapshot(2000, hours=-1) + snapshot(5)))
     merged = maintenance.merge_trip_snapshots(warehouse, trips(spark, snapshot(2000)))
