@@ -11,15 +11,22 @@ from railpulse.feeds import INSTANT, schema_of
 from railpulse.folders import Folder, read_parquet
 from railpulse.functions.times import DAY, shifted
 from railpulse.operators.filters import LOOKBACK_DAYS, check_lookback
+from railpulse.operators.sizing import tasks_for_bytes
 from railpulse.operators.tallies import merged_measures, tally_measures
 from railpulse.reports.dashboard import COVERAGE, headline_figures, time_range
 from railpulse.scratch import materialize
+from railpulse.session import session_options
 from railpulse.sources.keyed_table import KeyedTable
 from railpulse.streaming.overview import ALL_ROWS, FIGURES_SCHEMA, last_figures, with_entries
 from railpulse.streaming.runner import start_stream
 
 DAYS_FILE = "_days"
 
+# About what an entry takes while it is grouped. Every row may bring a new trip.
+ENTRY_BYTES = 128
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveSlidingOverview:
     """Publishes after each batch the `cutoff`, `days` before the newest row, and the figures since.
@@ -53,20 +60,31 @@ class LiveSlidingOverview:
         self.table.upsert(totals.select("cutoff", *headline_figures()), batch_id)
 
     def _next_state(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        snapshot = F.unix_micros("ingestion_ts").cast("string")
-        entries = with_entries(batch, snapshot).groupBy("kind", "id")
-        entries = entries.agg(F.max("ingestion_ts").alias("last_seen"), *tally_measures())
-        former = [self._state_folder(batch_id - 1)] if batch_id else []
-        both = materialize(entries, "entries").union(
-            read_parquet(batch.sparkSession, entries.schema, former)
-        )
-        recent = both.where(F.col("last_seen") >= both.agg(self._cutoff()).scalar())
-        last_seen = F.max("last_seen").alias("last_seen")
-        state = recent.groupBy("kind", "id").agg(last_seen, *merged_measures())
-        return self._state_folder(batch_id).write(state)
+        """The cutoff is found first, so that a batch of long history groups only its lookback."""
+        spark = batch.sparkSession
+        folders = [self._state_folder(batch_id - 1)] if batch_id else []
+        former = read_parquet(spark, _entries(batch).schema, folders)
+        times = former.select("last_seen").union(batch.select("ingestion_ts"))
+        rows, micros = times.agg(F.count("*"), F.unix_micros(self._cutoff())).first()
+        cutoff = F.timestamp_micros(F.lit(micros).cast("long"))
+
+        # A stream keeps the partition count of its first start, however large its batches become.
+        tasks = tasks_for_bytes(rows * ENTRY_BYTES, int(spark.conf.get(_PARTITIONS)))
+        with session_options(spark, {_PARTITIONS: str(tasks)}):
+            entries = materialize(_entries(batch.where(F.col("ingestion_ts") >= cutoff)), "entries")
+            recent = entries.union(former.where(F.col("last_seen") >= cutoff))
+            last_seen = F.max("last_seen").alias("last_seen")
+            state = recent.groupBy("kind", "id").agg(last_seen, *merged_measures())
+            return self._state_folder(batch_id).write(state)
 
     def _cutoff(self) -> Column:
         return shifted(F.max("last_seen"), -self._days * DAY).alias("cutoff")
 
     def _state_folder(self, batch_id: int) -> Folder:
         return self.table.folder / f"state-{batch_id % 2}"
+
+
+def _entries(trips: DataFrame) -> DataFrame:
+    snapshot = F.unix_micros("ingestion_ts").cast("string")
+    entries = with_entries(trips, snapshot).groupBy("kind", "id")
+    return entries.agg(F.max("ingestion_ts").alias("last_seen"), *tally_measures())
